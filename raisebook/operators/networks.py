@@ -1,0 +1,144 @@
+"""Issuers as a network: ids that share a name, and issuers that file together."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from raisebook.functions.text import issuer_id, padded_issuer_id
+from raisebook.operators.cleaning import with_known_issuer
+from raisebook.scaling.components import connected_components
+from raisebook.scaling.joins import lookup_join, rows_fit_broadcast
+from raisebook.scaling.rows import with_column_once
+from raisebook.workspace import checkpointed, staged
+
+_ITERATIONS_PER_CHECKPOINT = 5
+
+
+def resolve_entities(filings: DataFrame) -> DataFrame:
+    """Join issuer ids that share a name key, through chains of any length, into entities.
+
+    The ids of a name are each linked to the smallest of them, never to each other.
+    """
+    sightings = checkpointed(
+        with_known_issuer(filings)
+        .groupBy(F.col("issuer_id").cast("long").alias("node"), "issuer_name_clean")
+        .agg(F.count("*").alias("filings"))
+    )
+    named = sightings.where("issuer_name_clean <> ''")
+    hubs = named.groupBy("issuer_name_clean").agg(F.min("node").alias("neighbour"))
+    links = lookup_join(named, hubs, ["issuer_name_clean"], spread_by="node", how="inner")
+    issuers = sightings.groupBy("node").agg(F.sum("filings").alias("weight"))
+    return _with_component_totals(issuers, links).select(
+        padded_issuer_id(F.col("node")).alias("issuer_id"),
+        padded_issuer_id(F.col("smallest_node")).alias("entity_id"),
+        F.col("node_count").alias("entity_issuers"),
+        F.col("total_weight").alias("entity_filings"),
+    )
+
+
+@dataclass(frozen=True)
+class CofilerNetwork:
+    """Who files with whom. Two issuers are partners if some hit lists both.
+
+    Issuers found on exactly the same lists are interchangeable, so they are folded into one node,
+    named after the smallest of them. A platform's thousand series then make one node and no
+    pairs, and the figures still come out exactly as they would for single issuers.
+
+    `issuers` maps each `issuer` to its `node`. `edges` says how many `partners` one issuer of a
+    `node` has among the issuers of a `neighbour`; every node is its own neighbour.
+    """
+
+    issuers: DataFrame
+    edges: DataFrame
+
+    @classmethod
+    def of(cls, hits: DataFrame) -> "CofilerNetwork":
+        ids = F.transform("ciks", lambda cik: issuer_id(cik).cast("long"))
+        roster = F.sort_array(F.array_distinct(F.array_compact(ids)))
+        rosters = with_column_once(hits, "roster", roster).select("roster").distinct()
+        # Two hashes make a 128-bit name for a list of issuers, and by XOR for a set of lists.
+        seats = checkpointed(
+            rosters.withColumns({half: F.xxhash64(F.lit(half), "roster") for half in ("hi", "lo")})
+            .select("hi", "lo", F.explode("roster").alias("issuer"))
+        )
+        habits = seats.groupBy("issuer").agg(
+            F.bit_xor("hi").alias("hi"), F.bit_xor("lo").alias("lo")
+        )
+        nodes = habits.groupBy("hi", "lo").agg(
+            F.min("issuer").alias("node"), F.count("*").alias("node_size")
+        )
+        issuers = staged(
+            lookup_join(habits, nodes, ["hi", "lo"], spread_by="issuer").drop("hi", "lo"),
+            "cofiler-issuers",
+        )
+
+        together = (
+            seats.join(issuers.where("issuer = node"), "issuer")
+            .groupBy("hi", "lo")
+            .agg(F.collect_list(F.struct("node", "node_size")).alias("nodes"))
+        )
+        edges = (
+            together.select(F.explode("nodes.node").alias("node"), "nodes")
+            .select("node", F.inline("nodes").alias("neighbour", "partners"))
+            .withColumn("partners", F.expr("partners - CAST(node = neighbour AS INT)"))
+            .distinct()
+        )
+        return cls(issuers, staged(edges, "cofiler-edges"))
+
+    def families(self) -> DataFrame:
+        """Each issuer's family: everyone whom it reaches through partners."""
+        nodes = self.edges.groupBy("node").agg(
+            F.sum("partners").alias("partner_count"),
+            F.sum(F.expr("IF(node = neighbour, partners + 1, 0)")).alias("weight"),
+        )
+        return self._per_issuer(_with_component_totals(nodes, self.edges)).select(
+            "issuer_id",
+            padded_issuer_id(F.col("smallest_node")).alias("family_id"),
+            F.col("total_weight").alias("family_size"),
+            "partner_count",
+        )
+
+    def influence(self, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+        """PageRank of the issuers that have a partner."""
+        edges = self.edges.where("partners > 0")
+        partner_count = F.sum("partners").alias("partner_count")
+        degrees = edges.groupBy("node").agg(partner_count)
+        population = self._per_issuer(degrees).count()
+        small = rows_fit_broadcast(population, columns=2)
+        even_share = 1 / max(population, 1)
+
+        received = F.sum(F.col("partners") * F.col("gift"))
+        score = (received * damping + (1 - damping) * even_share).alias("influence")
+        scores = degrees.withColumn("influence", F.lit(even_share))
+        for iteration in range(1, iterations + 1):
+            gifts = scores.selectExpr("node AS neighbour", "influence / partner_count AS gift")
+            scores = (
+                lookup_join(
+                    edges, gifts, ["neighbour"], spread_by="node", how="inner", lookup_is_small=small
+                )
+                .groupBy("node")
+                .agg(partner_count, score)
+            )
+            if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+                scores = checkpointed(scores)
+        return self._per_issuer(scores).select("issuer_id", "partner_count", "influence")
+
+    def _per_issuer(self, per_node: DataFrame) -> DataFrame:
+        unfolded = lookup_join(self.issuers, per_node, ["node"], spread_by="issuer", how="inner")
+        return unfolded.withColumn("issuer_id", padded_issuer_id(F.col("issuer")))
+
+
+def _with_component_totals(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the `smallest_node`, `node_count` and `total_weight` of each node's component."""
+    placed = checkpointed(nodes.join(connected_components(links), "node", "left"))
+    linked = placed.where("component IS NOT NULL")
+    totals = linked.groupBy("component").agg(
+        F.min("node").alias("smallest_node"),
+        F.count("*").alias("node_count"),
+        F.sum("weight").alias("total_weight"),
+    )
+    alone = placed.where("component IS NULL").withColumns(
+        {"smallest_node": F.col("node"), "node_count": F.lit(1), "total_weight": F.col("weight")}
+    )
+    return lookup_join(linked, totals, ["component"], spread_by="node").unionByName(alone)
