@@ -8,27 +8,24 @@ from pyspark.sql import functions as F
 MONEY = "decimal(20,2)"
 MONEY_TOTAL = "decimal(38,2)"
 
-# Spark's own cast is too generous: it also accepts `5d`, `inf` and hexadecimal.
-_NUMBER = r"\A\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
+# Spark's cast also accepts `5d`, `inf` and hexadecimal, none of which these characters can spell.
+_NUMBER_CHARACTERS = r"\A[0123456789.eE+\- \t\n\x0b\f\r]+\z"
 
 _EXACT = "decimal(38,4)"
+_LARGEST = sys.float_info.max
 _DOUBLES_SKIP_INTEGERS_FROM = float(2**53)
 
 
-def parse_number(text: Column) -> Column:
-    """Plain or scientific notation as a double; null for any other text."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
-
-
 def parse_amount(text: Column) -> Column:
-    """A finite dollar amount of at least zero; null otherwise."""
-    number = parse_number(text)
-    return F.when(number.between(0.0, sys.float_info.max), F.abs(number))
+    """A finite amount of at least zero, in plain or scientific notation; null otherwise."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER_CHARACTERS) & number.between(0.0, _LARGEST), F.abs(number))
 
 
 def parse_count(text: Column) -> Column:
     """A number truncated to an int; 0 if it is missing, unreadable or out of range."""
-    return F.coalesce(parse_number(text).try_cast("int"), F.lit(0))
+    whole = text.try_cast("double").try_cast("int")
+    return F.coalesce(F.when(text.rlike(_NUMBER_CHARACTERS), whole), F.lit(0))
 
 
 def capped(sold: Column, offering: Column) -> Column:

@@ -1,5 +1,6 @@
 """Missing values, white space, issuer names and issuer ids."""
 
+import string
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -11,18 +12,16 @@ NULL_TOKENS = ("", "nan", "NaN", "NA", "N/A", "n/a", "NULL", "null", "None", "<N
 # Legal forms and filler words that do not tell one issuer from another.
 NAME_STOP_WORDS = ("LLC", "LP", "LTD", "INC", "CORP", "FUND", "PARTNERS", "CAPITAL", "GROUP", "CO")
 
-# The characters with Unicode's White_Space property.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
-    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-)
-
 ISSUER_ID_WIDTH = 10
 
+_VISIBLE = r"\P{IsWhite_Space}"
+
 # Java looks behind by whole code points only if the pattern itself holds one beyond U+FFFF,
 # hence the seemingly redundant letter at the end.
 _WORD_CHARACTER = "[\\p{L}\\p{N}_\U00010400]"
-_NOT_PART_OF_KEY = r"[^A-Z0-9 \p{IsWhite_Space}]"
+
+# Spelt out, because Java tests a list of characters several times faster than a union of ranges.
+_KEY_CHARACTERS = string.ascii_uppercase + string.digits
 
 
 def nulled_tokens(names: Iterable[str], tokens: Sequence[str] = NULL_TOKENS) -> dict[str, Column]:
@@ -38,12 +37,12 @@ def null_if_empty(text: Column) -> Column:
 
 def trimmed(text: Column) -> Column:
     """`text` without surrounding Unicode white space; null if nothing is left."""
-    return null_if_empty(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.regexp_substr(text, F.lit(f"(?s){_VISIBLE}(?:.*{_VISIBLE})?"))
 
 
 def is_filled(text: Column) -> Column:
     """Whether `text` holds anything but white space; false, not null, for a null."""
-    return text.isNotNull() & text.rlike(r"\P{IsWhite_Space}")
+    return text.isNotNull() & text.rlike(_VISIBLE)
 
 
 def name_key(name: Column, stop_words: Sequence[str] = NAME_STOP_WORDS) -> Column:
@@ -52,9 +51,14 @@ def name_key(name: Column, stop_words: Sequence[str] = NAME_STOP_WORDS) -> Colum
     Stop words are recognised while punctuation is still in place, so `Zov LP` gives `ZOV` but
     `Zov, L.P.` gives `ZOV LP`. A name of nothing but stop words gives the empty key.
     """
-    stop_word = f"(?<!{_WORD_CHARACTER})(?:{'|'.join(stop_words)})(?!{_WORD_CHARACTER})"
-    kept = F.regexp_replace(F.upper(name), f"{stop_word}|{_NOT_PART_OF_KEY}", "")
-    return F.trim(F.regexp_replace(kept, "[^A-Z0-9]+", " "))
+    words = "|".join(stop_words)
+    stop_word = f"(?<![A-Z])(?<!{_WORD_CHARACTER})(?:{words})(?!{_WORD_CHARACTER})"
+    foreign = rf"[^{_KEY_CHARACTERS}\p{{IsWhite_Space}}]"
+    # Most characters can start neither of the two, and are passed over after one cheap test.
+    harmless = "".join(sorted(set(_KEY_CHARACTERS + " ") - {word[0] for word in stop_words}))
+    kept = F.regexp_replace(F.upper(name), f"(?![{harmless}])(?:{stop_word}|{foreign})", "")
+    untidy_gap = f"[^{_KEY_CHARACTERS}](?:[^{_KEY_CHARACTERS}]+|(?<! ))"
+    return F.trim(F.regexp_replace(kept, untidy_gap, " "))
 
 
 def issuer_id(cik: Column) -> Column:

@@ -3,7 +3,6 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from raisebook.operators import synthesis
 from raisebook.operators.hits import filings_of_period

@@ -1,12 +1,12 @@
 """Saved SQL statements, run against the serving table.
 
-Statements see the table as `form_d`. They may call `rounded_ratio(numerator, denominator)`, which
-divides exactly and rounds half up to two decimals, as the built-in reports do.
+Statements see the table as `form_d`. They may call `rounded_ratio(numerator, denominator)`, the
+exact quotient rounded half up to two decimals, as in the built-in reports.
 """
 
 import re
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raisebook.errors import StatementError
+from raisebook.jobs.concurrency import side_by_side
 from raisebook.schemas import SERVING_TABLE
 from raisebook.sources.serving_table import read_serving
 from raisebook.sources.stage_tables import write_stage
@@ -51,29 +52,33 @@ def run_statements(
 
     read_serving(spark, serving_path).createOrReplaceTempView(SERVING_TABLE)
     spark.sql(_ROUNDED_RATIO)
-    sizes = []
+    runs = [
+        partial(_store_result, spark, name, text, f"{results_dir}/{name}", file_format)
+        for name, text in statements.items()
+    ]
     try:
-        for number, (name, text) in enumerate(statements.items(), start=1):
-            stored = _store_result(spark, name, text, f"{results_dir}/{name}", file_format)
-            sizes.append(
-                stored.agg(
-                    F.lit(number).alias("query_no"),
-                    F.lit(name).alias("report"),
-                    F.count("*").alias("row_count"),
-                    F.lit(len(stored.columns)).alias("column_count"),
-                )
-            )
+        results = side_by_side(spark, runs)
     finally:
         spark.catalog.dropTempView(SERVING_TABLE)
+
+    sizes = [
+        stored.agg(
+            F.lit(number).alias("query_no"),
+            F.lit(name).alias("report"),
+            F.count("*").alias("row_count"),
+            F.lit(len(stored.columns)).alias("column_count"),
+        )
+        for number, (name, stored) in enumerate(zip(statements, results), start=1)
+    ]
     return reduce(DataFrame.unionByName, sizes)
 
 
 def _store_result(
     spark: SparkSession, name: str, text: str, path: str, file_format: str
 ) -> DataFrame:
-    # Only a query can stand in parentheses, so no statement can change or drop a table.
-    query = f"({text.strip().rstrip(';')}\n)"
     try:
-        return write_stage(spark.sql(query), path, file_format)
+        # Only a query can be described, so no statement that would change a table gets to run.
+        spark.sql(f"DESCRIBE QUERY {text}")
+        return write_stage(spark.sql(text), path, file_format)
     except Exception as error:
         raise StatementError(name, error) from error

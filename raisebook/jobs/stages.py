@@ -5,12 +5,14 @@ Duplicates and outliers are judged on the whole table, so every stage replaces i
 
 import datetime as dt
 import logging
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raisebook.errors import RaisebookError
+from raisebook.jobs.concurrency import side_by_side
 from raisebook.operators import cleaning, serving
 from raisebook.operators.audit import QualityAudit
 from raisebook.operators.quality import flag_filings
@@ -22,6 +24,18 @@ from raisebook.sources.stage_tables import read_cleaned, read_raw, write_stage
 
 log = logging.getLogger(__name__)
 
+EXTRACT = "bi_master_extract"
+
+# The exported reports, and the column in which each counts its filings.
+EXPORTED_REPORTS = {
+    "fundraising_by_quarter": "total_filings",
+    "capital_by_asset_class": "fund_count",
+    "exemption_breakdown": "filing_count",
+    "fund_size_distribution": "fund_count",
+    "investor_concentration": "fund_count",
+    "yoy_by_asset_class": "fund_count",
+}
+
 SCORECARD_SCHEMA = (
     "total_records bigint, required_field_completeness_pct double, clean_record_rate_pct double,"
     " duplicate_free_rate_pct double, overall_quality_score double, quality_grade string"
@@ -57,10 +71,13 @@ def audit(
     cleaned = read_cleaned(spark, clean_path, input_format)
     flagged = write_stage(flag_filings(cleaned), flagged_path, file_format)
     found = QualityAudit.of(flagged).precomputed()
-    exports.write_report_csv(found.completeness(), f"{reports_dir}/quality_completeness")
-    exports.write_report_csv(found.issues(), f"{reports_dir}/quality_issues")
-    exports.write_report_csv(found.tier_distribution(), f"{reports_dir}/quality_tier_distribution")
-    exports.write_json_object(found.scorecard(), f"{reports_dir}/quality_scorecard")
+    outputs = {
+        "quality_completeness": (exports.write_report_csv, found.completeness()),
+        "quality_issues": (exports.write_report_csv, found.issues()),
+        "quality_tier_distribution": (exports.write_report_csv, found.tier_distribution()),
+        "quality_scorecard": (exports.write_json_object, found.scorecard()),
+    }
+    _write_all(spark, outputs, reports_dir)
     return flagged
 
 
@@ -86,7 +103,8 @@ def publish(
 
 def verify(loaded: DataFrame, source: DataFrame) -> None:
     """Fail unless a loaded table has the row count, date range and tier counts of its source."""
-    found, expected = (serving.load_summary(rows).collect() for rows in (loaded, source))
+    per_tier = [serving.load_summary(rows).collect for rows in (loaded, source)]
+    found, expected = side_by_side(loaded.sparkSession, per_tier)
     if found != expected:
         raise RaisebookError(f"the loaded table holds {found}, but its source holds {expected}")
     log.info("loaded: %s", [tier.asDict() for tier in found])
@@ -99,30 +117,33 @@ def export(spark: SparkSession, serving_path: str, reports_dir: str) -> DataFram
     """
     published = read_serving(spark, serving_path)
     capital = CapitalReports.of(published).precomputed()
-    reports = {
-        "fundraising_by_quarter": (capital.fundraising_by_quarter(), "total_filings"),
-        "capital_by_asset_class": (capital.capital_by_asset_class(), "fund_count"),
-        "exemption_breakdown": (capital.exemption_breakdown(), "filing_count"),
-        "fund_size_distribution": (capital.fund_size_distribution(), "fund_count"),
-        "investor_concentration": (capital.investor_concentration(), "fund_count"),
-        "yoy_by_asset_class": (capital.yoy_by_asset_class(), "fund_count"),
+    reports = {name: getattr(capital, name)() for name in (*EXPORTED_REPORTS, "key_findings")}
+    outputs = {EXTRACT: (exports.write_csv, bi_master_extract(published))} | {
+        name: (exports.write_report_csv, report) for name, report in reports.items()
     }
-    for name, (report, _) in reports.items():
-        exports.write_report_csv(report, f"{reports_dir}/{name}")
-    exports.write_report_csv(capital.key_findings(), f"{reports_dir}/key_findings")
-    extract = bi_master_extract(published)
-    exports.write_csv(extract, f"{reports_dir}/bi_master_extract")
-
-    manifest = [
-        exports.read_csv(spark, f"{reports_dir}/{name}", rows.schema).agg(
+    _write_all(spark, outputs, reports_dir)
+
+    def contents(name: str, filings: Column) -> DataFrame:
+        _, rows = outputs[name]
+        return exports.read_csv(spark, f"{reports_dir}/{name}", rows.schema).agg(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
             F.coalesce(F.sum(filings), F.lit(0)).alias("filings_covered"),
         )
-        for name, (rows, filings) in {**reports, "bi_master_extract": (extract, F.lit(1))}.items()
-    ]
-    return reduce(DataFrame.unionByName, manifest)
+
+    manifest = [contents(name, F.col(count)) for name, count in EXPORTED_REPORTS.items()]
+    return reduce(DataFrame.unionByName, [*manifest, contents(EXTRACT, F.lit(1))])
 
 
 def read_key_findings(spark: SparkSession, reports_dir: str) -> DataFrame:
     return exports.read_csv(spark, f"{reports_dir}/key_findings")
+
+
+def _write_all(
+    spark: SparkSession,
+    outputs: Mapping[str, tuple[Callable[[DataFrame, str], None], DataFrame]],
+    folder: str,
+) -> None:
+    """Write each output, given by name as its writer and its rows, into `folder`."""
+    writes = [partial(write, rows, f"{folder}/{name}") for name, (write, rows) in outputs.items()]
+    side_by_side(spark, writes)

@@ -27,7 +27,8 @@ def match_issuer_names(reviews: DataFrame, test_year: int) -> Predictions:
     collapse into a few hundred weighted rows, on which a logistic regression iterates.
     """
     verdict = F.col("same_issuer")
-    role = F.when(verdict.isNull(), OPEN).when(F.year("queued_at") < test_year, TRAIN).otherwise(TEST)
+    early = F.year("queued_at") < test_year
+    role = F.when(verdict.isNull(), OPEN).when(early, TRAIN).otherwise(TEST)
     left_key, right_key = map(name_key, nulled_tokens(["left_name", "right_name"]).values())
     features = _features(F.col("left_words"), F.col("right_words"))
     pairs = staged(

@@ -30,7 +30,7 @@ def segment_issuers(filings: DataFrame, segments: int = 6, seed: int = 2024) ->
         .agg(*[value.alias(name) for name, value in features.items()])
     )
     spreads = issuers.agg(*[F.stddev_pop(name).alias(name) for name in features]).first().asDict()
-    scaled = [F.col(name) / spread for name, spread in spreads.items() if (spread or 0) > _NO_SPREAD]
+    scaled = [F.col(name) / by for name, by in spreads.items() if by and by > _NO_SPREAD]
     if not scaled:
         return issuers.withColumn("segment", F.lit(0))
 

@@ -1,19 +1,26 @@
 """Standardising raw filings. Only unusable dates remove a row; other faults are flagged."""
 
 import datetime as dt
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raisebook.functions import dates, labels, numbers, text
 from raisebook.operators.duplicates import flag_duplicates
 from raisebook.operators.outliers import exact_threshold, flag_outliers
+from raisebook.scaling.rows import split_generated_code
 from raisebook.schemas import CLEAN_COLUMNS, TEXT_FIELDS
 
+_AMOUNTS = ("total_offering_amount", "amount_sold")
 
-def without_null_tokens(raw: DataFrame) -> DataFrame:
-    """Read every filing field present as text, with placeholders such as `N/A` as null."""
-    return raw.withColumns(text.nulled_tokens(name for name in TEXT_FIELDS if name in raw.columns))
+# These fields are parsed, which turns a null token into null like any other unreadable text.
+_PARSED_FIELDS = ("filing_date", *_AMOUNTS, "num_investors")
+
+
+def without_null_tokens(raw: DataFrame, fields: Iterable[str] = TEXT_FIELDS) -> DataFrame:
+    """Read those `fields` that are present as text, with placeholders such as `N/A` as null."""
+    return raw.withColumns(text.nulled_tokens(name for name in fields if name in raw.columns))
 
 
 def standardise_names(filings: DataFrame) -> DataFrame:
@@ -26,15 +33,10 @@ def standardise_names(filings: DataFrame) -> DataFrame:
 
 def standardise_amounts(filings: DataFrame) -> DataFrame:
     """Parse both amounts, cap sold at the offering, and add the fraction raised and size bucket."""
-    offering, sold = F.col("total_offering_amount"), F.col("amount_sold")
-    parsed = filings.withColumns(
-        {
-            "total_offering_amount": numbers.parse_amount(offering),
-            "amount_sold": numbers.parse_amount(sold),
-        }
-    )
-    sold = numbers.capped(sold, offering)
-    return parsed.withColumns(
+    offering = F.col("total_offering_amount")
+    sold = numbers.capped(F.col("amount_sold"), offering)
+    parsed = {name: numbers.parse_amount(_as_text(name)) for name in _AMOUNTS}
+    return filings.withColumns(parsed).withColumns(
         {
             "amount_sold": sold,
             "pct_capital_raised": numbers.fraction_raised(sold, offering),
@@ -47,7 +49,7 @@ def standardise_dates(filings: DataFrame, as_of: dt.date) -> DataFrame:
     """Add each date's `status`. Kept dates are parsed and labelled; the others become null."""
     day = F.col("filing_date")
     return (
-        filings.withColumn("filing_date", dates.parse_date(day))
+        filings.withColumn("filing_date", dates.parse_date(_as_text("filing_date")))
         .withColumns(
             {"status": dates.date_status(day, as_of), "filing_date": F.when(day <= as_of, day)}
         )
@@ -56,21 +58,18 @@ def standardise_dates(filings: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def keep_usable_dates(filings: DataFrame, as_of: dt.date) -> DataFrame:
-    """Parse and label the dates, dropping the rows whose date is invalid or after `as_of`."""
-    day = F.col("filing_date")
-    return (
-        filings.where(dates.parse_date(day) <= as_of)
-        .withColumn("filing_date", day.try_cast("date"))
-        .withColumns(dates.calendar_columns(day))
-    )
+    """Parse the dates, dropping the rows whose date is invalid or after `as_of`."""
+    written = _as_text("filing_date")
+    kept = filings.where(dates.parse_date(written) <= as_of)
+    return kept.withColumn("filing_date", written.try_cast("date"))
 
 
 def classify(filings: DataFrame) -> DataFrame:
     """Coerce the investor count, and add the investor bucket and the asset class."""
-    investors = F.col("num_investors")
-    return filings.withColumn("num_investors", numbers.parse_count(investors)).withColumns(
+    counted = filings.withColumn("num_investors", numbers.parse_count(_as_text("num_investors")))
+    return counted.withColumns(
         {
-            "investor_bucket": labels.investor_bucket(investors),
+            "investor_bucket": labels.investor_bucket(F.col("num_investors")),
             "asset_class_group": labels.asset_class(F.col("fund_type")),
         }
     )
@@ -78,13 +77,13 @@ def classify(filings: DataFrame) -> DataFrame:
 
 def standardise(raw: DataFrame, as_of: dt.date) -> DataFrame:
     """Every cleaning step that looks at one row only. It shuffles nothing and works on streams."""
-    return (
-        without_null_tokens(raw)
-        .transform(keep_usable_dates, as_of)
-        .transform(standardise_names)
-        .transform(standardise_amounts)
-        .transform(classify)
-    )
+    return classify(standardise_amounts(split_generated_code(_dated_and_named(raw, as_of))))
+
+
+def kept_offerings(raw: DataFrame, as_of: dt.date) -> DataFrame:
+    """The parsed offerings of the rows that cleaning keeps, which set the outlier threshold."""
+    offering = numbers.parse_amount(_as_text("total_offering_amount"))
+    return keep_usable_dates(raw, as_of).select(offering.alias("total_offering_amount"))
 
 
 def clean(raw: DataFrame, as_of: dt.date) -> DataFrame:
@@ -93,10 +92,12 @@ def clean(raw: DataFrame, as_of: dt.date) -> DataFrame:
     The outlier threshold is computed at once, from two columns; the rest stays lazy. Columns that
     cleaning does not know follow the clean ones.
     """
-    filings = standardise(raw, as_of)
-    flagged = flag_outliers(flag_duplicates(filings), exact_threshold(filings))
-    known = [name for name in CLEAN_COLUMNS if name in flagged.columns]
-    return flagged.select(*known, *[name for name in flagged.columns if name not in known])
+    # Flagging duplicates needs the rows partitioned like this, and they are narrowest while raw.
+    filings = standardise(raw.repartition("ingest_seq"), as_of)
+    filings = flag_duplicates(filings, among=_dated_and_named(raw, as_of))
+    filings = flag_outliers(filings, exact_threshold(kept_offerings(raw, as_of)))
+    known = [name for name in CLEAN_COLUMNS if name in filings.columns]
+    return filings.select(*known, *[name for name in filings.columns if name not in known])
 
 
 def with_known_issuer(filings: DataFrame) -> DataFrame:
@@ -108,7 +109,7 @@ def with_known_issuer(filings: DataFrame) -> DataFrame:
 
 def cleaning_summary(raw: DataFrame, cleaned: DataFrame, as_of: dt.date) -> DataFrame:
     """One row that accounts for a run: rows in, rows dropped and why, rows out and their flags."""
-    status = dates.date_status(dates.parse_date(F.col("filing_date").cast("string")), as_of)
+    status = dates.date_status(dates.parse_date(_as_text("filing_date")), as_of)
     both = raw.select(status.alias("status")).unionByName(
         cleaned.select("is_duplicate", "is_outlier_offering"), allowMissingColumns=True
     )
@@ -120,3 +121,15 @@ def cleaning_summary(raw: DataFrame, cleaned: DataFrame, as_of: dt.date) -> Data
         F.count_if("is_duplicate").alias("duplicates"),
         F.count_if("is_outlier_offering").alias("outliers"),
     )
+
+
+def _dated_and_named(raw: DataFrame, as_of: dt.date) -> DataFrame:
+    """The part of standardising that the duplicate key needs."""
+    dated = split_generated_code(keep_usable_dates(raw, as_of))
+    worded = without_null_tokens(dated, (n for n in TEXT_FIELDS if n not in _PARSED_FIELDS))
+    return standardise_names(worded).withColumns(dates.calendar_columns(F.col("filing_date")))
+
+
+def _as_text(name: str) -> Column:
+    """Raw tables written by our own jobs are typed; they are read like any other delivery."""
+    return F.col(name).cast("string")

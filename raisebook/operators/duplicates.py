@@ -21,12 +21,23 @@ def first_arrivals(filings: DataFrame) -> DataFrame:
     return filings.groupBy(*DUPLICATE_KEY).agg(F.min("ingest_seq").alias("first_seq"))
 
 
-def flag_duplicates(filings: DataFrame) -> DataFrame:
+def without_duplicates(filings: DataFrame) -> DataFrame:
+    """Only the first arrival of each group, from one scan and one shuffle.
+
+    Every column is its own aggregate, so Spark drops those that the caller does not go on to use.
+    """
+    others = [name for name in filings.columns if name not in DUPLICATE_KEY]
+    firsts = [F.expr(f"min_by(`{name}`, ingest_seq) AS `{name}`") for name in others]
+    return filings.groupBy(*DUPLICATE_KEY).agg(*firsts)
+
+
+def flag_duplicates(filings: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """Add `is_duplicate`, which is false only on the first arrival of each group.
 
     The first arrivals are joined back by `ingest_seq`, which is unique, so the join has no skew.
+    `among` may give the same filings in a form that is cheaper to group.
     """
-    firsts = first_arrivals(filings).select(F.col("first_seq").alias("_first_seq"))
+    firsts = first_arrivals(among or filings).select(F.col("first_seq").alias("_first_seq"))
     return (
         filings.join(firsts, F.col("ingest_seq") == F.col("_first_seq"), "left")
         .withColumn("is_duplicate", F.col("_first_seq").isNull())

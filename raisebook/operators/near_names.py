@@ -82,13 +82,11 @@ def _anchor_length() -> Column:
 
 def _cut_into_cells(members: DataFrame) -> DataFrame:
     """Send each member to a finer cell for every placement of a segment, and cut that text out."""
-    placements = F.array(
-        *[F.expr(f"struct({a} AS longer_by, {b} AS segment, {c} AS shift)") for a, b, c in _PLACEMENTS]
-    )
+    placements = F.array(*[F.expr(f"struct{placement}") for placement in _PLACEMENTS])
     rest, segment, shift = F.col("rest"), F.col("segment"), F.col("shift")
     start, end = F.col("start"), F.col("end")
     return (
-        members.select("*", F.inline(placements))
+        members.select("*", F.inline(placements).alias("longer_by", "segment", "shift"))
         .where("longer_by = surplus")
         .withColumns(
             {

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from raisebook.functions.text import issuer_id, padded_issuer_id
 from raisebook.operators.cleaning import with_known_issuer
 from raisebook.scaling.components import connected_components
-from raisebook.scaling.joins import lookup_join, rows_fit_broadcast
+from raisebook.scaling.joins import LANE, Lanes, lookup_join
 from raisebook.scaling.rows import with_column_once
 from raisebook.workspace import checkpointed, staged
 
@@ -88,10 +88,8 @@ class CofilerNetwork:
 
     def families(self) -> DataFrame:
         """Each issuer's family: everyone whom it reaches through partners."""
-        nodes = self.edges.groupBy("node").agg(
-            F.sum("partners").alias("partner_count"),
-            F.sum(F.expr("IF(node = neighbour, partners + 1, 0)")).alias("weight"),
-        )
+        degrees = self.edges.groupBy("node").agg(F.sum("partners").alias("partner_count"))
+        nodes = self._node_sizes().join(degrees, "node")
         return self._per_issuer(_with_component_totals(nodes, self.edges)).select(
             "issuer_id",
             padded_issuer_id(F.col("smallest_node")).alias("family_id"),
@@ -101,29 +99,28 @@ class CofilerNetwork:
 
     def influence(self, iterations: int = 20, damping: float = 0.85) -> DataFrame:
         """PageRank of the issuers that have a partner."""
-        edges = self.edges.where("partners > 0")
+        partnerships = self.edges.where("partners > 0")
+        lanes = Lanes.of(partnerships, ["neighbour"]).precomputed()
+        edges = staged(lanes.deal(partnerships, spread_by="node"), "cofiler-lanes")
         partner_count = F.sum("partners").alias("partner_count")
         degrees = edges.groupBy("node").agg(partner_count)
-        population = self._per_issuer(degrees).count()
-        small = rows_fit_broadcast(population, columns=2)
-        even_share = 1 / max(population, 1)
+        population = self._node_sizes().join(degrees, "node").agg(F.sum("weight")).first()[0]
+        even_share = 1 / (population or 1)
 
         received = F.sum(F.col("partners") * F.col("gift"))
         score = (received * damping + (1 - damping) * even_share).alias("influence")
         scores = degrees.withColumn("influence", F.lit(even_share))
         for iteration in range(1, iterations + 1):
             gifts = scores.selectExpr("node AS neighbour", "influence / partner_count AS gift")
-            scores = (
-                lookup_join(
-                    edges, gifts, ["neighbour"], spread_by="node", how="inner", lookup_is_small=small
-                )
-                .groupBy("node")
-                .agg(partner_count, score)
-            )
+            sent = edges.join(lanes.copy(gifts), ["neighbour", LANE])
+            scores = sent.groupBy("node").agg(partner_count, score)
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
                 scores = checkpointed(scores)
         return self._per_issuer(scores).select("issuer_id", "partner_count", "influence")
 
+    def _node_sizes(self) -> DataFrame:
+        return self.issuers.where("issuer = node").selectExpr("node", "node_size AS weight")
+
     def _per_issuer(self, per_node: DataFrame) -> DataFrame:
         unfolded = lookup_join(self.issuers, per_node, ["node"], spread_by="issuer", how="inner")
         return unfolded.withColumn("issuer_id", padded_issuer_id(F.col("issuer")))

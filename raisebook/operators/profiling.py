@@ -18,9 +18,8 @@ def value_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def delivery_make_up(raw: DataFrame) -> DataFrame:
     """Rows per fund type and per year of a valid filing date, future years included."""
-    labelled = raw.withColumns(
-        {**nulled_tokens(["fund_type"]), "filing_year": year_label(parse_date(F.col("filing_date")))}
-    )
+    year = year_label(parse_date(F.col("filing_date")))
+    labelled = raw.withColumns({**nulled_tokens(["fund_type"]), "filing_year": year})
     return value_counts(labelled, ["fund_type", "filing_year"]).where("field_value IS NOT NULL")
 
 

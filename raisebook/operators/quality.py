@@ -1,5 +1,6 @@
 """The quality rules, and the tier that a filing earns by the number of rules it breaks."""
 
+import datetime as dt
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,9 @@ from pyspark.sql import functions as F
 
 from raisebook.functions.labels import OTHER, UNCLASSIFIED
 from raisebook.functions.text import is_filled
+from raisebook.operators.cleaning import kept_offerings, standardise
+from raisebook.operators.duplicates import flag_duplicates, without_duplicates
+from raisebook.operators.outliers import exact_threshold, flag_outliers
 
 CLEAN = "Clean"
 
@@ -51,21 +55,33 @@ def issue_count(flags: Iterable[Column]) -> Column:
 
 
 def flag_filings(cleaned: DataFrame, extra_rules: Mapping[str, Column] | None = None) -> DataFrame:
-    """Append a flag per rule, `has_any_issue` and `quality_tier`.
+    """Append a flag per rule, `has_any_issue` and `quality_tier` to a clean table.
 
     A table-wide rule never fires if cleaning's flag for it is absent. `extra_rules` count towards
     the tier like the standard ones.
     """
-    rules = row_rules()
-    for name, flag in TABLE_RULES.items():
-        rules[name] = F.col(flag) if flag in cleaned.columns else F.lit(False)
-    flags = {name: rules[name] for name in RULE_NAMES}
-    flags |= {name: F.coalesce(rule, F.lit(False)) for name, rule in (extra_rules or {}).items()}
+    extra = {name: rule.eqNullSafe(True) for name, rule in (extra_rules or {}).items()}
+    tiered = _with_tier(cleaned.withColumns(row_rules() | extra), [*RULE_NAMES, *extra])
+    appended = [*RULE_NAMES, *extra, "has_any_issue", "quality_tier"]
+    return tiered.select(*[name for name in cleaned.columns if name not in appended], *appended)
 
-    issues = issue_count(F.col(name) for name in flags)
-    tier = F.get(F.lit(list(TIERS)), F.least(issues, F.lit(len(TIERS) - 1)))
-    return cleaned.withColumns(flags).withColumns(
-        {"has_any_issue": issues > 0, "quality_tier": tier}
+
+def judge(raw: DataFrame, as_of: dt.date) -> DataFrame:
+    """The rows of `flag_filings(clean(raw, as_of))`, planned for callers that keep few columns.
+
+    The row rules are answered before the shuffle, so flags travel instead of the text they judge.
+    """
+    return _with_tier(flag_duplicates(_judged_singly(raw, as_of)), RULE_NAMES)
+
+
+def faultless(raw: DataFrame, as_of: dt.date) -> DataFrame:
+    """The Clean rows of `judge(raw, as_of)`, with one shuffle and no join.
+
+    A Clean row is always the first of its duplicate group, so the others need not be kept.
+    """
+    firsts = without_duplicates(_with_tier(_judged_singly(raw, as_of), RULE_NAMES))
+    return firsts.where("NOT has_any_issue").withColumns(
+        {"is_duplicate": F.lit(False), "quality_tier": F.lit(CLEAN)}
     )
 
 
@@ -77,3 +93,22 @@ def clean_tier(filings: DataFrame) -> DataFrame:
 def severity(rate_pct: Column) -> Column:
     """How serious a rule's rate is; null for a null rate."""
     return F.when(rate_pct > 10, "HIGH").when(rate_pct > 3, "MEDIUM").when(rate_pct <= 3, "LOW")
+
+
+def _judged_singly(raw: DataFrame, as_of: dt.date) -> DataFrame:
+    """Standardised filings with every verdict but the one on duplicates."""
+    threshold = exact_threshold(kept_offerings(raw, as_of))
+    return flag_outliers(standardise(raw, as_of), threshold).withColumns(row_rules())
+
+
+def _with_tier(filings: DataFrame, rules: Iterable[str]) -> DataFrame:
+    """Add the table-wide rules to the row rules already there, and count them all."""
+    answered = {
+        name: F.col(flag) if flag in filings.columns else F.lit(False)
+        for name, flag in TABLE_RULES.items()
+    }
+    issues = issue_count(F.col(name) for name in rules)
+    tier = F.get(F.lit(list(TIERS)), F.least(issues, F.lit(len(TIERS) - 1)))
+    return filings.withColumns(answered).withColumns(
+        {"has_any_issue": issues > 0, "quality_tier": tier}
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from raisebook.functions.numbers import MONEY, percent, to_money
 from raisebook.functions.text import null_if_empty
+from raisebook.scaling.rows import split_generated_code
 from raisebook.schemas import SERVING_TYPES
 
 _FLAGS = ("is_duplicate", "is_outlier_offering")
@@ -20,7 +21,7 @@ def conform(filings: DataFrame) -> DataFrame:
         _conformed(name, F.col(name) if name in present else F.lit(None), kind).alias(name)
         for name, kind in SERVING_TYPES.items()
     ]
-    return filings.select(*columns)
+    return split_generated_code(filings).select(*columns)
 
 
 def _conformed(name: str, value: Column, kind: str) -> Column:

@@ -10,6 +10,7 @@ from raisebook.functions.dates import calendar_columns
 from raisebook.functions.draws import Draws
 from raisebook.functions.labels import AMENDMENT, ORIGINAL, asset_class, first_match
 from raisebook.scaling.ordering import with_position
+from raisebook.scaling.rows import split_generated_code
 from raisebook.scaling.selection import RankQuery, values_at_ranks
 
 
@@ -98,13 +99,6 @@ BACKFILL_TYPE_SHARES = {
     "Infrastructure": 0.05,
     "Fund of Funds": 0.04,
 }
-FUND_FIELDS = (
-    "fund_type",
-    "total_offering_amount",
-    "amount_sold",
-    "num_investors",
-    "is_pooled_investment_fund",
-)
 
 # The share of rows that each kind of defect is planted in.
 DEFECT_RATES = {
@@ -169,6 +163,7 @@ def generate_filings(ids: DataFrame, seed: int = 2024) -> DataFrame:
             F.rtrim(name).alias("issuer_name"),
             day.alias("filing_date"),
         )
+        .transform(split_generated_code)
         .withColumns(calendar_columns(F.col("filing_date")))
         .withColumn(
             "fund_type", draws.weighted("type", {n: p.weight for n, p in FUND_PROFILES.items()})
@@ -181,6 +176,7 @@ def generate_filings(ids: DataFrame, seed: int = 2024) -> DataFrame:
                 "total_offering_amount": _dollars(size, 1e10),
             }
         )
+        .transform(split_generated_code)
         .withColumns(
             {
                 "amount_sold": _in_cents(offering * raised),

@@ -24,8 +24,7 @@ def clean_filings(
 
 def normalise_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filing's trimmed issuer name and its matching key."""
-    named = cleaning.standardise_names(inputs.raw_text(spark, data_dir))
-    return named.select("ingest_seq", "issuer_name", "issuer_name_clean")
+    return inputs.named(spark, data_dir).select("ingest_seq", "issuer_name", "issuer_name_clean")
 
 
 def standardise_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +63,7 @@ def consolidate_duplicates(spark: SparkSession, data_dir: str, as_of: date = AS_
 
 def near_duplicate_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of name keys one or two edits apart: duplicates that exact matching misses."""
-    return near_names.near_duplicate_names(normalise_names(spark, data_dir))
+    return near_names.near_duplicate_names(inputs.named(spark, data_dir))
 
 
 def flag_outliers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -14,7 +14,6 @@ from raisebook.models import (
     segments,
 )
 from raisebook.operators import sketches
-from raisebook.operators.cleaning import standardise_names
 from raisebook.plans import inputs
 from raisebook.plans.inputs import AS_OF
 from raisebook.sources.landing import read_landed
@@ -36,7 +35,7 @@ def approx_distinct_issuers(
 
 def approx_frequent_filers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name keys that flood the feed: those on at least one row in five hundred."""
-    return sketches.frequent_name_keys(standardise_names(inputs.raw_text(spark, data_dir)))
+    return sketches.frequent_name_keys(inputs.named(spark, data_dir))
 
 
 def predict_fund_type(

@@ -5,11 +5,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from raisebook.jobs.layout import Layout
-from raisebook.operators.cleaning import clean, standardise, without_null_tokens
-from raisebook.operators.quality import flag_filings
+from raisebook.operators.cleaning import clean, standardise, standardise_names, without_null_tokens
+from raisebook.operators.quality import faultless, flag_filings, judge
 from raisebook.operators.serving import conform
 from raisebook.sources.issuer_profiles import current_profiles, parse_fetches
-from raisebook.sources.landing import read_landed
+from raisebook.sources.landing import read_landed, read_spread
 from raisebook.workspace import new_folder
 
 # Plans default to the end of the last closed year rather than the clock, so that they repeat.
@@ -29,9 +29,14 @@ def raw_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_null_tokens(raw(spark, data_dir))
 
 
+def named(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row, whatever its date, with its trimmed name and name key."""
+    return standardise_names(without_null_tokens(_spread_raw(spark, data_dir), ["issuer_name"]))
+
+
 def standardised(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
     """Cleaned values without the table-wide flags, which cost a shuffle and further passes."""
-    return standardise(raw(spark, data_dir), as_of)
+    return standardise(_spread_raw(spark, data_dir), as_of)
 
 
 def cleaned(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
@@ -42,6 +47,16 @@ def flagged(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
     return flag_filings(cleaned(spark, data_dir, as_of))
 
 
+def judged(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
+    """The flagged rows, for plans that summarise their flags."""
+    return judge(_spread_raw(spark, data_dir), as_of)
+
+
+def market(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
+    """The Clean serving rows, for plans that look at no others."""
+    return conform(faultless(_spread_raw(spark, data_dir), as_of))
+
+
 def serving(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
     return conform(flagged(spark, data_dir, as_of))
 
@@ -54,3 +69,7 @@ def serving_values(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFr
 def profiles(spark: SparkSession, data_dir: str, *, with_listed_filings: bool = False) -> DataFrame:
     fetches = read_landed(spark, data_dir, "issuer_profiles")
     return current_profiles(parse_fetches(fetches, with_listed_filings=with_listed_filings))
+
+
+def _spread_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_spread(spark, data_dir, "raw_filings")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from raisebook.jobs import incremental, ingest
 from raisebook.operators import issuers, networks, profile_history, timelines
-from raisebook.operators.cleaning import standardise_names
 from raisebook.plans import inputs
 from raisebook.plans.inputs import AS_OF
 from raisebook.sources.issuer_profiles import PROFILE_ATTRIBUTES, observations, parse_fetches
@@ -38,7 +37,7 @@ def classify_industry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capital_by_industry(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Clean capital per year and issuer industry."""
-    serving = inputs.serving(spark, data_dir, as_of)
+    serving = inputs.market(spark, data_dir, as_of)
     return issuers.capital_by_industry(serving, inputs.profiles(spark, data_dir))
 
 
@@ -81,7 +80,7 @@ def issuer_trailing_activity(spark: SparkSession, data_dir: str, as_of: date = A
 
 def resolve_issuer_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issuer ids joined into entities by the names that they share."""
-    return networks.resolve_entities(standardise_names(inputs.raw_text(spark, data_dir)))
+    return networks.resolve_entities(inputs.named(spark, data_dir))
 
 
 def cofiler_families(spark: SparkSession, data_dir: str) -> DataFrame:

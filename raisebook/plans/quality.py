@@ -8,6 +8,7 @@ from raisebook.jobs import stages
 from raisebook.operators import audit, profiling, states
 from raisebook.operators.audit import QualityAudit
 from raisebook.operators.quality import RULE_NAMES, flag_filings
+from raisebook.operators.serving import conform
 from raisebook.plans import inputs
 from raisebook.plans.inputs import AS_OF
 from raisebook.sources.landing import read_landed
@@ -31,33 +32,33 @@ def quality_completeness(spark: SparkSession, data_dir: str, as_of: date = AS_OF
 
 def quality_issues(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How often each of the nine rules fires, and how serious that is."""
-    return QualityAudit.of(inputs.flagged(spark, data_dir, as_of)).issues()
+    return QualityAudit.of(inputs.judged(spark, data_dir, as_of)).issues()
 
 
 def quality_tier_distribution(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How the filings divide among the four quality tiers."""
-    return QualityAudit.of(inputs.flagged(spark, data_dir, as_of)).tier_distribution()
+    return QualityAudit.of(inputs.judged(spark, data_dir, as_of)).tier_distribution()
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Completeness, Clean rate and duplicate rate as one weighted score with a grade."""
-    return QualityAudit.of(inputs.flagged(spark, data_dir, as_of)).scorecard()
+    return QualityAudit.of(inputs.judged(spark, data_dir, as_of)).scorecard()
 
 
 def quality_hotspots(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each rule's rate by quarter, asset class, exemption, form and state."""
-    return audit.quality_hotspots(inputs.flagged(spark, data_dir, as_of))
+    return audit.quality_hotspots(inputs.judged(spark, data_dir, as_of))
 
 
 def audit_review_sample(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """A repeatable, weighted sample of flagged filings per rule and year, to check by hand."""
-    return audit.review_sample(inputs.flagged(spark, data_dir, as_of))
+    return audit.review_sample(inputs.judged(spark, data_dir, as_of))
 
 
 def validate_states(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Filings and Clean capital per state of incorporation, checked against the accepted codes."""
     codes = read_landed(spark, data_dir, "state_codes")
-    return states.validate_states(inputs.serving(spark, data_dir, as_of), codes)
+    return states.validate_states(conform(inputs.judged(spark, data_dir, as_of)), codes)
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,52 +12,52 @@ from raisebook.plans.inputs import AS_OF
 
 def fundraising_by_quarter(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Clean filings, capital sought, average size, capital closed and close rate per quarter."""
-    return CapitalReports.of(inputs.serving(spark, data_dir, as_of)).fundraising_by_quarter()
+    return CapitalReports.of(inputs.market(spark, data_dir, as_of)).fundraising_by_quarter()
 
 
 def capital_by_asset_class(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Capital sought per asset class and fund type, with its share of the market."""
-    return CapitalReports.of(inputs.serving(spark, data_dir, as_of)).capital_by_asset_class()
+    return CapitalReports.of(inputs.market(spark, data_dir, as_of)).capital_by_asset_class()
 
 
 def exemption_breakdown(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Filings and capital per federal exemption, with its share of filings."""
-    return CapitalReports.of(inputs.serving(spark, data_dir, as_of)).exemption_breakdown()
+    return CapitalReports.of(inputs.market(spark, data_dir, as_of)).exemption_breakdown()
 
 
 def fund_size_distribution(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How funds and capital divide among the size buckets."""
-    return CapitalReports.of(inputs.serving(spark, data_dir, as_of)).fund_size_distribution()
+    return CapitalReports.of(inputs.market(spark, data_dir, as_of)).fund_size_distribution()
 
 
 def investor_concentration(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Capital by size of the investor base."""
-    return CapitalReports.of(inputs.serving(spark, data_dir, as_of)).investor_concentration()
+    return CapitalReports.of(inputs.market(spark, data_dir, as_of)).investor_concentration()
 
 
 def yoy_by_asset_class(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Funds, capital and average size per asset class, for each of the years 2022 to 2024."""
-    return CapitalReports.of(inputs.serving(spark, data_dir, as_of)).yoy_by_asset_class()
+    return CapitalReports.of(inputs.market(spark, data_dir, as_of)).yoy_by_asset_class()
 
 
 def vintage_cohorts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Target, closed capital and close rate per vintage year and fund type."""
-    return CapitalReports.of(inputs.serving(spark, data_dir, as_of)).vintage_cohorts()
+    return CapitalReports.of(inputs.market(spark, data_dir, as_of)).vintage_cohorts()
 
 
 def key_findings(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The peak quarter, largest asset class, dominant exemption and richest size bucket."""
-    return CapitalReports.of(inputs.serving(spark, data_dir, as_of)).precomputed().key_findings()
+    return CapitalReports.of(inputs.market(spark, data_dir, as_of)).precomputed().key_findings()
 
 
 def close_rate_by_asset_class(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Average, lowest and highest share of the target raised, per asset class and fund type."""
-    return reports.close_rate_by_asset_class(inputs.serving(spark, data_dir, as_of))
+    return reports.close_rate_by_asset_class(inputs.market(spark, data_dir, as_of))
 
 
 def top_fundraises(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The twenty-five largest Clean offerings."""
-    return reports.top_fundraises(inputs.serving(spark, data_dir, as_of))
+    return reports.top_fundraises(inputs.market(spark, data_dir, as_of))
 
 
 def duplicate_filing_groups(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -77,24 +77,24 @@ def bi_master_extract(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
 
 def dashboard_cube(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Totals for every combination of quarter, asset class, exemption and size filters."""
-    return market.dashboard_cube(inputs.serving(spark, data_dir, as_of))
+    return market.dashboard_cube(inputs.market(spark, data_dir, as_of))
 
 
 def quarterly_growth(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Quarterly and yearly growth of capital per asset class, with a trailing four-quarter total."""
-    return market.quarterly_growth(inputs.serving(spark, data_dir, as_of))
+    """Quarterly and yearly growth of capital per asset class, with a trailing yearly total."""
+    return market.quarterly_growth(inputs.market(spark, data_dir, as_of))
 
 
 def capital_pareto_curve(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How much capital the largest offerings hold, and the Gini coefficient, per asset class."""
-    return market.capital_pareto_curve(inputs.serving(spark, data_dir, as_of))
+    return market.capital_pareto_curve(inputs.market(spark, data_dir, as_of))
 
 
 def issuer_league_table(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The ten issuers seeking the most capital in each year and asset class."""
-    return market.issuer_league_table(inputs.serving(spark, data_dir, as_of))
+    return market.issuer_league_table(inputs.market(spark, data_dir, as_of))
 
 
 def vintage_quartiles(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each Clean filing's close rate against its peers of the same year and fund type."""
-    return market.vintage_quartiles(inputs.serving(spark, data_dir, as_of))
+    return market.vintage_quartiles(inputs.market(spark, data_dir, as_of))

@@ -17,7 +17,9 @@ curve AS (
                AS gini
     FROM ranked
 ),
-cuts AS (SELECT scope, unnest(range(1, 101))::INT AS top_pct FROM (SELECT DISTINCT scope FROM ranked))
+cuts AS (
+    SELECT scope, unnest(range(1, 101))::INT AS top_pct FROM (SELECT DISTINCT scope FROM ranked)
+)
 SELECT scope, top_pct, place AS fund_count, amount AS smallest_offering, capital_share, gini
 FROM cuts JOIN curve USING (scope)
 WHERE place = (n * top_pct + 99) // 100

@@ -1,6 +1,7 @@
 -- The leading row of four reports.
 (SELECT 'peak_quarter' AS finding, filing_quarter AS label, total_filings AS n,
-        capital_raised_bn AS capital_bn, NULL::DOUBLE AS pct_of_count, NULL::DOUBLE AS pct_of_capital
+        capital_raised_bn AS capital_bn,
+        NULL::DOUBLE AS pct_of_count, NULL::DOUBLE AS pct_of_capital
  FROM fundraising_by_quarter ORDER BY total_filings DESC, filing_quarter LIMIT 1)
 UNION ALL
 (SELECT 'largest_asset_class', asset_class_group, fund_count, total_capital_bn, NULL, NULL

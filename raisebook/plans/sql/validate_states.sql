@@ -2,7 +2,8 @@
 WITH coded AS (
     SELECT *,
            nullif(upper(regexp_replace(
-               state_of_incorporation, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')), '') AS state_code
+               state_of_incorporation, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')), '')
+               AS state_code
     FROM publish_serving_table
 )
 SELECT state_code,

@@ -3,7 +3,7 @@
 Each node takes the smallest hash found within a few hops as its label; nodes with one label are
 merged, and the smaller graph is treated the same way. Hashing makes the graph shrink by a constant
 factor whatever the order of the ids, so even a long chain needs only logarithmically many levels
-(Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions", 2018).
+(Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018).
 """
 
 from pyspark.sql import Column, DataFrame

@@ -1,16 +1,20 @@
 """Joins in which nulls match each other and no task receives a whole hot key."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from raisebook.workspace import checkpointed
+
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 
 # A key is hot if it overflows one lane. A lane takes 1 / MOST_HOT_KEYS of all rows, so there
 # cannot be more hot keys than that, whatever the size of the table.
 MOST_HOT_KEYS = 100_000
 SMALLEST_LANE_ROWS = 5_000
+LANE = "_lane"
 
 _BYTES_PER_VALUE = 16
 
@@ -41,6 +45,44 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+@dataclass(frozen=True)
+class Lanes:
+    """Salting for hot keys only.
+
+    The facts of a hot key are dealt into as many lanes as they need, and whatever they must meet
+    is copied into each of those. Every other key has the single lane 0, so nothing of it is copied.
+    """
+
+    key_hash: Column
+    hot_keys: DataFrame
+
+    @classmethod
+    def of(cls, facts: DataFrame, keys: Sequence[str]) -> "Lanes":
+        key_types = dict(facts.dtypes)
+        key_hash = F.xxhash64(*[F.col(key).cast(key_types[key]) for key in keys])
+        sizes = facts.groupBy(key_hash.alias("_hot_key")).agg(F.count("*").alias("_rows"))
+        lane_rows = sizes.agg(F.greatest(F.sum("_rows") / MOST_HOT_KEYS, F.lit(SMALLEST_LANE_ROWS)))
+        needed = F.ceil(F.col("_rows") / lane_rows.scalar())
+        return cls(key_hash, sizes.select("_hot_key", needed.alias("_lanes")).where("_lanes > 1"))
+
+    def precomputed(self) -> "Lanes":
+        """Find the hot keys now, once, for callers that join to the same facts repeatedly."""
+        return Lanes(self.key_hash, checkpointed(self.hot_keys))
+
+    def deal(self, facts: DataFrame, spread_by: str) -> DataFrame:
+        """Put each fact into one lane, by a column that varies within a key."""
+        lane = F.pmod(F.xxhash64(spread_by), F.coalesce("_lanes", F.lit(1)))
+        return self._counted(facts).select(*facts.columns, lane.alias(LANE))
+
+    def copy(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each row in every lane of its key."""
+        lanes = F.sequence(F.lit(0), F.coalesce("_lanes", F.lit(1)) - 1)
+        return self._counted(lookup).select(*lookup.columns, F.explode(lanes).alias(LANE))
+
+    def _counted(self, rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(self.hot_keys), self.key_hash == F.col("_hot_key"), "left")
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -57,17 +99,17 @@ def lookup_join(
     """
     if lookup_is_small:
         return join_on(facts, F.broadcast(lookup), keys, how)
-    dealt, copied = _in_lanes(facts, lookup, keys, spread_by)
-    return join_on(dealt, copied, [*keys, "_lane"], how).drop("_lane")
+    lanes = Lanes.of(facts, keys)
+    return join_on(lanes.deal(facts, spread_by), lanes.copy(lookup), [*keys, LANE], how).drop(LANE)
 
 
 def grid_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], *, left_id: str, right_id: str
 ) -> DataFrame:
     """An inner join in which a key may be hot on either side, or on both."""
-    left, right = (
-        side.withColumnRenamed("_lane", "_band") for side in _in_lanes(left, right, keys, left_id)
-    )
+    bands = Lanes.of(left, keys)
+    left = bands.deal(left, left_id).withColumnRenamed(LANE, "_band")
+    right = bands.copy(right).withColumnRenamed(LANE, "_band")
     return lookup_join(right, left, [*keys, "_band"], spread_by=right_id, how="inner").drop("_band")
 
 
@@ -81,41 +123,17 @@ def as_of_join(
     """
     payload = [name for name in events.columns if name not in (*keys, day)]
     packed = events.select(*keys, day, F.struct(*payload).alias("_event"))
-    dealt, copied = _in_lanes(facts, packed, keys, spread_by)
+    lanes = Lanes.of(facts, keys)
     is_fact = F.col("_event").isNull()
     so_far = (
-        Window.partitionBy(*keys, "_lane")
+        Window.partitionBy(*keys, LANE)
         .orderBy(day, is_fact)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        dealt.unionByName(copied, allowMissingColumns=True)
+        lanes.deal(facts, spread_by)
+        .unionByName(lanes.copy(packed), allowMissingColumns=True)
         .withColumn("_latest", F.last("_event", ignorenulls=True).over(so_far))
         .where(is_fact)
         .select(*facts.columns, "_latest.*")
     )
-
-
-def _in_lanes(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str
-) -> tuple[DataFrame, DataFrame]:
-    """Deal the facts of each hot key into lanes, and copy the key's lookup rows into every one.
-
-    All other keys have the single `_lane` 0, so their rows are not copied.
-    """
-    key_types = dict(facts.dtypes)
-    key_hash = F.xxhash64(*[F.col(key).cast(key_types[key]) for key in keys])
-    sizes = facts.groupBy(key_hash.alias("_hot_key")).agg(F.count("*").alias("_rows"))
-    lane_rows = sizes.agg(F.greatest(F.sum("_rows") / MOST_HOT_KEYS, F.lit(SMALLEST_LANE_ROWS)))
-    needed = F.ceil(F.col("_rows") / lane_rows.scalar())
-    hot_keys = F.broadcast(sizes.select("_hot_key", needed.alias("_lanes")).where("_lanes > 1"))
-
-    is_hot = key_hash == F.col("_hot_key")
-    lanes = F.coalesce("_lanes", F.lit(1))
-    dealt = facts.join(hot_keys, is_hot, "left").select(
-        *facts.columns, F.pmod(F.xxhash64(spread_by), lanes).alias("_lane")
-    )
-    copied = lookup.join(hot_keys, is_hot, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("_lane")
-    )
-    return dealt, copied

@@ -23,3 +23,13 @@ def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     per mention. It does not do so across a generator.
     """
     return rows.withColumn(name, F.explode(F.array(costly)))
+
+
+def split_generated_code(rows: DataFrame) -> DataFrame:
+    """The same rows; the steps that follow are generated as a Java method of their own.
+
+    Spark fuses consecutive projections into one method, and the JVM never compiles a method of
+    over 8,000 bytes, which then runs several times slower. A one-row generator starts a new method
+    without ending the stage, and filters and column pruning still pass through it.
+    """
+    return rows.selectExpr("*", "explode(array(0)) AS _split").drop("_split")

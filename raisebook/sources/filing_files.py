@@ -7,7 +7,7 @@ from raisebook.functions.documents import csv_fields, csv_records
 from raisebook.functions.text import nulled_tokens
 from raisebook.scaling.joins import lookup_join
 from raisebook.scaling.ordering import with_ordered_columns
-from raisebook.scaling.rows import with_column_once
+from raisebook.scaling.rows import split_generated_code, with_column_once
 from raisebook.schemas import TEXT_FIELDS
 from raisebook.sources import quarantine
 from raisebook.sources.landing import read_loose_files
@@ -44,6 +44,7 @@ def parse_files(files: DataFrame) -> DataFrame:
             F.when(malformed, "wrong_field_count").alias("reason"),
             F.col("record").alias("rejected_text"),
         )
+        .transform(split_generated_code)
         .withColumns(nulled_tokens(TEXT_FIELDS))
     )
 

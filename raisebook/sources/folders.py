@@ -28,6 +28,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return any(status.isFile() for status in _matches(spark, _literal(path)))
 
 
+def file_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the file at `path`; 0 for a folder."""
+    return sum(status.getLen() for status in _matches(spark, _literal(path)) if status.isFile())
+
+
 def require_complete(spark: SparkSession, path: str) -> None:
     """Refuse a table that is absent, or whose writer stopped before it was done."""
     if not exists(spark, _literal(path)):

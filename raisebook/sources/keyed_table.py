@@ -87,8 +87,9 @@ class KeyedTable:
         if self.versions(before=version):
             winners = checkpointed(winners)
             held = self.rows_matching(winners.select(*self.keys), before=version)
+            to_beat = held.select(*self.keys, precedence.alias("_held"))
             winners = (
-                join_on(winners, held.select(*self.keys, precedence.alias("_held")), self.keys, "left")
+                join_on(winners, to_beat, self.keys, "left")
                 .where(F.col("_held").isNull() | (precedence > F.col("_held")))
                 .drop("_held")
             )

@@ -13,6 +13,9 @@ from raisebook.sources import folders
 # A backlog is worked off in batches of about this size, so that a restart loses little work.
 STREAM_BATCH_BYTES = 256 * 2**30
 
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_BYTES_WORTH_A_TASK = 2**19
+
 
 def landed_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -36,6 +39,21 @@ def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_feed(spark, landed_path(data_dir, name), name)
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A feed for heavy per-row work, such as deriving name keys.
+
+    A lone file too small to give every core a split is dealt out over the cores first. Anything
+    larger, and any folder, is read as it lies, without a shuffle.
+    """
+    rows = read_landed(spark, data_dir, name)
+    size = folders.file_bytes(spark, landed_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    if tasks < 2 or size >= cores * _SMALLEST_SPLIT_BYTES:
+        return rows
+    return rows.repartition(tasks, next(iter(LANDED_TABLES[name])))
+
+
 def stream_landed(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

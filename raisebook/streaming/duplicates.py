@@ -56,8 +56,8 @@ def follow_quarterly_totals(
     def store_batch(batch: DataFrame, number: int) -> None:
         leaders.merge(batch, F.bitwise_not("ingest_seq"), number)
         counting = leaders.signed_changes(number).where("faultless")
-        contributions = counting.select("filing_quarter", "sign", "capital_sought", "capital_closed")
-        add_to_totals(totals, contributions, "total_filings", number)
+        figures = counting.select("filing_quarter", "sign", "capital_sought", "capital_closed")
+        add_to_totals(totals, figures, "total_filings", number)
 
     candidates = standardise(raw, as_of).select(
         *DUPLICATE_KEY,

@@ -58,12 +58,13 @@ def follow_filing_files(
     """
     table = standardised_filings(files.sparkSession, store)
     refused = quarantined(files.sparkSession, store)
+    issues = issue_count(row_rules().values())
 
     def store_batch(batch: DataFrame, number: int) -> None:
         with cached(batch):
             refused.append(filing_files.rejected_records(batch), number)
             filings = standardise(quarantine.accepted(batch), as_of)
-            table.append(filings.withColumn("row_issues", issue_count(row_rules().values())), number)
+            table.append(filings.withColumn("row_issues", issues), number)
 
     status = dates.date_status(dates.parse_date(F.col("filing_date")), as_of)
     reason = F.coalesce("reason", F.when(status != dates.KEPT, F.concat(status, F.lit("_date"))))

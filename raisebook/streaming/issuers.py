@@ -16,7 +16,7 @@ from raisebook.workspace import cached, staged
 BURST_GAP_DAYS = 14
 SMALLEST_BURST = 3
 
-_LATEST_FIELDS = ("ingest_seq", "issuer_name", "filing_date", "total_offering_amount", "amount_sold")
+_LATEST_FIELDS = ("issuer_name", "filing_date", "total_offering_amount", "amount_sold")
 
 
 def issuer_directory(spark: SparkSession, store: str) -> KeyedTable:
@@ -39,7 +39,7 @@ def follow_issuer_directory(
         .groupBy("issuer_id")
         .agg(
             F.count("*").alias("filing_count"),
-            F.max_by(F.struct(*_LATEST_FIELDS), recency()).alias("latest"),
+            F.max_by(F.struct("ingest_seq", *_LATEST_FIELDS), recency()).alias("latest"),
         )
         .select("issuer_id", "filing_count", "latest.*")
         .join(industries, "issuer_id", "left")

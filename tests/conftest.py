@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from raisebook.session import build_session
-from tests.support import session_settings
+from tests.awkward import awkward_tables
+from tests.support import land, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +33,22 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root: Path) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(data_root: Path) -> dict[str, list[dict]]:
+    """The smallest sample with awkward rows added, as lists of rows by table."""
+    return awkward_tables(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(awkward: dict, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return land(tmp_path_factory.mktemp("awkward"), **awkward)
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small test data take the routes of large data: many blocks and lanes, no broadcasts."""

@@ -1,6 +1,8 @@
 """Builders of small inputs, all of them made up for the tests, and comparisons of results."""
 
+import csv
 import datetime as dt
+import io
 import json
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -11,9 +13,12 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from raisebook.functions.text import NULL_TOKENS
 from raisebook.plans import sql
-from raisebook.schemas import LANDED_TABLES, as_ddl
+from raisebook.schemas import LANDED_TABLES, TEXT_FIELDS, as_ddl
 
 AS_OF = dt.date(2025, 12, 31)
 NOON = dt.datetime(2024, 3, 1, 12)
@@ -98,9 +103,9 @@ def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """Tuples as a DataFrame, sent through Arrow so that no Python worker has to start."""
-    empty = spark.createDataFrame([], schema).limit(0).toArrow()
-    records = [dict(zip(empty.column_names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, empty.schema), schema)
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 def land(folder: Path, **tables: Iterable[dict]) -> str:
@@ -116,6 +121,17 @@ def landed_rows(data_dir: Path, name: str) -> list[dict]:
     return pq.read_table(data_dir / f"{name}.parquet").to_pylist()
 
 
+def csv_records(files: Iterable[dict]) -> Iterator[tuple[int, int, dict | None]]:
+    """Python's reading of each record: (file id, number, fields by name or None if malformed)."""
+    for file in files:
+        body = io.StringIO((file["body"] or "").removeprefix("\ufeff"), newline="")
+        header, *records = [record for record in csv.reader(body) if record] or [[]]
+        for number, record in enumerate(records, start=1):
+            values = {name: text for name, text in zip(header, record) if text not in NULL_TOKENS}
+            fields = {name: values.get(name) for name in TEXT_FIELDS}
+            yield file["file_id"], number, fields if len(record) == len(header) else None
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
     return in_order(result.select(*(columns or result.columns)).collect())
@@ -161,7 +177,7 @@ def stated(name: str, data_dir: Path | str) -> duckdb.DuckDBPyRelation:
 
 
 def assert_as_stated(result: DataFrame, name: str, data_dir: Path | str) -> None:
-    """`result` has the columns, types and rows of its SQL statement, and its order if it has one."""
+    """`result` has the columns, types and rows of its SQL statement, and any order it sets."""
     expected = stated(name, data_dir)
     types = [_SPARK_TYPES.get(kind, kind) for kind in (str(t).lower() for t in expected.types)]
     assert result.dtypes == list(zip(expected.columns, types))

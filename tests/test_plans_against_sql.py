@@ -6,7 +6,7 @@ from raisebook.plans import catalog, sql
 from tests.support import assert_as_stated
 
 
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", sql.names())
-def test_plan_matches_its_statement_on_the_sample(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    assert_as_stated(catalog.plans()[name](spark, str(data_dir)), name, data_dir)
+def test_plan_matches_its_statement(spark, awkward_dir, name):
+    assert_as_stated(catalog.plans()[name](spark, awkward_dir), name, awkward_dir)
