@@ -21,7 +21,7 @@ _VISIBLE = r"\P{IsWhite_Space}"
 _WORD_CHARACTER = "[\\p{L}\\p{N}_\U00010400]"
 
 # Spelt out, because Java tests a list of characters several times faster than a union of ranges.
-_KEY_CHARACTERS = string.ascii_uppercase + string.digits
+_KEY_WORD = f"[{string.ascii_uppercase}{string.digits}]+"
 
 
 def nulled_tokens(names: Iterable[str], tokens: Sequence[str] = NULL_TOKENS) -> dict[str, Column]:
@@ -51,14 +51,12 @@ def name_key(name: Column, stop_words: Sequence[str] = NAME_STOP_WORDS) -> Colum
     Stop words are recognised while punctuation is still in place, so `Zov LP` gives `ZOV` but
     `Zov, L.P.` gives `ZOV LP`. A name of nothing but stop words gives the empty key.
     """
-    words = "|".join(stop_words)
-    stop_word = f"(?<![A-Z])(?<!{_WORD_CHARACTER})(?:{words})(?!{_WORD_CHARACTER})"
-    foreign = rf"[^{_KEY_CHARACTERS}\p{{IsWhite_Space}}]"
-    # Most characters can start neither of the two, and are passed over after one cheap test.
-    harmless = "".join(sorted(set(_KEY_CHARACTERS + " ") - {word[0] for word in stop_words}))
-    kept = F.regexp_replace(F.upper(name), f"(?![{harmless}])(?:{stop_word}|{foreign})", "")
-    untidy_gap = f"[^{_KEY_CHARACTERS}](?:[^{_KEY_CHARACTERS}]+|(?<! ))"
-    return F.trim(F.regexp_replace(kept, untidy_gap, " "))
+    initials, words = "".join(word[0] for word in stop_words), "|".join(stop_words)
+    stop_word = f"(?=[{initials}])(?<!{_WORD_CHARACTER})(?:{words})(?!{_WORD_CHARACTER})"
+    # A stop word matches without capturing anything; foreign characters do not match at all.
+    piece = rf"{stop_word}|({_KEY_WORD} ?|\p{{IsWhite_Space}})"
+    kept = F.array_join(F.regexp_extract_all(F.upper(name), F.lit(piece), 1), "")
+    return F.array_join(F.regexp_extract_all(kept, F.lit(_KEY_WORD), 0), " ")
 
 
 def issuer_id(cik: Column) -> Column:

@@ -1,6 +1,7 @@
 """Storing what the models and sketches produce."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -14,12 +15,13 @@ log = logging.getLogger(__name__)
 
 def store_predictions(predictions: Predictions, output_dir: str) -> DataFrame:
     """Write a model's rows and its test result beside the baseline's; return the rows as stored."""
-    path = f"{output_dir}/evaluation"
-    evaluation = predictions.evaluation
+    scored = write_stage(predictions.scored, f"{output_dir}/predictions")
+    stored = replace(predictions, scored=scored)
+    evaluation, path = stored.evaluation(), f"{output_dir}/evaluation"
     exports.write_json_object(evaluation, path)
-    stored = exports.read_json(evaluation.sparkSession, path, evaluation.schema)
-    log.info("test result: %s", stored.first().asDict())
-    return write_stage(predictions.rows, f"{output_dir}/predictions")
+    result = exports.read_json(scored.sparkSession, path, evaluation.schema).first()
+    log.info("test result: %s", result.asDict())
+    return stored.rows()
 
 
 def store_issuer_summaries(filings: DataFrame, path: str) -> DataFrame:

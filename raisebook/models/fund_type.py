@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raisebook.functions.labels import OTHER
-from raisebook.models.holdout import FILL, TEST, TRAIN, Predictions, has_role, tagged
+from raisebook.models.holdout import FILL, TEST, TRAIN, Predictions, accuracy, has_role, tagged
 from raisebook.operators.quality import row_rules
 from raisebook.workspace import staged
 
@@ -47,15 +47,13 @@ def predict_fund_type(filings: DataFrame, test_year: int) -> Predictions:
     scored = asked.withColumns(
         {"predicted_type": predicted.cast("string"), "confidence": confidence.cast("double")}
     )
+    outputs = ("ingest_seq", "role", "predicted_type", "confidence")
     truth = F.col("fund_type")
-    evaluation = scored.where(has_role(TEST)).agg(
-        F.count("*").alias("test_rows"),
-        F.avg((truth == F.col("predicted_type")).cast("int")).alias("accuracy"),
-        F.avg((truth == F.lit(commonest)).cast("int")).alias("baseline_accuracy"),
-    )
-    return Predictions(
-        scored.select("ingest_seq", "role", "predicted_type", "confidence"), evaluation
-    )
+    measures = {
+        "accuracy": accuracy(truth, F.col("predicted_type")),
+        "baseline_accuracy": accuracy(truth, F.lit(commonest)),
+    }
+    return Predictions(scored.select(*outputs, truth), outputs, measures)
 
 
 def _tokens() -> Column:

@@ -1,5 +1,6 @@
 """What the supervised models share: a split by time, and the shape of their result."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +11,26 @@ TRAIN, TEST, FILL, OPEN = "train", "test", "fill", "open"
 
 @dataclass(frozen=True)
 class Predictions:
-    """A model's output `rows`, and one row that sets its test `evaluation` beside a baseline's."""
+    """What a model gives for the rows that it was not trained on.
 
-    rows: DataFrame
-    evaluation: DataFrame
+    `scored` holds the `outputs` and also the true values. `measures` are the aggregates over the
+    test rows that set the model beside a simple baseline.
+    """
+
+    scored: DataFrame
+    outputs: Sequence[str]
+    measures: Mapping[str, Column]
+
+    def rows(self) -> DataFrame:
+        return self.scored.select(*self.outputs)
+
+    def evaluation(self) -> DataFrame:
+        measures = [value.alias(name) for name, value in self.measures.items()]
+        return self.scored.where(has_role(TEST)).agg(F.count("*").alias("test_rows"), *measures)
+
+
+def accuracy(truth: Column, answer: Column) -> Column:
+    return F.avg((truth == answer).cast("int"))
 
 
 def has_role(role: str) -> Column:

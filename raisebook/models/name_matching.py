@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raisebook.functions.text import NAME_STOP_WORDS, is_filled, name_key, nulled_tokens
-from raisebook.models.holdout import OPEN, TEST, TRAIN, Predictions, has_role
+from raisebook.models.holdout import OPEN, TEST, TRAIN, Predictions, accuracy, has_role
 from raisebook.workspace import checkpointed, staged
 
 _SIDES = ("left", "right")
@@ -47,15 +47,13 @@ def match_issuer_names(reviews: DataFrame, test_year: int) -> Predictions:
         "match_probability", F.when(F.col("named"), F.col("prediction")).otherwise(0.0)
     )
     scored = scored.withColumn("is_match", F.col("match_probability") >= 0.5)
+    outputs = ("review_id", "role", "match_probability", "is_match")
     truth = F.col("label") == 1
-    evaluation = scored.where(has_role(TEST)).agg(
-        F.count("*").alias("test_rows"),
-        F.avg((truth == F.col("is_match")).cast("int")).alias("accuracy"),
-        F.avg((truth == F.col("same_key")).cast("int")).alias("baseline_accuracy"),
-    )
-    return Predictions(
-        scored.select("review_id", "role", "match_probability", "is_match"), evaluation
-    )
+    measures = {
+        "accuracy": accuracy(truth, F.col("is_match")),
+        "baseline_accuracy": accuracy(truth, F.col("same_key")),
+    }
+    return Predictions(scored.select(*outputs, "label", "same_key"), outputs, measures)
 
 
 def _with_probability(pairs: DataFrame, features: list[str]) -> DataFrame:

@@ -39,13 +39,13 @@ def impute_offering_amount(filings: DataFrame, test_year: int) -> Predictions:
         estimate = F.greatest(F.exp(in_range), "amount_sold")
 
     scored = asked.withColumn("estimated_offering", estimate)
+    outputs = ("ingest_seq", "role", "estimated_offering")
     truth = F.col("label")
-    evaluation = scored.where(has_role(TEST)).agg(
-        F.count("*").alias("test_rows"),
-        F.avg(F.abs(truth - F.log("estimated_offering"))).alias("mean_log_error"),
-        F.avg(F.abs(truth - F.lit(median))).alias("baseline_mean_log_error"),
-    )
-    return Predictions(scored.select("ingest_seq", "role", "estimated_offering"), evaluation)
+    measures = {
+        "mean_log_error": F.avg(F.abs(truth - F.log("estimated_offering"))),
+        "baseline_mean_log_error": F.avg(F.abs(truth - F.lit(median))),
+    }
+    return Predictions(scored.select(*outputs, truth), outputs, measures)
 
 
 def _with_features(filings: DataFrame) -> DataFrame:

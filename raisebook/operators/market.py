@@ -25,8 +25,7 @@ def dashboard_cube(serving: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIO
     `cube` with a distinct count would shuffle each issuer once per subset. Here an issuer's
     pre-aggregated cells are brought together first, and fan out into subsets within that task.
     """
-    sums = [F.sum(name).alias(name) for name in ("filings", "sought", "closed")]
-    cells = (
+    cells = checkpointed(
         clean_tier(serving)
         .groupBy(*dimensions, issuer_id(F.col("cik")).cast("long").alias("issuer"))
         .agg(
@@ -34,21 +33,29 @@ def dashboard_cube(serving: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIO
             F.sum("total_offering_amount").alias("sought"),
             F.sum("amount_sold").alias("closed"),
         )
-        .repartition("issuer")
     )
-    subsets = cells.withColumn("subset", F.explode(F.lit(list(range(2 ** len(dimensions))))))
     masked = {
         name: F.when(F.bit_get("subset", F.lit(place)) == 1, F.col(name))
         for place, name in enumerate(dimensions)
     }
+
+    def in_every_subset(rows: DataFrame) -> DataFrame:
+        subsets = F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1))
+        return rows.withColumn("subset", F.explode(subsets)).withColumns(masked)
+
+    sums = [F.sum(name).alias(name) for name in ("filings", "sought", "closed")]
+    amounts = in_every_subset(cells.groupBy(*dimensions).agg(*sums))
+    issuers = (
+        in_every_subset(cells.select(*dimensions, "issuer").repartition("issuer"))
+        .groupBy("subset", *dimensions)
+        .agg(F.count_distinct("issuer").alias("issuers"))
+    )
     return (
-        subsets.withColumns(masked)
-        .groupBy("subset", *dimensions, "issuer")
-        .agg(*sums)
+        amounts.unionByName(issuers, allowMissingColumns=True)
         .groupBy("subset", *dimensions)
         .agg(
             F.sum("filings").alias("filing_count"),
-            F.count("issuer").alias("issuer_count"),
+            F.sum("issuers").alias("issuer_count"),
             money_total(F.sum("sought")).alias("capital_sought"),
             money_total(F.sum("closed")).alias("capital_closed"),
         )

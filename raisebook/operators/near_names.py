@@ -33,9 +33,13 @@ _PLACEMENTS = [
     if abs(surplus - shift) <= MAX_EDITS - segment
 ]
 
+# One bit per character, set if the key holds it an odd number of times. An edit flips at most two
+# bits, which rules out most candidates far more cheaply than their distance does.
+_PARITY = "aggregate(split(key, ''), 0L, (bits, c) -> bits ^ shiftleft(1L, ascii(c)))"
+
 
 def near_duplicate_names(
-    filings: DataFrame, min_length: int = 10, comparisons_per_cell: int = 20_000
+    filings: DataFrame, min_length: int = 10, comparisons_per_cell: int = 5_000
 ) -> DataFrame:
     """Pairs of distinct name keys at Levenshtein distance 1 or 2, with the rows bearing each.
 
@@ -43,7 +47,9 @@ def near_duplicate_names(
     only sets when a cell is cut further; it has no effect on the result.
     """
     keys = checkpointed(
-        filings.groupBy(F.col("issuer_name_clean").alias("key")).agg(F.count("*").alias("filings"))
+        filings.groupBy(F.col("issuer_name_clean").alias("key"))
+        .agg(F.count("*").alias("filings"))
+        .withColumn("parity", F.expr(_PARITY))
     )
     members = (
         keys.where(F.length("key") >= min_length)
@@ -141,11 +147,14 @@ def _shared_start(text: Column) -> Column:
 
 
 def _verified_pairs(members: DataFrame) -> DataFrame:
-    by_cell = members.select("cell", "anchor", F.struct("key", "filings").alias("one"))
-    by_cell = by_cell.repartition("cell")
-    others = by_cell.select("cell", F.col("one").alias("other"))
-    distance = F.levenshtein("one.key", "other.key", MAX_EDITS)
-    first, second = F.least("one", "other"), F.greatest("one", "other")
+    """Compare each anchor with the others in its cell; two anchors are compared only once."""
+    by_cell = members.select("cell", "anchor", "key", "filings", "parity")
+    others = by_cell.toDF("cell", *[f"other_{name}" for name in by_cell.columns[1:]])
+    its_turn = ~F.col("other_anchor") | (F.col("key") < F.col("other_key"))
+    plausible = F.expr("bit_count(parity ^ other_parity)") <= 2 * MAX_EDITS
+    distance = F.when(plausible & its_turn, F.levenshtein("key", "other_key", MAX_EDITS))
+    both = F.struct("key", "filings"), F.expr("struct(other_key AS key, other_filings AS filings)")
+    first, second = F.least(*both), F.greatest(*both)
     return (
         by_cell.where("anchor")
         .join(others, "cell")

@@ -73,8 +73,9 @@ class CofilerNetwork:
             "cofiler-issuers",
         )
 
+        namesakes = issuers.where("issuer = node")
         together = (
-            seats.join(issuers.where("issuer = node"), "issuer")
+            lookup_join(seats, namesakes, ["issuer"], spread_by="hi", how="inner")
             .groupBy("hi", "lo")
             .agg(F.collect_list(F.struct("node", "node_size")).alias("nodes"))
         )

@@ -74,13 +74,14 @@ def frequent_name_keys(filings: DataFrame, min_share: float = 0.002) -> DataFram
     counts just those. The other keys, nearly all of them, are never shuffled.
     """
     key = F.col("issuer_name_clean")
-    keys = filings.where(key.isNotNull()).select(key)
-    candidates = keys.stat.freqItems(["issuer_name_clean"], min_share / 2).first()[0]
-    counts = keys.groupBy(F.when(key.isin(candidates), key).alias("issuer_name_clean")).agg(
-        F.count("*").alias("estimated_rows")
+    keys = filings.select(key)
+    candidates = keys.stat.freqItems(keys.columns, min_share / 2).first()[0]
+    candidate = F.when(key.isin([name for name in candidates if name is not None]), key)
+    counts = keys.groupBy(candidate.alias("issuer_name_clean")).agg(
+        F.count(key).alias("estimated_rows")
     )
     return counts.withColumn("total_rows", F.expr("sum(estimated_rows) OVER ()")).where(
-        key.isNotNull() & (F.col("estimated_rows") / F.col("total_rows") >= min_share)
+        key.isNotNull() & (F.try_divide("estimated_rows", "total_rows") >= min_share)
     )
 
 

@@ -1,6 +1,6 @@
 """Joins in which nulls match each other and no task receives a whole hot key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,12 +45,23 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the rows that match none of `wanted`, if that is small enough to need no shuffle.
+
+    Otherwise all rows stay, so this is only for saving work ahead of a join that is exact anyway.
+    """
+    if not fits_broadcast(wanted):
+        return rows
+    return join_on(rows, F.broadcast(wanted), wanted.columns, "left_semi")
+
+
 @dataclass(frozen=True)
 class Lanes:
     """Salting for hot keys only.
 
     The facts of a hot key are dealt into as many lanes as they need, and whatever they must meet
-    is copied into each of those. Every other key has the single lane 0, so nothing of it is copied.
+    is copied into each of those. Every other key has a single lane, so nothing of it is copied.
+    Lanes are named by a hash, which also makes them a fast first sort key.
     """
 
     key_hash: Column
@@ -71,16 +82,19 @@ class Lanes:
 
     def deal(self, facts: DataFrame, spread_by: str) -> DataFrame:
         """Put each fact into one lane, by a column that varies within a key."""
-        lane = F.pmod(F.xxhash64(spread_by), F.coalesce("_lanes", F.lit(1)))
-        return self._counted(facts).select(*facts.columns, lane.alias(LANE))
+        return self._placed(facts, lambda lanes: F.pmod(F.xxhash64(spread_by), lanes))
 
     def copy(self, lookup: DataFrame) -> DataFrame:
         """Repeat each row in every lane of its key."""
-        lanes = F.sequence(F.lit(0), F.coalesce("_lanes", F.lit(1)) - 1)
-        return self._counted(lookup).select(*lookup.columns, F.explode(lanes).alias(LANE))
+        return self._placed(lookup, lambda lanes: F.explode(F.sequence(F.lit(0), lanes - 1)))
 
-    def _counted(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.hot_keys), self.key_hash == F.col("_hot_key"), "left")
+    def _placed(self, rows: DataFrame, pick: Callable[[Column], Column]) -> DataFrame:
+        """Add the lane, or lanes, that `pick` chooses given how many a row's key has."""
+        return (
+            rows.join(F.broadcast(self.hot_keys), self.key_hash == F.col("_hot_key"), "left")
+            .withColumn(LANE, pick(F.coalesce("_lanes", F.lit(1))))
+            .select(*rows.columns, F.xxhash64(self.key_hash, LANE).alias(LANE))
+        )
 
 
 def lookup_join(
@@ -100,7 +114,7 @@ def lookup_join(
     if lookup_is_small:
         return join_on(facts, F.broadcast(lookup), keys, how)
     lanes = Lanes.of(facts, keys)
-    return join_on(lanes.deal(facts, spread_by), lanes.copy(lookup), [*keys, LANE], how).drop(LANE)
+    return join_on(lanes.deal(facts, spread_by), lanes.copy(lookup), [LANE, *keys], how).drop(LANE)
 
 
 def grid_join(
@@ -126,7 +140,7 @@ def as_of_join(
     lanes = Lanes.of(facts, keys)
     is_fact = F.col("_event").isNull()
     so_far = (
-        Window.partitionBy(*keys, LANE)
+        Window.partitionBy(LANE, *keys)
         .orderBy(day, is_fact)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from raisebook.scaling.joins import join_on
+from raisebook.scaling.rows import hash_first
 from raisebook.workspace import checkpointed
 
 _BLOCK = "_block"
@@ -35,7 +36,7 @@ def with_ordered_columns(
         rows.repartitionByRange(*within, *order).withColumn(_BLOCK, F.spark_partition_id())
     )
     place = F.struct(*order)
-    in_block = Window.partitionBy(_BLOCK, *within).orderBy(*order)
+    in_block = Window.partitionBy(*hash_first(rows, within), _BLOCK).orderBy(*order)
     across_blocks = Window.partitionBy(*within).orderBy(_BLOCK)
     earlier = (Window.unboundedPreceding, -1)
 
@@ -61,7 +62,9 @@ def with_ordered_columns(
         .drop("_spans")
     )
     joined = join_on(blocks, F.broadcast(carries), [_BLOCK, *within], "left")
-    return joined.withColumns(final).drop(_BLOCK)
+    # Hashing the block numbers would give some tasks several blocks and others none.
+    one_block_each = joined.repartitionById(max(blocks.rdd.getNumPartitions(), 1), _BLOCK)
+    return one_block_each.withColumns(final).drop(_BLOCK)
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

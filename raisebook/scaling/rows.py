@@ -6,13 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def hash_first(rows: DataFrame, keys: Sequence[str]) -> list[Column | str]:
+    """The same grouping as `keys`, but faster to sort if they begin with text.
+
+    Spark's sort looks at the first eight bytes of the first key before it compares whole rows,
+    and ids such as accession numbers all begin alike.
+    """
+    starts_with_text = bool(keys) and dict(rows.dtypes)[keys[0]] == "string"
+    return [F.xxhash64(*keys), *keys] if starts_with_text else list(keys)
+
+
 def best_per_key(rows: DataFrame, keys: Sequence[str], precedence: Column) -> DataFrame:
     """The row with the greatest `precedence` for each key.
 
     As an aggregate, this thins out a hot key in every task before the shuffle.
     """
     others = [name for name in rows.columns if name not in keys]
-    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), precedence).alias("_best"))
+    winner = F.max_by(F.struct(*others), precedence)
+    best = rows.groupBy(*hash_first(rows, keys)).agg(winner.alias("_best"))
     return best.select(*[name if name in keys else f"_best.{name}" for name in rows.columns])
 
 

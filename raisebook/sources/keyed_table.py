@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raisebook.errors import MissingInputError, RaisebookError
-from raisebook.scaling.joins import broadcast_if_small, join_on
+from raisebook.scaling.joins import broadcast_if_small, fits_broadcast, join_on, lookup_join
 from raisebook.scaling.rows import best_per_key
 from raisebook.sources import folders
 from raisebook.workspace import checkpointed
@@ -63,7 +63,15 @@ class KeyedTable:
 
     def rows_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The stored rows that agree with a row of `wanted` in all of its columns."""
-        return join_on(self.read(before), broadcast_if_small(wanted), wanted.columns, "left_semi")
+        rows, on = self.read(before), wanted.columns
+        open_keys = [key for key in self.keys if key not in on]
+        if not open_keys:
+            return join_on(rows, broadcast_if_small(wanted), on, "left_semi")
+        # Part of a key may be shared by any number of rows.
+        small = fits_broadcast(wanted)
+        return lookup_join(
+            rows, wanted, on, spread_by=open_keys[-1], how="left_semi", lookup_is_small=small
+        )
 
     def upsert(self, rows: DataFrame, version: int, deleted: Column | None = None) -> None:
         """Store `rows`, one per key, as `version`; those where `deleted` holds remove their key.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raisebook.operators.corrections import as_versions
-from raisebook.scaling.joins import broadcast_if_small, grid_join
+from raisebook.scaling.joins import grid_join, narrowed
 from raisebook.scaling.rows import best_per_key
 from raisebook.schemas import TEXT_FIELDS
 from raisebook.sources.batch_log import BatchLog
@@ -36,10 +36,8 @@ def follow_corrections(
         known = history.read().withColumn("is_new", F.col("batch") == number)
         if number > 0:
             first, last = arrived.agg(F.min("period") - 1, F.max("period") + 1).first()
-            touched = broadcast_if_small(arrived.select("accession_number").distinct())
-            known = known.where(F.col("period").between(first, last)).join(
-                touched, "accession_number", "left_semi"
-            )
+            nearby = known.where(F.col("period").between(first, last))
+            known = narrowed(nearby, arrived.select("accession_number"))
         log.append(_new_pairs(known), number)
 
     period = F.floor(F.unix_date(F.col("landed_at").cast("date")) / MATCH_DAYS)
@@ -51,12 +49,14 @@ def follow_corrections(
 def _new_pairs(known: DataFrame) -> DataFrame:
     """The matching deliveries and updates of which at least one `is_new`."""
     content = F.struct("landed_at", *TEXT_FIELDS)
-    deliveries = known.where("ingest_seq IS NOT NULL").select(
+    refetched = known.where("update_id IS NOT NULL")
+    corrected = narrowed(known.where("update_id IS NULL"), refetched.select("accession_number"))
+    deliveries = corrected.select(
         "accession_number", "period", "is_new", "ingest_seq", content.alias("before")
     )
     # An update looks into its own period and the one before; an old one, at new deliveries only.
     updates = (
-        best_per_key(known.where("update_id IS NOT NULL"), ["update_id"], -F.col("batch"))
+        best_per_key(refetched, ["update_id"], -F.col("batch"))
         .withColumn("period", F.explode(F.array("period", F.col("period") - 1)))
         .withColumn("is_new", F.explode(F.expr("IF(is_new, array(true, false), array(true))")))
         .select("accession_number", "period", "is_new", "update_id", content.alias("after"))

@@ -56,7 +56,7 @@ def test_fund_types_beat_the_commonest_label(spark, sample_dir, filings, tmp_pat
         "fund_type",
         F.expr("IF(filing_year = 2025 AND asset_class_group <> 'Other', 'Hedge Fund', fund_type)"),
     )
-    assert_same_rows(rows_of(predict_fund_type(relabelled, 2025).rows), rows_of(plan))
+    assert_same_rows(rows_of(predict_fund_type(relabelled, 2025).rows()), rows_of(plan))
 
 
 def test_offering_estimates_beat_the_median(spark, sample_dir, filings, tmp_path):
@@ -75,13 +75,13 @@ def test_offering_estimates_beat_the_median(spark, sample_dir, filings, tmp_path
     assert reported(tmp_path)["mean_log_error"] == pytest.approx(error)
 
 
-@pytest.mark.parametrize(("examples", "expected"), [(0, None), (1, ("Hedge Fund", 1e6))])
+@pytest.mark.parametrize(("examples", "expected"), [(0, (None, None)), (1, ("Hedge Fund", 1e6))])
 def test_models_cope_with_one_example_or_none(spark, examples, expected):
     blank = filing(9, **dict.fromkeys(["issuer_name", "fund_type", "total_offering_amount"]))
     rows = standardised(spark, blank | {"num_investors": "-1"}, *[filing(1)] * examples)
-    (fund_type,) = by_key(predict_fund_type(rows, 2025).rows, "role", "predicted_type").values()
-    (size,) = by_key(impute_offering_amount(rows, 2025).rows, "role", "estimated_offering").values()
-    assert (fund_type, size) == pytest.approx(expected or (None, None))
+    (typed,) = predict_fund_type(rows, 2025).rows().collect()
+    (sized,) = impute_offering_amount(rows, 2025).rows().collect()
+    assert (typed.predicted_type, sized.estimated_offering) == pytest.approx(expected)
 
 
 def test_name_matching_beats_the_key_rule(spark, sample_dir, tmp_path):
@@ -103,7 +103,7 @@ def test_name_matching_beats_the_key_rule(spark, sample_dir, tmp_path):
             "same_issuer": F.expr("IF(year(queued_at) < 2025, same_issuer, NOT same_issuer)"),
         }
     )
-    again = by_key(match_issuer_names(disguised, 2025).rows, "review_id", "match_probability")
+    again = by_key(match_issuer_names(disguised, 2025).rows(), "review_id", "match_probability")
     assert again == pytest.approx(found.match_probability.to_dict())
 
 
@@ -111,7 +111,7 @@ def test_name_matching_beats_the_key_rule(spark, sample_dir, tmp_path):
 def test_name_matching_with_hardly_any_verdicts(spark, verdicts):
     pair = {"queued_at": dt.datetime(2024, 1, 1), "left_name": "Zov II", "right_name": "ZOV II LP"}
     rows = [pair | {"review_id": n, "same_issuer": v} for n, v in enumerate((None, *verdicts))]
-    (scored,) = match_issuer_names(table(spark, "name_reviews", rows), 2025).rows.collect()
+    (scored,) = match_issuer_names(table(spark, "name_reviews", rows), 2025).rows().collect()
     assert scored.match_probability == pytest.approx(0.5 if False in verdicts else 1)
 
 
