@@ -19,6 +19,7 @@ from raisebook.session import build_session
 from raisebook.sources.filing_files import read_csv_folder
 from raisebook.sources.issuer_profiles import read_profile_folder
 from raisebook.sources.landing import read_feed
+from raisebook.sources.serving_table import DatabaseTable
 from raisebook.sources.stage_tables import FORMATS, write_stage
 
 log = logging.getLogger("raisebook")
@@ -49,6 +50,7 @@ def _acquire(spark: SparkSession, args: Namespace) -> None:
         args.raw,
         args.quarantine,
         period=tuple(args.period),
+        max_hits=args.max_hits,
         with_fund_fields=args.with_fund_fields,
         file_format=args.format,
     )
@@ -76,7 +78,12 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Replace the serving table from the flagged one, and verify the load."""
     loaded = stages.publish(
-        spark, args.flagged, args.serving, table_name=args.table, input_format=args.input_format
+        spark,
+        args.flagged,
+        args.serving,
+        table_name=args.table,
+        database=DatabaseTable(args.jdbc_url, args.table) if args.jdbc_url else None,
+        input_format=args.input_format,
     )
     _show(load_summary(loaded))
 
@@ -161,7 +168,9 @@ _OPTIONS = {
     "--format": {"choices": FORMATS, "default": "parquet", "help": "format to write"},
     "--input-format": {"choices": FORMATS, "default": "parquet", "help": "format to read"},
     "--interval": {"help": "keep a stream running, with a batch every so often: '1 minute'"},
+    "--jdbc-url": {"help": "also load the table into this database"},
     "--loose": {"action": "store_true", "help": "read a folder of plain files, not a landed table"},
+    "--max-hits": {"type": int, "help": "look only at this many hits, in paging order"},
     "--output-dir": {"help": "where the query keeps its tables; a stream resumes from there"},
     "--period": {
         "nargs": 2,
@@ -182,11 +191,11 @@ _OPTIONS = {
 
 # Each command's function and arguments.
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
-    "acquire": (_acquire, "pages raw quarantine --period --with-fund-fields --format"),
+    "acquire": (_acquire, "pages raw quarantine --period --max-hits --with-fund-fields --format"),
     "generate": (_generate, "raw --rows --seed --format"),
     "clean": (_clean, "raw clean --as-of --input-format --format"),
     "audit": (_audit, "clean flagged reports --input-format --format"),
-    "publish": (_publish, "flagged serving --table --input-format"),
+    "publish": (_publish, "flagged serving --table --jdbc-url --input-format"),
     "export": (_export, "serving reports"),
     "sql": (_sql, "serving results --statements --format"),
     "run-pages": (_run_pages, "pages output --as-of --period --table --start-at"),

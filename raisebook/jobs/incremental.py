@@ -48,11 +48,18 @@ def update_monthly_totals(spark: SparkSession, store: str, as_of: dt.date) -> Ke
     """Bring the monthly totals level with the current filings, from their changes alone.
 
     The totals carry the version numbers of the filings, so each change is applied exactly once.
-    A store must keep to one `as_of` date.
+    If `as_of` has moved since the last change, the filings dated in between move in or out too.
     """
     filings, totals = current_filings(spark, store), monthly_totals(spark, store)
+    cut_offs = BatchLog(spark, f"{store}/monthly_totals_as_of")
     for version in filings.versions_ahead_of(totals):
         contributions = corrections.monthly_contributions(filings.signed_changes(version), as_of)
+        last = cut_offs.read().where(F.col("batch") == version - 1).first() if version else None
+        if last and last.as_of != as_of:
+            held = filings.read(before=version)
+            crossing = corrections.crossing_contributions(held, last.as_of, as_of)
+            contributions = contributions.unionByName(crossing)
+        cut_offs.append(spark.sql("SELECT :day AS as_of", {"day": as_of}), version)
         add_to_totals(totals, contributions, "filing_count", version)
     return totals
 

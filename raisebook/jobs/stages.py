@@ -19,7 +19,7 @@ from raisebook.operators.quality import flag_filings
 from raisebook.operators.reports import CapitalReports, bi_master_extract
 from raisebook.sources import exports
 from raisebook.sources.landing import require_columns
-from raisebook.sources.serving_table import read_serving, write_serving
+from raisebook.sources.serving_table import DatabaseTable, read_serving, write_serving
 from raisebook.sources.stage_tables import read_cleaned, read_raw, write_stage
 
 log = logging.getLogger(__name__)
@@ -91,13 +91,19 @@ def publish(
     serving_path: str,
     *,
     table_name: str | None = None,
+    database: DatabaseTable | None = None,
     input_format: str = "parquet",
 ) -> DataFrame:
-    """Replace the serving table, check it against its input, and return it as stored."""
+    """Replace the serving table, check it against its input, and return it as stored.
+
+    With a `database`, the copy there is replaced and checked as well.
+    """
     flagged = read_cleaned(spark, flagged_path, input_format)
     conformed = serving.conform(require_columns(flagged, ["quality_tier"], flagged_path))
     loaded = write_serving(conformed, serving_path, table_name)
     verify(loaded, conformed)
+    if database:
+        verify(database.replace(loaded), loaded)
     return loaded
 
 

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from raisebook.functions.dates import parse_date
 from raisebook.functions.numbers import to_money
 from raisebook.operators.cleaning import clean, standardise, without_null_tokens
 from raisebook.operators.quality import flag_filings
@@ -43,6 +44,13 @@ def monthly_contributions(signed_versions: DataFrame, as_of: dt.date) -> DataFra
     )
 
 
+def crossing_contributions(versions: DataFrame, old_as_of: dt.date, as_of: dt.date) -> DataFrame:
+    """What moving the as-of date adds to the totals, or takes from them if it moves back."""
+    between = versions.where(parse_date(F.col("filing_date")) > min(old_as_of, as_of))
+    signed = between.withColumn("sign", F.lit(1 if as_of > old_as_of else -1))
+    return monthly_contributions(signed, max(old_as_of, as_of))
+
+
 def refreshed_filings(raw: DataFrame, updates: DataFrame) -> DataFrame:
     """The raw filings as a full refresh would see them, each with its `row_kind`.
 

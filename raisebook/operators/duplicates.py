@@ -6,8 +6,11 @@ One group may hold a large share of the table, so groups are only ever aggregate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from raisebook.functions.labels import AMENDMENT
+from raisebook.functions.numbers import money_total, to_money
+from raisebook.functions.text import issuer_id
 from raisebook.scaling.joins import lookup_join
-from raisebook.workspace import staged
+from raisebook.workspace import checkpointed, staged
 
 DUPLICATE_KEY = ("issuer_name_clean", "filing_quarter", "federal_exemption")
 
@@ -54,6 +57,54 @@ def link_duplicates(filings: DataFrame) -> DataFrame:
     return linked.selectExpr("ingest_seq", "first_seq", "ingest_seq <> first_seq AS is_duplicate")
 
 
+def duplicate_causes(filings: DataFrame) -> DataFrame:
+    """Why filings were flagged as duplicates, and how much capital each cause keeps from reports.
+
+    A duplicate is compared with the first arrival of its group. Causes are tested in order: the
+    same accession number, no name key, an unknown issuer, another issuer, an amendment.
+    """
+    traits = ["accession_number", "issuer_id", "form_type"]
+    offering = to_money(F.col("total_offering_amount"))
+    variants = checkpointed(
+        filings.withColumn("issuer_id", issuer_id(F.col("cik")))
+        .groupBy(*DUPLICATE_KEY, *traits)
+        .agg(
+            F.min("ingest_seq").alias("first_seq"),
+            F.min_by(offering, "ingest_seq").alias("first_offering"),
+            F.count("*").alias("filings"),
+            F.sum(offering).alias("capital"),
+        )
+    )
+    leaders = (
+        variants.groupBy(*DUPLICATE_KEY)
+        .agg(
+            F.min_by(F.struct("first_seq", *traits), "first_seq").alias("leader"),
+            F.sum("filings").alias("group_size"),
+        )
+        .where("group_size > 1")
+    )
+
+    leads = F.expr("first_seq = leader.first_seq")
+    cause = (
+        F.when(F.expr("accession_number = leader.accession_number"), "repeated_delivery")
+        .when(F.expr("coalesce(issuer_name_clean, '') = ''"), "no_name_key")
+        .when(F.expr("issuer_id IS NULL OR leader.issuer_id IS NULL"), "unknown_issuer")
+        .when(F.expr("issuer_id <> leader.issuer_id"), "other_issuer")
+        .when(F.col("form_type") == AMENDMENT, "amendment")
+        .otherwise("further_notice")
+    )
+    leading_capital = money_total(F.sum(F.when(leads, F.col("first_offering"))))
+    return (
+        lookup_join(variants, leaders, DUPLICATE_KEY, spread_by="first_seq", how="inner")
+        .groupBy("filing_quarter", cause.alias("cause"))
+        .agg(
+            (F.sum("filings") - F.count_if(leads)).alias("duplicates"),
+            money_total(F.sum("capital") - leading_capital).alias("capital_sought"),
+        )
+        .where("duplicates > 0")
+    )
+
+
 def consolidate_duplicates(filings: DataFrame) -> DataFrame:
     """One record per group, each figure taken from the latest filing that states it.
 

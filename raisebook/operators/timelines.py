@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from raisebook.functions.dates import quarter_label
 from raisebook.functions.labels import AMENDMENT, NOTICE_FORMS
-from raisebook.functions.numbers import money_total, to_money
+from raisebook.functions.numbers import money_total, percent, to_money
 from raisebook.operators.cleaning import with_known_issuer
 from raisebook.scaling.joins import as_of_join, lookup_join
 from raisebook.scaling.ordering import with_ordered_columns
@@ -30,10 +30,9 @@ def net_new_capital(filings: DataFrame) -> DataFrame:
     Amendments restate a running total, so a notice contributes only its difference from the one
     before it in its chain. Amendments without an original form one chain per offering.
     """
-    notices = _notices(filings, "asset_class_group", "amount_sold")
-    originals = notices.where("NOT is_amendment").withColumn("original_seq", F.col("ingest_seq"))
     chained = (
-        originals.unionByName(_linked_amendments(notices).drop("original_date"))
+        _chains(_notices(filings, "asset_class_group", "amount_sold"))
+        .drop("original_date")
         .withColumn("amount_sold", to_money(F.col("amount_sold")))
         .where("amount_sold IS NOT NULL")
     )
@@ -52,6 +51,50 @@ def net_new_capital(filings: DataFrame) -> DataFrame:
     )
 
 
+def time_to_close(filings: DataFrame) -> DataFrame:
+    """How many offerings sold out, and how long that took, per vintage year and asset class.
+
+    An offering is an original notice with its amendments, and takes its year and class from the
+    original. It closes with the first notice that reports a positive offering as fully sold. The
+    days are those of the offerings that closed on a later day than they were announced.
+    """
+    sold_out = F.expr("amount_sold = total_offering_amount AND amount_sold > 0")
+    notices = _notices(filings.withColumn("sold_out", sold_out), "asset_class_group", "sold_out")
+    age = F.datediff("filing_date", "original_date")
+    offerings = (
+        _chains(notices)
+        .where("original_seq IS NOT NULL")
+        .groupBy("original_seq", F.year("original_date").alias("vintage_year"))
+        .agg(
+            F.min_by("asset_class_group", "is_amendment").alias("asset_class_group"),
+            F.min(F.when(F.col("sold_out"), age)).alias("days"),
+        )
+    )
+    # An exact median keeps one counter per distinct value, and the calendar bounds those.
+    later = F.when(F.col("days") > 0, F.col("days"))
+    return offerings.groupBy("vintage_year", "asset_class_group").agg(
+        F.count("*").alias("offerings"),
+        F.count_if(F.col("days") == 0).alias("closed_at_once"),
+        F.count(later).alias("closed_later"),
+        percent(F.count("days"), F.count("*")).alias("closed_pct"),
+        F.median(later).alias("median_days_to_close"),
+    )
+
+
+def issuer_retention(filings: DataFrame) -> DataFrame:
+    """Of the issuers that first filed in a year, how many file in each later year."""
+    cohort_size = F.max("active_issuers").over(Window.partitionBy("first_year"))
+    return (
+        with_known_issuer(filings)
+        .select("issuer_id", "filing_year")
+        .distinct()
+        .withColumn("first_year", F.min("filing_year").over(Window.partitionBy("issuer_id")))
+        .groupBy("first_year", "filing_year")
+        .agg(F.count("*").alias("active_issuers"))
+        .withColumn("retained_pct", percent(F.col("active_issuers"), cohort_size))
+    )
+
+
 def trailing_activity(serving: DataFrame, days: int = 365) -> DataFrame:
     """For each filing, its issuer's filings and capital sought in the `days` before its date.
 
@@ -94,6 +137,14 @@ def _notices(filings: DataFrame, *columns: str) -> DataFrame:
     return first.drop("accession_number")
 
 
+def _chains(notices: DataFrame) -> DataFrame:
+    """All notices with `original_seq` and `original_date`; an original points at itself."""
+    originals = notices.where("NOT is_amendment").withColumns(
+        {"original_seq": F.col("ingest_seq"), "original_date": F.col("filing_date")}
+    )
+    return originals.unionByName(_linked_amendments(notices))
+
+
 def _linked_amendments(notices: DataFrame) -> DataFrame:
     """The amendments, with `original_seq` and `original_date` where there is an original."""
     originals = (

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from raisebook.jobs import ingest
 from raisebook.operators import hits, synthesis
 from raisebook.plans import inputs
-from raisebook.sources import search_pages
+from raisebook.sources import issuer_profiles, quarantine, search_pages
 from raisebook.sources.landing import landed_path, read_landed
 from raisebook.workspace import staged
 
@@ -50,6 +50,15 @@ def scan_filings_csv(
     return ingest.scan_files(files, inputs.output(spark, output_dir).quarantine)
 
 
+def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The health of fetching: search pages and issuer documents accepted, or refused and why."""
+    pages = search_pages.parse_pages(read_landed(spark, data_dir, "search_pages"), ["adsh"])
+    fetches = issuer_profiles.parse_fetches(read_landed(spark, data_dir, "issuer_profiles"))
+    return quarantine.outcome_counts(
+        {"search_pages": pages.select("page_id", "reason").distinct(), "issuer_profiles": fetches}
+    )
+
+
 def backfill_fund_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable stand-in fund figures for every named hit."""
     named = hits.drop_nameless(flatten_hits(spark, data_dir))

@@ -56,6 +56,11 @@ def flag_duplicates(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     return duplicates.link_duplicates(inputs.standardised(spark, data_dir, as_of))
 
 
+def duplicate_causes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Duplicates per quarter by cause: resent, amended, or a different issuer of the same name."""
+    return duplicates.duplicate_causes(inputs.standardised(spark, data_dir, as_of))
+
+
 def consolidate_duplicates(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each group of duplicates merged into one record with its latest known figures."""
     return duplicates.consolidate_duplicates(inputs.standardised(spark, data_dir, as_of))

@@ -73,6 +73,16 @@ def net_new_capital(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     return timelines.net_new_capital(inputs.standardised(spark, data_dir, as_of))
 
 
+def time_to_close(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How many offerings sold out and how fast, per vintage year and asset class."""
+    return timelines.time_to_close(inputs.standardised(spark, data_dir, as_of))
+
+
+def issuer_retention(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How many of each year's first-time issuers come back to the market in later years."""
+    return timelines.issuer_retention(inputs.standardised(spark, data_dir, as_of))
+
+
 def issuer_trailing_activity(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """For each filing, its issuer's filings and capital sought in the 365 days before."""
     return timelines.trailing_activity(inputs.serving_values(spark, data_dir, as_of))

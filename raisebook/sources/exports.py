@@ -16,7 +16,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a table of any size. If it is sorted, its files follow each other in name order."""
-    replacing(rows).options(**_DIALECT).csv(path)
+    replacing(rows, path).save(format="csv", **_DIALECT)
 
 
 def write_report_csv(report: DataFrame, path: str) -> None:
@@ -31,7 +31,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 
 def write_json_object(one_row: DataFrame, path: str) -> None:
-    replacing(one_row.coalesce(1)).json(path, ignoreNullFields=False)
+    replacing(one_row.coalesce(1), path).save(format="json", ignoreNullFields=False)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -4,19 +4,38 @@ import re
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from raisebook.errors import MissingInputError
+from raisebook.errors import MissingInputError, RaisebookError
 
 # Spark writes this file last, once every task's output is in place.
 COMPLETION_MARKER = "_SUCCESS"
 
+# These hold whatever the session's own settings are.
+_REPLACE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 
-def replacing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its whole target and marks it complete, whatever the session says."""
-    return (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    )
+# A glob for visible names that do not start with `part-`, of which a large table has millions.
+_NO_PART = "{[^_.p],p[^a],pa[^r],par[^t],part[^-]}*"
+
+
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the table at `path` in full and marks it complete.
+
+    It refuses a target that holds anything but an earlier table, so that a mistyped path cannot
+    wipe out a landing folder.
+    """
+    spark = rows.sparkSession
+    names = [entry.getPath().getName() for entry in _matches(spark, f"{_literal(path)}/{_NO_PART}")]
+    if is_file(spark, path) or any("=" not in name for name in names):
+        raise RaisebookError(f"{path} holds something other than a table, so it is not replaced")
+    return rows.write.mode("overwrite").options(path=path, **_REPLACE_OPTIONS)
+
+
+def remove_on_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder that this application made removed when the application ends."""
+    location, file_system = _resolve(spark, path)
+    file_system.deleteOnExit(location)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -51,7 +70,11 @@ def _literal(path: str) -> str:
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 
+def _resolve(spark: SparkSession, path: str) -> tuple:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def _matches(spark: SparkSession, pattern: str) -> list:
-    location = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    location, file_system = _resolve(spark, pattern)
     return list(file_system.globStatus(location) or [])

@@ -49,7 +49,7 @@ class KeyedTable:
         """The table now, or as it was before the given version."""
         changes = self.versions(before)
         snapshots = self._completed(_SNAPSHOTS, before)
-        if not changes:
+        if not changes and not snapshots:
             raise MissingInputError(f"nothing has been stored at {self.path}")
         kind, start = (_SNAPSHOTS, snapshots[-1]) if snapshots else (_CHANGES, changes[0])
         rows = self.spark.read.parquet(self._folder(kind, start))
@@ -82,12 +82,12 @@ class KeyedTable:
         if earlier and version < earlier[-1]:
             raise RaisebookError(f"{self.path} is already at version {earlier[-1]}, past {version}")
         marked = rows.withColumn(_DELETED, F.lit(False) if deleted is None else deleted)
-        folders.replacing(marked).parquet(self._folder(_CHANGES, version))
+        folders.replacing(marked, self._folder(_CHANGES, version)).save(format="parquet")
 
         last_snapshot = max(self._completed(_SNAPSHOTS, version), default=-1)
         if sum(last_snapshot < v < version for v in earlier) + 1 >= self.snapshot_every:
             whole = self.read().withColumn(_DELETED, F.lit(False))
-            folders.replacing(whole).parquet(self._folder(_SNAPSHOTS, version))
+            folders.replacing(whole, self._folder(_SNAPSHOTS, version)).save(format="parquet")
 
     def merge(self, candidates: DataFrame, precedence: Column, version: int) -> None:
         """Store each key's best candidate, unless the stored row's `precedence` is as great."""

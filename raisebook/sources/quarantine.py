@@ -1,8 +1,12 @@
 """Setting unusable input aside. Parsers mark such rows with a `reason`, and others with null."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from raisebook.functions.numbers import percent
 from raisebook.sources.folders import replacing
 
 
@@ -21,4 +25,20 @@ def rejected(parsed: DataFrame, *identity: str) -> DataFrame:
 
 
 def set_aside(refused: DataFrame, path: str) -> None:
-    replacing(refused).parquet(path)
+    replacing(refused, path).save(format="parquet")
+
+
+def outcome_counts(parsed_feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Per feed, how many items were `accepted` and how many were refused for each reason."""
+    outcomes = [
+        parsed.select(F.lit(feed).alias("feed"), F.coalesce("reason", F.lit("accepted")))
+        for feed, parsed in parsed_feeds.items()
+    ]
+    feed_items = F.sum("items").over(Window.partitionBy("feed"))
+    return (
+        reduce(DataFrame.union, outcomes)
+        .toDF("feed", "outcome")
+        .groupBy("feed", "outcome")
+        .agg(F.count("*").alias("items"))
+        .withColumn("pct_of_feed", percent(F.col("items"), feed_items))
+    )

@@ -1,8 +1,9 @@
 """The published serving table: Parquet by filing year, named in the catalog, or sent over JDBC."""
 
-from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from raisebook.schemas import SERVING_TABLE, SERVING_TYPES, as_ddl
 from raisebook.sources import folders
@@ -17,11 +18,11 @@ def write_serving(serving: DataFrame, path: str, table_name: str | None = None)
 
     With a `table_name`, the table is also entered in the session's catalog.
     """
-    writer = folders.replacing(serving).format("parquet").partitionBy("filing_year")
+    writer = folders.replacing(serving, path).format("parquet").partitionBy("filing_year")
     if table_name:
-        writer.option("path", path).saveAsTable(table_name)
+        writer.saveAsTable(table_name)
     else:
-        writer.save(path)
+        writer.save()
     return read_serving(serving.sparkSession, path)
 
 
@@ -30,19 +31,26 @@ def read_serving(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(as_ddl(_STORED_TYPES)).parquet(path).select(*SERVING_TYPES)
 
 
-def jdbc_write_options(
-    url: str, table_name: str = SERVING_TABLE, connections: int = 8, batch_rows: int = 500
-) -> dict[str, str]:
-    """Options for a full refresh of the table in a database, with its declared column types."""
-    return {
-        "url": url,
-        "dbtable": table_name,
-        "createTableColumnTypes": as_ddl(SERVING_TYPES),
-        "numPartitions": str(connections),
-        "batchsize": str(batch_rows),
-    }
-
-
-def write_serving_jdbc(serving: DataFrame, options: Mapping[str, str]) -> None:
-    """Drop, create and fill the table in a database whose JDBC library is on Spark's class path."""
-    serving.write.format("jdbc").mode("overwrite").options(**options).save()
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A copy of the serving table in a database whose JDBC library is on Spark's class path."""
+
+    url: str = field(repr=False)
+    name: str = SERVING_TABLE
+    connections: int = 8
+    batch_rows: int = 500
+
+    def write_options(self) -> dict[str, str]:
+        return {
+            "createTableColumnTypes": as_ddl(SERVING_TYPES),
+            "numPartitions": str(self.connections),
+            "batchsize": str(self.batch_rows),
+        }
+
+    def replace(self, serving: DataFrame) -> DataFrame:
+        """Drop, create and fill the table, and return it as the database holds it."""
+        serving.write.jdbc(self.url, self.name, "overwrite", self.write_options())
+        first, last = serving.agg(F.min("ingest_seq"), F.max("ingest_seq")).first()
+        return serving.sparkSession.read.jdbc(
+            self.url, self.name, "ingest_seq", first or 0, last or 0, self.connections
+        )

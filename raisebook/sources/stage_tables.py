@@ -31,7 +31,7 @@ def write_stage(rows: DataFrame, path: str, file_format: str = "parquet") -> Dat
     if _is_csv(file_format):
         write_csv(rows, path)
         return read_csv(rows.sparkSession, path, rows.schema)
-    folders.replacing(rows).parquet(path)
+    folders.replacing(rows, path).save(format="parquet")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from raisebook.errors import RaisebookError
+from raisebook.sources.folders import remove_on_exit
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -44,6 +45,7 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into Parquet, so that later reads prune columns and know their size."""
     path = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
+    remove_on_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from raisebook.cli import main
 from raisebook.errors import RaisebookError
 from raisebook.functions.text import NULL_TOKENS
 from raisebook.jobs import incremental
@@ -82,6 +83,22 @@ def test_a_correction_writes_only_the_groups_that_it_changes(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{store}/quarantine"), "update_id") == [(3,)]
 
 
+def test_totals_follow_a_moving_as_of_date(spark, tmp_path):
+    raw = [filing(n, filing_date=f"2024-0{n}-15") for n in (1, 2, 3)]
+    moved = update(1, 2, filing_date="2024-01-20")
+    landing, store = land(tmp_path / "in", raw_filings=raw, filing_updates=[moved]), f"{tmp_path}/s"
+
+    def totals_after(feed, *options):
+        assert main(["merge-filings", f"{landing}/{feed}.parquet", store, *options]) == 0
+        totals = incremental.monthly_totals(spark, store).read()
+        return by_key(totals, "filing_month", "filing_count")
+
+    updating = ("filing_updates", "--updates", "--as-of")
+    assert totals_after("raw_filings", "--as-of", "2024-01-15") == {"2024-01": 1}
+    assert totals_after(*updating, "2024-03-15") == {"2024-01": 2, "2024-03": 1}
+    assert totals_after(*updating, "2024-01-19") == {"2024-01": 1}
+
+
 def test_late_fetches_split_and_join_versions(spark, tmp_path):
     def seen(fetch_id, cik, day, state):
         return fetch(fetch_id, cik, NOON + dt.timedelta(days=day), stateOfIncorporation=state)

@@ -12,15 +12,17 @@ from raisebook.jobs import chain, query_library, stages
 from raisebook.jobs.layout import Layout
 from raisebook.plans import publishing
 from raisebook.sources.serving_table import read_serving
-from raisebook.sources.stage_tables import read_cleaned
+from raisebook.sources.stage_tables import read_cleaned, read_raw
 from tests.support import (
     AS_OF,
     assert_as_stated,
     assert_same_rows,
     csv_records,
     filing,
+    hit,
     in_order,
     land,
+    page,
     rows_of,
     stated,
 )
@@ -166,6 +168,16 @@ def test_delivered_files_are_scored_as_one_table(spark, awkward, tmp_path):
     assert_as_stated(stages.read_scorecard(spark, out.reports), "quality_scorecard", as_raw)
 
 
+def test_acquiring_another_period_and_only_the_first_hits(spark, tmp_path):
+    days = ["2020-12-31", "2021-01-01", "2021-06-30", "2021-07-01", "2021-03-03"]
+    landing = land(tmp_path / "in", search_pages=[page(1, [hit(d, file_date=d) for d in days])])
+    out = Layout(f"{tmp_path}/out")
+    options = ["--period", "2021-01-01", "2021-06-30", "--max-hits", "4", "--with-fund-fields"]
+    paths = [f"{landing}/search_pages.parquet", out.raw, out.quarantine]
+    assert main(["acquire", *paths, *options]) == 0
+    assert rows_of(read_raw(spark, out.raw), "ingest_seq") == [(1,), (2,)]
+
+
 def test_generated_filings_can_be_cleaned(spark, tmp_path):
     out = Layout(str(tmp_path))
     assert main(["generate", out.raw, "--rows", "500", "--format", "csv"]) == 0

@@ -4,17 +4,29 @@ import csv
 import json
 
 import pytest
+from pyspark.sql.types import StructType
 
-from raisebook.errors import MissingInputError
+from raisebook.errors import MissingInputError, RaisebookError
 from raisebook.jobs import ingest
-from raisebook.schemas import TEXT_FIELDS
+from raisebook.schemas import SERVING_TYPES, TEXT_FIELDS
 from raisebook.sources import exports
 from raisebook.sources.filing_files import in_arrival_order
 from raisebook.sources.issuer_profiles import read_profile_folder
 from raisebook.sources.landing import read_landed
-from raisebook.sources.serving_table import jdbc_write_options
-from raisebook.sources.stage_tables import read_raw
-from tests.support import by_key, csv_records, filing, frame, hit, in_order, page, rows_of, table
+from raisebook.sources.serving_table import DatabaseTable
+from raisebook.sources.stage_tables import read_raw, write_stage
+from tests.support import (
+    by_key,
+    csv_records,
+    filing,
+    frame,
+    hit,
+    in_order,
+    land,
+    page,
+    rows_of,
+    table,
+)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -84,7 +96,16 @@ def test_an_absent_feed_is_named(spark, tmp_path):
         read_landed(spark, str(tmp_path), "search_pages")
 
 
+def test_a_folder_that_is_no_table_is_never_replaced(spark, tmp_path):
+    landing = land(tmp_path, raw_filings=[filing(1)])
+    (delivery,) = (tmp_path / "raw_filings.parquet").iterdir()
+    for target in (landing, str(delivery)):
+        with pytest.raises(RaisebookError, match="not replaced"):
+            write_stage(spark.range(1), target)
+    assert delivery.exists()
+
+
 def test_a_database_table_gets_the_declared_widths():
-    options = jdbc_write_options("jdbc:example:")
-    assert options["dbtable"] == "form_d"
-    assert "issuer_name varchar(255)" in options["createTableColumnTypes"]
+    types = DatabaseTable("jdbc:example:").write_options()["createTableColumnTypes"]
+    assert "issuer_name varchar(255)" in types
+    assert StructType.fromDDL(types).names == list(SERVING_TYPES)
