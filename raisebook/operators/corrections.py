@@ -1,6 +1,7 @@
 """Refetched filings: which version of a filing is current, and what a correction changes."""
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,9 +71,11 @@ def refreshed_filings(raw: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
     unknown = latest.join(raw.select(key).distinct(), key, "left_anti")
-    last_seq = raw.agg(F.coalesce(F.max("ingest_seq"), F.lit(0))).scalar()
+    next_seq = (raw.agg(F.max("ingest_seq")).first()[0] or 0) + 1
+    # Decimals are slower to shuffle, so they are used only if longs might run out.
+    start = F.lit(next_seq if next_seq < 2**62 else Decimal(next_seq))
     appended = with_position(unknown, ["update_id"], "place").select(
-        (last_seq + F.col("place") + 1).alias("ingest_seq"),
+        (start + F.col("place")).alias("ingest_seq"),
         F.lit("appended").alias("row_kind"),
         *TEXT_FIELDS,
     )

@@ -38,6 +38,12 @@ def remove_on_exit(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` made absolute, with its file system's scheme."""
+    location, file_system = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether anything lies at `path`, which may be a glob pattern."""
     return bool(_matches(spark, path))

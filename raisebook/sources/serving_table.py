@@ -18,6 +18,8 @@ def write_serving(serving: DataFrame, path: str, table_name: str | None = None)
 
     With a `table_name`, the table is also entered in the session's catalog.
     """
+    # The catalog would look for a relative path below the warehouse folder.
+    path = folders.qualified(serving.sparkSession, path)
     writer = folders.replacing(serving, path).format("parquet").partitionBy("filing_year")
     if table_name:
         writer.saveAsTable(table_name)

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -83,8 +84,8 @@ def test_the_scorecard_is_one_json_object(published, awkward_dir):
 
 def test_publishing_replaces_leftovers_and_earlier_contents(spark, published, tmp_path):
     half_written(tmp_path / "filing_year=1980")
-    for _ in range(2):
-        loaded = stages.publish(spark, published.flagged, str(tmp_path), table_name="replaced")
+    for path in (os.path.relpath(tmp_path), str(tmp_path)):
+        loaded = stages.publish(spark, published.flagged, path, table_name="replaced")
     expected = rows_of(read_serving(spark, published.serving))
     assert rows_of(loaded) == rows_of(spark.table("replaced"), *loaded.columns) == expected
 
