@@ -40,7 +40,8 @@ def flag_duplicates(filings: DataFrame, among: DataFrame | None = None) -> DataF
     The first arrivals are joined back by `ingest_seq`, which is unique, so the join has no skew.
     `among` may give the same filings in a form that is cheaper to group.
     """
-    firsts = first_arrivals(among or filings).select(F.col("first_seq").alias("_first_seq"))
+    groups = first_arrivals(filings if among is None else among)
+    firsts = groups.select(F.col("first_seq").alias("_first_seq"))
     return (
         filings.join(firsts, F.col("ingest_seq") == F.col("_first_seq"), "left")
         .withColumn("is_duplicate", F.col("_first_seq").isNull())

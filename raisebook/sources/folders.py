@@ -53,9 +53,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return any(status.isFile() for status in _matches(spark, _literal(path)))
 
 
-def file_bytes(spark: SparkSession, path: str) -> int:
-    """The size of the file at `path`; 0 for a folder."""
-    return sum(status.getLen() for status in _matches(spark, _literal(path)) if status.isFile())
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    location, file_system = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
 
 def require_complete(spark: SparkSession, path: str) -> None:

@@ -1,11 +1,11 @@
 """Upserts on plain Parquet, for the tables that incremental and streaming jobs keep current.
 
-Each update writes only its changed rows, into a numbered folder; a read takes the newest row of
-each key. An update therefore costs what it changes, not what the table holds. A folder counts only
-once Spark has marked it complete, so an update that stopped halfway is invisible and can simply be
-run again. Every so often the table is written out whole, which keeps reads short.
+Each update writes only its changed rows, into a numbered folder, and a read takes the newest row
+of each key. A folder counts only once Spark has marked it complete, so an update that stopped
+halfway is invisible and can simply be run again.
 
-A table has one writer at a time.
+To keep reads short, the changes are regularly folded into one digest. Only when they have grown
+to a fair share of the table is it written out whole, as a snapshot. A table has one writer.
 """
 
 from collections.abc import Sequence
@@ -20,8 +20,8 @@ from raisebook.scaling.rows import best_per_key
 from raisebook.sources import folders
 from raisebook.workspace import checkpointed
 
-_DELETED = "_deleted"
-_CHANGES, _SNAPSHOTS = "changes", "snapshots"
+_DELETED, _VERSION = "_deleted", "_version"
+_CHANGES, _DIGESTS, _SNAPSHOTS = "changes", "digests", "snapshots"
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,8 @@ class KeyedTable:
     spark: SparkSession
     path: str
     keys: Sequence[str]
-    snapshot_every: int = 32
+    fold_every: int = 32
+    snapshot_at_share: float = 0.25
 
     def versions(self, before: int | None = None) -> list[int]:
         """The numbers of the completed updates, ascending."""
@@ -47,19 +48,7 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before the given version."""
-        changes = self.versions(before)
-        snapshots = self._completed(_SNAPSHOTS, before)
-        if not changes and not snapshots:
-            raise MissingInputError(f"nothing has been stored at {self.path}")
-        kind, start = (_SNAPSHOTS, snapshots[-1]) if snapshots else (_CHANGES, changes[0])
-        rows = self.spark.read.parquet(self._folder(kind, start))
-        if later := [self._folder(_CHANGES, version) for version in changes if version > start]:
-            reader = self.spark.read.schema(rows.schema)
-            changed = reader.option("basePath", f"{self.path}/{_CHANGES}").parquet(*later)
-            changed_keys = broadcast_if_small(changed.select(*self.keys))
-            newest = best_per_key(changed, self.keys, F.col("version")).drop("version")
-            rows = join_on(rows, changed_keys, self.keys, "left_anti").unionByName(newest)
-        return rows.where(~F.col(_DELETED)).drop(_DELETED)
+        return _visible(self._overlaid(*self._layers(before)))
 
     def rows_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The stored rows that agree with a row of `wanted` in all of its columns."""
@@ -73,24 +62,30 @@ class KeyedTable:
             rows, wanted, on, spread_by=open_keys[-1], how="left_semi", lookup_is_small=small
         )
 
-    def upsert(self, rows: DataFrame, version: int, deleted: Column | None = None) -> None:
+    def upsert(self, rows: DataFrame, version: int, deleted: Column | bool = False) -> None:
         """Store `rows`, one per key, as `version`; those where `deleted` holds remove their key.
 
         Writing the newest version again replaces it, which makes a replayed batch harmless.
         """
-        earlier = self.versions()
-        if earlier and version < earlier[-1]:
-            raise RaisebookError(f"{self.path} is already at version {earlier[-1]}, past {version}")
-        marked = rows.withColumn(_DELETED, F.lit(False) if deleted is None else deleted)
-        folders.replacing(marked, self._folder(_CHANGES, version)).save(format="parquet")
-
-        last_snapshot = max(self._completed(_SNAPSHOTS, version), default=-1)
-        if sum(last_snapshot < v < version for v in earlier) + 1 >= self.snapshot_every:
-            whole = self.read().withColumn(_DELETED, F.lit(False))
-            folders.replacing(whole, self._folder(_SNAPSHOTS, version)).save(format="parquet")
+        newest = self.next_version() - 1
+        if version < newest:
+            raise RaisebookError(f"{self.path} is already at version {newest}, past {version}")
+        marked = rows.withColumns({_DELETED: F.lit(deleted), _VERSION: F.lit(version)})
+        self._write(marked, _CHANGES, version)
+
+        base, *overlays = self._layers()
+        if len(overlays) >= self.fold_every:
+            changed_bytes = sum(folders.total_bytes(self.spark, folder) for folder in overlays)
+            if changed_bytes >= self.snapshot_at_share * folders.total_bytes(self.spark, base):
+                self._write(self._overlaid(base, *overlays), _SNAPSHOTS, version)
+            else:
+                self._write(self._newest(self.spark.read.parquet(*overlays)), _DIGESTS, version)
 
     def merge(self, candidates: DataFrame, precedence: Column, version: int) -> None:
-        """Store each key's best candidate, unless the stored row's `precedence` is as great."""
+        """Store each key's best candidate, unless the stored row's `precedence` is as great.
+
+        This scans the table's key and precedence columns, but shuffles them only for a large batch.
+        """
         winners = best_per_key(candidates, self.keys, precedence)
         if self.versions(before=version):
             winners = checkpointed(winners)
@@ -109,12 +104,40 @@ class KeyedTable:
     def signed_changes(self, version: int) -> DataFrame:
         """What a version did: the rows it added with `sign` 1, and those it displaced with -1."""
         written = self.spark.read.parquet(self._folder(_CHANGES, version))
-        added = written.where(~F.col(_DELETED)).drop(_DELETED).withColumn("sign", F.lit(1))
+        added = _visible(written).withColumn("sign", F.lit(1))
         if not self.versions(before=version):
             return added
         displaced = self.rows_matching(written.select(*self.keys), before=version)
         return added.unionByName(displaced.withColumn("sign", F.lit(-1)))
 
+    def _layers(self, before: int | None = None) -> list[str]:
+        """The folders that make up the table: a whole copy first, then what has changed since."""
+        changes = self.versions(before)
+        if not changes:
+            raise MissingInputError(f"nothing has been stored at {self.path}")
+        snapshots, digests = (self._completed(kind, before) for kind in (_SNAPSHOTS, _DIGESTS))
+        reached = snapshots[-1] if snapshots else changes[0]
+        layers = [self._folder(_SNAPSHOTS if snapshots else _CHANGES, reached)]
+        if digests and digests[-1] > reached:
+            reached = digests[-1]
+            layers.append(self._folder(_DIGESTS, reached))
+        return layers + [self._folder(_CHANGES, number) for number in changes if number > reached]
+
+    def _overlaid(self, base: str, *overlays: str) -> DataFrame:
+        rows = self.spark.read.parquet(base)
+        if overlays:
+            changed = self.spark.read.schema(rows.schema).parquet(*overlays)
+            changed_keys = broadcast_if_small(changed.select(*self.keys))
+            unchanged = join_on(rows, changed_keys, self.keys, "left_anti")
+            rows = unchanged.unionByName(self._newest(changed))
+        return rows.where(~F.col(_DELETED))
+
+    def _newest(self, changed: DataFrame) -> DataFrame:
+        return best_per_key(changed, self.keys, F.col(_VERSION))
+
+    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        folders.replacing(rows, self._folder(kind, version)).save(format="parquet")
+
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}/version={version}"
 
@@ -122,3 +145,7 @@ class KeyedTable:
         names = folders.completed_children(self.spark, f"{self.path}/{kind}")
         numbers = sorted(int(name.removeprefix("version=")) for name in names)
         return [number for number in numbers if before is None or number < before]
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_DELETED)).drop(_DELETED, _VERSION)

@@ -45,8 +45,9 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A lone file too small to give every core a split is dealt out over the cores first. Anything
     larger, and any folder, is read as it lies, without a shuffle.
     """
-    rows = read_landed(spark, data_dir, name)
-    size = folders.file_bytes(spark, landed_path(data_dir, name))
+    path = landed_path(data_dir, name)
+    rows = read_feed(spark, path, name)
+    size = folders.total_bytes(spark, path) if folders.is_file(spark, path) else 0
     cores = spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     if tasks < 2 or size >= cores * _SMALLEST_SPLIT_BYTES:

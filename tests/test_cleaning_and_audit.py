@@ -91,7 +91,9 @@ def test_an_extra_rule_counts_towards_the_tier(raw):
     flagged = flag_filings(standardise(raw, AS_OF), extra)
     found = by_key(flagged, "ingest_seq", "barely_sold", "quality_tier")
     assert [found[seq] for seq in (2, 3, 7)] == [
-        *((False, "Clean"), (True, "Minor Issues"), (False, "Clean"))
+        (False, "Clean"),
+        (True, "Minor Issues"),
+        (False, "Clean"),
     ]
 
 

@@ -12,15 +12,15 @@ from raisebook.plans import cleaning, estimates, inputs, quality
 from tests.support import AS_OF, by_key, rows_of, stated
 
 
-@pytest.fixture(scope="module")
-def large_dir(data_root):
-    """A sample large enough for the sketches to have to approximate."""
-    return str(data_root / "sf0.1")
+@pytest.fixture(scope="module", params=["awkward", "large"])
+def data_dir(request, awkward_dir, data_root):
+    """Odd rows, and a sample large enough for the sketches to have to approximate."""
+    return awkward_dir if request.param == "awkward" else str(data_root / "sf0.1")
 
 
 @pytest.fixture(scope="module")
-def filings(large_dir):
-    return stated("clean_filings", large_dir).df()
+def filings(data_dir):
+    return stated("clean_filings", data_dir).df()
 
 
 def in_periods(rows, classes):
@@ -36,16 +36,16 @@ def assert_rank_within(values, estimate, fraction, error):
     assert (values <= estimate).sum() >= (fraction - error) * len(values) - 1
 
 
-def test_approximate_outlier_threshold(spark, large_dir, filings):
-    found = cleaning.approx_flag_outliers(spark, large_dir).toArrow().to_pandas()
+def test_approximate_outlier_threshold(spark, data_dir, filings):
+    found = cleaning.approx_flag_outliers(spark, data_dir).toArrow().to_pandas()
     (threshold,) = found.threshold.unique()
     assert len(found) == len(filings)
     assert (found.is_outlier_offering == (found.total_offering_amount > threshold)).all()
     assert_rank_within(filings.total_offering_amount.dropna(), threshold, 0.99, 0.001)
 
 
-def test_offering_quantiles(spark, large_dir, filings):
-    rows = estimates.approx_offering_quantiles(spark, large_dir).collect()
+def test_offering_quantiles(spark, data_dir, filings):
+    rows = estimates.approx_offering_quantiles(spark, data_dir).collect()
     found = {row[:2]: row for row in rows}
     priced = filings[filings.total_offering_amount > 0]
     for key, group in in_periods(priced, priced.asset_class_group):
@@ -57,8 +57,8 @@ def test_offering_quantiles(spark, large_dir, filings):
     assert not found
 
 
-def test_distinct_issuers_from_stored_summaries(spark, large_dir, filings, tmp_path):
-    rows = estimates.approx_distinct_issuers(spark, large_dir, output_dir=str(tmp_path)).collect()
+def test_distinct_issuers_from_stored_summaries(spark, data_dir, filings, tmp_path):
+    rows = estimates.approx_distinct_issuers(spark, data_dir, output_dir=str(tmp_path)).collect()
     found = {row[:2]: row for row in rows}
     known = filings[filings.cik.str.fullmatch("[0-9]{1,10}", na=False)]
     known = known.assign(issuer=known.cik.map(int), everything="All")
@@ -75,18 +75,18 @@ def test_distinct_issuers_from_stored_summaries(spark, large_dir, filings, tmp_p
     assert by_key(span, "asset_class_group", "issuer_estimate")["All"] == pytest.approx(exact, 0.05)
 
 
-def test_frequent_name_keys(spark, large_dir):
-    keys = Counter(stated("normalise_names", large_dir).df().issuer_name_clean.dropna())
-    found = estimates.approx_frequent_filers(spark, large_dir)
+def test_frequent_name_keys(spark, data_dir):
+    keys = Counter(stated("normalise_names", data_dir).df().issuer_name_clean.dropna())
+    found = estimates.approx_frequent_filers(spark, data_dir)
     assert by_key(found, "issuer_name_clean", "estimated_rows", "total_rows") == {
         key: (rows, keys.total()) for key, rows in keys.items() if rows * 500 >= keys.total()
     }
 
 
-def test_review_sample_is_stratified_even_and_repeatable(spark, sample_dir):
-    years = stated("clean_filings", sample_dir).select("ingest_seq, filing_year").df()
-    flags = stated("audit_filings", sample_dir).df().merge(years)
-    sample = quality.audit_review_sample(spark, sample_dir)
+def test_review_sample_is_stratified_even_and_repeatable(spark, data_dir):
+    years = stated("clean_filings", data_dir).select("ingest_seq, filing_year").df()
+    flags = stated("audit_filings", data_dir).df().merge(years)
+    sample = quality.audit_review_sample(spark, data_dir)
     draws = dict(iter(sample.toArrow().to_pandas().groupby(["issue_type", "filing_year"])))
     early = []
     for rule in RULE_NAMES:
@@ -100,5 +100,5 @@ def test_review_sample_is_stratified_even_and_repeatable(spark, sample_dir):
     assert not draws
     assert sum(early) / len(early) == pytest.approx(0.5, abs=2 / math.sqrt(len(early)))
 
-    reshuffled = inputs.judged(spark, sample_dir, AS_OF).repartition(7, "cik")
+    reshuffled = inputs.judged(spark, data_dir, AS_OF).repartition(7, "cik")
     assert rows_of(review_sample(reshuffled)) == rows_of(sample)

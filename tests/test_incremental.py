@@ -31,18 +31,24 @@ from tests.support import (
 )
 
 
-def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
-    rng = random.Random(1)
-    stored, expected = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=3), {}
-    for version in range(5):
-        changes = {key: rng.randrange(4) for key in rng.sample([None, *"abcdefg"], 5)}
+def test_keyed_table_follows_a_dictionary_through_digests_and_snapshots(spark, tmp_path):
+    rng, expected = random.Random(1), {}
+    for version in range(7):
+        share = 0 if version == 3 else 1000
+        stored = KeyedTable(spark, str(tmp_path), ["key"], fold_every=2, snapshot_at_share=share)
+        changes = {key: rng.randrange(4) for key in rng.sample([None, *"abcdefg"], 4)}
         rows = frame(spark, changes.items(), "key string, value int")
         stored.upsert(rows, version, deleted=F.col("value") == 0)
         before, expected = expected, {k: v for k, v in (expected | changes).items() if v}
         assert by_key(stored.read(), "key", "value") == expected
-    assert by_key(stored.read(before=4), "key", "value") == before
-    assert [folder.name for folder in (tmp_path / "snapshots").iterdir()] == ["version=2"]
-    with pytest.raises(RaisebookError, match="already at version 4"):
+    assert by_key(stored.read(before=6), "key", "value") == before
+    assert sorted(str(folder.relative_to(tmp_path)) for folder in tmp_path.glob("[ds]*/*")) == [
+        "digests/version=2",
+        "digests/version=5",
+        "digests/version=6",
+        "snapshots/version=3",
+    ]
+    with pytest.raises(RaisebookError, match="already at version 6"):
         stored.upsert(rows, 0)
 
 

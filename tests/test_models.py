@@ -75,6 +75,16 @@ def test_offering_estimates_beat_the_median(spark, sample_dir, filings, tmp_path
     assert reported(tmp_path)["mean_log_error"] == pytest.approx(error)
 
 
+def test_awkward_filings_get_usable_answers(spark, awkward_dir):
+    rows = inputs.standardised(spark, awkward_dir, AS_OF)
+    typed = as_pandas(predict_fund_type(rows, 2024).rows(), "ingest_seq")
+    sized = as_pandas(impute_offering_amount(rows, 2024).rows(), "ingest_seq")
+    assert typed.index.min() < 0 and sized.index.min() < 0
+    assert typed.predicted_type.notna().all() and typed.confidence.between(0, 1).all()
+    assert np.isfinite(np.log(sized.estimated_offering)).all()
+    assert np.isfinite(as_pandas(segment_issuers(rows), "issuer_id")).all(axis=None)
+
+
 @pytest.mark.parametrize(("examples", "expected"), [(0, (None, None)), (1, ("Hedge Fund", 1e6))])
 def test_models_cope_with_one_example_or_none(spark, examples, expected):
     blank = filing(9, **dict.fromkeys(["issuer_name", "fund_type", "total_offering_amount"]))

@@ -59,6 +59,16 @@ def test_generated_filings_imitate_the_market(spark):
         assert_log_normal(sizes, profile.mu, profile.sigma, [1e6, 3e7, 1e9])
 
 
+def test_the_stand_in_twin_has_a_row_for_every_filing(spark, awkward, awkward_dir):
+    twin = acquisition.generate_filings(spark, awkward_dir).toArrow().to_pandas()
+    assert sorted(twin.ingest_seq) == sorted(row["ingest_seq"] for row in awkward["raw_filings"])
+    assert (twin.num_investors == 0).sum() == len(twin) * 2 // 100
+    assert {name: nulls for name, nulls in twin.isna().sum().items() if nulls} == {
+        "total_offering_amount": len(twin) * 5 // 100,
+        "federal_exemption": len(twin) * 2 // 100,
+    }
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_defects_are_exact_marked_and_repeatable(spark, awkward, awkward_dir):
     raw = {row["ingest_seq"]: row for row in awkward["raw_filings"]}
