@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from raisebook.errors import RaisebookError
 from raisebook.jobs import chain, incremental, ingest, query_library, stages
@@ -65,7 +66,7 @@ def _generate(spark: SparkSession, args: Namespace) -> None:
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Standardise raw filings, flag duplicates and outliers, and store the clean table."""
     formats = {"input_format": args.input_format, "file_format": args.format}
-    stages.clean(spark, args.raw, args.clean, _as_of(args), **formats)
+    stages.clean(spark, args.raw, args.clean, _as_of(args), date_format=args.date_format, **formats)
 
 
 def _audit(spark: SparkSession, args: Namespace) -> None:
@@ -149,8 +150,12 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         raise RaisebookError(f"there is no query {args.name}; `list` names them all")
     options = {"as_of": args.as_of, "output_dir": args.output_dir, "interval": args.interval}
     given = {name: value for name, value in options.items() if value is not None}
-    if unknown := sorted(given.keys() - inspect.signature(plan).parameters.keys()):
+    accepted = inspect.signature(plan).parameters.keys()
+    if unknown := sorted(given.keys() - accepted):
         raise RaisebookError(f"{args.name} has no use for {', '.join(unknown)}")
+    if args.interval and "as_of" in accepted:
+        # With a fixed date, a lasting stream would soon take every filing for a future one.
+        given.setdefault("as_of", F.current_date())
     result = plan(spark, args.landing, **given)
     _show(write_stage(result, args.save, args.format) if args.save else result)
 
@@ -165,6 +170,7 @@ def _show(rows: DataFrame) -> None:
 
 _OPTIONS = {
     "--as-of": {"type": dt.date.fromisoformat, "help": "drop filings dated after this day"},
+    "--date-format": {"help": "pattern of the filing dates, if not yyyy-MM-dd"},
     "--format": {"choices": FORMATS, "default": "parquet", "help": "format to write"},
     "--input-format": {"choices": FORMATS, "default": "parquet", "help": "format to read"},
     "--interval": {"help": "keep a stream running, with a batch every so often: '1 minute'"},
@@ -193,7 +199,7 @@ _OPTIONS = {
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "acquire": (_acquire, "pages raw quarantine --period --max-hits --with-fund-fields --format"),
     "generate": (_generate, "raw --rows --seed --format"),
-    "clean": (_clean, "raw clean --as-of --input-format --format"),
+    "clean": (_clean, "raw clean --as-of --date-format --input-format --format"),
     "audit": (_audit, "clean flagged reports --input-format --format"),
     "publish": (_publish, "flagged serving --table --jdbc-url --input-format"),
     "export": (_export, "serving reports"),

@@ -5,6 +5,9 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The last day that a filing may bear: a fixed date, or an expression such as `current_date()`.
+AsOf = dt.date | Column
+
 KEPT, INVALID, FUTURE = "kept", "invalid", "future"
 
 # Spark's own cast would also accept `2024`, `2024-1-5` and a trailing time.
@@ -16,7 +19,7 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
 
 
-def date_status(day: Column, as_of: dt.date) -> Column:
+def date_status(day: Column, as_of: AsOf) -> Column:
     """Whether a parsed date is `invalid`, lies in the `future` of `as_of`, or is `kept`."""
     return F.when(day.isNull(), INVALID).when(day > F.lit(as_of), FUTURE).otherwise(KEPT)
 

@@ -48,11 +48,14 @@ def clean(
     clean_path: str,
     as_of: dt.date,
     *,
+    date_format: str | None = None,
     input_format: str = "parquet",
     file_format: str = "parquet",
 ) -> DataFrame:
     """Replace the clean table, log what became of the rows, and return the table as stored."""
     raw = read_raw(spark, raw_path, input_format)
+    if date_format:
+        raw = cleaning.with_iso_dates(raw, date_format)
     stored = write_stage(cleaning.clean(raw, as_of), clean_path, file_format)
     log.info("cleaned: %s", cleaning.cleaning_summary(raw, stored, as_of).first().asDict())
     return stored

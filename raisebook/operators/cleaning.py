@@ -1,6 +1,5 @@
 """Standardising raw filings. Only unusable dates remove a row; other faults are flagged."""
 
-import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +22,12 @@ def without_null_tokens(raw: DataFrame, fields: Iterable[str] = TEXT_FIELDS) ->
     return raw.withColumns(text.nulled_tokens(name for name in fields if name in raw.columns))
 
 
+def with_iso_dates(raw: DataFrame, pattern: str) -> DataFrame:
+    """Rewrite filing dates given in a Spark date `pattern` as `yyyy-MM-dd`, ahead of cleaning."""
+    day = F.try_to_date(_as_text("filing_date"), pattern)
+    return raw.withColumn("filing_date", day.cast("string"))
+
+
 def standardise_names(filings: DataFrame) -> DataFrame:
     """Trim the name and add its matching key. A blank name becomes null; its key is empty."""
     name = F.col("issuer_name")
@@ -45,7 +50,7 @@ def standardise_amounts(filings: DataFrame) -> DataFrame:
     )
 
 
-def standardise_dates(filings: DataFrame, as_of: dt.date) -> DataFrame:
+def standardise_dates(filings: DataFrame, as_of: dates.AsOf) -> DataFrame:
     """Add each date's `status`. Kept dates are parsed and labelled; the others become null."""
     day = F.col("filing_date")
     return (
@@ -57,7 +62,7 @@ def standardise_dates(filings: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
-def keep_usable_dates(filings: DataFrame, as_of: dt.date) -> DataFrame:
+def keep_usable_dates(filings: DataFrame, as_of: dates.AsOf) -> DataFrame:
     """Parse the dates, dropping the rows whose date is invalid or after `as_of`."""
     written = _as_text("filing_date")
     kept = filings.where(dates.parse_date(written) <= as_of)
@@ -75,18 +80,18 @@ def classify(filings: DataFrame) -> DataFrame:
     )
 
 
-def standardise(raw: DataFrame, as_of: dt.date) -> DataFrame:
+def standardise(raw: DataFrame, as_of: dates.AsOf) -> DataFrame:
     """Every cleaning step that looks at one row only. It shuffles nothing and works on streams."""
     return classify(standardise_amounts(split_generated_code(_dated_and_named(raw, as_of))))
 
 
-def kept_offerings(raw: DataFrame, as_of: dt.date) -> DataFrame:
+def kept_offerings(raw: DataFrame, as_of: dates.AsOf) -> DataFrame:
     """The parsed offerings of the rows that cleaning keeps, which set the outlier threshold."""
     offering = numbers.parse_amount(_as_text("total_offering_amount"))
     return keep_usable_dates(raw, as_of).select(offering.alias("total_offering_amount"))
 
 
-def clean(raw: DataFrame, as_of: dt.date) -> DataFrame:
+def clean(raw: DataFrame, as_of: dates.AsOf) -> DataFrame:
     """Standardise, then flag duplicates and outliers among the rows that were kept.
 
     The outlier threshold is computed at once, from two columns; the rest stays lazy. Columns that
@@ -107,7 +112,7 @@ def with_known_issuer(filings: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_summary(raw: DataFrame, cleaned: DataFrame, as_of: dt.date) -> DataFrame:
+def cleaning_summary(raw: DataFrame, cleaned: DataFrame, as_of: dates.AsOf) -> DataFrame:
     """One row that accounts for a run: rows in, rows dropped and why, rows out and their flags."""
     status = dates.date_status(dates.parse_date(_as_text("filing_date")), as_of)
     both = raw.select(status.alias("status")).unionByName(
@@ -123,7 +128,7 @@ def cleaning_summary(raw: DataFrame, cleaned: DataFrame, as_of: dt.date) -> Data
     )
 
 
-def _dated_and_named(raw: DataFrame, as_of: dt.date) -> DataFrame:
+def _dated_and_named(raw: DataFrame, as_of: dates.AsOf) -> DataFrame:
     """The part of standardising that the duplicate key needs."""
     dated = split_generated_code(keep_usable_dates(raw, as_of))
     worded = without_null_tokens(dated, (n for n in TEXT_FIELDS if n not in _PARSED_FIELDS))

@@ -10,14 +10,14 @@ from raisebook.operators.quality import faultless, flag_filings, judge
 from raisebook.operators.serving import conform
 from raisebook.sources.issuer_profiles import current_profiles, parse_fetches
 from raisebook.sources.landing import read_landed, read_spread
-from raisebook.workspace import new_folder
+from raisebook.workspace import new_output_folder
 
 # Plans default to the end of the last closed year rather than the clock, so that they repeat.
 AS_OF = dt.date(2025, 12, 31)
 
 
 def output(spark: SparkSession, output_dir: str | None) -> Layout:
-    return Layout(output_dir or new_folder(spark, "run"))
+    return Layout(output_dir or new_output_folder(spark))
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:

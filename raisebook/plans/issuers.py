@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from raisebook.jobs import incremental, ingest
-from raisebook.operators import issuers, networks, profile_history, timelines
+from raisebook.operators import entities, issuers, profile_history, timelines
+from raisebook.operators.cofilers import CofilerNetwork
 from raisebook.plans import inputs
 from raisebook.plans.inputs import AS_OF
 from raisebook.sources.issuer_profiles import PROFILE_ATTRIBUTES, observations, parse_fetches
@@ -90,7 +91,7 @@ def issuer_trailing_activity(spark: SparkSession, data_dir: str, as_of: date = A
 
 def resolve_issuer_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issuer ids joined into entities by the names that they share."""
-    return networks.resolve_entities(inputs.named(spark, data_dir))
+    return entities.resolve_entities(inputs.named(spark, data_dir))
 
 
 def cofiler_families(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +104,6 @@ def cofiler_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cofilers(spark, data_dir).influence()
 
 
-def _cofilers(spark: SparkSession, data_dir: str) -> networks.CofilerNetwork:
+def _cofilers(spark: SparkSession, data_dir: str) -> CofilerNetwork:
     pages = read_landed(spark, data_dir, "search_pages")
-    return networks.CofilerNetwork.of(unnumbered_hits(pages, "ciks"))
+    return CofilerNetwork.of(unnumbered_hits(pages, "ciks"))

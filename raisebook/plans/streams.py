@@ -4,10 +4,9 @@ Each takes in what has landed and returns its table. Given the same `output_dir`
 only what is new, and given an `interval` it keeps running.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
+from raisebook.functions.dates import AsOf
 from raisebook.plans import inputs
 from raisebook.plans.inputs import AS_OF
 from raisebook.sources.landing import stream_landed
@@ -17,7 +16,7 @@ from raisebook.streaming import corrections, duplicates, ingest, issuers, monito
 def stream_acquire_filings(
     spark: SparkSession,
     data_dir: str,
-    as_of: date = AS_OF,
+    as_of: AsOf = AS_OF,
     output_dir: str | None = None,
     interval: str | None = None,
 ) -> DataFrame:
@@ -30,7 +29,7 @@ def stream_acquire_filings(
 def stream_standardise_filings(
     spark: SparkSession,
     data_dir: str,
-    as_of: date = AS_OF,
+    as_of: AsOf = AS_OF,
     output_dir: str | None = None,
     interval: str | None = None,
 ) -> DataFrame:
@@ -57,7 +56,7 @@ def stream_standardise_filings(
 def stream_duplicate_groups(
     spark: SparkSession,
     data_dir: str,
-    as_of: date = AS_OF,
+    as_of: AsOf = AS_OF,
     output_dir: str | None = None,
     interval: str | None = None,
 ) -> DataFrame:
@@ -70,7 +69,7 @@ def stream_duplicate_groups(
 def stream_quarterly_totals(
     spark: SparkSession,
     data_dir: str,
-    as_of: date = AS_OF,
+    as_of: AsOf = AS_OF,
     output_dir: str | None = None,
     interval: str | None = None,
 ) -> DataFrame:
@@ -83,7 +82,7 @@ def stream_quarterly_totals(
 def stream_quality_monitor(
     spark: SparkSession,
     data_dir: str,
-    as_of: date = AS_OF,
+    as_of: AsOf = AS_OF,
     output_dir: str | None = None,
     interval: str | None = None,
 ) -> DataFrame:
@@ -96,7 +95,7 @@ def stream_quality_monitor(
 def stream_latest_issuer_filing(
     spark: SparkSession,
     data_dir: str,
-    as_of: date = AS_OF,
+    as_of: AsOf = AS_OF,
     output_dir: str | None = None,
     interval: str | None = None,
 ) -> DataFrame:

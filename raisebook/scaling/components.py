@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raisebook.scaling.joins import lookup_join, rows_fit_broadcast
-from raisebook.workspace import staged
+from raisebook.workspace import checkpointed, staged
 
 HOPS_PER_LEVEL = 4
 
@@ -79,3 +79,21 @@ def _contracted(edges: DataFrame, labels: DataFrame, small: bool) -> DataFrame:
     return lookup_join(
         half_done, labels, ["node"], spread_by="neighbour", how="inner", lookup_is_small=small
     ).select(F.col("label").alias("node"), F.col("far_label").alias("neighbour"))
+
+
+def with_component_totals(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the `smallest_node`, `node_count` and `total_weight` of each node's component.
+
+    `nodes` has one row per `node`, with its `weight`; one without links is a component by itself.
+    """
+    placed = checkpointed(nodes.join(connected_components(links), "node", "left"))
+    linked = placed.where("component IS NOT NULL")
+    totals = linked.groupBy("component").agg(
+        F.min("node").alias("smallest_node"),
+        F.count("*").alias("node_count"),
+        F.sum("weight").alias("total_weight"),
+    )
+    alone = placed.where("component IS NULL").withColumns(
+        {"smallest_node": F.col("node"), "node_count": F.lit(1), "total_weight": F.col("weight")}
+    )
+    return lookup_join(linked, totals, ["component"], spread_by="node").unionByName(alone)

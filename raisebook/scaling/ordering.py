@@ -1,7 +1,8 @@
 """Running totals, lag and lead over groups, or whole tables, too large for one task.
 
 A window function sends each group to a single task. Here the rows are cut into ranges of the sort
-order, called blocks. Windows run inside blocks, and a small table carries values across the cuts.
+order, called blocks. Windows run inside blocks, and a table of at most two rows per block carries
+values across the cuts.
 """
 
 from collections.abc import Mapping, Sequence
@@ -53,13 +54,11 @@ def with_ordered_columns(
             at_cut = shift(_BLOCK).over(in_block).isNull()
             final[name] = F.when(at_cut, F.col(name)).otherwise(shift(value).over(in_block))
 
-    # Only groups that straddle a cut carry anything: at most two rows per block.
     carries = (
-        blocks.groupBy(_BLOCK, *within)
+        _at_block_ends(blocks, within)
+        .groupBy(_BLOCK, *within)
         .agg(*[value.alias(name) for name, value in summary.items()])
-        .withColumns({**carried, "_spans": F.count("*").over(Window.partitionBy(*within))})
-        .where("_spans > 1")
-        .drop("_spans")
+        .withColumns(carried)
     )
     joined = join_on(blocks, F.broadcast(carries), [_BLOCK, *within], "left")
     # Hashing the block numbers would give some tasks several blocks and others none.
@@ -70,3 +69,12 @@ def with_ordered_columns(
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 0, without gaps, in ascending `order`."""
     return with_ordered_columns(rows, order, sum_before={name: F.lit(1)})
+
+
+def _at_block_ends(blocks: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The rows of each block's first and last group, the only two that can straddle a cut."""
+    if not within:
+        return blocks
+    group = F.struct(*within)
+    ends = blocks.groupBy(_BLOCK).agg(F.array(F.min(group), F.max(group)).alias("_ends"))
+    return blocks.join(F.broadcast(ends), _BLOCK).where(F.array_contains("_ends", group))

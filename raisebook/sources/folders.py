@@ -1,6 +1,7 @@
-"""Looking at folders on whichever file system Spark is configured for."""
+"""Folders on whichever file system Spark is configured for."""
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -32,10 +33,13 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").options(path=path, **_REPLACE_OPTIONS)
 
 
-def remove_on_exit(spark: SparkSession, path: str) -> None:
-    """Have a scratch folder that this application made removed when the application ends."""
+def make_scratch(spark: SparkSession, parent: str, purpose: str) -> str:
+    """Make a new folder below `parent`. It alone is removed again when the application ends."""
+    path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
     location, file_system = _resolve(spark, path)
+    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return path
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -1,10 +1,9 @@
 """Duplicate groups as filings arrive, and the provisional quarterly report that rests on them."""
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from raisebook.functions.dates import AsOf
 from raisebook.functions.numbers import to_money
 from raisebook.jobs.incremental import add_to_totals
 from raisebook.operators.cleaning import standardise
@@ -23,7 +22,7 @@ def quarterly_totals(spark: SparkSession, store: str) -> KeyedTable:
 
 
 def follow_duplicate_groups(
-    raw: DataFrame, store: str, as_of: dt.date, interval: str | None = None
+    raw: DataFrame, store: str, as_of: AsOf, interval: str | None = None
 ) -> DataFrame:
     """Keep a row for every duplicate group, with its first arrival; return the table."""
     table = duplicate_groups(raw.sparkSession, store)
@@ -43,7 +42,7 @@ def follow_duplicate_groups(
 
 
 def follow_quarterly_totals(
-    raw: DataFrame, store: str, as_of: dt.date, interval: str | None = None
+    raw: DataFrame, store: str, as_of: AsOf, interval: str | None = None
 ) -> DataFrame:
     """Keep quarterly totals of the filings that break no rule, outliers aside; return the table.
 

@@ -1,7 +1,5 @@
 """Continuous ingestion of search pages and of delivered files."""
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +27,7 @@ def quarantined(spark: SparkSession, store: str) -> BatchLog:
 
 
 def follow_search_pages(
-    pages: DataFrame, store: str, as_of: dt.date, interval: str | None = None
+    pages: DataFrame, store: str, as_of: dates.AsOf, interval: str | None = None
 ) -> DataFrame:
     """Keep one row per filing, from its last hit on the latest good page; return the table."""
     table = acquired_filings(pages.sparkSession, store)
@@ -50,7 +48,7 @@ def follow_search_pages(
 
 
 def follow_filing_files(
-    files: DataFrame, store: str, as_of: dt.date, interval: str | None = None
+    files: DataFrame, store: str, as_of: dates.AsOf, interval: str | None = None
 ) -> DataFrame:
     """Append every record either to the standardised table or to the quarantine; return the table.
 

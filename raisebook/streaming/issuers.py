@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from raisebook.functions.dates import AsOf
 from raisebook.functions.labels import AMENDMENT, UNCLASSIFIED
 from raisebook.operators.cleaning import standardise, with_known_issuer
 from raisebook.operators.duplicates import recency
@@ -29,7 +30,7 @@ def delivery_runs(spark: SparkSession, store: str) -> KeyedTable:
 
 
 def follow_issuer_directory(
-    raw: DataFrame, profiles: DataFrame, store: str, as_of: dt.date, interval: str | None = None
+    raw: DataFrame, profiles: DataFrame, store: str, as_of: AsOf, interval: str | None = None
 ) -> DataFrame:
     """Keep each issuer's filing count, latest filing and industry; return the table."""
     table = issuer_directory(raw.sparkSession, store)

@@ -1,10 +1,9 @@
 """The health of the feed over sliding periods of landing days."""
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from raisebook.functions.dates import AsOf
 from raisebook.functions.numbers import percent
 from raisebook.operators import cleaning
 from raisebook.operators.quality import issue_count, row_rules, severity
@@ -20,7 +19,7 @@ def feed_health(spark: SparkSession, store: str) -> KeyedTable:
 
 
 def follow_feed_health(
-    raw: DataFrame, store: str, as_of: dt.date, interval: str | None = None
+    raw: DataFrame, store: str, as_of: AsOf, interval: str | None = None
 ) -> DataFrame:
     """Keep counts of rejected, late and faulty rows for a period from every day; return them."""
     table = feed_health(raw.sparkSession, store)

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from raisebook.errors import RaisebookError
-from raisebook.sources.folders import remove_on_exit
+from raisebook.sources.folders import make_scratch
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -30,9 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def new_output_folder(spark: SparkSession) -> str:
+    """A path in the shared folder that no other run uses, for outputs that are to stay."""
+    return f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -43,10 +43,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into Parquet, so that later reads prune columns and know their size."""
-    path = new_folder(rows.sparkSession, purpose)
+    spark = rows.sparkSession
+    path = f"{make_scratch(spark, shared_folder(spark), purpose)}/rows"
     rows.write.parquet(path)
-    remove_on_exit(rows.sparkSession, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

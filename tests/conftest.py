@@ -20,6 +20,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/New_York",
         # Spark keeps the plans of past queries in memory, which a long test run has no use for.
         "spark.sql.ui.retainedExecutions": "10",
+        # On tiny inputs, the JVM's optimising compiler costs more time than it wins back.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "3g",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -179,6 +179,13 @@ def test_acquiring_another_period_and_only_the_first_hits(spark, tmp_path):
     assert rows_of(read_raw(spark, out.raw), "ingest_seq") == [(1,), (2,)]
 
 
+def test_cleaning_a_delivery_with_another_date_format(spark, tmp_path):
+    rows = [filing(n, filing_date=day) for n, day in enumerate(["03/04/2024", "2024-03-04", "x"])]
+    raw, cleaned = f"{land(tmp_path / 'in', raw_filings=rows)}/raw_filings.parquet", f"{tmp_path}/c"
+    assert main(["clean", raw, cleaned, "--date-format", "MM/dd/yyyy"]) == 0
+    assert rows_of(read_cleaned(spark, cleaned), "ingest_seq", "filing_month") == [(0, "2024-03")]
+
+
 def test_generated_filings_can_be_cleaned(spark, tmp_path):
     out = Layout(str(tmp_path))
     assert main(["generate", out.raw, "--rows", "500", "--format", "csv"]) == 0

@@ -2,12 +2,16 @@
 
 import datetime as dt
 import random
+import threading
+import time
 from pathlib import Path
 
 import pytest
 
+from raisebook.cli import main
 from raisebook.operators.quality import RULE_NAMES, TABLE_RULES
 from raisebook.plans import streams
+from raisebook.streaming.duplicates import quarterly_totals
 from raisebook.streaming.ingest import quarantined
 from tests.support import (
     AS_OF,
@@ -112,6 +116,26 @@ def test_every_record_ends_in_the_table_or_the_quarantine(spark, run_roughly, aw
     )
 
 
+def test_a_lasting_stream_follows_the_clock(spark, tmp_path):
+    today = dt.date.today()
+    rows = [filing(n, filing_date=str(today + dt.timedelta(days=n))) for n in (-2, 2)]
+    landing, store = land(tmp_path / "landing", raw_filings=rows), f"{tmp_path}/store"
+    command = ["query", "stream_quarterly_totals", landing, "--output-dir", store]
+    totals = quarterly_totals(spark, store)
+
+    def stop_once_stored():
+        deadline = time.monotonic() + 120
+        while not totals.versions() and time.monotonic() < deadline:
+            time.sleep(0.2)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+
+    threading.Thread(target=stop_once_stored, daemon=True).start()
+    assert main([*command, "--interval", "1 second"]) == 0
+    assert rows_of(totals.read(), "total_filings") == [(1,)]
+
+
 def test_a_late_row_joins_two_bursts(spark, tmp_path):
     def bursts(*days):
         rows = [filing(day, cik="7", landed_at=NOON + dt.timedelta(days=day)) for day in days]
