@@ -85,22 +85,23 @@ def standardise(raw: DataFrame, as_of: dates.AsOf) -> DataFrame:
     return classify(standardise_amounts(split_generated_code(_dated_and_named(raw, as_of))))
 
 
-def kept_offerings(raw: DataFrame, as_of: dates.AsOf) -> DataFrame:
-    """The parsed offerings of the rows that cleaning keeps, which set the outlier threshold."""
+def outlier_threshold(raw: DataFrame, as_of: dates.AsOf) -> float | None:
+    """The exact threshold among the rows that cleaning keeps, computed now from two columns."""
     offering = numbers.parse_amount(_as_text("total_offering_amount"))
-    return keep_usable_dates(raw, as_of).select(offering.alias("total_offering_amount"))
+    kept = keep_usable_dates(raw, as_of)
+    return exact_threshold(kept.select(offering.alias("total_offering_amount")))
 
 
 def clean(raw: DataFrame, as_of: dates.AsOf) -> DataFrame:
     """Standardise, then flag duplicates and outliers among the rows that were kept.
 
-    The outlier threshold is computed at once, from two columns; the rest stays lazy. Columns that
-    cleaning does not know follow the clean ones.
+    Only the outlier threshold is computed at once. Columns that cleaning does not know follow the
+    clean ones.
     """
     # Flagging duplicates needs the rows partitioned like this, and they are narrowest while raw.
     filings = standardise(raw.repartition("ingest_seq"), as_of)
     filings = flag_duplicates(filings, among=_dated_and_named(raw, as_of))
-    filings = flag_outliers(filings, exact_threshold(kept_offerings(raw, as_of)))
+    filings = flag_outliers(filings, outlier_threshold(raw, as_of))
     known = [name for name in CLEAN_COLUMNS if name in filings.columns]
     return filings.select(*known, *[name for name in filings.columns if name not in known])
 

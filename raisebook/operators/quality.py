@@ -1,6 +1,5 @@
 """The quality rules, and the tier that a filing earns by the number of rules it breaks."""
 
-import datetime as dt
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -8,9 +7,8 @@ from pyspark.sql import functions as F
 
 from raisebook.functions.labels import OTHER, UNCLASSIFIED
 from raisebook.functions.text import is_filled
-from raisebook.operators.cleaning import kept_offerings, standardise
 from raisebook.operators.duplicates import flag_duplicates, without_duplicates
-from raisebook.operators.outliers import exact_threshold, flag_outliers
+from raisebook.operators.outliers import flag_outliers
 
 CLEAN = "Clean"
 
@@ -66,20 +64,20 @@ def flag_filings(cleaned: DataFrame, extra_rules: Mapping[str, Column] | None =
     return tiered.select(*[name for name in cleaned.columns if name not in appended], *appended)
 
 
-def judge(raw: DataFrame, as_of: dt.date) -> DataFrame:
-    """The rows of `flag_filings(clean(raw, as_of))`, planned for callers that keep few columns.
+def judge(filings: DataFrame, outlier_threshold: float | None) -> DataFrame:
+    """Clean and audit standardised filings in one plan, for callers that keep few columns.
 
     The row rules are answered before the shuffle, so flags travel instead of the text they judge.
     """
-    return _with_tier(flag_duplicates(_judged_singly(raw, as_of)), RULE_NAMES)
+    return _with_tier(flag_duplicates(_judged_singly(filings, outlier_threshold)), RULE_NAMES)
 
 
-def faultless(raw: DataFrame, as_of: dt.date) -> DataFrame:
-    """The Clean rows of `judge(raw, as_of)`, with one shuffle and no join.
+def faultless(filings: DataFrame, outlier_threshold: float | None) -> DataFrame:
+    """The Clean rows among those of `judge`, with one shuffle and no join.
 
     A Clean row is always the first of its duplicate group, so the others need not be kept.
     """
-    firsts = without_duplicates(_with_tier(_judged_singly(raw, as_of), RULE_NAMES))
+    firsts = without_duplicates(_with_tier(_judged_singly(filings, outlier_threshold), RULE_NAMES))
     return firsts.where("NOT has_any_issue").withColumns(
         {"is_duplicate": F.lit(False), "quality_tier": F.lit(CLEAN)}
     )
@@ -95,10 +93,9 @@ def severity(rate_pct: Column) -> Column:
     return F.when(rate_pct > 10, "HIGH").when(rate_pct > 3, "MEDIUM").when(rate_pct <= 3, "LOW")
 
 
-def _judged_singly(raw: DataFrame, as_of: dt.date) -> DataFrame:
-    """Standardised filings with every verdict but the one on duplicates."""
-    threshold = exact_threshold(kept_offerings(raw, as_of))
-    return flag_outliers(standardise(raw, as_of), threshold).withColumns(row_rules())
+def _judged_singly(filings: DataFrame, outlier_threshold: float | None) -> DataFrame:
+    """Add every verdict but the one on duplicates."""
+    return flag_outliers(filings, outlier_threshold).withColumns(row_rules())
 
 
 def _with_tier(filings: DataFrame, rules: Iterable[str]) -> DataFrame:

@@ -5,11 +5,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from raisebook.jobs.layout import Layout
-from raisebook.operators.cleaning import clean, standardise, standardise_names, without_null_tokens
+from raisebook.operators.cleaning import (
+    clean,
+    outlier_threshold,
+    standardise,
+    standardise_names,
+    without_null_tokens,
+)
 from raisebook.operators.quality import faultless, flag_filings, judge
 from raisebook.operators.serving import conform
 from raisebook.sources.issuer_profiles import current_profiles, parse_fetches
-from raisebook.sources.landing import read_landed, read_spread
+from raisebook.sources.landing import landed_path, read_landed, spread_if_small
 from raisebook.workspace import new_output_folder
 
 # Plans default to the end of the last closed year rather than the clock, so that they repeat.
@@ -31,12 +37,13 @@ def raw_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def named(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row, whatever its date, with its trimmed name and name key."""
-    return standardise_names(without_null_tokens(_spread_raw(spark, data_dir), ["issuer_name"]))
+    filings = _spread(raw(spark, data_dir), data_dir)
+    return standardise_names(without_null_tokens(filings, ["issuer_name"]))
 
 
 def standardised(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
     """Cleaned values without the table-wide flags, which cost a shuffle and further passes."""
-    return standardise(_spread_raw(spark, data_dir), as_of)
+    return standardise(_spread(raw(spark, data_dir), data_dir), as_of)
 
 
 def cleaned(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
@@ -49,12 +56,12 @@ def flagged(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
 
 def judged(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
     """The flagged rows, for plans that summarise their flags."""
-    return judge(_spread_raw(spark, data_dir), as_of)
+    return judge(*_to_judge(spark, data_dir, as_of))
 
 
 def market(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
     """The Clean serving rows, for plans that look at no others."""
-    return conform(faultless(_spread_raw(spark, data_dir), as_of))
+    return conform(faultless(*_to_judge(spark, data_dir, as_of)))
 
 
 def serving(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
@@ -71,5 +78,10 @@ def profiles(spark: SparkSession, data_dir: str, *, with_listed_filings: bool =
     return current_profiles(parse_fetches(fetches, with_listed_filings=with_listed_filings))
 
 
-def _spread_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_spread(spark, data_dir, "raw_filings")
+def _to_judge(spark: SparkSession, data_dir: str, as_of: dt.date) -> tuple[DataFrame, float | None]:
+    filings = raw(spark, data_dir)
+    return standardise(_spread(filings, data_dir), as_of), outlier_threshold(filings, as_of)
+
+
+def _spread(filings: DataFrame, data_dir: str) -> DataFrame:
+    return spread_if_small(filings, landed_path(data_dir, "raw_filings"), "ingest_seq")

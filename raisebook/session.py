@@ -10,6 +10,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM does not compile larger methods, so Spark does better to fall back to smaller ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Stages and iterations share generated classes, which are then compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -39,20 +39,19 @@ def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_feed(spark, landed_path(data_dir, name), name)
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A feed for heavy per-row work, such as deriving name keys.
+def spread_if_small(rows: DataFrame, path: str, unique_column: str) -> DataFrame:
+    """Prepare the rows read from `path` for heavy per-row work, such as deriving name keys.
 
-    A lone file too small to give every core a split is dealt out over the cores first. Anything
-    larger, and any folder, is read as it lies, without a shuffle.
+    A lone file too small to give every core a split is dealt out over the cores. Anything larger,
+    and any folder, stays as it lies, without a shuffle.
     """
-    path = landed_path(data_dir, name)
-    rows = read_feed(spark, path, name)
+    spark = rows.sparkSession
     size = folders.total_bytes(spark, path) if folders.is_file(spark, path) else 0
     cores = spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     if tasks < 2 or size >= cores * _SMALLEST_SPLIT_BYTES:
         return rows
-    return rows.repartition(tasks, next(iter(LANDED_TABLES[name])))
+    return rows.repartition(tasks, unique_column)
 
 
 def stream_landed(

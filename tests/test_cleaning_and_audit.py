@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from raisebook.operators.audit import REQUIRED_FIELDS, QualityAudit
-from raisebook.operators.cleaning import clean, standardise
+from raisebook.operators.cleaning import clean, outlier_threshold, standardise
 from raisebook.operators.quality import RULE_NAMES, clean_tier, faultless, flag_filings, judge
 from raisebook.operators.reports import CapitalReports
 from raisebook.operators.serving import conform
@@ -82,8 +82,9 @@ def test_quarterly_report_and_scorecard(flagged):
 
 
 def test_the_cheaper_routes_give_the_same_rows(raw, flagged):
-    assert rows_of(judge(raw, AS_OF), *flagged.columns) == rows_of(flagged)
-    assert rows_of(faultless(raw, AS_OF), *flagged.columns) == rows_of(clean_tier(flagged))
+    filings, threshold = standardise(raw, AS_OF), outlier_threshold(raw, AS_OF)
+    assert rows_of(judge(filings, threshold), *flagged.columns) == rows_of(flagged)
+    assert rows_of(faultless(filings, threshold), *flagged.columns) == rows_of(clean_tier(flagged))
 
 
 def test_an_extra_rule_counts_towards_the_tier(raw):
