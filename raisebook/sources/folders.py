@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -42,6 +44,17 @@ def make_scratch(spark: SparkSession, parent: str, purpose: str) -> str:
     return path
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Make a new folder below `parent`, and remove that folder when the block ends."""
+    path = make_scratch(spark, parent, purpose)
+    try:
+        yield path
+    finally:
+        location, file_system = _resolve(spark, path)
+        file_system.delete(location, True)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` made absolute, with its file system's scheme."""
     location, file_system = _resolve(spark, path)
