@@ -49,7 +49,7 @@ def identified(rows: DataFrame, key: Sequence[str] = ("doc_id",)) -> DataFrame:
         .agg(F.max_by("_row", F.to_json("_row")).alias("_row"))
         .select("_row.*")
     )
-    return named.limit(0).unionByName(named.join(repeated, list(key), "left_anti")).unionByName(chosen)
+    return chosen.unionByName(named.join(repeated, list(key), "left_anti"))
 
 
 def without_ids(documents: DataFrame, rejected: DataFrame) -> DataFrame:

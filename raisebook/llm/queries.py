@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 
 from raisebook.llm import mixing, warc
 from raisebook.llm.corpus import read_table, whole_text
+from raisebook.llm.decontamination import find_contamination
 from raisebook.llm.digest_index import DigestIndex
 from raisebook.llm.language import LanguageModel
+from raisebook.llm.near_duplicates import near_duplicates
+from raisebook.llm.repeated_spans import remove_repeated_spans
 from raisebook.llm.sharding import assign_shards
 from raisebook.llm.token_files import read_token_files, write_token_files
+from raisebook.llm.toxicity import ToxicityModel
 from raisebook.workspace import new_output_folder, staged
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -24,6 +28,11 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
 
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the group of near copies that it belongs to, and whether it stays."""
+    return near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, which of its equal texts stays, after admitting all to a new digest index."""
     index = DigestIndex(spark, new_output_folder(spark))
@@ -31,6 +40,26 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return verdicts.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its toxicity by a model that has not seen the third that is `held_out`."""
+    documents, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return score_with_holdout(documents, labels)
+
+
+def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, how many of its words quote the benchmark, and from which items."""
+    documents, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return find_contamination(documents, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per page, its record as read back from web archives that store equal payloads once."""
     folder = new_output_folder(spark)
@@ -68,6 +97,12 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, what is left of it without the passages that occur earlier."""
+    cut = remove_repeated_spans(read_table(spark, sf_dir, "documents"))
+    return cut.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
+
+
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, its place in shards whose row counts are at most one apart."""
     text = whole_text().cast("binary")
@@ -86,6 +121,13 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def score_with_holdout(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score toxicity with a third of the labels set aside, on which the model can be audited."""
+    held_out = _fold(3) == 1
+    scores = ToxicityModel.fit(documents, labels.where(~held_out)).score(documents)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def pack_and_verify(documents: DataFrame, path: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write token files to `path`, and report on each document as it is read back from them.
 

@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +73,18 @@ class Words:
         wanted[self.ends] = True
         return self.data[wanted], bounds_of(self.ends - self.starts + 1)
 
+    def joined(self) -> pa.Array:
+        """Each text's words with one space between them."""
+        data, word_starts = self.single_spaced()
+        cuts = pairwise(word_starts[self.bounds].tolist())
+        return pa.array([data[low:high][:-1].tobytes() for low, high in cuts], pa.binary())
+
+    def only(self, wanted: np.ndarray) -> "Words":
+        """The same texts with all but the `wanted` words blanked out."""
+        reach = np.diff(self.starts, prepend=0, append=len(self.data))
+        data = np.where(np.repeat(np.append(False, wanted), reach), self.data, np.uint8(SPACE))
+        return Words(data, self.starts[wanted], self.ends[wanted], bounds_of(wanted)[self.bounds])
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all bytes of each word."""
         sizes = self.ends - self.starts
