@@ -9,15 +9,14 @@ from raisebook.functions.dates import month_label
 MARKET_WEIGHT_IN_GROWTH = 500
 MARKET_WEIGHT_IN_SEASON = 10_000
 
-# Yearly growth beyond these factors is taken for a start-up or a gap in the feed, not a trend.
-GROWTH_LIMITS = (0.5, 2.0)
-
 
 def forecast_monthly_filings(filings: DataFrame, year: int, history_years: int = 4) -> DataFrame:
     """Forecast each month of `year` per asset class, beside the actual and the year-before counts.
 
     The forecast is a yearly total, grown at a constant rate, times the month's usual share of a
     year. It uses only the `history_years` before `year`, so the actual counts are a fair test.
+    Months in which the whole feed was silent, and years in which a class was, are taken for a
+    start-up or a gap and left out of the fit.
     """
     age = F.lit(year) - F.col("filing_year")
     counts = (
@@ -40,35 +39,47 @@ def forecast_monthly_filings(filings: DataFrame, year: int, history_years: int =
         F.coalesce(F.try_element_at("by_month", F.col("month")), F.lit(0)).alias("filings"),
     )
 
-    age = F.col("age")
-    past = age >= 1
-
-    def total(rows: Column, *within: str) -> Column:
-        counted = F.when(rows, F.col("filings")).otherwise(0)
-        return F.sum(counted).over(Window.partitionBy(*within))
-
-    def blended(part: Column, whole: Column, market_weight: int, *also: str) -> Column:
-        market = F.coalesce(F.try_divide(total(part, *also), total(whole)), F.lit(1.0))
-        own_part = total(part, "asset_class_group", *also)
-        own_whole = total(whole, "asset_class_group")
-        return (own_part + market * market_weight) / (own_whole + market_weight)
+    count, own = F.col("filings"), "asset_class_group"
+    year_earlier = Window.partitionBy(own, "month_no").orderBy("month")
+    is_known = (F.col("age") >= 1) & (_total(count, "month") > 0) & (_total(count, own, "age") > 0)
+    grid = grid.withColumn("known", F.when(is_known, count)).withColumns(
+        {
+            "known_before": F.lag("known").over(year_earlier),
+            "last_year_filings": F.lag(count).over(year_earlier),
+        }
+    )
 
-    slowest, fastest = map(F.lit, GROWTH_LIMITS)
-    growth = blended(past & (age < history_years), age >= 2, MARKET_WEIGHT_IN_GROWTH)
+    known, before = F.col("known"), F.col("known_before")
+    later, earlier = F.when(before.isNotNull(), known), F.when(known.isNotNull(), before)
     fitted = grid.withColumns(
         {
-            "growth": F.least(F.greatest(growth, slowest), fastest),
-            "season": blended(past, past, MARKET_WEIGHT_IN_SEASON, "month_no"),
-            "learnt_from": total(past, "asset_class_group"),
-            "last_year_filings": total(age == 1, "asset_class_group", "month_no"),
+            "growth": _blended(later, earlier, MARKET_WEIGHT_IN_GROWTH),
+            "season": _blended(known, known, MARKET_WEIGHT_IN_SEASON, "month_no"),
         }
     )
     # The year's total which, shrunk back at the growth rate, adds up to the filings seen.
-    discounts = sum(F.pow("growth", -years) for years in range(1, history_years + 1))
-    return fitted.where("age = 0 AND learnt_from > 0").select(
-        "asset_class_group",
-        month_label(F.col("month")).alias("filing_month"),
-        F.col("filings").alias("actual_filings"),
-        "last_year_filings",
-        (F.col("learnt_from") / discounts * F.col("season")).alias("forecast_filings"),
+    share_of_total = F.when(known.isNotNull(), F.col("season") * F.pow("growth", -F.col("age")))
+    yearly_total = F.try_divide(_total(known, own), _total(share_of_total, own))
+    return (
+        fitted.withColumn("forecast_filings", yearly_total * F.col("season"))
+        .where("age = 0 AND forecast_filings IS NOT NULL")
+        .select(
+            own,
+            month_label(F.col("month")).alias("filing_month"),
+            count.alias("actual_filings"),
+            "last_year_filings",
+            "forecast_filings",
+        )
     )
+
+
+def _total(value: Column, *within: str) -> Column:
+    return F.coalesce(F.sum(value).over(Window.partitionBy(*within)), F.lit(0))
+
+
+def _blended(part: Column, whole: Column, market_weight: int, *also: str) -> Column:
+    """A class's ratio of two totals, drawn towards the market's. `also` narrows the `part`."""
+    market = F.coalesce(F.try_divide(_total(part, *also), _total(whole)), F.lit(1.0))
+    own_part = _total(part, "asset_class_group", *also)
+    own_whole = _total(whole, "asset_class_group")
+    return (own_part + market * market_weight) / (own_whole + market_weight)

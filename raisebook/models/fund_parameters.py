@@ -1,8 +1,10 @@
 """The size and investor distributions of each fund type, fitted to real filings."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from raisebook.workspace import checkpointed
+
 
 def fit_fund_type_parameters(cleaned: DataFrame) -> DataFrame:
     """Per type: its weight, its log-normal size, and the line of log investors on log size.
@@ -11,7 +13,7 @@ def fit_fund_type_parameters(cleaned: DataFrame) -> DataFrame:
     """
     size, investors = F.log("total_offering_amount"), F.log("num_investors")
     varies = F.min("total_offering_amount") < F.max("total_offering_amount")
-    fitted = (
+    fitted = checkpointed(
         cleaned.where(
             "NOT is_duplicate AND total_offering_amount > 0 AND num_investors > 0"
             " AND fund_type IS NOT NULL"
@@ -25,7 +27,7 @@ def fit_fund_type_parameters(cleaned: DataFrame) -> DataFrame:
             F.when(varies, F.regr_intercept(investors, size)).alias("intercept"),
         )
     )
-    weight = F.col("filing_count") / F.sum("filing_count").over(Window.partitionBy())
+    weight = F.col("filing_count") / fitted.agg(F.sum("filing_count")).scalar()
     return fitted.select(
         "fund_type", "filing_count", weight.alias("weight"), "mu", "sigma", "slope", "intercept"
     )

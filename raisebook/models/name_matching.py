@@ -1,16 +1,20 @@
 """Learning from analysts' verdicts whether two names mean the same issuer."""
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from raisebook.functions.text import NAME_STOP_WORDS, is_filled, name_key, nulled_tokens
+from raisebook.functions.text import NAME_STOP_WORDS, is_filled, name_key, nulled_tokens, trimmed
 from raisebook.models.holdout import OPEN, TEST, TRAIN, Predictions, accuracy, has_role
 from raisebook.workspace import checkpointed, staged
 
 _SIDES = ("left", "right")
-_FARTHEST_EDIT = 8
+_FILLER_WORDS = (*NAME_STOP_WORDS, "CAP")
+
+# Two words or names pass for one, mistyped, if they are at most one edit apart per so many letters.
+_LETTERS_PER_TYPO = 4
 
 # Roman numerals I to LXXXIX, in order: funds number their series either way.
 _ROMAN_NUMERALS = [
@@ -23,8 +27,8 @@ _ROMAN_NUMERALS = [
 def match_issuer_names(reviews: DataFrame, test_year: int) -> Predictions:
     """Train on the verdicts queued before `test_year`, and score every other pair.
 
-    The features are small whole numbers and symmetric in the two names. Training pairs therefore
-    collapse into a few hundred weighted rows, on which a logistic regression iterates.
+    The features are yes-or-no answers and symmetric in the two names. Training pairs therefore
+    collapse into a few dozen weighted rows, on which a logistic regression iterates.
     """
     verdict = F.col("same_issuer")
     early = F.year("queued_at") < test_year
@@ -65,37 +69,42 @@ def _with_probability(pairs: DataFrame, features: list[str]) -> DataFrame:
     if training.select("label").distinct().count() < 2:
         return asked.withColumn("prediction", F.col("same_key").cast("double"))
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    logistic = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=1e-3, tol=1e-3
-    )
-    return logistic.fit(assembler.transform(training)).transform(assembler.transform(asked))
+    logistic = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5)
+    scored = logistic.fit(assembler.transform(training)).transform(assembler.transform(asked))
+    return scored.withColumn("prediction", vector_to_array("probability")[1])
 
 
 def _words(name: Column) -> Column:
-    """A name's telling words, with dotted legal forms removed too and series numbers in digits."""
-    key = name_key(F.replace(F.coalesce(name, F.lit("")), F.lit(".")), (*NAME_STOP_WORDS, "CAP"))
+    """A name's telling words in any script, with series numbers in digits.
+
+    A name of nothing but filler words keeps those, and one without any word stands as it is.
+    """
+    upper = F.upper(F.replace(F.coalesce(trimmed(name), F.lit("")), F.lit(".")))
+    words = F.regexp_extract_all(upper, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    telling = F.filter(words, lambda word: ~word.isin(*_FILLER_WORDS))
+    choices = F.filter(F.array(telling, words, F.array(upper)), lambda c: F.array_size(c) > 0)
     numerals = F.split(F.lit(" ".join(_ROMAN_NUMERALS)), " ")
 
     def in_digits(word: Column) -> Column:
         value = F.array_position(numerals, word)
         return F.when(value > 0, value.cast("string")).otherwise(word)
 
-    return F.transform(F.array_remove(F.split(key, " "), ""), in_digits)
+    return F.transform(choices[0], in_digits)
 
 
 def _features(left: Column, right: Column) -> dict[str, Column]:
-    edits = F.levenshtein(F.array_join(left, ""), F.array_join(right, ""), _FARTHEST_EDIT)
-    edits = F.when(edits < 0, _FARTHEST_EDIT).otherwise(edits)
+    spellings = F.array_join(left, ""), F.array_join(right, "")
+    edits = F.levenshtein(*spellings)
+    mistyped = edits * _LETTERS_PER_TYPO <= F.greatest(*map(F.length, spellings))
     only_left, only_right = F.array_except(left, right), F.array_except(right, left)
     strangers = _unexplained(only_left, only_right), _unexplained(only_right, only_left)
     return {
-        "edits": edits,
         "identical": edits == 0,
-        "typo_apart": edits <= 2,
+        "one_slip_apart": mistyped & (edits <= 2),
+        "mistyped": mistyped,
         "other_number": F.exists(F.concat(only_left, only_right), lambda w: w.rlike("^[0-9]+$")),
-        "fewest_strangers": F.least(*strangers, F.lit(2)),
-        "most_strangers": F.least(F.greatest(*strangers), F.lit(2)),
-        "wordless": F.least(F.array_size(left), F.array_size(right)) == 0,
+        "stranger_in_one": F.greatest(*strangers) > 0,
+        "stranger_in_both": F.least(*strangers) > 0,
     }
 
 
@@ -103,6 +112,10 @@ def _unexplained(words: Column, others: Column) -> Column:
     """How many of `words` are neither a typo nor a short or long form of one of `others`."""
 
     def alike(word: Column, other: Column) -> Column:
-        return (F.levenshtein(word, other, 2) >= 0) | (word.substr(1, 3) == other.substr(1, 3))
+        edits, lengths = F.levenshtein(word, other), (F.length(word), F.length(other))
+        mistyped = edits * _LETTERS_PER_TYPO <= F.greatest(*lengths)
+        # An abbreviation keeps the initial and only leaves letters out, as in MGMT.
+        shortened = (edits == F.abs(lengths[0] - lengths[1])) & (F.ascii(word) == F.ascii(other))
+        return mistyped | shortened
 
     return F.array_size(F.filter(words, lambda w: ~F.exists(others, lambda o: alike(w, o))))
