@@ -1,5 +1,7 @@
 """JSON and CSV documents held in a text column."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "fault",
 }
 
+# No document can know this value, and so none can imitate the envelope around it.
+_SEAL = secrets.token_hex(16)
+
 # A quote is special only at the start of a field. Every quantifier is possessive, which keeps
 # matching linear and off the JVM's stack however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -20,19 +25,26 @@ _BYTE_ORDER_MARK = "\ufeff"
 def parse_json_object(body: Column, schema: str) -> Column:
     """`body` read against the DDL `schema`; null unless it is exactly one complete JSON object.
 
-    `from_json` alone ignores trailing text and returns parts of broken documents. Inside an
-    envelope, both show: the closing marker is lost, or the list does not hold one object. A value
-    of an unexpected type also counts as a fault, so faulty bodies get a check of syntax alone.
+    `from_json` alone ignores trailing text and returns parts of broken documents. So the body is
+    read as the middle one of three list entries, and counts only if both sealed entries are found
+    in their places. A value of an unexpected type is reported as a fault like bad syntax, so faulty
+    bodies get a check of syntax alone.
     """
+    sealed = f'{{"_seal":"{_SEAL}"}}'
     envelope = F.from_json(
-        F.concat(F.lit('{"documents":['), body, F.lit('],"closed":true}')),
-        f"documents array<struct<{schema}>>, closed boolean, fault string",
+        F.concat(F.lit(f'{{"entries":[{sealed},'), body, F.lit(f",{sealed}]}}")),
+        f"entries array<struct<{schema}, _seal string>>, fault string",
         _STRICT_JSON,
     )
-    documents = envelope["documents"]
-    well_formed = envelope["fault"].isNull() | F.json_object_keys(body).isNotNull()
-    complete = envelope["closed"] & (F.array_size(documents) == 1) & well_formed
-    return F.when(complete, F.get(documents, 0))
+
+    def opened(parsed: Column) -> Column:
+        entries = parsed["entries"]
+        intact = (F.get(entries, 0)["_seal"] == _SEAL) & (F.get(entries, 2)["_seal"] == _SEAL)
+        well_formed = parsed["fault"].isNull() | F.json_object_keys(body).isNotNull()
+        return F.when(intact & well_formed, F.get(entries, 1))
+
+    # As the argument of a function, the envelope is parsed once however often it is mentioned.
+    return F.transform(F.array(envelope), opened)[0]
 
 
 def csv_records(body: Column) -> Column:

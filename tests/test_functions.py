@@ -157,6 +157,8 @@ def test_only_one_complete_json_object_is_accepted(check):
     accepted = ['{"a": "x"}', ' {"other": [1, {}]}\n', "{}", '{"list": 5}']
     refused = [None, "", "null", "7", '"a"', "[]", "[{}]", '{"a": "x"', '{"a": "x"}}', "{} {}"]
     refused += ["{},{}", "{}]", "{'a': 'x'}", '{"a": "x",}', '{"a": "\\q"}', '{"other": NaN}']
+    # Made up to close the brackets that a reader might put around a body.
+    refused += ['{"a": "x"}],"x":[1', '{},{}],"entries":[{},{"a": "x"}', '{}]}', '{"list": [{}']
     check(
         lambda body: documents.parse_json_object(body, "a string, list array<string>").isNotNull(),
         dict.fromkeys(accepted, True) | dict.fromkeys(refused, False),
