@@ -19,19 +19,23 @@ def current_filings(spark: SparkSession, store: str) -> KeyedTable:
     return KeyedTable(spark, f"{store}/current_filings", ["accession_number"])
 
 
+def quarantined_filings(spark: SparkSession, store: str) -> KeyedTable:
+    return KeyedTable(spark, f"{store}/quarantine", ["ingest_seq", "update_id"])
+
+
 def monthly_totals(spark: SparkSession, store: str) -> KeyedTable:
     return KeyedTable(spark, f"{store}/monthly_totals", ["filing_month", "asset_class_group"])
 
 
 def profile_history(spark: SparkSession, store: str) -> KeyedTable:
-    return KeyedTable(spark, f"{store}/profile_history", ["cik", "version_no"])
+    return KeyedTable(spark, f"{store}/profile_history", ["cik", "version_no"], found_by=["cik"])
 
 
 def merge_filings(deliveries: DataFrame, store: str) -> KeyedTable:
     """Merge raw filings or updates into the table of one current row per accession number.
 
     The first call is the first load. A stale or repeated delivery changes nothing, and one without
-    an accession number goes to the store's quarantine.
+    an accession number goes to the store's quarantine, once.
     """
     spark = deliveries.sparkSession
     table = current_filings(spark, store)
@@ -39,7 +43,7 @@ def merge_filings(deliveries: DataFrame, store: str) -> KeyedTable:
     versions = corrections.as_versions(deliveries)
     keyed = F.col("accession_number").isNotNull()
     unkeyed = versions.where(~keyed).withColumn("reason", F.lit("no_accession_number"))
-    BatchLog(spark, f"{store}/quarantine").append(unkeyed, version)
+    quarantined_filings(spark, store).upsert(unkeyed.distinct(), version)
     table.merge(versions.where(keyed), corrections.version_precedence(), version)
     return table
 
@@ -89,7 +93,9 @@ def merge_profile_fetches(fetches: DataFrame, store: str) -> KeyedTable:
     the issuers that gained one are derived anew. Other issuers are not touched.
     """
     spark = fetches.sparkSession
-    observations = KeyedTable(spark, f"{store}/profile_observations", ["cik", "fetched_at"])
+    observations = KeyedTable(
+        spark, f"{store}/profile_observations", ["cik", "fetched_at"], found_by=["cik"]
+    )
     history = profile_history(spark, store)
     observations.merge(
         usable_fetches(parse_fetches(fetches)), F.col("fetch_id"), observations.next_version()

@@ -4,15 +4,22 @@ Each update writes only its changed rows, into a numbered folder, and a read tak
 of each key. A folder counts only once Spark has marked it complete, so an update that stopped
 halfway is invisible and can simply be run again.
 
+Every folder is split into buckets by a hash of the key, and its files are sorted by that hash. A
+lookup opens only the buckets that it touches, so the cost of a merge follows the batch.
+
 To keep reads short, the changes are regularly folded into one digest. Only when they have grown
 to a fair share of the table is it written out whole, as a snapshot. A table has one writer.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
+from itertools import groupby
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from raisebook.errors import MissingInputError, RaisebookError
 from raisebook.scaling.joins import broadcast_if_small, fits_broadcast, join_on, lookup_join
@@ -21,16 +28,30 @@ from raisebook.sources import folders
 from raisebook.workspace import checkpointed
 
 _DELETED, _VERSION = "_deleted", "_version"
+_HASH, _BUCKET = "_hash", "bucket"
 _CHANGES, _DIGESTS, _SNAPSHOTS = "changes", "digests", "snapshots"
 
+_HASH_BITS = 32
+_FEWEST_BUCKETS = 8
+_SHUFFLE_PARTITIONS_PER_BUCKET = 8
+
+# A lookup in at most so many buckets also tells Parquet which row groups of them it can skip.
+_MOST_PUSHED_RANGES = 64
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per key; null is a key value like any other."""
+    """A stored table with one row per key; null is a key value like any other.
+
+    `found_by` is the part of the key that every lookup knows, by default all of it. `buckets`
+    counts when the table is first written, and by default follows the shuffle partitions.
+    """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
+    found_by: Sequence[str] | None = None
+    buckets: int | None = None
     fold_every: int = 32
     snapshot_at_share: float = 0.25
 
@@ -48,11 +69,12 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before the given version."""
-        return _visible(self._overlaid(*self._layers(before)))
+        return _visible(self._overlaid(self._layers(before)))
 
     def rows_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The stored rows that agree with a row of `wanted` in all of its columns."""
-        rows, on = self.read(before), wanted.columns
+        rows = _visible(self._overlaid(self._layers(before), self._places_of(wanted)))
+        on = wanted.columns
         open_keys = [key for key in self.keys if key not in on]
         if not open_keys:
             return join_on(rows, broadcast_if_small(wanted), on, "left_semi")
@@ -70,21 +92,26 @@ class KeyedTable:
         newest = self.next_version() - 1
         if version < newest:
             raise RaisebookError(f"{self.path} is already at version {newest}, past {version}")
-        marked = rows.withColumns({_DELETED: F.lit(deleted), _VERSION: F.lit(version)})
+        marked = rows.withColumns(
+            {_DELETED: F.lit(deleted), _VERSION: F.lit(version), _HASH: self._key_hash()}
+        )
+        if newest < 0:
+            self._lay_out(marked)
         self._write(marked, _CHANGES, version)
 
         base, *overlays = self._layers()
         if len(overlays) >= self.fold_every:
             changed_bytes = sum(folders.total_bytes(self.spark, folder) for folder in overlays)
             if changed_bytes >= self.snapshot_at_share * folders.total_bytes(self.spark, base):
-                self._write(self._overlaid(base, *overlays), _SNAPSHOTS, version)
+                self._write(self._overlaid([base, *overlays]), _SNAPSHOTS, version)
             else:
-                self._write(self._newest(self.spark.read.parquet(*overlays)), _DIGESTS, version)
+                self._write(self._newest(self._rows(overlays)), _DIGESTS, version)
 
     def merge(self, candidates: DataFrame, precedence: Column, version: int) -> None:
         """Store each key's best candidate, unless the stored row's `precedence` is as great.
 
-        This scans the table's key and precedence columns, but shuffles them only for a large batch.
+        This scans the key and precedence columns of the touched buckets, and shuffles them only
+        for a large batch.
         """
         winners = best_per_key(candidates, self.keys, precedence)
         if self.versions(before=version):
@@ -99,11 +126,11 @@ class KeyedTable:
         self.upsert(winners, version)
 
     def changed_keys(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(self._folder(_CHANGES, version)).select(*self.keys)
+        return self._rows([self._folder(_CHANGES, version)]).select(*self.keys)
 
     def signed_changes(self, version: int) -> DataFrame:
         """What a version did: the rows it added with `sign` 1, and those it displaced with -1."""
-        written = self.spark.read.parquet(self._folder(_CHANGES, version))
+        written = self._rows([self._folder(_CHANGES, version)])
         added = _visible(written).withColumn("sign", F.lit(1))
         if not self.versions(before=version):
             return added
@@ -123,10 +150,11 @@ class KeyedTable:
             layers.append(self._folder(_DIGESTS, reached))
         return layers + [self._folder(_CHANGES, number) for number in changes if number > reached]
 
-    def _overlaid(self, base: str, *overlays: str) -> DataFrame:
-        rows = self.spark.read.parquet(base)
+    def _overlaid(self, layers: Sequence[str], places: str = "true") -> DataFrame:
+        base, *overlays = layers
+        rows = self._rows([base], places)
         if overlays:
-            changed = self.spark.read.schema(rows.schema).parquet(*overlays)
+            changed = self._rows(overlays, places)
             changed_keys = broadcast_if_small(changed.select(*self.keys))
             unchanged = join_on(rows, changed_keys, self.keys, "left_anti")
             rows = unchanged.unionByName(self._newest(changed))
@@ -135,8 +163,58 @@ class KeyedTable:
     def _newest(self, changed: DataFrame) -> DataFrame:
         return best_per_key(changed, self.keys, F.col(_VERSION))
 
+    def _rows(self, layers: Sequence[str], places: str = "true") -> DataFrame:
+        """The rows of the given folders that meet the SQL condition `places`."""
+        stored = StructType(list(self._schema)).add(_BUCKET, "integer")
+        parts = [
+            self.spark.read.schema(stored).option("basePath", parent).parquet(*siblings)
+            for parent, siblings in groupby(layers, dirname)
+        ]
+        chosen = [part.where(places).select(*self._schema.names) for part in parts]
+        return reduce(DataFrame.union, chosen)
+
+    def _places_of(self, wanted: DataFrame) -> str:
+        """A condition on buckets and hashes that all matches of `wanted` meet."""
+        hashes = wanted.select(self._key_hash().alias(_HASH))
+        touched = hashes.groupBy(self._bucket()).agg(F.min(_HASH), F.max(_HASH)).collect()
+        if not touched:
+            return "false"
+        buckets = f"{_BUCKET} IN ({', '.join(str(bucket) for bucket, _, _ in touched)})"
+        if len(touched) > _MOST_PUSHED_RANGES:
+            return buckets
+        ranges = " OR ".join(f"{_HASH} >= {low} AND {_HASH} <= {high}" for _, low, high in touched)
+        return f"{buckets} AND ({ranges})"
+
+    def _key_hash(self) -> Column:
+        # As text, so that a lookup need not use the very integer type that is stored.
+        parts = [F.col(name).cast("string") for name in self.found_by or self.keys]
+        return F.shiftrightunsigned(F.xxhash64(*parts), 64 - _HASH_BITS)
+
+    def _bucket(self) -> Column:
+        return F.shiftright(F.col(_HASH) * self._bucket_count, _HASH_BITS).cast("int")
+
+    def _lay_out(self, rows: DataFrame) -> None:
+        """Keep the columns and the bucket count, which a folder without rows would not show."""
+        if not folders.completed_children(self.spark, f"{self.path}/layout"):
+            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            usual = max(partitions // _SHUFFLE_PARTITIONS_PER_BUCKET, _FEWEST_BUCKETS)
+            folder = f"{self.path}/layout/buckets={self.buckets or usual}"
+            folders.replacing(rows.limit(0), folder).save(format="parquet")
+
+    @cached_property
+    def _bucket_count(self) -> int:
+        (name,) = folders.completed_children(self.spark, f"{self.path}/layout")
+        return int(name.removeprefix("buckets="))
+
+    @cached_property
+    def _schema(self) -> StructType:
+        return self.spark.read.parquet(f"{self.path}/layout/buckets={self._bucket_count}").schema
+
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        folders.replacing(rows, self._folder(kind, version)).save(format="parquet")
+        by_bucket = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+        ordered = by_bucket.sortWithinPartitions(_BUCKET, _HASH)
+        writer = folders.replacing(ordered, self._folder(kind, version))
+        writer.save(format="parquet", partitionBy=_BUCKET)
 
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}/version={version}"
@@ -148,4 +226,4 @@ class KeyedTable:
 
 
 def _visible(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(_DELETED)).drop(_DELETED, _VERSION)
+    return rows.where(~F.col(_DELETED)).drop(_DELETED, _VERSION, _HASH)

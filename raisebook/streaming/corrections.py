@@ -9,8 +9,10 @@ from raisebook.operators.corrections import as_versions
 from raisebook.scaling.joins import grid_join, narrowed
 from raisebook.scaling.rows import best_per_key
 from raisebook.schemas import TEXT_FIELDS
+from raisebook.sources import folders
 from raisebook.sources.batch_log import BatchLog
 from raisebook.streaming.runner import run_stream
+from raisebook.workspace import cached
 
 MATCH_DAYS = 30
 
@@ -28,17 +30,15 @@ def follow_corrections(
     feeds in executor state for ever, so their history is kept as Parquet instead, and a batch
     reads back only the filings and landing periods that it touches.
     """
-    history = BatchLog(raw.sparkSession, f"{store}/history")
     log = change_log(raw.sparkSession, store)
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        arrived = history.append(batch, number)
-        known = history.read().withColumn("is_new", F.col("batch") == number)
-        if number > 0:
-            first, last = arrived.agg(F.min("period") - 1, F.max("period") + 1).first()
-            nearby = known.where(F.col("period").between(first, last))
-            known = narrowed(nearby, arrived.select("accession_number"))
-        log.append(_new_pairs(known), number)
+        with cached(batch.withColumn("batch", F.lit(number))) as arrived:
+            _remember(arrived, f"{store}/history")
+            known = _nearby_history(arrived, f"{store}/history")
+            if number > 0:
+                known = narrowed(known, arrived.select("accession_number"))
+            log.append(_new_pairs(known.withColumn("is_new", F.col("batch") == number)), number)
 
     period = F.floor(F.unix_date(F.col("landed_at").cast("date")) / MATCH_DAYS)
     both = as_versions(raw).unionByName(as_versions(updates)).withColumn("period", period)
@@ -46,6 +46,24 @@ def follow_corrections(
     return log.read().drop("batch")
 
 
+def _remember(arrived: DataFrame, history: str) -> None:
+    """Store a batch in the folders of its periods, in place of any earlier attempt at it."""
+    writer = arrived.hint("rebalance", "period").write.partitionBy("period", "batch")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(history, mode="overwrite")
+
+
+def _nearby_history(arrived: DataFrame, history: str) -> DataFrame:
+    """The stored rows of the batch's periods and their neighbours; no other folder is listed."""
+    spark = arrived.sparkSession
+    # The calendar bounds the number of periods.
+    periods = [row.period for row in arrived.select("period").distinct().collect()]
+    nearby = {f"{history}/period={period + step}" for period in periods for step in (-1, 0, 1)}
+    present = [folder for folder in sorted(nearby) if folders.exists(spark, folder)]
+    if not present:
+        return arrived
+    return spark.read.schema(arrived.schema).option("basePath", history).parquet(*present)
+
+
 def _new_pairs(known: DataFrame) -> DataFrame:
     """The matching deliveries and updates of which at least one `is_new`."""
     content = F.struct("landed_at", *TEXT_FIELDS)

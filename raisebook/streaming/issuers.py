@@ -26,7 +26,8 @@ def issuer_directory(spark: SparkSession, store: str) -> KeyedTable:
 
 def delivery_runs(spark: SparkSession, store: str) -> KeyedTable:
     """Every run of closely spaced deliveries, also those still too short to be a burst."""
-    return KeyedTable(spark, f"{store}/delivery_runs", ["issuer_id", "first_landed_at"])
+    keys = ["issuer_id", "first_landed_at"]
+    return KeyedTable(spark, f"{store}/delivery_runs", keys, found_by=["issuer_id"])
 
 
 def follow_issuer_directory(

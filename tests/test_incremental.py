@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,7 +87,28 @@ def test_a_correction_writes_only_the_groups_that_it_changes(spark, tmp_path):
     totals = incremental.update_monthly_totals(spark, store, AS_OF)
     assert rows_of(totals.changed_keys(1), "filing_month") == [("2024-01",), ("2024-05",)]
     assert rows_of(totals.read(), "filing_month") == [("2024-02",), ("2024-03",), ("2024-05",)]
-    assert rows_of(spark.read.parquet(f"{store}/quarantine"), "update_id") == [(3,)]
+    assert rows_of(incremental.quarantined_filings(spark, store).read(), "update_id") == [(3,)]
+
+    incremental.merge_filings(table(spark, "filing_updates", updates * 2), store)
+    assert rows_of(incremental.quarantined_filings(spark, store).read(), "update_id") == [(3,)]
+
+
+def test_a_merge_of_one_row_reads_one_bucket(spark, tmp_path):
+    store = str(tmp_path)
+    incremental.merge_filings(table(spark, "raw_filings", map(filing, range(200))), store)
+    incremental.update_monthly_totals(spark, store, AS_OF)
+
+    # Every other bucket gets a made-up broken file, which would fail any read of it.
+    files = list(tmp_path.glob("current_filings/changes/version=0/bucket=*/*.parquet"))
+    others = [file for file in files if 7 not in pq.read_table(file)["ingest_seq"].to_pylist()]
+    assert len(others) == len(files) - 1 == 7
+    for file in others:
+        file.write_text("broken")
+
+    moved = update(1, 7, filing_date="2024-05-01")
+    incremental.merge_filings(table(spark, "filing_updates", [moved]), store)
+    totals = incremental.update_monthly_totals(spark, store, AS_OF).read()
+    assert by_key(totals, "filing_month", "filing_count") == {"2024-02": 199, "2024-05": 1}
 
 
 def test_totals_follow_a_moving_as_of_date(spark, tmp_path):

@@ -23,6 +23,7 @@ from tests.support import (
     land,
     rows_of,
     stated,
+    update,
 )
 
 
@@ -74,6 +75,20 @@ def test_each_update_is_paired_once(run_roughly, awkward_dir):
     assert_as_stated(log, "stream_match_updates", awkward_dir)
 
 
+def test_an_update_opens_only_nearby_periods(spark, tmp_path):
+    years = [NOON + dt.timedelta(days=365 * n) for n in range(3)]
+    landing = land(tmp_path / "in", raw_filings=[filing(1, landed_at=years[1])], filing_updates=[])
+    streams.stream_match_updates(spark, landing, f"{tmp_path}/out")
+    # The period in the middle gets a made-up broken file, which would fail any read of it.
+    (stored,) = tmp_path.glob("out/history/period=*/batch=0/*.parquet")
+    stored.write_text("broken")
+
+    raw = [filing(n, landed_at=years[n]) for n in (0, 2)]
+    land(tmp_path / "in", raw_filings=raw, filing_updates=[update(5, 0)])
+    log = streams.stream_match_updates(spark, landing, f"{tmp_path}/out")
+    assert rows_of(log, "ingest_seq", "update_id") == [(0, 5)]
+
+
 def test_acquisition_keeps_the_last_hit_of_each_filing(run_roughly, awkward, tmp_path):
     found = run_roughly(streams.stream_acquire_filings, "search_pages")
 
