@@ -2,8 +2,9 @@
 
 A short list of co-filers is written out as pairs, which adds a bounded number of rows per listed
 issuer. A long list never is. Its issuers are grouped into *circles*, one for each set of long lists
-that an issuer can be on, and sums over their partners are taken circle by circle. Both routes are
-exact, and a partnership is counted by exactly one of them.
+that an issuer can be on. A circle takes the total of its largest list, and is paired only with the
+further circles that its other lists bring. Both routes are exact, and a partnership is counted by
+exactly one of them.
 """
 
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from raisebook.functions.text import issuer_id, padded_issuer_id
 from raisebook.scaling.components import with_component_totals
-from raisebook.scaling.joins import LANE, Lanes, lookup_join
+from raisebook.scaling.joins import LANE, Lanes, grid_join, lookup_join
 from raisebook.workspace import checkpointed, staged
 
 LONGEST_SHORT_LIST = 100
@@ -23,47 +24,64 @@ _ITERATIONS_PER_CHECKPOINT = 5
 
 @dataclass(frozen=True)
 class _Circles:
-    """`members` gives each `node` its `circle`; `overlaps` pairs the circles that share a list."""
+    """Who shares a long list with whom.
+
+    `members` gives each `node` its `circle`, and that circle's largest list as its `home`. `seats`
+    lists the circles on each list, and `overlaps` those that a circle meets only away from home.
+    """
 
     members: DataFrame
+    seats: DataFrame
     overlaps: DataFrame
     lanes: Lanes
 
     @classmethod
     def of(cls, long_lists: DataFrame) -> "_Circles":
         # Two hashes make a 128-bit name for a list of issuers, and by XOR for a set of lists.
-        halves = {half: F.xxhash64(F.lit(half), "roster") for half in ("high", "low")}
-        seats = long_lists.withColumns(halves).select(*halves, F.explode("roster").alias("node"))
-        circle = F.struct(*[F.bit_xor(half).alias(half) for half in halves])
-        members = staged(seats.groupBy("node").agg(circle.alias("circle")), "cofiler-circles")
-        overlaps = (
-            lookup_join(seats, members, ["node"], spread_by="high")
-            .groupBy(*halves)
-            .agg(F.collect_set("circle").alias("circles"))
-            .select(F.explode("circles").alias("circle"), "circles")
-            .select("circle", F.explode("circles").alias("other_circle"))
-            .distinct()
-        )
+        halves = ("high", "low")
+        name = F.struct(*[F.xxhash64(F.lit(half), "roster").alias(half) for half in halves])
+        listed = long_lists.withColumn("list", name).selectExpr("list", "explode(roster) AS node")
+        circle = F.struct(*[F.bit_xor(f"list.{half}").alias(half) for half in halves])
+        circles = staged(listed.groupBy("node").agg(circle.alias("circle")), "cofiler-circles")
+        seats = lookup_join(listed, circles, ["node"], spread_by="list").select("list", "circle")
+        seats = staged(seats.distinct(), "cofiler-seats")
+
+        sized = lookup_join(seats, seats.groupBy("list").count(), ["list"], spread_by="circle")
+        largest = F.max_by("list", F.struct("count", "list"))
+        homes = staged(sized.groupBy("circle").agg(largest.alias("home")), "cofiler-homes")
+        visits = lookup_join(seats, homes, ["circle"], spread_by="list").where("list <> home")
+        visits, hosts = staged(visits, "cofiler-visits"), seats.toDF("list", "other_circle")
+        met = grid_join(visits, hosts, ["list"], left_id="circle", right_id="other_circle")
+        met = staged(met.select("circle", "home", "other_circle").distinct(), "cofiler-meetings")
+        overlaps = _not_among(met, seats.toDF("home", "other_circle"), spread_by="circle")
+
+        members = lookup_join(circles, homes, ["circle"], spread_by="node")
+        members = staged(members, "cofiler-members")
         lanes = Lanes.of(members, ["circle"]).precomputed()
-        return cls(members, staged(overlaps, "cofiler-overlaps"), lanes)
+        return cls(members, seats, staged(overlaps.drop("home"), "cofiler-overlaps"), lanes)
 
     def not_covering(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose two issuers share no long list."""
-        far_members = self.members.toDF("neighbour", "other_circle")
+        far_members = self.members.selectExpr("node AS neighbour", "circle AS other_circle")
         placed = checkpointed(lookup_join(pairs, self.members, ["node"], spread_by="neighbour"))
         placed = checkpointed(lookup_join(placed, far_members, ["neighbour"], spread_by="node"))
-        apart = lookup_join(
-            placed, self.overlaps, self.overlaps.columns, spread_by="node", how="left_anti"
-        )
+        away = _not_among(placed, self.seats.toDF("home", "other_circle"), spread_by="node")
+        apart = _not_among(checkpointed(away), self.overlaps, spread_by="node")
         return apart.select(*pairs.columns)
 
     def sums_over_partners(self, values: DataFrame, names: list[str]) -> DataFrame:
-        """Each member gets the total of all the circles that its own overlaps, less its own."""
+        """Each member gets the total of its home and of the circles met elsewhere, less its own."""
         sums = [F.sum(name).alias(name) for name in names]
         own = self.members.join(values, "node")
-        totals = own.groupBy(F.col("circle").alias("other_circle")).agg(*sums)
+        per_circle = staged(own.groupBy("circle", "home").agg(*sums), "cofiler-totals")
+        offered = per_circle.selectExpr("circle AS other_circle", *names)
+        residents = self.seats.toDF("home", "other_circle")
+        per_home = lookup_join(residents, offered, ["other_circle"], spread_by="home")
+        per_home = per_home.groupBy("home").agg(*sums)
+        at_home = lookup_join(per_circle.drop(*names), per_home, ["home"], spread_by="circle")
+        elsewhere = lookup_join(self.overlaps, offered, ["other_circle"], spread_by="circle")
         in_reach = (
-            self.overlaps.join(totals, "other_circle")
+            at_home.unionByName(elsewhere, allowMissingColumns=True)
             .groupBy("circle")
             .agg(F.struct(*sums).alias("reach"))
         )
@@ -155,3 +173,7 @@ class CofilerNetwork:
         if self.circles:
             received = received.unionByName(self.circles.sums_over_partners(values, names))
         return received.groupBy("node").agg(*[F.sum(name).alias(name) for name in names])
+
+
+def _not_among(rows: DataFrame, known: DataFrame, spread_by: str) -> DataFrame:
+    return lookup_join(rows, known, known.columns, spread_by=spread_by, how="left_anti")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from raisebook.functions.dates import calendar_columns, parse_date
 from raisebook.functions.labels import NOTICE_FORMS, ORIGINAL, exemption_label
 from raisebook.functions.text import null_if_empty
-from raisebook.scaling.joins import lookup_join
+from raisebook.scaling.joins import grid_join, lookup_join
 from raisebook.sources.search_pages import counting_pages
-from raisebook.workspace import checkpointed
+from raisebook.workspace import checkpointed, staged
 
 PAGE_SIZE = 100
 
@@ -103,20 +103,23 @@ def exemption_combinations(hits: DataFrame) -> DataFrame:
     """How often two exemption codes are claimed by one filing, and the lift over chance.
 
     Filings with the same set of codes are counted together first, so a pair is listed once per
-    distinct set, not once per filing.
+    distinct set, not once per filing. A set is known by a 128-bit hash and never gathered in a row,
+    and the pairs of a very large one are spread over tasks.
     """
-    claims = hits.where("adsh <> ''").select("adsh", F.explode("items").alias("code"))
+    claims = hits.where("adsh <> ''").select("adsh", F.explode("items").alias("code_a"))
+    claims = staged(claims.where("code_a <> ''").distinct(), "exemption-claims")
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "code_a")).alias(half) for half in ("high", "low")]
     code_sets = checkpointed(
-        claims.where("code <> ''")
-        .groupBy("adsh")
-        .agg(F.sort_array(F.collect_set("code")).alias("codes"))
-        .groupBy("codes")
-        .agg(F.count("*").alias("filings"))
+        claims.groupBy("adsh")
+        .agg(*halves)
+        .groupBy("high", "low")
+        .agg(F.min("adsh").alias("adsh"), F.count("*").alias("filings"))
     )
-    members = code_sets.select("codes", "filings", F.posexplode("codes").alias("place", "code_a"))
-    later_codes = F.slice("codes", F.col("place") + 2, F.array_size("codes"))
+    members = staged(claims.join(code_sets.select("adsh", "filings"), "adsh"), "exemption-sets")
+    others = members.selectExpr("adsh", "code_a AS code_b")
     pairs = (
-        members.select("code_a", F.explode(later_codes).alias("code_b"), "filings")
+        grid_join(members, others, ["adsh"], left_id="code_a", right_id="code_b")
+        .where("code_a < code_b")
         .groupBy("code_a", "code_b")
         .agg(F.sum("filings").alias("filings_both"))
     )

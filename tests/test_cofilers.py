@@ -1,13 +1,16 @@
 """Long lists of co-filers give the same figures as pairing everyone would. The hits are made up."""
 
 import random
+from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from raisebook.operators.cofilers import CofilerNetwork
+from raisebook.scaling.joins import grid_join
 from raisebook.sources.landing import read_landed
 from raisebook.sources.search_pages import unnumbered_hits
-from tests.support import assert_as_stated, hit, land, page, rows_of
+from tests.support import assert_as_stated, by_key, frame, hit, land, page, rows_of
 
 
 def test_overlapping_long_and_short_lists(spark, tmp_path):
@@ -29,3 +32,28 @@ def test_a_list_of_everyone_is_never_paired(spark):
     assert network.pairs.isEmpty()
     scores = network.influence(iterations=1).groupBy("partner_count").max("influence")
     assert rows_of(scores) == [(issuers - 1, pytest.approx(1 / issuers))]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_irregularly_overlapping_long_lists_are_spread_and_exact(spark, monkeypatch):
+    rng = random.Random(2)
+    rosters = [rng.sample(range(1500), size) for size in (1200, 500, *[120] * 25)]
+    task_rows = []
+
+    def watched_join(*args, **options):
+        joined = grid_join(*args, **options)
+        per_task = joined.groupBy(F.spark_partition_id()).count()
+        task_rows.extend(rows for _, rows in per_task.collect())
+        return joined
+
+    monkeypatch.setattr("raisebook.operators.cofilers.grid_join", watched_join)
+    hits = frame(spark, [([str(n) for n in roster],) for roster in rosters], "ciks array<string>")
+    found = by_key(CofilerNetwork.of(hits).families(), "issuer_id", "partner_count")
+
+    partners = defaultdict(set)
+    for roster in rosters:
+        for issuer in roster:
+            partners[f"{issuer:010d}"].update(roster)
+    assert found == {issuer: len(others) - 1 for issuer, others in partners.items()}
+    assert len(task_rows) == 8 and max(task_rows) < 1.3 * min(task_rows)
+    assert sum(task_rows) < sum(len(roster) ** 2 for roster in rosters[1:])
