@@ -1,11 +1,16 @@
-"""Repeated paths in the De Bruijn graph of a corpus.
+"""The repeated part of a corpus's De Bruijn graph, compacted into unitigs.
 
-Every run of k words is an edge from its first k - 1 words to its last, and a document is a walk.
-An edge is named by its source coordinates, the document and position at which it first occurs. A
-later walk over repeated edges follows its source for a while, until the two branch apart; the edges
-in between are compacted into one path.
+Every run of k words is an edge, from the node of its first k - 1 words to that of its last, and a
+document is a walk. An edge is named by its source coordinates: the document and position at which
+it first occurs. So the edge (d, p) leads from the node (d, p) to the node (d, p + 1).
 
-Edges are told apart by fingerprint here, so paths are candidates that `repeated_spans` verifies.
+The *colour* of a repeated edge is a hash of the set of walks that use it. Where two successive
+edges have one colour, every walk that enters their node by the first leaves it by the second, and
+none joins: the graph does not branch there. A unitig is a maximal such path, and each of its walks
+passes through all of it. Tasks compact short stretches and Spark joins glue those together, much as
+in Chikhi, Limasset and Medvedev, "Compacting de Bruijn graphs from sequencing data", 2016.
+
+Edges are told apart by fingerprint here, so unitigs are candidates that `repeated_spans` verifies.
 They travel packed into binary columns, at about nine bytes each.
 """
 
@@ -32,6 +37,7 @@ from raisebook.llm.batches import (
 )
 from raisebook.llm.corpus import Scratch, shuffle_partitions
 from raisebook.llm.words import BETWEEN_BLANKS, ODD, Words, mixed, window_hashes
+from raisebook.scaling.joins import lookup_join
 
 # A task holds one bucket of edges at a time, and there is a bucket for so much text.
 TEXT_BYTES_PER_BUCKET = 2**23
@@ -40,31 +46,60 @@ TEXT_BYTES_PER_BUCKET = 2**23
 # share of edges that collide is therefore the same for a corpus of any size.
 FINGERPRINT_BYTES = 5
 
-# Tasks compact stretches of so many positions, so that even one long document is spread out.
+# Tasks compact stretches of so many edges, so that even one long repeat is spread out.
 STRETCH_EDGES = 256
 
 _BATCH_BYTES = 2**22
 
+# A later walk, at (doc_id, start), over so many edges from their source on.
+_STEPS = np.dtype(
+    [
+        ("doc_id", np.int64),
+        ("start", np.int32),
+        ("source_id", np.int64),
+        ("source_start", np.int32),
+        ("colour", np.int64),
+        ("edges", np.int32),
+    ]
+)
+_EDGE_COLUMNS = ("doc_id", "start", "prints", "steps")
+_FIRST_NODE = ["source_id", "source_start", "colour"]
 
-class _Repeats(NamedTuple):
-    """Occurrences of edges, each with the coordinates of an earlier occurrence."""
 
-    doc_id: np.ndarray
-    start: np.ndarray
-    source_id: np.ndarray
-    source_start: np.ndarray
+def unitig_occurrences(texts: DataFrame, k: int, scratch: Scratch) -> DataFrame:
+    """One row for each place (`doc_id`, `start`) at which a `unitig` of so many `edges` occurs.
 
+    The earliest place of a unitig `is_source`. Every k-mer that has the fingerprint of an earlier
+    one lies on exactly one of the other rows. `texts` has unique ids.
+    """
+    steps = scratch.store(_compacted_stretches(texts, k), "stretches")
+    unitigs = scratch.store(_glued(steps.select(*_FIRST_NODE, "edges").distinct()), "unitigs")
+    sources = unitigs.selectExpr(
+        "*", "source_id AS doc_id", "source_start AS start", "true AS is_source"
+    )
+    # A walk passes through a unitig in full, so its first stretch is enough to place it.
+    walks = lookup_join(steps.drop("edges"), unitigs, _FIRST_NODE, spread_by="doc_id", how="inner")
+    return sources.unionByName(walks.withColumn("is_source", F.lit(False))).select(
+        F.xxhash64(*_FIRST_NODE).alias("unitig"), "doc_id", "start", "edges", "is_source"
+    )
 
-_REPEAT_TYPES = _Repeats(np.int64, np.int32, np.int64, np.int32)
-_FRAGMENT = np.dtype([*zip(_Repeats._fields, _REPEAT_TYPES), ("edges", np.int32)])
 
+def _glued(stretches: DataFrame) -> DataFrame:
+    """Join each stretch to the one of its colour that ends at its first node; merge the chains."""
+    last_nodes = stretches.selectExpr(
+        "source_id", "source_start + edges AS source_start", "colour", "true AS continues"
+    )
+    head = F.when(F.col("continues").isNull(), F.col("source_start"))
+    along_source = Window.partitionBy("source_id", "colour").orderBy("source_start")
+    return (
+        stretches.join(last_nodes, _FIRST_NODE, "left")
+        .withColumn("source_start", F.max(head).over(along_source))
+        .groupBy(*_FIRST_NODE)
+        .agg(F.sum("edges").cast("int").alias("edges"))
+    )
 
-def repeated_paths(texts: DataFrame, k: int, scratch: Scratch) -> DataFrame:
-    """Rows that say: `edges` k-mers from (`doc_id`, `start`) repeat those from the source on.
 
-    The source, (`source_id`, `source_start`), always comes earlier in the corpus. Every k-mer with
-    the fingerprint of an earlier one is on exactly one path. `texts` has unique ids.
-    """
+def _compacted_stretches(texts: DataFrame, k: int) -> DataFrame:
     tasks = shuffle_partitions(texts.sparkSession)
     text_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 1
     buckets = tasks * math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET / tasks)
@@ -73,41 +108,17 @@ def repeated_paths(texts: DataFrame, k: int, scratch: Scratch) -> DataFrame:
     def by_bucket(rows: DataFrame) -> DataFrame:
         return rows.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
 
-    coordinates = "bucket int, doc_id binary, start binary"
-    edges = map_batches(texts, layout.edges, f"{coordinates}, prints binary, fragments binary")
-    repeats = map_batches(
-        by_bucket(edges),
-        layout.repeats,
-        f"{coordinates}, source_id binary, source_start binary, fragments binary",
-    )
-    fragments = map_batches(
-        by_bucket(repeats),
-        layout.fragments,
-        "doc_id long, start int, source_id long, source_start int, edges int",
-    )
-    return scratch.store(_glued(scratch.store(fragments, "fragments")), "paths")
-
+    def packed(names: tuple[str, ...]) -> str:
+        return ", ".join(["bucket int", *(f"{name} binary" for name in names)])
 
-def _glued(fragments: DataFrame) -> DataFrame:
-    """Join each fragment to the one that ends at its first node, and merge the chains."""
-    last_nodes = fragments.select(
-        "doc_id",
-        (F.col("start") + F.col("edges")).alias("start"),
-        "source_id",
-        (F.col("source_start") + F.col("edges")).alias("source_start"),
-        F.lit(True).alias("continues"),
-    )
-    head_start = F.when(F.col("continues").isNull(), F.col("start"))
-    return (
-        fragments.join(last_nodes, list(_Repeats._fields), "left")
-        .withColumn("start", F.max(head_start).over(Window.partitionBy("doc_id").orderBy("start")))
-        .groupBy("doc_id", "start", "source_id")
-        .agg(F.min("source_start").alias("source_start"), F.sum("edges").cast("int").alias("edges"))
-    )
+    edges = map_batches(texts, layout.edges, packed(_EDGE_COLUMNS))
+    steps = map_batches(by_bucket(edges), layout.repeats, packed(_STEPS.names))
+    schema = "doc_id long, start int, source_id long, source_start int, colour long, edges int"
+    return map_batches(by_bucket(steps), layout.stretches, schema)
 
 
 class _Layout(NamedTuple):
-    """The three steps that run in tasks, with the sizes that they must agree on."""
+    """The three passes that run in tasks, with the sizes that they must agree on."""
 
     k: int
     buckets: int
@@ -117,8 +128,8 @@ class _Layout(NamedTuple):
     def edges(self, batches: Batches) -> Batches:
         """Send each distinct edge of a batch to its bucket.
 
-        Repeats within the batch are settled and compacted on the spot, so that a bucket receives
-        even the commonest edge only once per batch.
+        Repeats within a batch form a small graph of their own, which is compacted on the spot. A
+        bucket thus receives even the commonest edge only once per batch.
         """
         for batch in by_text_size(batches, _BATCH_BYTES):
             batch = batch.sort_by("doc_id")
@@ -128,55 +139,46 @@ class _Layout(NamedTuple):
             start = ranges(np.zeros_like(per_text), per_text).astype(np.int32)
             hashes = window_hashes(words.hashes(), self.k)[ranges(words.bounds[:-1], per_text)]
 
-            first = _first_occurrences(hashes)
-            is_first = (first == np.arange(len(first))) | (hashes[first] != hashes)
-            later, source = ~is_first, first[~is_first]
-            local = _compacted(_Repeats(doc_id[later], start[later], doc_id[source], start[source]))
-            hashes = hashes[is_first]
-            edges = {
-                "doc_id": doc_id[is_first],
-                "start": start[is_first],
-                "prints": hashes.view(np.uint8).reshape(-1, 8)[:, : self.fingerprint_bytes],
-            }
-            yield _dealt(self._bucket(hashes), edges, {"fragments": local})
-            yield _dealt(self._stretch(local["doc_id"], local["start"]), {"fragments": local}, edges)
+            later, first = _repeated(hashes)
+            is_equal = hashes[later] == hashes[first]
+            later, first = later[is_equal], first[is_equal]
+            steps = _compacted(_coloured(doc_id, start, later, first))
+            yield _dealt(self._stretch(steps), {"steps": steps}, _EDGE_COLUMNS)
+
+            doc_id, start, hashes = (np.delete(column, later) for column in (doc_id, start, hashes))
+            prints = hashes.view(np.uint8).reshape(-1, 8)[:, : self.fingerprint_bytes]
+            distinct = {"doc_id": doc_id, "start": start, "prints": prints}
+            yield _dealt(self._bucket(hashes), distinct, _EDGE_COLUMNS)
 
     def repeats(self, batches: Batches) -> Batches:
-        """Find each edge's source, and send its later occurrences to their stretch of a walk."""
+        """Find each edge's source and colour, and send every later step over it to its stretch."""
         for bucket in _buckets(batches):
-            doc_id, start = from_blobs(bucket["doc_id"], np.int64), from_blobs(bucket["start"], np.int32)
-            prints = np.zeros((len(start), 8), np.uint8)
-            prints[:, : self.fingerprint_bytes] = from_blobs(bucket["prints"], np.uint8).reshape(
-                -1, self.fingerprint_bytes
-            )
+            doc_id, start = (from_blobs(bucket[name], _STEPS[name]) for name in ("doc_id", "start"))
+            prints = from_blobs(bucket["prints"], f"S{self.fingerprint_bytes}").astype("S8")
             # The edges of one document arrive together and in order.
             order = np.argsort(doc_id, kind="stable")
-            first = order[_first_occurrences(mixed(prints.view(np.uint64).ravel()[order]))]
-            later, source = order[first != order], first[first != order]
-            repeats = _Repeats(doc_id[later], start[later], doc_id[source], start[source])._asdict()
-            local = from_blobs(bucket["fragments"], _FRAGMENT)
-            yield _dealt(self._stretch(doc_id[later], start[later]), repeats, {"fragments": local})
-            yield _dealt(self._stretch(local["doc_id"], local["start"]), {"fragments": local}, repeats)
-
-    def fragments(self, batches: Batches) -> Batches:
+            later, first = _repeated(mixed(prints.view(np.uint64)[order]))
+            across_batches = _coloured(doc_id, start, order[later], order[first])
+            steps = np.concatenate([across_batches, from_blobs(bucket["steps"], _STEPS)])
+            yield _dealt(self._stretch(steps), _by_field(steps), _STEPS.names)
+
+    def stretches(self, batches: Batches) -> Batches:
         for bucket in _buckets(batches):
-            columns = [from_blobs(bucket[n], kind) for n, kind in _REPEAT_TYPES._asdict().items()]
-            order = np.lexsort((columns[1], columns[0]))
-            compacted = _compacted(_Repeats(*(column[order] for column in columns)))
-            found = np.concatenate([compacted, from_blobs(bucket["fragments"], _FRAGMENT)])
-            yield pa.record_batch({name: found[name].copy() for name in _FRAGMENT.names})
+            steps = _steps(*(from_blobs(bucket[name], _STEPS[name]) for name in _STEPS.names))
+            # All walks must be cut at the same nodes, even if two stretches meet in one bucket.
+            yield pa.record_batch(_by_field(_compacted(steps, self.stretch_edges)))
 
     def _bucket(self, keys: np.ndarray) -> np.ndarray:
         scaled = (mixed(keys) >> 32) * np.uint64(self.buckets) >> 32
         return scaled.astype(np.min_scalar_type(self.buckets))
 
-    def _stretch(self, doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
-        number = (start // self.stretch_edges).astype(np.uint64)
-        return self._bucket(doc_id.astype(np.uint64) * ODD + number)
+    def _stretch(self, steps: np.ndarray) -> np.ndarray:
+        """Each walk's stretches get their own buckets, which spreads a passage that many share."""
+        return self._bucket(_paired(steps["doc_id"], steps["source_start"] // self.stretch_edges))
 
 
-def _first_occurrences(hashes: np.ndarray) -> np.ndarray:
-    """For each of well-mixed `hashes`, the index of the first that agrees in its high bits.
+def _repeated(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending indices of hashes whose high bits occurred before, and where they first did.
 
     The low bits give way to the index, as sorting values is much faster than sorting indices.
     """
@@ -186,33 +188,61 @@ def _first_occurrences(hashes: np.ndarray) -> np.ndarray:
     opens_group = changes(keys >> index_bits)
     later = np.flatnonzero(~opens_group)
     opener = np.maximum.accumulate(np.where(opens_group[later - 1], later - 1, 0))
-    first = np.arange(len(hashes))
-    first[indices[later]] = indices[opener]
-    return first
+    return np.divmod(np.sort(indices[later] << index_bits | indices[opener]), 2**index_bits)
 
 
-def _compacted(repeats: _Repeats) -> np.ndarray:
-    """Merge occurrences, sorted by coordinates, for as long as walk and source advance together."""
-    step = np.arange(len(repeats.start))
-    heads = np.flatnonzero(
-        changes(repeats.doc_id, repeats.start - step, repeats.source_id, repeats.source_start - step)
-    )
-    columns = [*(column[heads] for column in repeats), np.diff(heads, append=len(step))]
-    return np.asarray(np.rec.fromarrays(columns, dtype=_FRAGMENT), _FRAGMENT)
+def _coloured(
+    doc_id: np.ndarray, start: np.ndarray, later: np.ndarray, first: np.ndarray
+) -> np.ndarray:
+    """The single steps of the `later` occurrences, each over the edge that occurred at `first`."""
+    # A walk is known by its document and by how far it runs ahead of the source.
+    walks = mixed(_paired(doc_id[later], start[later] - start[first]))
+    colours = np.zeros(len(start), np.uint64)
+    np.add.at(colours, first, walks)
+    colour = colours[first].view(np.int64)
+    return _steps(doc_id[later], start[later], doc_id[first], start[first], colour, 1)
+
+
+def _compacted(steps: np.ndarray, stretch_edges: int = 2**31 - 1) -> np.ndarray:
+    """Merge the steps of each walk for as long as they follow one source in one colour."""
+    steps = steps[np.lexsort((steps["start"], steps["doc_id"]))]
+    walked = np.cumsum(steps["edges"]) - steps["edges"]
+    walk = steps["doc_id"], steps["start"] - walked
+    source = steps["source_id"], steps["source_start"] - walked
+    stretch = steps["source_start"] // stretch_edges
+    heads = np.flatnonzero(changes(*walk, *source, steps["colour"], stretch))
+    merged = steps[heads]
+    merged["edges"] = np.add.reduceat(steps["edges"], heads)
+    return merged
+
+
+def _paired(doc_id: np.ndarray, number: np.ndarray) -> np.ndarray:
+    return mixed(doc_id.astype(np.uint64) + ODD) + number.astype(np.uint64)
+
+
+def _steps(*columns: np.ndarray | int) -> np.ndarray:
+    steps = np.empty(len(columns[0]), _STEPS)
+    for name, column in zip(_STEPS.names, columns):
+        steps[name] = column
+    return steps
+
+
+def _by_field(steps: np.ndarray) -> dict[str, np.ndarray]:
+    return {name: steps[name].copy() for name in _STEPS.names}
 
 
 def _dealt(
-    bucket: np.ndarray, filled: dict[str, np.ndarray], empty: dict[str, np.ndarray]
+    bucket: np.ndarray, columns: dict[str, np.ndarray], names: tuple[str, ...]
 ) -> pa.RecordBatch:
-    """One row per bucket, with its share of the columns `filled` and nothing in those `empty`."""
+    """One row per bucket with its share of `columns`; the others among `names` stay empty."""
     order = np.argsort(bucket, kind="stable")
     bucket = bucket[order]
     firsts = np.flatnonzero(changes(bucket))
     bounds = np.append(firsts, len(order))
-    blobs = {name: as_blobs(column.take(order, axis=0), bounds) for name, column in filled.items()}
-    blobs |= {name: pa.repeat(b"", len(firsts)) for name in empty}
-    fragments = blobs.pop("fragments")
-    return pa.record_batch({"bucket": bucket[firsts].astype(np.int32), **blobs, "fragments": fragments})
+    blobs = dict.fromkeys(names, pa.repeat(b"", len(firsts)))
+    for name, values in columns.items():
+        blobs[name] = as_blobs(values.take(order, axis=0), bounds)
+    return pa.record_batch({"bucket": bucket[firsts].astype(np.int32), **blobs})
 
 
 def _buckets(batches: Batches) -> Iterator[pa.RecordBatch]:

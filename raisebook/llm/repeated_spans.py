@@ -1,8 +1,8 @@
 """Substring deduplication: removing passages that occur earlier in the corpus.
 
-`de_bruijn` proposes repeated paths. Each is verified by reading the words at its own coordinates
-and at those of its source. The windows of the few paths that fail, because two fingerprints
-collided, are settled by their words, so the result is exact at any size.
+`de_bruijn` proposes unitigs. Each is verified by reading the words at its source coordinates and
+at every later occurrence. The windows of the few that fail, because two fingerprints collided, are
+settled one by one by their words, so a collision neither removes nor spares anything.
 """
 
 import hashlib
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from raisebook.llm.batches import Batches, by_text_size, map_batches
 from raisebook.llm.corpus import Scratch, id_and_text, identified, looked_up, scratch_space
-from raisebook.llm.de_bruijn import repeated_paths
+from raisebook.llm.de_bruijn import unitig_occurrences
 from raisebook.llm.words import BETWEEN_BLANKS, Words
+from raisebook.scaling.joins import lookup_join, narrowed
 from raisebook.workspace import staged
 
 WINDOW_WORDS = 20
@@ -24,7 +25,7 @@ WINDOW_WORDS = 20
 _SPANS_PER_ROW = 4096
 
 _SPAN = ["doc_id", "start", "edges"]
-_SOURCE_SPAN = ["source_id", "source_start", "edges"]
+_DIGEST = ["digest_high", "digest_low"]
 
 
 def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -51,66 +52,61 @@ def remove_repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> D
 
 def _spans(texts: DataFrame, window: int) -> DataFrame:
     with scratch_space(texts.sparkSession, "repeated-spans") as scratch:
-        paths = _verified(repeated_paths(texts, window, scratch), texts, window, scratch)
-        spans = paths.where("verified").select(*_SPAN)
-        doubtful = paths.where("NOT verified")
-        if not doubtful.isEmpty():
-            spans = spans.unionByName(_settled_singly(doubtful, texts, window, scratch))
+        found = unitig_occurrences(texts, window, scratch)
+        spelled = scratch.store(_with_digest(found, texts, window), "spelled")
+        differs = F.array_max(F.array(*[F.min(half) < F.max(half) for half in _DIGEST]))
+        failed = spelled.groupBy("unitig").agg(differs.alias("failed")).where("failed")
+        failed = scratch.store(failed, "failed")
+
+        judged = looked_up(spelled, failed, ["unitig"], spread_by="doc_id", how="left")
+        spans = judged.where("failed IS NULL AND NOT is_source").select(*_SPAN)
+        if not failed.isEmpty():
+            spans = spans.union(_settled_singly(judged.where("failed"), texts, window, scratch))
         end = F.col("start") + F.col("edges") + window - 1
         return staged(spans.select("doc_id", "start", end.alias("end")), "repeated-spans")
 
 
-def _both_sides(paths: DataFrame) -> DataFrame:
-    return paths.select(*_SPAN).union(paths.select(*_SOURCE_SPAN))
+def _settled_singly(failed: DataFrame, texts: DataFrame, k: int, scratch: Scratch) -> DataFrame:
+    """The true repeats among the single windows of all occurrences of failed unitigs.
 
-
-def _verified(paths: DataFrame, texts: DataFrame, k: int, scratch: Scratch) -> DataFrame:
-    """Add whether a path spells the same words as its source."""
-    spelled = scratch.store(_with_digest(_both_sides(paths), texts, k), "path-digests")
-    of_sources = spelled.toDF(*_SOURCE_SPAN, "source_digest")
-    compared = looked_up(paths.join(spelled, _SPAN), of_sources, _SOURCE_SPAN, spread_by="doc_id")
-    verified = F.col("digest") == F.col("source_digest")
-    return scratch.store(compared.select(*paths.columns, verified.alias("verified")), "verified")
-
-
-def _settled_singly(paths: DataFrame, texts: DataFrame, k: int, scratch: Scratch) -> DataFrame:
-    """The repeats among the single windows of failed paths and of their sources.
-
-    The first occurrence of any such window is among them: it is either the source of its
-    fingerprint, or was itself given a source with other words.
+    If such a window differs from its source, its own first occurrence is among them too: that one
+    was given a source with other words as well, or is the source of one that was.
     """
     each_start = F.explode(F.sequence("start", F.col("start") + F.col("edges") - 1))
-    windows = _both_sides(paths).select("doc_id", each_start.alias("start"), F.lit(1).alias("edges"))
-    spelled = scratch.store(_with_digest(windows, texts, k), "window-digests")
-    place = F.struct("doc_id", "start")
-    firsts = scratch.store(spelled.groupBy("digest").agg(F.min(place).alias("first")), "firsts")
-    placed = looked_up(spelled, firsts, ["digest"], spread_by="doc_id")
+    windows = failed.select("doc_id", each_start.alias("start"), F.lit(1).alias("edges"))
+    windows = scratch.store(windows, "doubtful")
+    spelled = _with_digest(windows, narrowed(texts, windows.select("doc_id")), k)
+    spelled, place = scratch.store(spelled, "windows"), F.struct("doc_id", "start")
+    firsts = spelled.groupBy(*_DIGEST).agg(F.min(place).alias("first"))
+    placed = lookup_join(spelled, firsts, _DIGEST, spread_by="doc_id")
     return placed.where(place > F.col("first")).select(*_SPAN)
 
 
 def _with_digest(spans: DataFrame, texts: DataFrame, k: int) -> DataFrame:
-    """Each distinct span with the SHA-256 of its words."""
+    """Add to each span 128 bits of the SHA-256 of its words."""
+    spans = spans.select("doc_id", *[name for name in spans.columns if name != "doc_id"])
+    names = [*spans.columns, *_DIGEST]
 
     def spell(batches: Batches) -> Batches:
         for batch in by_text_size(batches):
             words = Words.of(batch["text"], BETWEEN_BLANKS)
             data, word_starts = words.single_spaced()
-            row = batch["spans"].value_parent_indices().to_numpy()
-            start, edges = batch["spans"].flatten().flatten()
-            first = words.bounds[row] + start.to_numpy()
-            byte_ranges = word_starts[[first, first + edges.to_numpy() + k - 1]].T.tolist()
-            digests = [hashlib.sha256(data[low:high]).digest() for low, high in byte_ranges]
-            yield pa.record_batch([batch["doc_id"].take(row), start, edges, digests], [*_SPAN, "digest"])
-
-    number = F.row_number().over(Window.partitionBy("doc_id").orderBy("start", "edges"))
-    wanted = (
-        spans.distinct()
-        .withColumn("part", F.floor(number / _SPANS_PER_ROW))
+            row, wanted = batch["spans"].value_parent_indices().to_numpy(), batch["spans"].flatten()
+            first = words.bounds[row] + wanted.field("start").to_numpy()
+            end = first + wanted.field("edges").to_numpy() + k - 1
+            lows, highs = word_starts[first].tolist(), word_starts[end].tolist()
+            digests = b"".join(hashlib.sha256(data[a:b]).digest() for a, b in zip(lows, highs))
+            halves = np.frombuffer(digests, np.int64).reshape(-1, 4).T[:2]
+            yield pa.record_batch([batch["doc_id"].take(row), *wanted.flatten(), *halves], names)
+
+    number = F.row_number().over(Window.partitionBy("doc_id").orderBy("start"))
+    per_text = (
+        spans.withColumn("part", F.floor(number / _SPANS_PER_ROW))
         .groupBy("doc_id", "part")
-        .agg(F.collect_list(F.struct("start", "edges")).alias("spans"))
+        .agg(F.collect_list(F.struct(*spans.columns[1:])).alias("spans"))
     )
-    schema = "doc_id long, start int, edges int, digest binary"
-    return map_batches(texts.join(wanted, "doc_id"), spell, schema)
+    schema = ", ".join(f"{name} {dict(spans.dtypes).get(name, 'long')}" for name in names)
+    return map_batches(texts.join(per_text, "doc_id"), spell, schema)
 
 
 def _cut(batches: Batches) -> Batches:

@@ -1,5 +1,10 @@
+from functools import reduce
+
 import pytest
+from pyspark.sql import DataFrame
 
+from raisebook.llm.corpus import id_and_text, scratch_space
+from raisebook.llm.de_bruijn import unitig_occurrences
 from raisebook.llm.repeated_spans import remove_repeated_spans, repeated_spans
 from tests.llm.support import blank_separated, corpus, prose
 from tests.support import by_key, rows_of
@@ -24,7 +29,8 @@ def awkward_texts():
     lists = [passage[10:40], passage, passage[:19], passage[:20], ["la"] * 70, prose(3, 25) * 3]
     lists += [prose(n, 9) + passage[n % 30 :] + prose(100 + n, 30) for n in range(10, 50)]
     lists += [long, long[20_000:] + ["end"], [word.upper() for word in passage]]
-    texts = [" ".join(words) for words in lists] + [None, "", " \t", "\n\x0b ".join(passage) + "\xa0"]
+    texts = [" ".join(words) for words in lists]
+    texts += [None, "", " \t", "\n\x0b ".join(passage) + "\xa0"]
     return {number - 5: text for number, text in enumerate(texts)}
 
 
@@ -36,7 +42,7 @@ def test_removed_words_equal_those_of_a_scan(spark):
 
 
 @pytest.mark.parametrize("fingerprint_bytes", [5, 1])
-def test_a_dense_graph_is_exact_even_when_fingerprints_collide(spark, monkeypatch, fingerprint_bytes):
+def test_a_dense_graph_is_exact_despite_collisions(spark, monkeypatch, fingerprint_bytes):
     monkeypatch.setattr("raisebook.llm.de_bruijn.FINGERPRINT_BYTES", fingerprint_bytes)
     texts = {n: " ".join(prose(n, 150, vocabulary=6)) for n in range(40)}
     found = remove_repeated_spans(corpus(spark, texts), window=6)
@@ -54,3 +60,14 @@ def test_a_long_repeat_is_compacted_into_one_span(spark):
 def test_nothing_to_remove(spark, texts):
     found = remove_repeated_spans(corpus(spark, texts))
     assert by_key(found, *found.columns) == brute_force(texts, 20)
+
+
+def test_unitigs_end_where_a_walk_joins_or_leaves(spark):
+    words = prose(1, 1000)
+    walks = [words, words, words[400:500]]
+    parts = [corpus(spark, {n: " ".join(walk)}) for n, walk in enumerate(walks)]
+    with scratch_space(spark, "graph") as scratch:
+        found = unitig_occurrences(id_and_text(reduce(DataFrame.union, parts)), 20, scratch)
+        sources = rows_of(found.where("is_source"), "doc_id", "start", "edges")
+        assert sources == [(0, 0, 400), (0, 400, 81), (0, 481, 500)]
+        assert rows_of(found.groupBy("unitig").count(), "count") == [(2,), (2,), (3,)]
