@@ -57,7 +57,7 @@ class DigestIndex:
         gives the same answer.
         """
         texts = identified(id_and_text(documents))
-        digests = staged(texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")), "digests")
+        digests = staged(texts.selectExpr("doc_id", "unhex(sha2(text, 256)) AS digest"), "digests")
         groups = digests.groupBy("digest")
         newcomers = self.unseen(groups.agg(F.max("doc_id").alias("keep_id")))
         newcomers.write.insertInto(self._table)

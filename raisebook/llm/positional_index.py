@@ -71,7 +71,7 @@ class PositionalIndex:
     ) -> "PositionalIndex":
         """Index every word of every document into the new folder `path`.
 
-        A null text has no words. Rows without an id are left out and rows that share one count once.
+        A null text has no words. Rows without an id are left out; those that share one count once.
         """
 
         def invert(batches: Batches) -> Batches:
@@ -111,9 +111,8 @@ class PositionalIndex:
             for batch in batches:
                 for row in batch.to_struct_array():
                     for doc_id, item, start, end in _Segment.of(row).matches(phrases, slop):
-                        yield pa.record_batch(
-                            {"doc_id": doc_id, "item_id": ids.take(item), "start": start, "end": end}
-                        )
+                        columns = [doc_id, ids.take(item), start, end]
+                        yield pa.record_batch(columns, ["doc_id", "item_id", "start", "end"])
 
         schema = f"doc_id long, item_id {dict(queries.dtypes)['item_id']}, start long, end long"
         matches = staged(map_batches(self._segments, search_segments, schema), "matches")
@@ -177,7 +176,8 @@ class _Segment:
         spans = []
         for size in np.unique(phrases.sizes[possible]):
             chosen = np.flatnonzero(possible & (phrases.sizes == size))
-            for row, start, end in self._find(terms[phrases.starts[chosen, None] + range(size)], slop):
+            matrix = terms[phrases.starts[chosen, None] + range(size)]
+            for row, start, end in self._find(matrix, slop):
                 spans.append(_merged(phrases.items[chosen[row]], start, end))
         if spans:
             item, start, end = _merged(*map(np.concatenate, zip(*spans)))

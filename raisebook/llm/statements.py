@@ -1,6 +1,8 @@
 """What the exact queries return, stated plainly in DuckDB SQL over views named like the tables."""
 
-_LOWER_ASCII = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_LOWER_ASCII = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 NEAR_DUPLICATE_GROUPS = rf"""
 WITH RECURSIVE
@@ -9,7 +11,8 @@ words AS (
 ),
 shingles AS (
     SELECT DISTINCT doc_id,
-           unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS s
+           unnest([array_to_string(w[i:i + 4], ' ')
+                   FOR i IN range(1, greatest(len(w) - 3, 2))]) AS s
     FROM words WHERE len(w) > 0
 ),
 sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),
@@ -41,21 +44,25 @@ WINDOW equal AS (PARTITION BY coalesce(text, ''))
 
 BENCHMARK_OVERLAP = rf"""
 WITH texts AS (
-    SELECT doc_id, item_id, regexp_extract_all({_LOWER_ASCII}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS w
+    SELECT doc_id, item_id,
+           regexp_extract_all({_LOWER_ASCII}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS w
     FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
 ),
 windows AS (
     SELECT item_id, least(len(w), 10) AS size,
-           unnest([array_to_string(w[i:i + 9], ' ') FOR i IN range(1, greatest(len(w) - 8, 2))]) AS s
+           unnest([array_to_string(w[i:i + 9], ' ')
+                   FOR i IN range(1, greatest(len(w) - 8, 2))]) AS s
     FROM texts WHERE doc_id IS NULL AND len(w) > 0
 ),
 runs AS (
     SELECT doc_id, unnest(range(1, len(w) - size + 2)) AS start,
-           unnest([array_to_string(w[i:i + size - 1], ' ') FOR i IN range(1, len(w) - size + 2)]) AS s
+           unnest([array_to_string(w[i:i + size - 1], ' ')
+                   FOR i IN range(1, len(w) - size + 2)]) AS s
     FROM texts JOIN (SELECT DISTINCT size FROM windows) ON size <= len(w) WHERE doc_id IS NOT NULL
 ),
 hits AS (
-    SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS items
+    SELECT doc_id, count(DISTINCT word) AS n_hit,
+           list_sort(list(DISTINCT item_id::VARCHAR)) AS items
     FROM (SELECT doc_id, item_id, unnest(range(start, start + size)) AS word
           FROM runs JOIN windows USING (s))
     GROUP BY doc_id
@@ -75,7 +82,8 @@ WITH payloads AS (
 )
 SELECT page_id, payload_bytes,
        array_to_string([
-           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[i:i + 4])::INT + 1] FOR i IN range(1, 160, 5)
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[i:i + 4])::INT + 1]
+           FOR i IN range(1, 160, 5)
        ], '') AS payload_digest,
        if(page_id = response, 'response', 'revisit') AS record_type,
        nullif(response, page_id) AS refers_to

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, count, groupby
 from typing import BinaryIO, NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +34,9 @@ PAGE_URN = "urn:raisebook:page:"
 _BATCH_BYTES = 2**22
 _LONGEST_HEADER = 2**20
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _URI_SIGNS = "%/:?#[]@!$&'()*+,;="
 
 
@@ -91,7 +94,6 @@ def page_chunks(
     )
     is_response = F.col("refers_to").isNull()
     moment = (captured_at or datetime.now(UTC)).astimezone(UTC)
-    http_head = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
     described = records.withColumns(
         {
             "record_type": F.when(is_response, "response").otherwise("revisit"),
@@ -100,7 +102,7 @@ def page_chunks(
             "content_type": F.lit("application/http; msgtype=response"),
             "sha1": F.sha1("payload"),
             "payload_bytes": F.when(is_response, F.length("payload")).otherwise(0).cast("long"),
-            "http_head": F.format_string(http_head, F.length("payload")).cast("binary"),
+            "http_head": F.format_string(_HTTP_HEAD, F.length("payload")).cast("binary"),
         }
     ).withColumn("payload_digest", _hex_to_base32(F.col("sha1")))
     last_chunk = F.greatest(F.ceil(F.col("payload_bytes") / chunk_bytes) - 1, F.lit(0))
@@ -122,8 +124,7 @@ def write_archives(chunks: DataFrame, path: str) -> None:
     folder = qualified(chunks.sparkSession, path)
 
     def write_file(batches: Batches) -> Batches:
-        rows = (Chunk(*(value.as_py() for value in row)) for b in batches for row in zip(*b.columns))
-        records = groupby(rows, key=lambda chunk: chunk.record_id)
+        records = groupby(_one_by_one(batches), key=lambda chunk: chunk.record_id)
         if first := next(records, None):
             name = part_name(".warc.gz")
             with committed(folder, name) as stream:
@@ -133,7 +134,8 @@ def write_archives(chunks: DataFrame, path: str) -> None:
 
     ordered = chunks.select(*_WRITTEN_FIELDS).repartition("record_id")
     ordered = ordered.sortWithinPartitions("record_id", "chunk_no")
-    map_batches(ordered, write_file, "file string, records long").write.parquet(f"{folder}/_manifest")
+    manifest = map_batches(ordered, write_file, "file string, records long")
+    manifest.write.parquet(f"{folder}/_manifest")
 
 
 def read_archives(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -145,7 +147,7 @@ def read_archives(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES
     def read_files(batches: Batches) -> Batches:
         for batch in batches:
             for location in batch["path"].to_pylist():
-                with open_stream(unquote(location)) as stream:
+                with open_stream(location) as stream:
                     yield from _in_batches(_file_chunks(io.BufferedReader(stream), chunk_bytes))
 
     files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.{warc,warc.gz}")
@@ -163,7 +165,7 @@ def record_summaries(chunks: DataFrame) -> DataFrame:
     records = staged(chunks.where("is_last").select(*fields, *measures), "records")
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     stored = records.where(~is_revisit)
-    targets = stored.select(F.col("record_id").alias("refers_to"), "payload_bytes", "payload_digest")
+    targets = stored.selectExpr("record_id AS refers_to", "payload_bytes", "payload_digest")
     revisits = records.where(is_revisit).select(*fields)
     return stored.unionByName(lookup_join(revisits, targets, ["refers_to"], spread_by="record_id"))
 
@@ -303,6 +305,12 @@ def _read_head(stream: BinaryIO, limit: int) -> bytes:
     return bytes(head)
 
 
+def _one_by_one(batches: Batches) -> Iterator[Chunk]:
+    for batch in batches:
+        for row in zip(*batch.columns):
+            yield Chunk(*(value.as_py() for value in row))
+
+
 def _in_batches(chunks: Iterator[Chunk]) -> Batches:
     for first in chunks:
         rows, size = [], 0

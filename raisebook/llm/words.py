@@ -100,7 +100,8 @@ class Words:
 
     def _blocks(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Up to eight bytes from each start, as one integer."""
-        at_every_byte = np.ndarray(len(self.data) - _BLOCK_BYTES + 1, "<u8", self.data, strides=(1,))
+        places = len(self.data) - _BLOCK_BYTES + 1
+        at_every_byte = np.ndarray(places, "<u8", self.data, strides=(1,))
         surplus_bits = np.maximum(_BLOCK_BYTES - sizes, 0) * 8
         return at_every_byte[starts] << surplus_bits.view(np.uint64)
 

@@ -29,17 +29,17 @@ def ngrams(text):
 
 def test_scores_are_those_of_naive_bayes_without_hashing(spark):
     examples = [("x", "abba ab"), ("x", "b"), ("y", "Baa, BA!")]
-    counts = {lang: sum((ngrams(t) for of, t in examples if of == lang), Counter()) for lang in "xy"}
+    counts = {"x": ngrams("abba ab") + ngrams("b"), "y": ngrams("Baa, BA!")}
     known = counts["x"] + counts["y"]
+    asked = [gram for gram in ngrams("bab c").elements() if gram in known]
     odds = {"x": 2, "y": 1}
     for lang, seen in counts.items():
         total = seen.total() + 0.1 * len(known)
-        odds[lang] *= math.prod(
-            ((seen[gram] + 0.1) / total) ** n for gram, n in ngrams("bab c").items() if gram in known
-        )
+        odds[lang] *= math.prod((seen[gram] + 0.1) / total for gram in asked)
     best = max(odds, key=odds.get)
     (row,) = fitted(spark, examples).predict(corpus(spark, {1: "bab c"})).collect()
-    assert (row.lang_pred, row.score) == (best, pytest.approx(odds[best] / sum(odds.values()), 1e-4))
+    assert row.lang_pred == best
+    assert row.score == pytest.approx(odds[best] / sum(odds.values()), 1e-4)
 
 
 def test_odd_rows(spark):

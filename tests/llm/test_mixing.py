@@ -28,11 +28,12 @@ def reshared(sizes, weights):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_targets_are_capped_and_reshared(spark):
-    sizes = {"": 900, "B": 10, "a": 0, "b": 45, "￿": 4000, "😀": 330, None: 2}
+    sizes = {"": 900, "B": 10, "a": 0, "b": 45, "\uffff": 4000, "😀": 330, None: 2}
     weights = dict(zip(sizes, [1, 2, 3] * 3))
-    rows = [(n, source, "a\xa0b\x0b" * size or None) for n, (source, size) in enumerate(sizes.items())]
+    rows = [(n, source, "a\xa0b\x0b" * sizes[source] or None) for n, source in enumerate(sizes)]
     rates = mixing.repetition_rates(documents_of(spark, rows), ONE_TWO_THREE)
-    assert by_key(rates, "source", "source_size", "weight") == {s: (sizes[s], weights[s]) for s in sizes}
+    assert by_key(rates, "source", "source_size") == sizes
+    assert by_key(rates, "source", "weight") == weights
     assert by_key(rates, "source", "target") == pytest.approx(reshared(sizes, weights))
 
 
@@ -40,7 +41,8 @@ def test_targets_are_capped_and_reshared(spark):
 def test_copies_meet_the_rates_and_repeat(spark):
     sources = ["web"] * 6000 + ["books"] * 1500 + [None] * 100 + ["spam"] * 400
     documents = documents_of(spark, [(n, source, "two words") for n, source in enumerate(sources)])
-    rates = mixing.repetition_rates(documents, mixing.named_weights({"web": 1, "books": 1, None: 1}))
+    weighting = mixing.named_weights({"web": 1, "books": 1, None: 1})
+    rates = mixing.repetition_rates(documents, weighting)
     expected = {"web": 3850, "books": 3850, None: 300}
 
     mixed = mixing.mix(documents, rates)

@@ -36,8 +36,8 @@ def awkward_texts():
     lists += [chain[start : start + 100] for start in range(0, 300, 12)]
     # Exactly at the threshold, and just under it.
     lists += [prose(5, 7), prose(5, 8), prose(6, 79), prose(6, 104), prose(7, 78), prose(7, 104)]
-    texts = [" ".join(words) for words in lists] + ["Same old words"] * 40
-    texts += [None, None, "", " \n", "same\tOLD words ", "É", "é", "a b", "b a", "a\xa0b", "x " * 50]
+    texts = [" ".join(words) for words in lists] + ["Same old words"] * 40 + ["x " * 50]
+    texts += [None, None, "", " \n", "same\tOLD words ", "É", "é", "a b", "b a", "a\xa0b"]
     draw.shuffle(texts)
     return {3 * number - 20: text for number, text in enumerate(texts)}
 
@@ -58,7 +58,8 @@ def test_empty_table(spark):
 
 def random_pairs(shared, own, pairs):
     """Two lists of sets; those at one index have `shared` members in common."""
-    values = np.random.default_rng(1).integers(2**64, size=(pairs, shared + 2 * own), dtype=np.uint64)
+    draw = np.random.default_rng(1)
+    values = draw.integers(2**64, size=(pairs, shared + 2 * own), dtype=np.uint64)
     bounds = bounds_of([shared + own] * pairs)
     return [ShingleSets(side.ravel(), bounds) for side in (values[:, own:], values[:, :-own])]
 

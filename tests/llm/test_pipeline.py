@@ -23,9 +23,11 @@ def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
     rows = [(n, text, None, ("a", "b", None)[n % 3], None) for n, text in TEXTS.items()]
     documents = frame(spark, [*rows, rows[3], (None, "lost", "en", "a", 4)], SCHEMA)
+    documents = documents.withColumns({"copies": F.lit(7), "kept": F.lit(False)})
+    verdicts = [(n, int(n in TOXIC)) for n in range(200)]
     tables = {
-        "documents": with_clashes(documents).withColumns({"copies": F.lit(7), "kept": F.lit(False)}),
-        "labels": frame(spark, [(n, int(n in TOXIC)) for n in range(200)], "doc_id long, toxic int"),
+        "documents": with_clashes(documents),
+        "labels": frame(spark, verdicts, "doc_id long, toxic int"),
         "benchmark": frame(spark, [(1, ITEM)], "item_id long, text string"),
     }
     for name, table in tables.items():

@@ -17,7 +17,7 @@ STATED = [
 ]
 
 
-@pytest.mark.parametrize(("query", "statement"), STATED, ids=[query.__name__ for query, _ in STATED])
+@pytest.mark.parametrize(("query", "statement"), STATED, ids=[q.__name__ for q, _ in STATED])
 def test_query_matches_its_statement(spark, sample_dir, query, statement):
     connection = duckdb.connect()
     for name in ("documents", "benchmark", "pages"):
@@ -29,16 +29,16 @@ def test_query_matches_its_statement(spark, sample_dir, query, statement):
 
 def test_toxicity_on_held_out_labels(spark, data_root):
     folder = str(data_root / "sf0.1")
-    judged = queries.toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
-    caught, flagged, toxic = judged.where("held_out").selectExpr(
-        "sum(predicted * toxic)", "sum(predicted)", "sum(toxic)"
-    ).first()
+    held_out = queries.toxicity_scores(spark, folder).where("held_out")
+    judged = held_out.join(read_table(spark, folder, "labels"), "doc_id")
+    counts = judged.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)")
+    caught, flagged, toxic = counts.first()
     assert caught / flagged > 0.95 and caught / toxic > 0.9
 
 
 def test_language_on_held_out_documents(spark, sample_dir):
-    documents = read_table(spark, sample_dir, "documents")
-    judged = queries.predicted_languages(spark, sample_dir).where("held_out").join(documents, "doc_id")
+    held_out = queries.predicted_languages(spark, sample_dir).where("held_out")
+    judged = held_out.join(read_table(spark, sample_dir, "documents"), "doc_id")
     assert judged.agg(F.avg(F.expr("int(lang = lang_pred)"))).first()[0] > 0.95
 
 

@@ -47,10 +47,11 @@ def test_a_tokenizer_that_keeps_spaces_is_not_applied_by_word():
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
-    ("name", "by_word", "end_id"), [("word_bpe_49k.json", True, 1), ("byte_bpe_50k.json", False, 70_000)]
+    ("name", "by_word", "end_id"),
+    [("word_bpe_49k.json", True, 1), ("byte_bpe_50k.json", False, 70_000)],
 )
 def test_documents_survive_a_round_trip(spark, tmp_path, name, by_word, end_id):
-    rows = [(None, "first"), (-5, None), (0, ""), (1, '"§ has the end id'), (2, "twice"), (2, "twice")]
+    rows = [(None, "first"), (-5, None), (0, ""), (1, '"§ has the end id')] + [(2, "twice")] * 2
     rows += [(n, " ".join(prose(n, n % 9))) for n in range(3, 60)] + [(99, "long text " * 3000)]
     folder, file = tmp_path / "token files", str(tokenizer_file(name))
     sizes = {"sequence_length": 16, "sequences_per_batch": 3}
@@ -75,7 +76,8 @@ def test_documents_survive_a_round_trip(spark, tmp_path, name, by_word, end_id):
 
 
 def test_a_sequence_is_read_without_a_copy(spark, tmp_path):
-    write_token_files(corpus(spark, {1: "word " * 600_000}), str(tmp_path), str(tokenizer_file()), 1)
+    documents = corpus(spark, {1: "word " * 600_000})
+    write_token_files(documents, str(tmp_path), str(tokenizer_file()), 1)
     (part,) = tmp_path.glob("*.arrow")
     with TokenFile(str(part)) as sequences:
         before = pa.total_allocated_bytes()

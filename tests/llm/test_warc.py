@@ -29,11 +29,12 @@ def digest(payload):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_pages_survive_a_round_trip(spark, tmp_path):
-    # The second page is made up to look like the start of a record.
+    # The second page and the url are made up to look like parts of a record.
     html = {1: "<p>é</p>", 2: "\r\n\r\nWARC/1.1\r\n\r\n", 3: None, 4: "", 5: "long " * 400_000}
     html |= {-6: "x" * 4096} | {10 + n: html[1] for n in range(30)}
-    rows = [(n, "http://a.example/ é\r\nContent-Length: 0" if n % 2 else None, html[n]) for n in html]
-    folder = str(tmp_path / "web archives")
+    url = "http://a.example/ é\r\nContent-Length: 0"
+    rows = [(n, url if n % 2 else None, html[n]) for n in html]
+    folder = str(tmp_path / "web archives 100%25")
     pages = pages_of(spark, [*rows, rows[0], (None, None, "lost")])
     warc.write_archives(warc.page_chunks(pages, chunk_bytes=4096), folder)
 
@@ -43,10 +44,11 @@ def test_pages_survive_a_round_trip(spark, tmp_path):
     )
     payloads = {n: (text or "").encode() for n, text in html.items()}
     firsts = {n: min(m for m in html if payloads[m] == payloads[n]) for n in html}
-    found = by_key(records, "record_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
-    assert found == {
-        n: (len(data), digest(data), *(("response", None) if firsts[n] == n else ("revisit", firsts[n])))
-        for n, data in payloads.items()
+    assert by_key(records, "record_id", "payload_bytes", "payload_digest") == {
+        n: (len(data), digest(data)) for n, data in payloads.items()
+    }
+    assert by_key(records, "record_id", "record_type", "refers_to") == {
+        n: ("response", None) if first == n else ("revisit", first) for n, first in firsts.items()
     }
 
     long = chunks.where(warc.page_id_of("record_id") == 5).orderBy("chunk_no").collect()
