@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raisebook.errors import RaisebookError
-from raisebook.jobs import chain, incremental, ingest, query_library, stages
+from raisebook.functions.text import NULL_TOKENS
+from raisebook.jobs import chain, incremental, ingest, query_library, release, remediation, stages
 from raisebook.jobs.layout import Layout
+from raisebook.operators.reports import COMPARED_YEARS
 from raisebook.operators.serving import load_summary
 from raisebook.plans import catalog
 from raisebook.schemas import SERVING_TABLE
 from raisebook.session import build_session
-from raisebook.sources.filing_files import read_csv_folder
+from raisebook.sources.folders import require_apart
 from raisebook.sources.issuer_profiles import read_profile_folder
 from raisebook.sources.landing import read_feed
 from raisebook.sources.serving_table import DatabaseTable
@@ -51,7 +53,6 @@ def _acquire(spark: SparkSession, args: Namespace) -> None:
         args.raw,
         args.quarantine,
         period=tuple(args.period),
-        max_hits=args.max_hits,
         with_fund_fields=args.with_fund_fields,
         file_format=args.format,
     )
@@ -66,13 +67,15 @@ def _generate(spark: SparkSession, args: Namespace) -> None:
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Standardise raw filings, flag duplicates and outliers, and store the clean table."""
     formats = {"input_format": args.input_format, "file_format": args.format}
-    stages.clean(spark, args.raw, args.clean, _as_of(args), date_format=args.date_format, **formats)
+    reading = {"date_format": args.date_format, "null_tokens": args.null_tokens}
+    stages.clean(spark, args.raw, args.clean, _as_of(args), **reading, **formats)
 
 
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Apply the quality rules, and store the flagged table and the four audit outputs."""
     formats = {"input_format": args.input_format, "file_format": args.format}
-    stages.audit(spark, args.clean, args.flagged, args.reports, **formats)
+    own_rules = query_library.load_rules(args.rules) if args.rules else None
+    stages.audit(spark, args.clean, args.flagged, args.reports, own_rules=own_rules, **formats)
     _show(stages.read_scorecard(spark, args.reports))
 
 
@@ -91,10 +94,21 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export the standard reports, the key findings and the dashboard extract as CSV."""
-    _show(stages.export(spark, args.serving, args.reports))
+    _show(stages.export(spark, args.serving, args.reports, _years(args)))
     _show(stages.read_key_findings(spark, args.reports))
 
 
+def _release(spark: SparkSession, args: Namespace) -> None:
+    """Put all reports under fixed names for a dashboard, and list the figures that changed."""
+    _show(release.release(spark, args.raw, args.folder, _as_of(args), _years(args)))
+
+
+def _remediate(spark: SparkSession, args: Namespace) -> None:
+    """Repair raw filings into a copy, with a change log and scorecards from before and after."""
+    outcome = remediation.remediate(spark, args.raw, args.output, _as_of(args), args.null_tokens)
+    _show(outcome.groupBy("tier_before", "tier_after").count().orderBy(F.desc("count")))
+
+
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run saved SQL statements on the serving table, and store each result."""
     statements = query_library.load_statements(args.statements)
@@ -119,11 +133,15 @@ def _run_pages(spark: SparkSession, args: Namespace) -> None:
 def _run_files(spark: SparkSession, args: Namespace) -> None:
     """Run every stage, from delivered CSV files to reports."""
     out = Layout(args.output)
-    if args.loose:
-        files = read_csv_folder(spark, args.files)
-    else:
-        files = read_feed(spark, args.files, "filing_files")
-    chain.run_from_files(files, out, _as_of(args), table_name=args.table, start_at=args.start_at)
+    chain.run_from_files(
+        spark,
+        args.files,
+        out,
+        _as_of(args),
+        loose=args.loose,
+        table_name=args.table,
+        start_at=args.start_at,
+    )
     _show(stages.read_scorecard(spark, out.reports))
 
 
@@ -148,14 +166,16 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     plan = catalog.plans().get(args.name)
     if plan is None:
         raise RaisebookError(f"there is no query {args.name}; `list` names them all")
-    options = {"as_of": args.as_of, "output_dir": args.output_dir, "interval": args.interval}
-    given = {name: value for name, value in options.items() if value is not None}
+    options = ("as_of", "output_dir", "interval", "years", "ignore_case")
+    given = {name: getattr(args, name) for name in options if getattr(args, name)}
     accepted = inspect.signature(plan).parameters.keys()
     if unknown := sorted(given.keys() - accepted):
         raise RaisebookError(f"{args.name} has no use for {', '.join(unknown)}")
     if args.interval and "as_of" in accepted:
         # With a fixed date, a lasting stream would soon take every filing for a future one.
         given.setdefault("as_of", F.current_date())
+    for output in filter(None, (args.save, args.output_dir)):
+        require_apart(spark, args.landing, output)
     result = plan(spark, args.landing, **given)
     _show(write_stage(result, args.save, args.format) if args.save else result)
 
@@ -164,6 +184,10 @@ def _as_of(args: Namespace) -> dt.date:
     return args.as_of or dt.date.today()
 
 
+def _years(args: Namespace) -> tuple[int, int]:
+    return tuple(args.years or COMPARED_YEARS)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(50, truncate=60)
 
@@ -172,11 +196,12 @@ _OPTIONS = {
     "--as-of": {"type": dt.date.fromisoformat, "help": "drop filings dated after this day"},
     "--date-format": {"help": "pattern of the filing dates, if not yyyy-MM-dd"},
     "--format": {"choices": FORMATS, "default": "parquet", "help": "format to write"},
+    "--ignore-case": {"action": "store_true", "help": "group names whatever their case or accents"},
     "--input-format": {"choices": FORMATS, "default": "parquet", "help": "format to read"},
     "--interval": {"help": "keep a stream running, with a batch every so often: '1 minute'"},
     "--jdbc-url": {"help": "also load the table into this database"},
     "--loose": {"action": "store_true", "help": "read a folder of plain files, not a landed table"},
-    "--max-hits": {"type": int, "help": "look only at this many hits, in paging order"},
+    "--null-tokens": {"nargs": "+", "default": NULL_TOKENS, "help": "all texts that mean missing"},
     "--output-dir": {"help": "where the query keeps its tables; a stream resumes from there"},
     "--period": {
         "nargs": 2,
@@ -186,6 +211,7 @@ _OPTIONS = {
         "help": "filing dates to acquire",
     },
     "--rows": {"type": int, "default": 8_500, "help": "number of filings"},
+    "--rules": {"type": Path, "help": "local folder of .sql conditions to apply as further rules"},
     "--save": {"help": "store the whole result at this path"},
     "--seed": {"type": int, "default": 2024, "help": "the same seed gives the same table"},
     "--start-at": {"choices": chain.STAGES, "default": chain.STAGES[0], "help": "resume from here"},
@@ -193,22 +219,28 @@ _OPTIONS = {
     "--table": {"default": SERVING_TABLE, "help": "name of the serving table in the catalog"},
     "--updates": {"action": "store_true", "help": "the delivery holds refetched filings"},
     "--with-fund-fields": {"action": "store_true", "help": "add stand-in fund figures"},
+    "--years": {"nargs": 2, "type": int, "metavar": ("FIRST", "LAST"), "help": "years to compare"},
 }
 
 # Each command's function and arguments.
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
-    "acquire": (_acquire, "pages raw quarantine --period --max-hits --with-fund-fields --format"),
+    "acquire": (_acquire, "pages raw quarantine --period --with-fund-fields --format"),
     "generate": (_generate, "raw --rows --seed --format"),
-    "clean": (_clean, "raw clean --as-of --date-format --input-format --format"),
-    "audit": (_audit, "clean flagged reports --input-format --format"),
+    "clean": (_clean, "raw clean --as-of --date-format --null-tokens --input-format --format"),
+    "audit": (_audit, "clean flagged reports --rules --input-format --format"),
     "publish": (_publish, "flagged serving --table --jdbc-url --input-format"),
-    "export": (_export, "serving reports"),
+    "export": (_export, "serving reports --years"),
+    "release": (_release, "raw folder --as-of --years"),
+    "remediate": (_remediate, "raw output --as-of --null-tokens"),
     "sql": (_sql, "serving results --statements --format"),
     "run-pages": (_run_pages, "pages output --as-of --period --table --start-at"),
     "run-files": (_run_files, "files output --loose --as-of --table --start-at"),
     "merge-filings": (_merge_filings, "delivery store --updates --as-of"),
     "merge-profiles": (_merge_profiles, "fetches store --loose"),
-    "query": (_query, "name landing --as-of --output-dir --interval --save --format"),
+    "query": (
+        _query,
+        "name landing --as-of --output-dir --interval --years --ignore-case --save --format",
+    ),
 }
 
 

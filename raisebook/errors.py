@@ -23,3 +23,11 @@ class StatementError(RaisebookError):
     def __init__(self, name: str, cause: Exception):
         super().__init__(f"statement '{name}' failed: {cause}")
         self.name = name
+
+
+class RuleError(RaisebookError):
+    """A user's own quality rule cannot be applied."""
+
+    def __init__(self, name: str, reason: str | Exception):
+        super().__init__(f"rule '{name}' cannot be used: {reason}")
+        self.name = name

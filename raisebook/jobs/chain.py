@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from raisebook.errors import StageError
 from raisebook.jobs import ingest, stages
 from raisebook.jobs.layout import Layout
+from raisebook.sources.filing_files import read_csv_folder
+from raisebook.sources.folders import require_apart
+from raisebook.sources.landing import read_feed
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +29,7 @@ def run_from_pages(
     start_at: str = STAGES[0],
 ) -> None:
     """Acquire filings from search pages, with stand-in fund figures, and run every later stage."""
+    require_apart(spark, pages_path, out.root)
 
     def acquire() -> DataFrame:
         return ingest.acquire(
@@ -36,19 +40,29 @@ def run_from_pages(
 
 
 def run_from_files(
-    files: DataFrame,
+    spark: SparkSession,
+    files_path: str,
     out: Layout,
     as_of: dt.date,
     *,
+    loose: bool = False,
     table_name: str | None = None,
     start_at: str = STAGES[0],
 ) -> None:
-    """Load delivered CSV files as one data set, and run every later stage."""
+    """Load delivered CSV files as one data set, and run every later stage.
+
+    `files_path` is a landed table of files or, if `loose`, a folder of plain ones.
+    """
+    require_apart(spark, files_path, out.root)
 
     def acquire() -> DataFrame:
+        if loose:
+            files = read_csv_folder(spark, files_path)
+        else:
+            files = read_feed(spark, files_path, "filing_files")
         return ingest.load_files(files, out.raw, out.quarantine)
 
-    _run(files.sparkSession, acquire, out, as_of, table_name, start_at)
+    _run(spark, acquire, out, as_of, table_name, start_at)
 
 
 def _run(

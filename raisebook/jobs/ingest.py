@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from raisebook.operators import synthesis
 from raisebook.operators.hits import filings_of_period
 from raisebook.sources import filing_files, issuer_profiles, quarantine, search_pages
+from raisebook.sources.folders import require_apart
 from raisebook.sources.landing import read_feed
 from raisebook.sources.stage_tables import write_stage
 from raisebook.workspace import staged
@@ -42,18 +43,16 @@ def acquire(
     quarantine_path: str,
     *,
     period: tuple[dt.date, dt.date] = SEARCH_PERIOD,
-    max_hits: int | None = None,
     with_fund_fields: bool = False,
     file_format: str = "parquet",
 ) -> DataFrame:
     """Replace the raw table with the named notices of `period` found on landed search pages.
 
     Hits carry no fund figures. `with_fund_fields` adds invented ones, so that the later stages
-    have something to work on. `max_hits` stops after that many hits, for a quick trial.
+    have something to work on.
     """
+    require_apart(spark, pages_path, raw_path, quarantine_path)
     hits = scan_pages(read_feed(spark, pages_path, "search_pages"), quarantine_path)
-    if max_hits is not None:
-        hits = hits.where(hits.hit_seq < max_hits)
     filings = filings_of_period(hits, *period)
     if with_fund_fields:
         filings = synthesis.backfill_fund_fields(filings, "ingest_seq")

@@ -17,7 +17,7 @@ def store_predictions(predictions: Predictions, output_dir: str) -> DataFrame:
     """Write a model's rows and its test result beside the baseline's; return the rows as stored."""
     scored = write_stage(predictions.scored, f"{output_dir}/predictions")
     stored = replace(predictions, scored=scored)
-    evaluation, path = stored.evaluation(), f"{output_dir}/evaluation"
+    evaluation, path = stored.evaluation(), f"{output_dir}/evaluation.json"
     exports.write_json_object(evaluation, path)
     result = exports.read_json(scored.sparkSession, path, evaluation.schema).first()
     log.info("test result: %s", result.asDict())

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from raisebook.errors import StatementError
 from raisebook.jobs.concurrency import side_by_side
 from raisebook.schemas import SERVING_TABLE
+from raisebook.sources.folders import require_apart
 from raisebook.sources.serving_table import read_serving
 from raisebook.sources.stage_tables import write_stage
 
@@ -36,6 +37,11 @@ def load_statements(folder: Traversable | None = None) -> dict[str, str]:
     return {re.sub(r"^\d+_|\.sql$", "", f.name): f.read_text(encoding="utf-8") for f in files}
 
 
+def load_rules(folder: Traversable | None = None) -> dict[str, str]:
+    """Like `load_statements`, for files that each hold the condition of a quality rule."""
+    return load_statements(folder or resources.files(__package__) / "saved_rules")
+
+
 def run_statements(
     spark: SparkSession,
     serving_path: str,
@@ -50,6 +56,7 @@ def run_statements(
     if unfit := [name for name in statements if not re.fullmatch(r"[^\W_][\w-]*", name)]:
         raise ValueError(f"a statement's name must also do as a folder name: {unfit}")
 
+    require_apart(spark, serving_path, results_dir)
     read_serving(spark, serving_path).createOrReplaceTempView(SERVING_TABLE)
     spark.sql(_ROUNDED_RATIO)
     runs = [

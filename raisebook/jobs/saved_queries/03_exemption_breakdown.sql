@@ -3,8 +3,7 @@ WITH exemptions AS (
     SELECT federal_exemption,
            count(*) AS filing_count,
            count(total_offering_amount) AS priced,
-           sum(total_offering_amount) AS sought,
-           sum(count(*)) OVER () AS all_filings
+           sum(total_offering_amount) AS sought
     FROM form_d
     WHERE quality_tier = 'Clean'
     GROUP BY federal_exemption
@@ -14,5 +13,5 @@ SELECT federal_exemption,
        rounded_ratio(sought, 1000000000) AS capital_raised_bn,
        rounded_ratio(sought, priced * 1000000) AS avg_offering_mn,
        rounded_ratio(100 * filing_count, all_filings) AS share_of_filings_pct
-FROM exemptions
+FROM (SELECT *, (SELECT sum(filing_count) FROM exemptions) AS all_filings FROM exemptions)
 ORDER BY filing_count DESC, federal_exemption

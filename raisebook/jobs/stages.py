@@ -5,19 +5,22 @@ Duplicates and outliers are judged on the whole table, so every stage replaces i
 
 import datetime as dt
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from raisebook.errors import RaisebookError
+from raisebook.functions.text import NULL_TOKENS
 from raisebook.jobs.concurrency import side_by_side
 from raisebook.operators import cleaning, serving
 from raisebook.operators.audit import QualityAudit
-from raisebook.operators.quality import flag_filings
-from raisebook.operators.reports import CapitalReports, bi_master_extract
+from raisebook.operators.quality import RULE_NAMES, flag_filings
+from raisebook.operators.reports import COMPARED_YEARS, CapitalReports, bi_master_extract
+from raisebook.operators.rule_library import checked_rules
 from raisebook.sources import exports
+from raisebook.sources.folders import require_apart
 from raisebook.sources.landing import require_columns
 from raisebook.sources.serving_table import DatabaseTable, read_serving, write_serving
 from raisebook.sources.stage_tables import read_cleaned, read_raw, write_stage
@@ -25,6 +28,7 @@ from raisebook.sources.stage_tables import read_cleaned, read_raw, write_stage
 log = logging.getLogger(__name__)
 
 EXTRACT = "bi_master_extract"
+SCORECARD_FILE = "quality_scorecard.json"
 
 # The exported reports, and the column in which each counts its filings.
 EXPORTED_REPORTS = {
@@ -49,15 +53,20 @@ def clean(
     as_of: dt.date,
     *,
     date_format: str | None = None,
+    null_tokens: Sequence[str] = NULL_TOKENS,
     input_format: str = "parquet",
     file_format: str = "parquet",
 ) -> DataFrame:
     """Replace the clean table, log what became of the rows, and return the table as stored."""
+    require_apart(spark, raw_path, clean_path)
     raw = read_raw(spark, raw_path, input_format)
     if date_format:
         raw = cleaning.with_iso_dates(raw, date_format)
-    stored = write_stage(cleaning.clean(raw, as_of), clean_path, file_format)
-    log.info("cleaned: %s", cleaning.cleaning_summary(raw, stored, as_of).first().asDict())
+    arrivals, outcomes = Observation(), Observation()
+    raw = raw.observe(arrivals, *cleaning.arrival_counts(as_of))
+    cleaned = cleaning.clean(raw, as_of, null_tokens).observe(outcomes, *cleaning.outcome_counts())
+    stored = write_stage(cleaned, clean_path, file_format)
+    log.info("cleaned: %s", arrivals.get | outcomes.get)
     return stored
 
 
@@ -67,25 +76,37 @@ def audit(
     flagged_path: str,
     reports_dir: str,
     *,
+    own_rules: Mapping[str, str] | None = None,
     input_format: str = "parquet",
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Replace the flagged table and the four audit outputs, and return the table as stored."""
+    """Replace the flagged table and the four audit outputs, and return the table as stored.
+
+    `own_rules` are named SQL conditions that count like the nine standard rules. A faulty one is
+    named in a `RuleError` before anything is written.
+    """
+    require_apart(spark, clean_path, flagged_path, reports_dir)
     cleaned = read_cleaned(spark, clean_path, input_format)
-    flagged = write_stage(flag_filings(cleaned), flagged_path, file_format)
-    found = QualityAudit.of(flagged).precomputed()
+    extra_rules = checked_rules(cleaned, own_rules or {})
+    flagged = write_stage(flag_filings(cleaned, extra_rules), flagged_path, file_format)
+    write_audit_outputs(QualityAudit.of(flagged, [*RULE_NAMES, *extra_rules]), reports_dir)
+    return flagged
+
+
+def write_audit_outputs(found: QualityAudit, reports_dir: str) -> None:
+    """Write three audit tables as `<name>.csv`, and the scorecard as one JSON object."""
+    found = found.precomputed()
     outputs = {
-        "quality_completeness": (exports.write_report_csv, found.completeness()),
-        "quality_issues": (exports.write_report_csv, found.issues()),
-        "quality_tier_distribution": (exports.write_report_csv, found.tier_distribution()),
-        "quality_scorecard": (exports.write_json_object, found.scorecard()),
+        "quality_completeness.csv": (exports.write_report_csv, found.completeness()),
+        "quality_issues.csv": (exports.write_report_csv, found.issues()),
+        "quality_tier_distribution.csv": (exports.write_report_csv, found.tier_distribution()),
+        SCORECARD_FILE: (exports.write_json_object, found.scorecard()),
     }
-    _write_all(spark, outputs, reports_dir)
-    return flagged
+    _write_all(found.counts.sparkSession, outputs, reports_dir)
 
 
 def read_scorecard(spark: SparkSession, reports_dir: str) -> DataFrame:
-    return exports.read_json(spark, f"{reports_dir}/quality_scorecard", SCORECARD_SCHEMA)
+    return exports.read_json(spark, f"{reports_dir}/{SCORECARD_FILE}", SCORECARD_SCHEMA)
 
 
 def publish(
@@ -101,6 +122,7 @@ def publish(
 
     With a `database`, the copy there is replaced and checked as well.
     """
+    require_apart(spark, flagged_path, serving_path)
     flagged = read_cleaned(spark, flagged_path, input_format)
     conformed = serving.conform(require_columns(flagged, ["quality_tier"], flagged_path))
     loaded = write_serving(conformed, serving_path, table_name)
@@ -119,22 +141,21 @@ def verify(loaded: DataFrame, source: DataFrame) -> None:
     log.info("loaded: %s", [tier.asDict() for tier in found])
 
 
-def export(spark: SparkSession, serving_path: str, reports_dir: str) -> DataFrame:
+def export(
+    spark: SparkSession,
+    serving_path: str,
+    reports_dir: str,
+    years: tuple[int, int] = COMPARED_YEARS,
+) -> DataFrame:
     """Write six reports, the key findings and the dashboard extract as CSV.
 
     Returns, from the written files, how many records and filings each report and the extract hold.
     """
-    published = read_serving(spark, serving_path)
-    capital = CapitalReports.of(published).precomputed()
-    reports = {name: getattr(capital, name)() for name in (*EXPORTED_REPORTS, "key_findings")}
-    outputs = {EXTRACT: (exports.write_csv, bi_master_extract(published))} | {
-        name: (exports.write_report_csv, report) for name, report in reports.items()
-    }
-    _write_all(spark, outputs, reports_dir)
+    require_apart(spark, serving_path, reports_dir)
+    written = write_reports(read_serving(spark, serving_path), reports_dir, years)
 
     def contents(name: str, filings: Column) -> DataFrame:
-        _, rows = outputs[name]
-        return exports.read_csv(spark, f"{reports_dir}/{name}", rows.schema).agg(
+        return written[name].agg(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
             F.coalesce(F.sum(filings), F.lit(0)).alias("filings_covered"),
@@ -144,8 +165,27 @@ def export(spark: SparkSession, serving_path: str, reports_dir: str) -> DataFram
     return reduce(DataFrame.unionByName, [*manifest, contents(EXTRACT, F.lit(1))])
 
 
+def write_reports(
+    published: DataFrame, reports_dir: str, years: tuple[int, int]
+) -> dict[str, DataFrame]:
+    """Write each report as `<name>.csv` and the extract as a folder; return them as written."""
+    spark, capital = published.sparkSession, CapitalReports.of(published).precomputed()
+    reports = {
+        name: getattr(capital, name)(*(years if name == "yoy_by_asset_class" else ()))
+        for name in (*EXPORTED_REPORTS, "key_findings")
+    }
+    outputs = {EXTRACT: (exports.write_csv, bi_master_extract(published))} | {
+        f"{name}.csv": (exports.write_report_csv, report) for name, report in reports.items()
+    }
+    _write_all(spark, outputs, reports_dir)
+    return {
+        name.removesuffix(".csv"): exports.read_csv(spark, f"{reports_dir}/{name}", rows.schema)
+        for name, (_, rows) in outputs.items()
+    }
+
+
 def read_key_findings(spark: SparkSession, reports_dir: str) -> DataFrame:
-    return exports.read_csv(spark, f"{reports_dir}/key_findings")
+    return exports.read_csv(spark, f"{reports_dir}/key_findings.csv")
 
 
 def _write_all(

@@ -129,15 +129,21 @@ class QualityAudit:
         ).orderBy(F.desc("record_count"), "quality_tier")
 
     def scorecard(self) -> DataFrame:
-        """One weighted score with a grade. The mean completeness enters it unrounded."""
+        """One weighted score with a grade.
+
+        The mean completeness enters it unrounded, and an absent column counts as 0 in that mean.
+        """
         total = _total("records")
 
         def rate(part: Column) -> Column:
             return rounded_ratio(part * 100, total)
 
+        populated = [
+            _total(field) if field in self.counts.columns else F.lit(0) for field in REQUIRED_FIELDS
+        ]
         rates = self.counts.agg(
             total.alias("total_records"),
-            sum(rate(_total(field)) for field in REQUIRED_FIELDS).alias("completeness_sum"),
+            sum(map(rate, populated)).alias("completeness_sum"),
             rate(_total(F.when(F.col("quality_tier") == CLEAN, F.col("records")))).alias("clean"),
             rate(total - _total("duplicate_filing")).alias("duplicate_free"),
         )

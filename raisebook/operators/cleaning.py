@@ -1,25 +1,28 @@
 """Standardising raw filings. Only unusable dates remove a row; other faults are flagged."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raisebook.functions import dates, labels, numbers, text
-from raisebook.operators.duplicates import flag_duplicates
+from raisebook.operators.duplicates import DUPLICATE_KEY, flag_duplicates
 from raisebook.operators.outliers import exact_threshold, flag_outliers
 from raisebook.scaling.rows import split_generated_code
 from raisebook.schemas import CLEAN_COLUMNS, TEXT_FIELDS
+from raisebook.workspace import staged
 
 _AMOUNTS = ("total_offering_amount", "amount_sold")
 
-# These fields are parsed, which turns a null token into null like any other unreadable text.
+# These fields are parsed, which turns the usual null tokens into null like any unreadable text.
 _PARSED_FIELDS = ("filing_date", *_AMOUNTS, "num_investors")
 
 
-def without_null_tokens(raw: DataFrame, fields: Iterable[str] = TEXT_FIELDS) -> DataFrame:
+def without_null_tokens(
+    raw: DataFrame, fields: Iterable[str] = TEXT_FIELDS, tokens: Sequence[str] = text.NULL_TOKENS
+) -> DataFrame:
     """Read those `fields` that are present as text, with placeholders such as `N/A` as null."""
-    return raw.withColumns(text.nulled_tokens(name for name in fields if name in raw.columns))
+    return raw.withColumns(text.nulled_tokens((n for n in fields if n in raw.columns), tokens))
 
 
 def with_iso_dates(raw: DataFrame, pattern: str) -> DataFrame:
@@ -80,9 +83,17 @@ def classify(filings: DataFrame) -> DataFrame:
     )
 
 
-def standardise(raw: DataFrame, as_of: dates.AsOf) -> DataFrame:
+def standardise(
+    raw: DataFrame, as_of: dates.AsOf, null_tokens: Sequence[str] = text.NULL_TOKENS
+) -> DataFrame:
     """Every cleaning step that looks at one row only. It shuffles nothing and works on streams."""
-    return classify(standardise_amounts(split_generated_code(_dated_and_named(raw, as_of))))
+    if unusual := [token for token in null_tokens if token not in text.NULL_TOKENS]:
+        raw = without_null_tokens(raw, _PARSED_FIELDS, unusual)
+    dated = split_generated_code(keep_usable_dates(raw, as_of))
+    unparsed = [name for name in TEXT_FIELDS if name not in _PARSED_FIELDS]
+    named = standardise_names(without_null_tokens(dated, unparsed, null_tokens))
+    labelled = named.withColumns(dates.calendar_columns(F.col("filing_date")))
+    return classify(standardise_amounts(split_generated_code(labelled)))
 
 
 def outlier_threshold(raw: DataFrame, as_of: dates.AsOf) -> float | None:
@@ -92,16 +103,21 @@ def outlier_threshold(raw: DataFrame, as_of: dates.AsOf) -> float | None:
     return exact_threshold(kept.select(offering.alias("total_offering_amount")))
 
 
-def clean(raw: DataFrame, as_of: dates.AsOf) -> DataFrame:
+def clean(
+    raw: DataFrame, as_of: dates.AsOf, null_tokens: Sequence[str] = text.NULL_TOKENS
+) -> DataFrame:
     """Standardise, then flag duplicates and outliers among the rows that were kept.
 
-    Only the outlier threshold is computed at once. Columns that cleaning does not know follow the
-    clean ones.
+    The few columns that both flags rest on are computed at once and stored, so the costly name key
+    is derived a single time. Columns that cleaning does not know follow the clean ones.
     """
-    # Flagging duplicates needs the rows partitioned like this, and they are narrowest while raw.
-    filings = standardise(raw.repartition("ingest_seq"), as_of)
-    filings = flag_duplicates(filings, among=_dated_and_named(raw, as_of))
-    filings = flag_outliers(filings, outlier_threshold(raw, as_of))
+    deciding = ["ingest_seq", *DUPLICATE_KEY, "total_offering_amount"]
+    keys = staged(standardise(raw, as_of, null_tokens).select(*deciding), "name-keys")
+    verdicts = flag_duplicates(keys).select("ingest_seq", "issuer_name_clean", "is_duplicate")
+    # The join needs the rows partitioned like this, and they are narrowest while raw.
+    values = standardise(raw.repartition("ingest_seq"), as_of, null_tokens)
+    filings = values.drop("issuer_name_clean", "is_duplicate").join(verdicts, "ingest_seq")
+    filings = flag_outliers(filings, exact_threshold(keys))
     known = [name for name in CLEAN_COLUMNS if name in filings.columns]
     return filings.select(*known, *[name for name in filings.columns if name not in known])
 
@@ -113,27 +129,31 @@ def with_known_issuer(filings: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_summary(raw: DataFrame, cleaned: DataFrame, as_of: dates.AsOf) -> DataFrame:
-    """One row that accounts for a run: rows in, rows dropped and why, rows out and their flags."""
+def arrival_counts(as_of: dates.AsOf) -> list[Column]:
+    """Aggregates over raw filings: how many there are, and how many cleaning drops and why."""
     status = dates.date_status(dates.parse_date(_as_text("filing_date")), as_of)
-    both = raw.select(status.alias("status")).unionByName(
-        cleaned.select("is_duplicate", "is_outlier_offering"), allowMissingColumns=True
-    )
-    return both.agg(
-        F.count("status").alias("rows_in"),
-        F.count_if(F.col("status") == dates.INVALID).alias("invalid_dates"),
-        F.count_if(F.col("status") == dates.FUTURE).alias("future_dates"),
-        F.count("is_duplicate").alias("rows_out"),
+    return [
+        F.count("*").alias("rows_in"),
+        F.count_if(status == dates.INVALID).alias("invalid_dates"),
+        F.count_if(status == dates.FUTURE).alias("future_dates"),
+    ]
+
+
+def outcome_counts() -> list[Column]:
+    """Aggregates over clean filings: how many there are, and how many bear each flag."""
+    return [
+        F.count("*").alias("rows_out"),
         F.count_if("is_duplicate").alias("duplicates"),
         F.count_if("is_outlier_offering").alias("outliers"),
-    )
+    ]
 
 
-def _dated_and_named(raw: DataFrame, as_of: dates.AsOf) -> DataFrame:
-    """The part of standardising that the duplicate key needs."""
-    dated = split_generated_code(keep_usable_dates(raw, as_of))
-    worded = without_null_tokens(dated, (n for n in TEXT_FIELDS if n not in _PARSED_FIELDS))
-    return standardise_names(worded).withColumns(dates.calendar_columns(F.col("filing_date")))
+def cleaning_summary(raw: DataFrame, cleaned: DataFrame, as_of: dates.AsOf) -> DataFrame:
+    """One row that accounts for a run: rows in, rows dropped and why, rows out and their flags."""
+    halves = raw.agg(*arrival_counts(as_of)).unionByName(
+        cleaned.agg(*outcome_counts()), allowMissingColumns=True
+    )
+    return halves.agg(*[F.max(name).alias(name) for name in halves.columns])
 
 
 def _as_text(name: str) -> Column:

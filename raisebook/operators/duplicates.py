@@ -63,9 +63,12 @@ def duplicate_causes(filings: DataFrame) -> DataFrame:
 
     A duplicate is compared with the first arrival of its group. Causes are tested in order: the
     same accession number, no name key, an unknown issuer, another issuer, an amendment.
+
+    `filings` are judged singly. Only those without another issue add capital, since no report
+    would count the others even if they were not duplicates.
     """
     traits = ["accession_number", "issuer_id", "form_type"]
-    offering = to_money(F.col("total_offering_amount"))
+    offering = F.when(~F.col("has_any_issue"), to_money(F.col("total_offering_amount")))
     variants = checkpointed(
         filings.withColumn("issuer_id", issuer_id(F.col("cik")))
         .groupBy(*DUPLICATE_KEY, *traits)

@@ -5,9 +5,16 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from raisebook.functions.labels import OTHER, UNCLASSIFIED
+from raisebook.functions.dates import calendar_columns
+from raisebook.functions.labels import (
+    ASSET_CLASSES,
+    OTHER,
+    UNCLASSIFIED,
+    fund_size_bucket,
+    investor_bucket,
+)
 from raisebook.functions.text import is_filled
-from raisebook.operators.duplicates import flag_duplicates, without_duplicates
+from raisebook.operators.duplicates import DUPLICATE_KEY, flag_duplicates, without_duplicates
 from raisebook.operators.outliers import flag_outliers
 
 CLEAN = "Clean"
@@ -30,6 +37,15 @@ RULE_NAMES = (
 # The rules that need the whole table, and the flags in which cleaning has answered them.
 TABLE_RULES = {"duplicate_filing": "is_duplicate", "outlier_offering_amount": "is_outlier_offering"}
 
+_FIGURES = (
+    "ingest_seq",
+    "filing_date",
+    "total_offering_amount",
+    "amount_sold",
+    "pct_capital_raised",
+    "num_investors",
+)
+
 
 def row_rules() -> dict[str, Column]:
     """The rules that one standardised filing can answer alone; none is ever null.
@@ -69,18 +85,41 @@ def judge(filings: DataFrame, outlier_threshold: float | None) -> DataFrame:
 
     The row rules are answered before the shuffle, so flags travel instead of the text they judge.
     """
-    return _with_tier(flag_duplicates(_judged_singly(filings, outlier_threshold)), RULE_NAMES)
+    return _with_tier(flag_duplicates(_with_row_verdicts(filings, outlier_threshold)), RULE_NAMES)
+
+
+def judge_singly(filings: DataFrame, outlier_threshold: float | None) -> DataFrame:
+    """Like `judge`, but without the rule on duplicates, and so without a shuffle."""
+    return _with_tier(_with_row_verdicts(filings, outlier_threshold), RULE_NAMES)
 
 
 def faultless(filings: DataFrame, outlier_threshold: float | None) -> DataFrame:
-    """The Clean rows among those of `judge`, with one shuffle and no join.
+    """The Clean rows among those of `judge`. Faulty rows are dropped before the join."""
+    sound = clean_tier(judge_singly(filings, outlier_threshold))
+    return flag_duplicates(sound, among=filings).where("NOT is_duplicate")
+
 
-    A Clean row is always the first of its duplicate group, so the others need not be kept.
+def faultless_figures(filings: DataFrame, outlier_threshold: float | None) -> DataFrame:
+    """The duplicate key, figures and labels of the Clean rows, with one shuffle and no join.
+
+    A Clean row is always the first of its duplicate group, so the others need not be kept. Text
+    would make Spark sort to find it, so only numbers travel and the labels are derived again.
     """
-    firsts = without_duplicates(_with_tier(_judged_singly(filings, outlier_threshold), RULE_NAMES))
-    return firsts.where("NOT has_any_issue").withColumns(
-        {"is_duplicate": F.lit(False), "quality_tier": F.lit(CLEAN)}
+    classes = F.lit([*ASSET_CLASSES, OTHER])
+    numbers = judge_singly(filings, outlier_threshold).select(
+        *DUPLICATE_KEY,
+        *_FIGURES,
+        "has_any_issue",
+        F.array_position(classes, F.col("asset_class_group")).cast("int").alias("class_no"),
     )
+    labels = calendar_columns(F.col("filing_date")) | {
+        "asset_class_group": F.element_at(classes, F.col("class_no")),
+        "fund_size_bucket": fund_size_bucket(F.col("total_offering_amount")),
+        "investor_bucket": investor_bucket(F.col("num_investors")),
+        "quality_tier": F.lit(CLEAN),
+    }
+    firsts = without_duplicates(numbers).where("NOT has_any_issue")
+    return firsts.withColumns(labels).drop("class_no")
 
 
 def clean_tier(filings: DataFrame) -> DataFrame:
@@ -93,7 +132,7 @@ def severity(rate_pct: Column) -> Column:
     return F.when(rate_pct > 10, "HIGH").when(rate_pct > 3, "MEDIUM").when(rate_pct <= 3, "LOW")
 
 
-def _judged_singly(filings: DataFrame, outlier_threshold: float | None) -> DataFrame:
+def _with_row_verdicts(filings: DataFrame, outlier_threshold: float | None) -> DataFrame:
     """Add every verdict but the one on duplicates."""
     return flag_outliers(filings, outlier_threshold).withColumns(row_rules())
 

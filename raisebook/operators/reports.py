@@ -14,6 +14,9 @@ from raisebook.functions.numbers import billions, millions, percent
 from raisebook.operators.quality import clean_tier
 from raisebook.workspace import checkpointed
 
+# The first and last year of the year-on-year report, unless others are asked for.
+COMPARED_YEARS = (2022, 2024)
+
 EXTRACT_COLUMNS = (
     "issuer_name",
     "filing_date",
@@ -80,21 +83,23 @@ class CapitalReports:
         ).orderBy("filing_quarter")
 
     def capital_by_asset_class(self) -> DataFrame:
+        keys = ["asset_class_group", "fund_type"]
         return self._report(
-            ["asset_class_group", "fund_type"],
+            keys,
             fund_count=F.col("filings"),
             total_capital_bn=billions(F.col("sought")),
             avg_fund_size_mn=_average_size(),
-            pct_of_total_capital=_share("sought"),
+            pct_of_total_capital=percent(F.col("sought"), self._grand_total(keys)["sought"]),
         ).orderBy(F.desc("total_capital_bn"), "asset_class_group", "fund_type")
 
     def exemption_breakdown(self) -> DataFrame:
+        keys = ["federal_exemption"]
         return self._report(
-            ["federal_exemption"],
+            keys,
             filing_count=F.col("filings"),
             capital_raised_bn=billions(F.col("sought")),
             avg_offering_mn=_average_size(),
-            share_of_filings_pct=_share("filings"),
+            share_of_filings_pct=percent(F.col("filings"), self._grand_total(keys)["filings"]),
         ).orderBy(F.desc("filing_count"), "federal_exemption")
 
     def fund_size_distribution(self) -> DataFrame:
@@ -115,7 +120,9 @@ class CapitalReports:
             pct_of_total_capital=_share("sought"),
         ).orderBy(F.desc("capital_raised_bn"), "investor_bucket")
 
-    def yoy_by_asset_class(self, first_year: int = 2022, last_year: int = 2024) -> DataFrame:
+    def yoy_by_asset_class(
+        self, first_year: int = COMPARED_YEARS[0], last_year: int = COMPARED_YEARS[1]
+    ) -> DataFrame:
         report = self._report(
             ["filing_year", "asset_class_group"],
             fund_count=F.col("filings"),
@@ -175,6 +182,14 @@ class CapitalReports:
     def _by(self, *keys: str) -> DataFrame:
         return self.totals.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _MEASURES])
 
+    def _grand_total(self, keys: list[str]) -> Column:
+        """The totals of a report keyed by free text, which may have any number of rows.
+
+        They are summed from the report's own aggregate, so Spark reuses its shuffle.
+        """
+        sums = [F.sum(name).alias(name) for name in ("filings", "priced", "sought")]
+        return self._by(*keys).agg(F.struct(*sums)).scalar()
+
     def _report(self, keys: list[str], **figures: Column) -> DataFrame:
         return self._by(*keys).select(*keys, *[value.alias(n) for n, value in figures.items()])
 
@@ -184,7 +199,7 @@ def _average_size() -> Column:
 
 
 def _share(measure: str) -> Column:
-    """A report row's share of the total. The window sees the report's rows, not the filings."""
+    """A bucket's share of the total. The window sees one row for each of the few buckets."""
     return percent(F.col(measure), F.sum(measure).over(Window.partitionBy()))
 
 
@@ -210,13 +225,24 @@ def close_rate_by_asset_class(serving: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_filing_groups(serving: DataFrame, top: int = 20) -> DataFrame:
-    """The issuer names, as filed, with the most filings in one quarter under one exemption."""
+def duplicate_filing_groups(
+    serving: DataFrame, top: int = 20, *, ignore_case: bool = False
+) -> DataFrame:
+    """The issuer names, as filed, with the most filings in one quarter under one exemption.
+
+    With `ignore_case`, spellings that differ only in case or accents count under the smallest.
+    """
     keys = ("issuer_name", "filing_quarter", "federal_exemption")
+    groups = serving.groupBy(*keys).agg(
+        F.count("*").alias("filing_count"), F.sum("total_offering_amount").alias("offered")
+    )
+    if ignore_case:
+        groups = groups.groupBy(*[F.collate(key, "UNICODE_CI_AI") for key in keys]).agg(
+            *[F.min(key).alias(key) for key in keys],
+            *[F.sum(name).alias(name) for name in ("filing_count", "offered")],
+        )
     return (
-        serving.groupBy(*keys)
-        .agg(F.count("*").alias("filing_count"), F.sum("total_offering_amount").alias("offered"))
-        .where("filing_count > 1")
+        groups.where("filing_count > 1")
         .orderBy(F.desc("filing_count"), *[F.asc_nulls_last(key) for key in keys])
         .limit(top)
         .select(*keys, "filing_count", millions(F.col("offered")).alias("total_offered_mn"))

@@ -55,8 +55,9 @@ def time_to_close(filings: DataFrame) -> DataFrame:
     """How many offerings sold out, and how long that took, per vintage year and asset class.
 
     An offering is an original notice with its amendments, and takes its year and class from the
-    original. It closes with the first notice that reports a positive offering as fully sold. The
-    days are those of the offerings that closed on a later day than they were announced.
+    original. It closes with the first notice that reports a positive offering as fully sold. Most
+    are sold out on the day they are announced, so there is one median of all that closed and one
+    of those that closed later.
     """
     sold_out = F.expr("amount_sold = total_offering_amount AND amount_sold > 0")
     notices = _notices(filings.withColumn("sold_out", sold_out), "asset_class_group", "sold_out")
@@ -77,21 +78,34 @@ def time_to_close(filings: DataFrame) -> DataFrame:
         F.count_if(F.col("days") == 0).alias("closed_at_once"),
         F.count(later).alias("closed_later"),
         percent(F.count("days"), F.count("*")).alias("closed_pct"),
-        F.median(later).alias("median_days_to_close"),
+        F.median("days").alias("median_days_to_close"),
+        F.median(later).alias("median_days_if_closed_later"),
     )
 
 
-def issuer_retention(filings: DataFrame) -> DataFrame:
-    """Of the issuers that first filed in a year, how many file in each later year."""
-    cohort_size = F.max("active_issuers").over(Window.partitionBy("first_year"))
-    return (
-        with_known_issuer(filings)
+def issuer_retention(filings: DataFrame, last_year: int) -> DataFrame:
+    """Of the issuers that first filed in a year, how many file in each year up to `last_year`.
+
+    A year in which none of them came back has a row with 0.
+    """
+    by_year = F.map_from_entries(F.collect_list(F.struct("filing_year", "count")))
+    cohorts = (
+        with_known_issuer(filings.where(F.col("filing_year") <= last_year))
         .select("issuer_id", "filing_year")
         .distinct()
         .withColumn("first_year", F.min("filing_year").over(Window.partitionBy("issuer_id")))
         .groupBy("first_year", "filing_year")
-        .agg(F.count("*").alias("active_issuers"))
-        .withColumn("retained_pct", percent(F.col("active_issuers"), cohort_size))
+        .count()
+        .groupBy("first_year")
+        .agg(by_year.alias("by_year"))
+    )
+    years = F.sequence("first_year", F.lit(last_year))
+    active = F.coalesce(F.try_element_at("by_year", F.col("filing_year")), F.lit(0))
+    return cohorts.withColumn("filing_year", F.explode(years)).select(
+        "first_year",
+        "filing_year",
+        active.alias("active_issuers"),
+        percent(active, F.element_at("by_year", F.col("first_year"))).alias("retained_pct"),
     )
 
 

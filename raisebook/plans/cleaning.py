@@ -58,7 +58,7 @@ def flag_duplicates(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 def duplicate_causes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Duplicates per quarter by cause: resent, amended, or a different issuer of the same name."""
-    return duplicates.duplicate_causes(inputs.standardised(spark, data_dir, as_of))
+    return duplicates.duplicate_causes(inputs.judged_singly(spark, data_dir, as_of))
 
 
 def consolidate_duplicates(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -90,8 +90,8 @@ def peer_outlier_trimming(spark: SparkSession, data_dir: str, as_of: date = AS_O
 
 def cleaning_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Rows in, rows dropped and why, rows out, duplicates and outliers."""
-    raw = inputs.raw(spark, data_dir)
-    return cleaning.cleaning_summary(raw, cleaning.clean(raw, as_of), as_of)
+    flagged = inputs.judged(spark, data_dir, as_of)
+    return cleaning.cleaning_summary(inputs.raw(spark, data_dir), flagged, as_of)
 
 
 def _outlier_flags(filings: DataFrame, threshold: float | None) -> DataFrame:

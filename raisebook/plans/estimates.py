@@ -78,4 +78,4 @@ def forecast_monthly_filings(spark: SparkSession, data_dir: str, as_of: date = A
 
 def fit_fund_type_parameters(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each fund type's log-normal size distribution, and how its investor count grows with size."""
-    return fund_parameters.fit_fund_type_parameters(inputs.cleaned(spark, data_dir, as_of))
+    return fund_parameters.fit_fund_type_parameters(inputs.judged(spark, data_dir, as_of))

@@ -12,10 +12,17 @@ from raisebook.operators.cleaning import (
     standardise_names,
     without_null_tokens,
 )
-from raisebook.operators.quality import faultless, flag_filings, judge
+from raisebook.operators.quality import (
+    faultless,
+    faultless_figures,
+    flag_filings,
+    judge,
+    judge_singly,
+)
 from raisebook.operators.serving import conform
 from raisebook.sources.issuer_profiles import current_profiles, parse_fetches
-from raisebook.sources.landing import landed_path, read_landed, spread_if_small
+from raisebook.sources.landing import landed_path, read_landed
+from raisebook.sources.stage_tables import read_raw
 from raisebook.workspace import new_output_folder
 
 # Plans default to the end of the last closed year rather than the clock, so that they repeat.
@@ -27,7 +34,8 @@ def output(spark: SparkSession, output_dir: str | None) -> Layout:
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_landed(spark, data_dir, "raw_filings")
+    """The landed filings. Only the columns that cleaning needs have to be there."""
+    return read_raw(spark, landed_path(data_dir, "raw_filings"))
 
 
 def raw_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,13 +45,12 @@ def raw_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def named(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row, whatever its date, with its trimmed name and name key."""
-    filings = _spread(raw(spark, data_dir), data_dir)
-    return standardise_names(without_null_tokens(filings, ["issuer_name"]))
+    return standardise_names(without_null_tokens(raw(spark, data_dir), ["issuer_name"]))
 
 
 def standardised(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
     """Cleaned values without the table-wide flags, which cost a shuffle and further passes."""
-    return standardise(_spread(raw(spark, data_dir), data_dir), as_of)
+    return standardise(raw(spark, data_dir), as_of)
 
 
 def cleaned(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
@@ -59,11 +66,21 @@ def judged(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
     return judge(*_to_judge(spark, data_dir, as_of))
 
 
+def judged_singly(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
+    """The flagged rows as they would be if no filing were a duplicate."""
+    return judge_singly(*_to_judge(spark, data_dir, as_of))
+
+
 def market(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
     """The Clean serving rows, for plans that look at no others."""
     return conform(faultless(*_to_judge(spark, data_dir, as_of)))
 
 
+def market_figures(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
+    """The Clean serving rows without ids, name, fund type, form and state, from a single scan."""
+    return conform(faultless_figures(*_to_judge(spark, data_dir, as_of)))
+
+
 def serving(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
     return conform(flagged(spark, data_dir, as_of))
 
@@ -80,8 +97,4 @@ def profiles(spark: SparkSession, data_dir: str, *, with_listed_filings: bool =
 
 def _to_judge(spark: SparkSession, data_dir: str, as_of: dt.date) -> tuple[DataFrame, float | None]:
     filings = raw(spark, data_dir)
-    return standardise(_spread(filings, data_dir), as_of), outlier_threshold(filings, as_of)
-
-
-def _spread(filings: DataFrame, data_dir: str) -> DataFrame:
-    return spread_if_small(filings, landed_path(data_dir, "raw_filings"), "ingest_seq")
+    return standardise(filings, as_of), outlier_threshold(filings, as_of)

@@ -81,7 +81,7 @@ def time_to_close(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
 
 def issuer_retention(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How many of each year's first-time issuers come back to the market in later years."""
-    return timelines.issuer_retention(inputs.standardised(spark, data_dir, as_of))
+    return timelines.issuer_retention(inputs.standardised(spark, data_dir, as_of), as_of.year)
 
 
 def issuer_trailing_activity(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -6,13 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raisebook.jobs import chain, query_library, stages
+from raisebook.jobs import chain, query_library, release, stages
 from raisebook.operators.serving import load_summary
 from raisebook.plans import inputs
 from raisebook.plans.inputs import AS_OF
 from raisebook.schemas import SERVING_TABLE
 from raisebook.sources.exports import read_csv
-from raisebook.sources.landing import landed_path, read_landed
+from raisebook.sources.landing import landed_path
 from raisebook.sources.serving_table import write_serving
 from raisebook.sources.stage_tables import read_cleaned, write_stage
 
@@ -51,6 +51,19 @@ def export_reports(
     return stages.export(spark, out.serving, out.reports)
 
 
+def release_reports(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    output_dir: str | None = None,
+    years: tuple[int, int] = (2021, 2025),
+) -> DataFrame:
+    """Release the reports as of the last year's end and then anew; return the changed figures."""
+    raw_path, folder = landed_path(data_dir, "raw_filings"), inputs.output(spark, output_dir).root
+    release.release(spark, raw_path, folder, date(as_of.year - 1, 12, 31), years)
+    return release.release(spark, raw_path, folder, as_of, years)
+
+
 def run_query_library(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
@@ -76,7 +89,7 @@ def run_all_stages(
             F.count_if("missing_exemption_type").alias("missing_exemptions"),
         )
     )
-    exported = read_csv(spark, f"{out.reports}/fundraising_by_quarter").select(
+    exported = read_csv(spark, f"{out.reports}/fundraising_by_quarter.csv").select(
         "filing_quarter",
         F.col("total_filings").cast("long").alias("clean_count"),
         F.col("capital_raised_bn").cast("double"),
@@ -90,5 +103,5 @@ def csv_files_to_scorecard(
 ) -> DataFrame:
     """Run every stage on the delivered CSV files; return the scorecard that the audit wrote."""
     out = inputs.output(spark, output_dir)
-    chain.run_from_files(read_landed(spark, data_dir, "filing_files"), out, as_of)
+    chain.run_from_files(spark, landed_path(data_dir, "filing_files"), out, as_of)
     return stages.read_scorecard(spark, out.reports)

@@ -4,15 +4,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from raisebook.jobs import stages
-from raisebook.operators import audit, profiling, states
+from raisebook.jobs import query_library, remediation, stages
+from raisebook.operators import audit, detection, profiling, rule_library, states, synthesis
 from raisebook.operators.audit import QualityAudit
+from raisebook.operators.cleaning import clean
 from raisebook.operators.quality import RULE_NAMES, flag_filings
 from raisebook.operators.serving import conform
 from raisebook.plans import inputs
 from raisebook.plans.inputs import AS_OF
-from raisebook.sources.landing import read_landed
+from raisebook.schemas import CLEANING_INPUTS
+from raisebook.sources.landing import landed_path, read_landed
 from raisebook.sources.stage_tables import write_stage
+from raisebook.workspace import staged
 
 
 def audit_filings(
@@ -25,6 +28,33 @@ def audit_filings(
     return flagged.select("ingest_seq", *RULE_NAMES, "has_any_issue", "quality_tier")
 
 
+def run_rule_library(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """Audit with the saved rules beside the nine standard ones; return each rule's toll by tier."""
+    out, rules = inputs.output(spark, output_dir), query_library.load_rules()
+    write_stage(inputs.cleaned(spark, data_dir, as_of), out.clean)
+    flagged = stages.audit(spark, out.clean, out.flagged, out.reports, own_rules=rules)
+    return rule_library.rule_summary(flagged, list(rules))
+
+
+def remediate_filings(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """Repair amounts, dates and gaps into a copy; return each filing's tier before and after."""
+    out = inputs.output(spark, output_dir)
+    return remediation.remediate(spark, landed_path(data_dir, "raw_filings"), out.root, as_of)
+
+
+def defect_detection_rates(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How many planted defects of each kind the ordinary cleaning and audit catch."""
+    raw = inputs.raw(spark, data_dir).select(*CLEANING_INPUTS)
+    marked = staged(synthesis.inject_defects(raw), "planted-defects")
+    unmarked = marked.select(*raw.columns)
+    before, after = (flag_filings(clean(rows, as_of)) for rows in (raw, unmarked))
+    return detection.detection_rates(marked, before, after)
+
+
 def quality_completeness(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How fully each of sixteen required and optional fields is populated after cleaning."""
     return QualityAudit.of(flag_filings(inputs.standardised(spark, data_dir, as_of))).completeness()

@@ -5,14 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from raisebook.operators import market, reports, serving
-from raisebook.operators.reports import CapitalReports
+from raisebook.operators.reports import COMPARED_YEARS, CapitalReports
 from raisebook.plans import inputs
 from raisebook.plans.inputs import AS_OF
 
 
 def fundraising_by_quarter(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Clean filings, capital sought, average size, capital closed and close rate per quarter."""
-    return CapitalReports.of(inputs.market(spark, data_dir, as_of)).fundraising_by_quarter()
+    return CapitalReports.of(inputs.market_figures(spark, data_dir, as_of)).fundraising_by_quarter()
 
 
 def capital_by_asset_class(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -22,22 +22,25 @@ def capital_by_asset_class(spark: SparkSession, data_dir: str, as_of: date = AS_
 
 def exemption_breakdown(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Filings and capital per federal exemption, with its share of filings."""
-    return CapitalReports.of(inputs.market(spark, data_dir, as_of)).exemption_breakdown()
+    return CapitalReports.of(inputs.market_figures(spark, data_dir, as_of)).exemption_breakdown()
 
 
 def fund_size_distribution(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How funds and capital divide among the size buckets."""
-    return CapitalReports.of(inputs.market(spark, data_dir, as_of)).fund_size_distribution()
+    return CapitalReports.of(inputs.market_figures(spark, data_dir, as_of)).fund_size_distribution()
 
 
 def investor_concentration(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Capital by size of the investor base."""
-    return CapitalReports.of(inputs.market(spark, data_dir, as_of)).investor_concentration()
+    return CapitalReports.of(inputs.market_figures(spark, data_dir, as_of)).investor_concentration()
 
 
-def yoy_by_asset_class(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Funds, capital and average size per asset class, for each of the years 2022 to 2024."""
-    return CapitalReports.of(inputs.market(spark, data_dir, as_of)).yoy_by_asset_class()
+def yoy_by_asset_class(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, years: tuple[int, int] = COMPARED_YEARS
+) -> DataFrame:
+    """Funds, capital and average size per asset class and year, by default from 2022 to 2024."""
+    capital = CapitalReports.of(inputs.market_figures(spark, data_dir, as_of))
+    return capital.yoy_by_asset_class(*years)
 
 
 def vintage_cohorts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -60,9 +63,12 @@ def top_fundraises(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
     return reports.top_fundraises(inputs.market(spark, data_dir, as_of))
 
 
-def duplicate_filing_groups(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def duplicate_filing_groups(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, ignore_case: bool = False
+) -> DataFrame:
     """The twenty issuer, quarter and exemption groups with the most filings."""
-    return reports.duplicate_filing_groups(inputs.serving_values(spark, data_dir, as_of))
+    filings = inputs.serving_values(spark, data_dir, as_of)
+    return reports.duplicate_filing_groups(filings, ignore_case=ignore_case)
 
 
 def field_completeness_check(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -82,12 +88,12 @@ def dashboard_cube(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
 
 def quarterly_growth(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Quarterly and yearly growth of capital per asset class, with a trailing yearly total."""
-    return market.quarterly_growth(inputs.market(spark, data_dir, as_of))
+    return market.quarterly_growth(inputs.market_figures(spark, data_dir, as_of))
 
 
 def capital_pareto_curve(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How much capital the largest offerings hold, and the Gini coefficient, per asset class."""
-    return market.capital_pareto_curve(inputs.market(spark, data_dir, as_of))
+    return market.capital_pareto_curve(inputs.market_figures(spark, data_dir, as_of))
 
 
 def issuer_league_table(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -8,7 +8,8 @@ SELECT d.filing_quarter,
             WHEN d.form_type = 'D/A' THEN 'amendment'
             ELSE 'further_notice' END AS cause,
        count(*) AS duplicates,
-       coalesce(sum(s.total_offering_amount), 0) AS capital_sought
+       coalesce(sum(s.total_offering_amount) FILTER (s.quality_tier = 'Minor Issues'), 0)
+           AS capital_sought
 FROM filings d
 JOIN publish_serving_table s USING (ingest_seq)
 JOIN flag_duplicates USING (ingest_seq)

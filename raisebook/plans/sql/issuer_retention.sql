@@ -8,5 +8,6 @@ cohorts AS (SELECT first_year, count(DISTINCT issuer_id) AS size FROM filings GR
 SELECT first_year, filing_year,
        count(DISTINCT issuer_id) AS active_issuers,
        ((20000 * active_issuers + size) // (2 * size)) / 100 AS retained_pct
-FROM filings JOIN cohorts USING (first_year)
+FROM (SELECT *, unnest(range(first_year, 2026))::INT AS filing_year FROM cohorts)
+LEFT JOIN filings USING (first_year, filing_year)
 GROUP BY first_year, filing_year, size

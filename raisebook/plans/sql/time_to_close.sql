@@ -10,7 +10,8 @@ SELECT filing_year AS vintage_year, asset_class_group,
        count(*) FILTER (closed_on = filing_date) AS closed_at_once,
        count(*) FILTER (closed_on > filing_date) AS closed_later,
        ((20000 * count(closed_on) + count(*)) // (2 * count(*))) / 100 AS closed_pct,
-       median(nullif(closed_on - filing_date, 0)) AS median_days_to_close
+       median(closed_on - filing_date) AS median_days_to_close,
+       median(nullif(closed_on - filing_date, 0)) AS median_days_if_closed_later
 FROM notices LEFT JOIN closings ON chain = ingest_seq
 WHERE form_type = 'D'
 GROUP BY ALL

@@ -23,14 +23,16 @@ def with_ordered_columns(
     *,
     within: Sequence[str] = (),
     sum_before: Mapping[str, Column] | None = None,
+    last_before: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
     following: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add columns that depend on a row's place in its group, as `within` and `order` define it.
 
     `order` is ascending and must tell the rows of a group apart. Each mapping names new columns:
-    `sum_before` totals a value over the earlier rows (0 on the first), while `previous` and
-    `following` take a value from the neighbouring row (null where there is none).
+    `sum_before` totals a value over the earlier rows (0 on the first) and `last_before` takes
+    their last one that is not null, while `previous` and `following` take a value from the
+    neighbouring row. Those three give null where there is none.
     """
     # Range bounds come from a sample, so the blocks are stored: every reader must see the same.
     blocks = checkpointed(
@@ -47,6 +49,11 @@ def with_ordered_columns(
         carried[name] = F.sum(name).over(across_blocks.rowsBetween(*earlier))
         local = F.sum(value).over(in_block.rowsBetween(*earlier))
         final[name] = F.coalesce(name, F.lit(0)) + F.coalesce(local, F.lit(0))
+    for name, value in (last_before or {}).items():
+        summary[name] = F.max_by(value, F.when(value.isNotNull(), place))
+        carried[name] = F.last(name, ignorenulls=True).over(across_blocks.rowsBetween(*earlier))
+        local = F.last(value, ignorenulls=True).over(in_block.rowsBetween(*earlier))
+        final[name] = F.coalesce(local, name)
     for columns, edge, shift in ((previous, F.max_by, F.lag), (following, F.min_by, F.lead)):
         for name, value in (columns or {}).items():
             summary[name] = edge(value, place)

@@ -1,9 +1,11 @@
 """CSV and JSON for people and dashboards."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from raisebook.sources.folders import replacing
+from raisebook.sources.folders import put_in_place, qualified, replacing, short_lived_scratch
 
 # Standard CSV: quotes are doubled, a backslash is ordinary, and padding is data.
 _DIALECT = {
@@ -20,8 +22,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def write_report_csv(report: DataFrame, path: str) -> None:
-    """Write an aggregated report as a single file."""
-    write_csv(report.coalesce(1), path)
+    """Write an aggregated report as the single file `path`."""
+    _write_file(report, path, "csv", **_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -31,8 +33,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 
 def write_json_object(one_row: DataFrame, path: str) -> None:
-    replacing(one_row.coalesce(1), path).save(format="json", ignoreNullFields=False)
+    _write_file(one_row, path, "json", ignoreNullFields="false")
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     return spark.read.json(path, schema=schema, mode="FAILFAST")
+
+
+def _write_file(rows: DataFrame, path: str, file_format: str, **options: str) -> None:
+    """Write beside `path` and rename, so that a reader never finds half a file under that name."""
+    spark = rows.sparkSession
+    with short_lived_scratch(spark, posixpath.dirname(qualified(spark, path)), "_writing") as draft:
+        rows.coalesce(1).write.save(f"{draft}/rows", file_format, **options)
+        put_in_place(spark, f"{draft}/rows", path)

@@ -35,6 +35,38 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").options(path=path, **_REPLACE_OPTIONS)
 
 
+def require_apart(spark: SparkSession, source: str, *outputs: str) -> None:
+    """Refuse outputs that equal, contain or lie inside `source`, or one another.
+
+    `source` may be a glob pattern.
+    """
+    sources = [status.getPath().toString() for status in _matches(spark, source)]
+    taken = [f"{path.rstrip('/')}/" for path in (qualified(spark, source), *sources)]
+    for output in outputs:
+        folder = f"{qualified(spark, output).rstrip('/')}/"
+        for other in taken:
+            if folder.startswith(other) or other.startswith(folder):
+                raise RaisebookError(f"the output {output} overlaps {other}, so nothing is written")
+        taken.append(folder)
+
+
+def put_in_place(spark: SparkSession, table: str, path: str) -> None:
+    """Rename the only file of the folder `table` to `path`, in place of any earlier file there."""
+    (status,) = _matches(spark, f"{_literal(table)}/part-*")
+    hadoop, (target, _) = spark._jvm.org.apache.hadoop.fs, _resolve(spark, qualified(spark, path))
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
+    context.rename(status.getPath(), target, options)
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    (origin, origin_system), (copy, copy_system) = _resolve(spark, source), _resolve(spark, target)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        origin_system, origin, copy_system, copy, False, spark._jsc.hadoopConfiguration()
+    )
+
+
 def make_scratch(spark: SparkSession, parent: str, purpose: str) -> str:
     """Make a new folder below `parent`. It alone is removed again when the application ends."""
     path = f"{parent}/{purpose}-{uuid.uuid4().hex}"

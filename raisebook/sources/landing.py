@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raisebook.errors import MissingInputError
+from raisebook.scaling.joins import broadcast_if_small
 from raisebook.scaling.ordering import with_position
 from raisebook.schemas import LANDED_TABLES, as_ddl
 from raisebook.sources import folders
@@ -13,9 +14,6 @@ from raisebook.sources import folders
 # A backlog is worked off in batches of about this size, so that a restart loses little work.
 STREAM_BATCH_BYTES = 256 * 2**30
 
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_BYTES_WORTH_A_TASK = 2**19
-
 
 def landed_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -39,21 +37,6 @@ def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_feed(spark, landed_path(data_dir, name), name)
 
 
-def spread_if_small(rows: DataFrame, path: str, unique_column: str) -> DataFrame:
-    """Prepare the rows read from `path` for heavy per-row work, such as deriving name keys.
-
-    A lone file too small to give every core a split is dealt out over the cores. Anything larger,
-    and any folder, stays as it lies, without a shuffle.
-    """
-    spark = rows.sparkSession
-    size = folders.total_bytes(spark, path) if folders.is_file(spark, path) else 0
-    cores = spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    if tasks < 2 or size >= cores * _SMALLEST_SPLIT_BYTES:
-        return rows
-    return rows.repartition(tasks, unique_column)
-
-
 def stream_landed(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -80,7 +63,7 @@ def read_loose_files(spark: SparkSession, folder: str, pattern: str) -> DataFram
         raise MissingInputError(f"there is no folder at {folder}")
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     numbers = with_position(files.select("path"), ["path"], "file_id")
-    return files.join(numbers, "path").select(
+    return files.join(broadcast_if_small(numbers), "path").select(
         "file_id",
         F.substring_index("path", "/", -1).alias("file_name"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("landed_at"),

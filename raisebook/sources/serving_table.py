@@ -16,11 +16,14 @@ _STORED_TYPES = {
 def write_serving(serving: DataFrame, path: str, table_name: str | None = None) -> DataFrame:
     """Replace the table at `path` in full and return it as stored.
 
-    With a `table_name`, the table is also entered in the session's catalog.
+    Each task writes files of one year, sorted so that readers can skip by tier and date. With a
+    `table_name`, the table is also entered in the session's catalog.
     """
     # The catalog would look for a relative path below the warehouse folder.
     path = folders.qualified(serving.sparkSession, path)
-    writer = folders.replacing(serving, path).format("parquet").partitionBy("filing_year")
+    by_year = serving.hint("rebalance", "filing_year")
+    ordered = by_year.sortWithinPartitions("filing_year", "quality_tier", "filing_date")
+    writer = folders.replacing(ordered, path).format("parquet").partitionBy("filing_year")
     if table_name:
         writer.saveAsTable(table_name)
     else:

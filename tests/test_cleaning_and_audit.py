@@ -10,6 +10,7 @@ from raisebook.operators.cleaning import clean, outlier_threshold, standardise
 from raisebook.operators.quality import RULE_NAMES, clean_tier, faultless, flag_filings, judge
 from raisebook.operators.reports import CapitalReports
 from raisebook.operators.serving import conform
+from raisebook.plans.quality import quality_completeness
 from tests.support import by_key, filing, frame, rows_of, table
 
 AS_OF = dt.date(2024, 12, 31)
@@ -105,6 +106,17 @@ def test_an_absent_column_is_reported_as_missing(flagged):
     assert found["period_of_report"] == (0, 10, 0.0, "OK")
 
 
+def test_a_delivery_without_an_optional_column_is_audited(spark, raw, tmp_path):
+    raw.drop("period_of_report").write.parquet(f"{tmp_path}/raw_filings.parquet")
+    statuses = by_key(quality_completeness(spark, str(tmp_path)), "field", "status")
+    assert statuses["period_of_report"] == "FIELD MISSING"
+
+
+def test_the_scorecard_counts_an_absent_column_as_empty(flagged):
+    scorecard = QualityAudit.of(flagged.drop("asset_class_group")).scorecard()
+    assert rows_of(scorecard) == [(10, 80.0, 40.0, 80.0, 66.0, "C")]
+
+
 def audit_of_counts(spark, **counts):
     """The audit of 100,000 Clean and complete filings, but for the given counts."""
     row = dict.fromkeys(("records", *REQUIRED_FIELDS), 100_000) | dict.fromkeys(RULE_NAMES, 0)

@@ -13,6 +13,8 @@ FIXED_ROWS = {
     "csv_files_to_scorecard": (1, (0, None, None, None, None, None)),
     "quality_completeness": (16, (None,)),
     "quality_issues": (9, (0, None, None)),
+    "run_rule_library": (13, (0, None, None, 0, 0, 0)),
+    "defect_detection_rates": (4, (0, 0, 0, 0, None)),
     "field_completeness_check": (4, (0, 0, None)),
     "raw_field_profile": (14, (0, 0, 0, 0, 0, None, None, None)),
 }
@@ -23,6 +25,7 @@ NO_ROWS = (
     *("peer_outlier_trimming", "resolve_issuer_entities", "cofiler_influence", "dashboard_cube"),
     *("predict_fund_type", "impute_offering_amount", "match_issuer_names", "segment_issuers"),
     *("incremental_monthly_totals", "stream_duplicate_groups", "stream_match_updates"),
+    *("remediate_filings", "release_reports"),
 )
 
 

@@ -46,10 +46,10 @@ def published(spark, awkward_dir, tmp_path_factory):
     return out
 
 
-def exported(folder):
-    """The records of a folder of CSV files, in file order."""
+def exported(path):
+    """The records of the file `<path>.csv`, or of the folder `path` in file order."""
     records = []
-    for part in sorted(Path(folder).glob("*.csv")):
+    for part in sorted(Path(path).glob("*.csv")) or [f"{path}.csv"]:
         with open(part, newline="", encoding="utf-8") as file:
             records += list(csv.reader(file))[1:]
     return records
@@ -77,11 +77,30 @@ def test_exported_files_hold_their_report_in_order(published, awkward_dir, name)
 
 
 def test_the_scorecard_is_one_json_object(published, awkward_dir):
-    (file,) = Path(published.reports, "quality_scorecard").glob("*.json")
+    file = Path(published.reports, "quality_scorecard.json")
     expected = stated("quality_scorecard", awkward_dir)
     assert json.loads(file.read_text()) == dict(zip(expected.columns, *expected.fetchall()))
 
 
+def test_reports_have_stable_names_and_the_years_asked_for(published, tmp_path):
+    assert main(["export", published.serving, str(tmp_path), "--years", "2021", "2022"]) == 0
+    names = {f"{name}.csv" for name in (*stages.EXPORTED_REPORTS, "key_findings")}
+    assert {path.name for path in tmp_path.glob("[!.]*")} == {*names, stages.EXTRACT}
+    assert {year for year, *_ in exported(tmp_path / "yoy_by_asset_class")} == {"2021", "2022"}
+
+
+@pytest.mark.parametrize("output", ["{feed}", "{feed}/below", "{feed}/..", "file://{feed}/"])
+def test_no_job_writes_over_its_input(spark, tmp_path, caplog, output):
+    feed = f"{land(tmp_path / 'in', raw_filings=[filing(1)])}/raw_filings.parquet"
+    output, other = output.format(feed=feed), str(tmp_path / "other")
+    jobs = ("clean", "publish", "export", "sql", "release", "remediate", "run-pages", "run-files")
+    commands = [[job, feed, output] for job in jobs] + [["clean", f"{tmp_path}/in/*", output]]
+    commands += [["acquire", feed, other, output], ["audit", feed, output, other]]
+    assert [main(command) for command in commands] == [1] * len(commands)
+    assert caplog.text.count("overlaps") == len(commands)
+    assert [file.name for file in Path(feed).iterdir()] == ["part-000.parquet"]
+
+
 def test_publishing_replaces_leftovers_and_earlier_contents(spark, published, tmp_path):
     half_written(tmp_path / "filing_year=1980")
     for path in (os.path.relpath(tmp_path), str(tmp_path)):
@@ -148,8 +167,8 @@ def test_a_stopped_run_names_its_stage_and_resumes(spark, awkward_dir, tmp_path,
 
     assert main(["run-pages", pages, stopped.root, *AS_OF_OPTION, "--start-at", "audit"]) == 0
     digest = publishing.run_all_stages(spark, awkward_dir, output_dir=unbroken.root).collect()
-    for report in Path(unbroken.reports).iterdir():
-        assert exported(f"{stopped.reports}/{report.name}") == exported(report)
+    for name in [stages.EXTRACT, *(file.stem for file in Path(unbroken.reports).glob("*.csv"))]:
+        assert exported(f"{stopped.reports}/{name}") == exported(f"{unbroken.reports}/{name}")
 
     acquired = stated("acquire_filings", awkward_dir).aggregate("filing_quarter, count(*)")
     assert {row.filing_quarter: row.filings for row in digest} == dict(acquired.fetchall())
@@ -169,14 +188,14 @@ def test_delivered_files_are_scored_as_one_table(spark, awkward, tmp_path):
     assert_as_stated(stages.read_scorecard(spark, out.reports), "quality_scorecard", as_raw)
 
 
-def test_acquiring_another_period_and_only_the_first_hits(spark, tmp_path):
+def test_acquiring_another_period(spark, tmp_path):
     days = ["2020-12-31", "2021-01-01", "2021-06-30", "2021-07-01", "2021-03-03"]
     landing = land(tmp_path / "in", search_pages=[page(1, [hit(d, file_date=d) for d in days])])
     out = Layout(f"{tmp_path}/out")
-    options = ["--period", "2021-01-01", "2021-06-30", "--max-hits", "4", "--with-fund-fields"]
+    options = ["--period", "2021-01-01", "2021-06-30", "--with-fund-fields"]
     paths = [f"{landing}/search_pages.parquet", out.raw, out.quarantine]
     assert main(["acquire", *paths, *options]) == 0
-    assert rows_of(read_raw(spark, out.raw), "ingest_seq") == [(1,), (2,)]
+    assert rows_of(read_raw(spark, out.raw), "ingest_seq") == [(1,), (2,), (4,)]
 
 
 def test_cleaning_a_delivery_with_another_date_format(spark, tmp_path):
@@ -186,6 +205,24 @@ def test_cleaning_a_delivery_with_another_date_format(spark, tmp_path):
     assert rows_of(read_cleaned(spark, cleaned), "ingest_seq", "filing_month") == [(0, "2024-03")]
 
 
+@pytest.mark.parametrize("rows", [0, 4])
+def test_cleaning_logs_its_counts(spark, tmp_path, caplog, rows):
+    days = ["x", "2099-01-01", "2024-01-01", "2024-01-02"][:rows]
+    filings = [filing(n, issuer_name="Zov", filing_date=day) for n, day in enumerate(days)]
+    raw = f"{land(tmp_path / 'in', raw_filings=filings)}/raw_filings.parquet"
+    assert main(["clean", raw, f"{tmp_path}/clean", *AS_OF_OPTION]) == 0
+    names = ("rows_in", "invalid_dates", "future_dates", "rows_out", "duplicates", "outliers")
+    assert str(dict(zip(names, (4, 1, 1, 2, 1, 0) if rows else [0] * 6))) in caplog.text
+
+
+def test_cleaning_with_other_null_tokens(spark, tmp_path):
+    row = filing(1, issuer_name="NA", fund_type="?", amount_sold="999")
+    raw = f"{land(tmp_path / 'in', raw_filings=[row])}/raw_filings.parquet"
+    assert main(["clean", raw, f"{tmp_path}/clean", "--null-tokens", "?", "999"]) == 0
+    cleaned = read_cleaned(spark, f"{tmp_path}/clean")
+    assert rows_of(cleaned, "issuer_name_clean", "fund_type", "amount_sold") == [("NA", None, None)]
+
+
 def test_generated_filings_can_be_cleaned(spark, tmp_path):
     out = Layout(str(tmp_path))
     assert main(["generate", out.raw, "--rows", "500", "--format", "csv"]) == 0

@@ -16,7 +16,7 @@ from raisebook.models.segments import segment_issuers
 from raisebook.operators.cleaning import standardise
 from raisebook.plans import estimates, inputs
 from raisebook.sources.landing import read_landed
-from tests.support import AS_OF, assert_same_rows, by_key, filing, rows_of, stated, table
+from tests.support import AS_OF, NOON, assert_same_rows, by_key, filing, rows_of, stated, table
 
 
 @pytest.fixture(scope="module")
@@ -29,8 +29,7 @@ def as_pandas(rows, key):
 
 
 def reported(folder):
-    (file,) = (folder / "evaluation").glob("*.json")
-    return json.loads(file.read_text())
+    return json.loads((folder / "evaluation.json").read_text())
 
 
 def standardised(spark, *rows):
@@ -117,6 +116,34 @@ def test_name_matching_beats_the_key_rule(spark, sample_dir, tmp_path):
     assert again == pytest.approx(found.match_probability.to_dict())
 
 
+@pytest.mark.parametrize(
+    ("sample", "chosen"),
+    [
+        *(("sf0.01", "true"), ("sf0.1", "true")),
+        *(("sf0.1", "review_id % 2 = 0"), ("sf0.1", "review_id % 2 = 1")),
+    ],
+)
+def test_name_matching_converges_on_any_part_of_the_reviews(spark, data_root, sample, chosen):
+    pairs = {
+        ("Northgate Ventures LP", "Norwood Ventures LP"): False,
+        ("Фонд Альфа", "Банк Омега"): False,
+        ("Capital Partners LLC", "Fund Group Inc"): False,
+        ("Northgate Ventures III LP", "NORTHGAET VENTURES 3, L.P."): True,
+        ("Фонд Альфа", "фонд альфа LLC"): True,
+    }
+    waiting = [
+        {"review_id": -n, "queued_at": NOON, "left_name": left, "right_name": right}
+        for n, (left, right) in enumerate(pairs, start=1)
+    ]
+    reviews = read_landed(spark, str(data_root / sample), "name_reviews").where(chosen)
+    reviews = reviews.unionByName(table(spark, "name_reviews", waiting))
+    predictions = match_issuer_names(reviews, 2025)
+    result, found = predictions.evaluation().first(), as_pandas(predictions.rows(), "review_id")
+    assert result.accuracy >= result.baseline_accuracy + 0.05
+    assert found.match_probability.between(1e-6, 1 - 1e-6).mean() > 0.9
+    assert [found.is_match[row["review_id"]] for row in waiting] == list(pairs.values())
+
+
 @pytest.mark.parametrize("verdicts", [(), (True,), (True, False)])
 def test_name_matching_with_hardly_any_verdicts(spark, verdicts):
     pair = {"queued_at": dt.datetime(2024, 1, 1), "left_name": "Zov II", "right_name": "ZOV II LP"}
@@ -170,3 +197,14 @@ def test_the_forecast_of_a_class_seen_once_is_modest(spark):
     found = forecast_monthly_filings(standardised(spark, filing(1), new_class), 2025).collect()
     assert [row.asset_class_group for row in found] == ["Hedge Funds"] * 12
     assert 0 < sum(row.forecast_filings for row in found) < 3
+
+
+@pytest.mark.parametrize("per_month", [(1, 3, 9, 27), (0, 0, 9, 27), (1, 3, 0, 27)])
+def test_a_tripling_feed_is_forecast_to_triple_whatever_its_gaps(spark, per_month):
+    rows = [
+        filing(1, filing_date=f"{year}-{month:02d}-01")
+        for year, count in enumerate(per_month, start=2021)
+        for month in list(range(1, 13)) * count
+    ]
+    found = forecast_monthly_filings(standardised(spark, *rows), 2025).collect()
+    assert [row.forecast_filings for row in found] == pytest.approx([81] * 12)

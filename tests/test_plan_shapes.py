@@ -36,10 +36,46 @@ def test_row_level_cleaning_reads_only_its_columns_and_shuffles_nothing(
     assert steps(explained(inputs.standardised(spark, awkward_dir, AS_OF)), "Exchange") == 0
 
 
-def test_a_report_from_raw_filings_needs_one_scan_and_no_join(spark, awkward_dir, explained):
-    plan = explained(reporting.fundraising_by_quarter(spark, awkward_dir))
+@pytest.mark.parametrize(
+    "report",
+    [
+        reporting.fundraising_by_quarter,
+        reporting.fund_size_distribution,
+        reporting.investor_concentration,
+        reporting.yoy_by_asset_class,
+        reporting.duplicate_filing_groups,
+        reporting.field_completeness_check,
+    ],
+)
+def test_a_report_on_figures_needs_one_scan_and_no_join(spark, awkward_dir, explained, report):
+    plan = explained(report(spark, awkward_dir))
     assert steps(plan, "Scan") == 1
-    assert not re.search("Join|Window|SortAggregate|Python|biz_location", plan)
+    assert not re.search("Join|SortAggregate|Python|biz_location", plan)
+    assert "Window" not in plan or "_bucket" in plan
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        reporting.capital_by_asset_class,
+        reporting.exemption_breakdown,
+        reporting.close_rate_by_asset_class,
+        reporting.top_fundraises,
+        reporting.vintage_cohorts,
+        reporting.bi_master_extract,
+    ],
+)
+def test_reports_on_free_text_neither_sort_by_it_nor_window(spark, awkward_dir, explained, report):
+    plan = explained(report(spark, awkward_dir))
+    assert not re.search("Window|SortAggregate|Python|biz_location", plan)
+
+
+@pytest.mark.parametrize(
+    ("report", "scans"), [(reporting.exemption_breakdown, 1), (reporting.capital_by_asset_class, 2)]
+)
+def test_a_share_of_the_total_costs_no_further_scan(spark, awkward_dir, explained, report, scans):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert steps(explained(report(spark, awkward_dir)), "Scan") == scans
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -50,6 +86,11 @@ def test_cleaning_shuffles_whole_rows_once_and_by_a_unique_key(spark, awkward_di
     assert not re.search("Window|Broadcast|Cartesian|Python", plan)
 
 
+def test_cleaning_takes_the_name_key_from_its_first_pass(spark, awkward_dir, explained):
+    assert "upper(" in explained(inputs.standardised(spark, awkward_dir, AS_OF))
+    assert "upper(" not in explained(inputs.cleaned(spark, awkward_dir, AS_OF))
+
+
 def test_reports_prune_the_stored_serving_table(spark, awkward_dir, explained, tmp_path):
     stored = write_serving(inputs.serving_values(spark, awkward_dir, AS_OF), str(tmp_path))
     plan = explained(CapitalReports.of(stored).yoy_by_asset_class())

@@ -84,10 +84,12 @@ def test_exported_text_survives_reading_back(spark, tmp_path):
     texts = ["a,b", '"q" \\', " padded\t", "one\ntwo", "one\r\ntwo", "one\rtwo", "#1 \U0001f680"]
     rows = [(text, n) for n, text in enumerate([*texts, "007", "\\", "\n", None])]
     written = frame(spark, rows, "text string, n int")
-    exports.write_report_csv(written, str(tmp_path))
-    assert rows_of(exports.read_csv(spark, str(tmp_path), written.schema)) == in_order(rows)
-    (part,) = tmp_path.glob("*.csv")
-    with open(part, newline="", encoding="utf-8") as file:
+    report = tmp_path / "report.csv"
+    for edition in (written.limit(1), written):
+        exports.write_report_csv(edition, str(report))
+    assert rows_of(exports.read_csv(spark, str(report), written.schema)) == in_order(rows)
+    assert list(tmp_path.glob("[!.]*")) == [report]
+    with open(report, newline="", encoding="utf-8") as file:
         assert list(csv.reader(file)) == [["text", "n"], *[[t or "", str(n)] for t, n in rows]]
 
 
