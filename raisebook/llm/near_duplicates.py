@@ -23,7 +23,7 @@ from raisebook.llm.corpus import Scratch, id_and_text, identified, looked_up, sc
 from raisebook.llm.hyperminhash import ShingleSets
 from raisebook.llm.near_links import Similarity, confirmed_links
 from raisebook.scaling.components import connected_components
-from raisebook.scaling.joins import broadcast_if_small
+from raisebook.scaling.joins import broadcast_if_small, lookup_join
 from raisebook.workspace import staged
 
 
@@ -44,7 +44,8 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
         candidates = texts.join(wanted, "doc_id", "left_semi").join(
             sketches.select("doc_id", "registers"), "doc_id"
         )
-        components = _components(stars, scratch.store(candidates, "candidates"), similarity, scratch)
+        candidates = scratch.store(candidates, "candidates")
+        components = _components(stars, candidates, similarity, scratch)
 
         rows = sketches.select("doc_id", "n_shingles").join(copies, "doc_id", "left")
         rows = rows.withColumn("component_id", F.coalesce("original", "doc_id")).drop("original")
@@ -77,10 +78,11 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _equal_sets(sketches: DataFrame, scratch: Scratch) -> DataFrame:
     """The documents whose set a smaller id has too, with the smallest such id as `original`."""
-    digests = sketches.where("n_shingles > 0").select("doc_id", F.base64("digest").alias("digest"))
-    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
-    repeated = scratch.store(groups.where("n > 1"), "equal-sets")
-    members = looked_up(digests, repeated, ["digest"], spread_by="doc_id")
+    digests = sketches.where("n_shingles > 0").select("doc_id", "digest")
+    groups = digests.groupBy("digest").agg(
+        F.min("doc_id").alias("original"), F.count("*").alias("n")
+    )
+    members = lookup_join(digests, groups.where("n > 1"), ["digest"], spread_by="doc_id")
     return scratch.store(members.where("doc_id <> original").select("doc_id", "original"), "copies")
 
 
@@ -90,13 +92,13 @@ def _stars(sketches: DataFrame, scratch: Scratch) -> DataFrame:
     A document is central if its buckets are large, as are those of the text that others copy.
     """
     placed = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    shared = scratch.store(placed.groupBy("bucket").count().where("count > 1"), "shared-buckets")
-    members = looked_up(placed, shared, ["bucket"], spread_by="doc_id")
+    shared = placed.groupBy("bucket").count().where("count > 1")
+    members = lookup_join(placed, shared, ["bucket"], spread_by="doc_id", how="inner")
     centrality = F.sum("count").over(Window.partitionBy("doc_id"))
     members = scratch.store(members.withColumn("centrality", centrality), "members")
     pivot = F.min_by("doc_id", F.struct(-F.col("centrality"), "doc_id"))
-    pivots = scratch.store(members.groupBy("bucket").agg(pivot.alias("pivot")), "pivots")
-    led = looked_up(members, pivots, ["bucket"], spread_by="doc_id")
+    pivots = members.groupBy("bucket").agg(pivot.alias("pivot"))
+    led = lookup_join(members, pivots, ["bucket"], spread_by="doc_id")
     return scratch.store(led.select("pivot", "doc_id", "n_shingles").distinct(), "stars")
 
 
@@ -107,13 +109,14 @@ def _components(
     around_pivots = stars.selectExpr(
         "*", "pivot AS group", "doc_id AS component", "doc_id = pivot AS is_probe"
     )
-    first = _smallest_reachable(confirmed_links(around_pivots, candidates, similarity, scratch), scratch)
+    links = confirmed_links(around_pivots, candidates, similarity, scratch)
+    first = _smallest_reachable(links, scratch)
 
     groups = _relabelled(_relabelled(around_pivots, "group", [first]), "component", [first])
-    groups = groups.select("group", "doc_id", "n_shingles", "component").distinct()
-    unsettled = _with_strays_as_probes(scratch.store(groups, "groups"), candidates, similarity, scratch)
-    second = _smallest_reachable(confirmed_links(unsettled, candidates, similarity, scratch), scratch)
-    return [first, second]
+    groups = scratch.store(groups.drop("pivot", "is_probe").distinct(), "groups")
+    unsettled = _with_strays_as_probes(groups, candidates, similarity, scratch)
+    links = confirmed_links(unsettled, candidates, similarity, scratch)
+    return [first, _smallest_reachable(links, scratch)]
 
 
 def _with_strays_as_probes(
@@ -137,7 +140,8 @@ def _with_strays_as_probes(
     smallest_union = F.col("n_shingles") + F.greatest(F.col("smallest") - F.col("shared"), F.lit(0))
     could_link = 100 * F.col("shared") >= similarity.percent * smallest_union
     is_probe = F.coalesce(is_stray & could_link, F.lit(False))
-    return scratch.store(members.join(reach, "doc_id", "left").withColumn("is_probe", is_probe), "probes")
+    marked = members.join(reach, "doc_id", "left").withColumn("is_probe", is_probe)
+    return scratch.store(marked, "probes")
 
 
 def _shared_shingles(documents: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -150,14 +154,14 @@ def _shared_shingles(documents: DataFrame, similarity: Similarity, scratch: Scra
             yield batch.drop_columns("text").append_column("shingles", shingles)
 
     schema = "doc_id long, component long, is_stray boolean, shingles array<long>"
-    listed = map_batches(documents.select("doc_id", "component", "is_stray", "text"), list_shingles, schema)
-    shingles = scratch.store(listed, "shingles").select(
+    texts = documents.select("doc_id", "component", "is_stray", "text")
+    shingles = scratch.store(map_batches(texts, list_shingles, schema), "shingles").select(
         "doc_id", "component", "is_stray", F.explode("shingles").alias("shingle")
     )
     crosses = (F.min("component") < F.max("component")).alias("crosses")
     crossing = shingles.groupBy("shingle").agg(crosses).where("crosses").select("shingle")
-    crossing = scratch.store(crossing, "crossing-shingles")
-    shared = looked_up(shingles.where("is_stray"), crossing, ["shingle"], spread_by="doc_id")
+    of_strays = shingles.where("is_stray")
+    shared = lookup_join(of_strays, crossing, ["shingle"], spread_by="doc_id", how="inner")
     return shared.groupBy("doc_id").agg(F.count("*").alias("shared"))
 
 
