@@ -27,7 +27,7 @@ from raisebook.llm.hyperminhash import HyperMinHash, ShingleSets
 
 # A block holds about so many shingles. Every document counts as some more, which bounds its rows.
 BLOCK_SHINGLES = 200_000
-_SHINGLES_PER_ROW = 256
+_SHINGLES_PER_ROW = 1_500
 
 # A pair goes on to verification unless its estimate is so many standard errors short.
 _STANDARD_ERRORS = 5
@@ -66,10 +66,12 @@ def confirmed_links(
                     components[rows], asks[rows], answers[rows]
                 )
             ]
-            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "neighbour"])
+            node, neighbour = np.array(links, np.int64).reshape(-1, 2).T
+            yield pa.record_batch({"node": node, "neighbour": neighbour})
 
     tiles = _tiles(groups, scratch).join(candidates.select("doc_id", "registers", "text"), "doc_id")
-    together = tiles.repartition("tile").sortWithinPartitions("tile", "doc_id")
+    # Tiles differ much in size, and ranges even that out better than hashing does.
+    together = tiles.repartitionByRange("tile").sortWithinPartitions("tile", "doc_id")
     return scratch.store(map_batches(together, confirm, "node long, neighbour long"), "links")
 
 
