@@ -119,10 +119,9 @@ def _with_rank(rows: DataFrame) -> DataFrame:
     """Add each row's `rank` on its arc, from 0."""
     earlier_cells = Window.partitionBy("arc").orderBy("cell")
     before = F.sum("count").over(earlier_cells) - F.col("count")
-    # At most one row per cell and one more per point of the ring.
     cells = rows.groupBy("arc", "cell").count().select("arc", "cell", before.alias("before"))
     in_cell = F.row_number().over(Window.partitionBy("arc", "cell").orderBy("hash", "key"))
-    numbered = rows.withColumn("in_cell", in_cell).join(F.broadcast(cells), ["arc", "cell"])
+    numbered = rows.withColumn("in_cell", in_cell).join(cells, ["arc", "cell"])
     return numbered.withColumn("rank", F.col("before") + F.col("in_cell") - 1)
 
 
