@@ -19,6 +19,7 @@ from raisebook.operators.audit import QualityAudit
 from raisebook.operators.quality import RULE_NAMES, flag_filings
 from raisebook.operators.reports import COMPARED_YEARS, CapitalReports, bi_master_extract
 from raisebook.operators.rule_library import checked_rules
+from raisebook.session import side_session
 from raisebook.sources import exports
 from raisebook.sources.folders import require_apart
 from raisebook.sources.landing import require_columns
@@ -59,15 +60,15 @@ def clean(
 ) -> DataFrame:
     """Replace the clean table, log what became of the rows, and return the table as stored."""
     require_apart(spark, raw_path, clean_path)
-    raw = read_raw(spark, raw_path, input_format)
+    raw = read_raw(side_session(spark), raw_path, input_format)
     if date_format:
         raw = cleaning.with_iso_dates(raw, date_format)
     arrivals, outcomes = Observation(), Observation()
     raw = raw.observe(arrivals, *cleaning.arrival_counts(as_of))
     cleaned = cleaning.clean(raw, as_of, null_tokens).observe(outcomes, *cleaning.outcome_counts())
-    stored = write_stage(cleaned, clean_path, file_format)
+    write_stage(cleaned, clean_path, file_format)
     log.info("cleaned: %s", arrivals.get | outcomes.get)
-    return stored
+    return read_cleaned(spark, clean_path, file_format)
 
 
 def audit(

@@ -2,7 +2,6 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,8 +69,10 @@ def _with_probability(pairs: DataFrame, features: list[str]) -> DataFrame:
         return asked.withColumn("prediction", F.col("same_key").cast("double"))
     assembler = VectorAssembler(inputCols=features, outputCol="features")
     logistic = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5)
-    scored = logistic.fit(assembler.transform(training)).transform(assembler.transform(asked))
-    return scored.withColumn("prediction", vector_to_array("probability")[1])
+    model = logistic.fit(assembler.transform(training))
+    weights = zip(features, model.coefficients.toArray().tolist())
+    log_odds = sum((F.col(name) * weight for name, weight in weights), F.lit(model.intercept))
+    return asked.withColumn("prediction", 1 / (1 + F.exp(-log_odds)))
 
 
 def _words(name: Column) -> Column:

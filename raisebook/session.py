@@ -1,4 +1,4 @@
-"""The Spark session that the command line starts. The library itself works with any session."""
+"""Starting Spark sessions. The command line does so; the library works with any session."""
 
 from collections.abc import Mapping
 
@@ -29,3 +29,17 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_session(spark: SparkSession) -> SparkSession:
+    """A session with the same cluster and settings, for jobs that use an `Observation`.
+
+    In Spark 4.1 a session that has observed anything can no longer be serialised, after which
+    MLlib models with a training summary fail in it. The caller's session is spared that.
+    """
+    side = spark.newSession()
+    inherited = side.conf.getAll
+    for key, value in spark.conf.getAll.items():
+        if inherited.get(key) != value:
+            side.conf.set(key, value)
+    return side

@@ -6,6 +6,8 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 
 from raisebook.cli import main
 from raisebook.errors import MissingInputError, RaisebookError, StageError, StatementError
@@ -215,6 +217,12 @@ def test_cleaning_logs_its_counts(spark, tmp_path, caplog, rows):
     assert str(dict(zip(names, (4, 1, 1, 2, 1, 0) if rows else [0] * 6))) in caplog.text
 
 
+def test_cleaning_leaves_the_session_fit_for_mllib(spark, published):
+    rows = VectorAssembler(inputCols=["id"], outputCol="features").transform(spark.range(2))
+    model = LogisticRegression(labelCol="id", maxIter=1).fit(rows)
+    assert len(model.transform(rows).collect()) == 2
+
+
 def test_cleaning_with_other_null_tokens(spark, tmp_path):
     row = filing(1, issuer_name="NA", fund_type="?", amount_sold="999")
     raw = f"{land(tmp_path / 'in', raw_filings=[row])}/raw_filings.parquet"
