@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import pairwise
 from pathlib import Path
 
@@ -15,16 +16,32 @@ Batches = Iterable[pa.RecordBatch]
 # Arrays derived from this much text stay in the processor's cache.
 TEXT_BYTES_PER_BATCH = 2**20
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 2**22
+
 _LIBRARY_ROOT = str(Path(__file__).resolve().parents[2])
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """`mapInArrow`, with this library on the workers' path even if it runs from a checkout."""
+    """`mapInArrow`, with this library on the workers' path even if it runs from a checkout.
+
+    Spark holds several copies of a batch outside its heap, so unless the session has chosen a
+    batch size, it is given a small one.
+    """
+    if rows.sparkSession.conf.get(_TRANSFER_SETTING, None) is None:
+        rows.sparkSession.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
     environment = rows.sparkSession.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if _LIBRARY_ROOT not in paths:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, _LIBRARY_ROOT])
-    return rows.mapInArrow(work, schema)
+
+    @wraps(work)
+    def work_and_release(batches: Batches) -> Batches:
+        yield from work(batches)
+        # The worker lives on, and Arrow's allocator would keep what this task needed.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(work_and_release, schema)
 
 
 def by_text_size(batches: Batches, limit: int = TEXT_BYTES_PER_BATCH) -> Iterator[pa.RecordBatch]:

@@ -40,7 +40,7 @@ from raisebook.llm.words import BETWEEN_BLANKS, ODD, Words, mixed, window_hashes
 from raisebook.scaling.joins import lookup_join
 
 # A task holds one bucket of edges at a time, and there is a bucket for so much text.
-TEXT_BYTES_PER_BUCKET = 2**23
+TEXT_BYTES_PER_BUCKET = 2**22
 
 # Within its bucket, which other bits of its hash choose, an edge is known by so many bytes. The
 # share of edges that collide is therefore the same for a corpus of any size.
