@@ -13,7 +13,7 @@ BROADCAST_LIMIT_BYTES = 32 * 2**20
 # A key is hot if it overflows one lane. A lane takes 1 / MOST_HOT_KEYS of all rows, so there
 # cannot be more hot keys than that, whatever the size of the table.
 MOST_HOT_KEYS = 100_000
-SMALLEST_LANE_ROWS = 5_000
+SMALLEST_LANE_ROWS = 250
 LANE = "_lane"
 
 _BYTES_PER_VALUE = 16
