@@ -58,11 +58,14 @@ class DigestIndex:
         """
         texts = identified(id_and_text(documents))
         digests = staged(texts.selectExpr("doc_id", "unhex(sha2(text, 256)) AS digest"), "digests")
-        groups = digests.groupBy("digest")
-        newcomers = self.unseen(groups.agg(F.max("doc_id").alias("keep_id")))
-        newcomers.write.insertInto(self._table)
+        groups = digests.groupBy("digest").agg(
+            F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+        )
+        # Stored, or Spark may move the anti-join below the aggregate, where copies crowd one task.
+        groups = staged(groups, "digest-groups")
+        self.unseen(groups.drop("group_size")).write.insertInto(self._table)
 
-        sizes = groups.agg(F.count("*").alias("group_size")).repartition(self.buckets, "digest")
+        sizes = groups.drop("keep_id").repartition(self.buckets, "digest")
         verdicts = sizes.join(self.entries().hint("merge"), "digest")
         kept = F.col("doc_id") == F.col("keep_id")
         return lookup_join(digests, verdicts, ["digest"], spread_by="doc_id", how="inner").select(
