@@ -16,6 +16,7 @@ from raisebook.functions.labels import (
 from raisebook.functions.text import is_filled
 from raisebook.operators.duplicates import DUPLICATE_KEY, flag_duplicates, without_duplicates
 from raisebook.operators.outliers import flag_outliers
+from raisebook.scaling.rows import with_column_once
 
 CLEAN = "Clean"
 
@@ -95,7 +96,9 @@ def judge_singly(filings: DataFrame, outlier_threshold: float | None) -> DataFra
 
 def faultless(filings: DataFrame, outlier_threshold: float | None) -> DataFrame:
     """The Clean rows among those of `judge`. Faulty rows are dropped before the join."""
-    sound = clean_tier(judge_singly(filings, outlier_threshold))
+    judged = judge_singly(filings, outlier_threshold)
+    judged = with_column_once(judged, "has_any_issue", F.col("has_any_issue"))
+    sound = judged.where("NOT has_any_issue").withColumn("quality_tier", F.lit(CLEAN))
     return flag_duplicates(sound, among=filings).where("NOT is_duplicate")
 
 
