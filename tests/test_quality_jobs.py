@@ -146,8 +146,9 @@ def test_detection_rates_agree_with_auditing_the_spoilt_copy(spark, awkward, awk
     found = defect_detection_rates(spark, awkward_dir).collect()
     assert [row.defect for row in found] == list(DEFECTS)
     for defect, rule, *counts, rate in found:
-        planted = [seq for seq, row in spoilt.items() if row.get(defect, row["donor_seq"] is not None)]
+        planted = [n for n, row in spoilt.items() if row.get(defect, row["donor_seq"] is not None)]
         audited = after.index.intersection(planted)
         caught = after[rule][audited]
-        assert counts == [len(planted), len(audited), sum(caught), sum(caught & ~before[rule][audited])]
+        newly_caught = caught & ~before[rule][audited]
+        assert counts == [len(planted), len(audited), sum(caught), sum(newly_caught)]
         assert rate == pytest.approx(100 * caught.mean(), abs=0.005)
