@@ -10,7 +10,6 @@ from raisebook.operators.duplicates import DUPLICATE_KEY, flag_duplicates
 from raisebook.operators.outliers import exact_threshold, flag_outliers
 from raisebook.scaling.rows import split_generated_code
 from raisebook.schemas import CLEAN_COLUMNS, TEXT_FIELDS
-from raisebook.workspace import staged
 
 _AMOUNTS = ("total_offering_amount", "amount_sold")
 
@@ -108,16 +107,18 @@ def clean(
 ) -> DataFrame:
     """Standardise, then flag duplicates and outliers among the rows that were kept.
 
-    The few columns that both flags rest on are computed at once and stored, so the costly name key
-    is derived a single time. Columns that cleaning does not know follow the clean ones.
+    The duplicate keys are shuffled once, and both the search for first arrivals and the result read
+    that shuffle, so the costly name key is derived a single time and nothing is stored. Columns
+    that cleaning does not know follow the clean ones.
     """
-    deciding = ["ingest_seq", *DUPLICATE_KEY, "total_offering_amount"]
-    keys = staged(standardise(raw, as_of, null_tokens).select(*deciding), "name-keys")
-    verdicts = flag_duplicates(keys).select("ingest_seq", "issuer_name_clean", "is_duplicate")
+    standardised = standardise(raw, as_of, null_tokens)
+    # The join would add this filter for one reader only, and unequal shuffles are not shared.
+    keys = standardised.select("ingest_seq", *DUPLICATE_KEY).where("ingest_seq IS NOT NULL")
+    verdicts = flag_duplicates(keys.repartition("ingest_seq"))
     # The join needs the rows partitioned like this, and they are narrowest while raw.
     values = standardise(raw.repartition("ingest_seq"), as_of, null_tokens)
-    filings = values.drop("issuer_name_clean", "is_duplicate").join(verdicts, "ingest_seq")
-    filings = flag_outliers(filings, exact_threshold(keys))
+    filings = values.drop(*DUPLICATE_KEY, "is_duplicate").join(verdicts, "ingest_seq")
+    filings = flag_outliers(filings, exact_threshold(standardised))
     known = [name for name in CLEAN_COLUMNS if name in filings.columns]
     return filings.select(*known, *[name for name in filings.columns if name not in known])
 

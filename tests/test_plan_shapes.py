@@ -86,9 +86,13 @@ def test_cleaning_shuffles_whole_rows_once_and_by_a_unique_key(spark, awkward_di
     assert not re.search("Window|Broadcast|Cartesian|Python", plan)
 
 
-def test_cleaning_takes_the_name_key_from_its_first_pass(spark, awkward_dir, explained):
-    assert "upper(" in explained(inputs.standardised(spark, awkward_dir, AS_OF))
-    assert "upper(" not in explained(inputs.cleaned(spark, awkward_dir, AS_OF))
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("table", [inputs.cleaned, inputs.flagged, inputs.serving])
+def test_cleaning_derives_the_name_key_once(spark, awkward_dir, explained, table):
+    rows = table(spark, awkward_dir, AS_OF)
+    rows.collect()
+    executed = explained(rows, "simple").partition("== Initial Plan ==")[0]
+    assert executed.count("upper(") == 1
 
 
 def test_reports_prune_the_stored_serving_table(spark, awkward_dir, explained, tmp_path):
