@@ -9,6 +9,8 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _BUFFER_BYTES = 2**20
 
@@ -18,6 +20,11 @@ def part_name(extension: str) -> str:
     return f"part-{TaskContext.get().partitionId():06d}{extension}"
 
 
+def part_number(name: str) -> Column:
+    """The number of the task that wrote the file named in the column `name`."""
+    return F.regexp_extract(name, r"^part-(\d+)", 1).cast("int")
+
+
 @contextmanager
 def committed(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears under `name` only once it is complete.

@@ -23,9 +23,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from raisebook.errors import RaisebookError
 from raisebook.llm.batches import Batches, map_batches
 from raisebook.llm.corpus import identified, whole_text
-from raisebook.llm.task_files import committed, open_stream, part_name
+from raisebook.llm.task_files import committed, open_stream, part_name, part_number
 from raisebook.scaling.joins import lookup_join
-from raisebook.sources.folders import qualified
+from raisebook.sources.folders import exists, qualified, require_complete
 from raisebook.workspace import staged
 
 CHUNK_BYTES = 2**16
@@ -33,6 +33,7 @@ PAGE_URN = "urn:raisebook:page:"
 
 _BATCH_BYTES = 2**22
 _LONGEST_HEADER = 2**20
+_MANIFEST = "file string, records long"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -134,14 +135,15 @@ def write_archives(chunks: DataFrame, path: str) -> None:
 
     ordered = chunks.select(*_WRITTEN_FIELDS).repartition("record_id")
     ordered = ordered.sortWithinPartitions("record_id", "chunk_no")
-    manifest = map_batches(ordered, write_file, "file string, records long")
-    manifest.write.parquet(f"{folder}/_manifest")
+    map_batches(ordered, write_file, _MANIFEST).write.parquet(f"{folder}/_manifest")
 
 
 def read_archives(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Read the `.warc` and `.warc.gz` files of a folder as a table of `Chunk` rows.
 
-    A record that is cut off or contradicts its declared digest raises `ArchiveError`.
+    Of a folder made by `write_archives`, exactly the files in its manifest are read, and one whose
+    writer did not finish is refused. A record that is cut off or contradicts its declared digest
+    raises `ArchiveError`.
     """
 
     def read_files(batches: Batches) -> Batches:
@@ -150,8 +152,8 @@ def read_archives(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES
                 with open_stream(location) as stream:
                     yield from _in_batches(_file_chunks(io.BufferedReader(stream), chunk_bytes))
 
-    files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.{warc,warc.gz}")
-    return map_batches(files.select("path"), read_files, from_arrow_schema(_CHUNK_SCHEMA).toDDL())
+    files = _archive_paths(spark, qualified(spark, path))
+    return map_batches(files, read_files, from_arrow_schema(_CHUNK_SCHEMA).toDDL())
 
 
 def record_summaries(chunks: DataFrame) -> DataFrame:
@@ -175,6 +177,16 @@ def page_id_of(record_id: str) -> Column:
     return F.substring_index(record_id, PAGE_URN, -1).try_cast("long")
 
 
+def _archive_paths(spark: SparkSession, folder: str) -> DataFrame:
+    if not exists(spark, f"{folder}/_manifest"):
+        found = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}")
+        return found.select("path")
+    require_complete(spark, f"{folder}/_manifest")
+    manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/_manifest/part-*")
+    spread = manifest.repartitionById(max(manifest.count(), 1), part_number("file"))
+    return spread.select(F.concat(F.lit(f"{folder}/"), "file").alias("path"))
+
+
 def _page_urn(page_id: str) -> Column:
     return F.concat(F.lit(PAGE_URN), F.col(page_id).cast("string"))
 

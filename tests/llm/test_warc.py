@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.errors import AnalysisException, PythonException
 
+from raisebook.errors import MissingInputError
 from raisebook.llm import warc
 from tests.llm.support import with_clashes
 from tests.support import by_key, frame, rows_of
@@ -91,6 +92,18 @@ def test_a_foreign_archive_is_read_and_written_again(spark, tmp_path):
     with pytest.raises(Exception, match="incomplete or altered"):
         warc.write_archives(chunks.where("chunk_no <> 1"), str(tmp_path / "gap"))
     assert not list((tmp_path / "gap").glob("part-*"))
+    with pytest.raises(MissingInputError, match="incomplete"):
+        warc.read_archives(spark, str(tmp_path / "gap"))
+
+
+def test_the_manifest_decides_which_files_are_read(spark, tmp_path):
+    warc.write_archives(warc.page_chunks(pages_of(spark, [(1, "u", "hi")])), str(tmp_path))
+    (file,) = tmp_path.glob("*.warc.gz")
+    (tmp_path / "part-000099.warc.gz").write_bytes(file.read_bytes())
+    assert rows_of(warc.read_archives(spark, str(tmp_path)), "data") == [(b"hi",)]
+    file.unlink()
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        warc.read_archives(spark, str(tmp_path)).collect()
 
 
 @pytest.mark.parametrize("damaged", [FOREIGN[:-8], FOREIGN[:30], b"junk" + FOREIGN])
