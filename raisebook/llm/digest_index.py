@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from raisebook.llm.corpus import id_and_text, identified, shuffle_partitions
 from raisebook.scaling.joins import lookup_join
-from raisebook.sources.folders import completed_children, qualified
+from raisebook.sources.folders import completed_children, qualified, require_apart
 from raisebook.workspace import staged
 
 
@@ -63,7 +63,7 @@ class DigestIndex:
         )
         # Stored, or Spark may move the anti-join below the aggregate, where copies crowd one task.
         groups = staged(groups, "digest-groups")
-        self.unseen(groups.drop("group_size")).write.insertInto(self._table)
+        self._append(groups)
 
         sizes = groups.drop("keep_id").repartition(self.buckets, "digest")
         verdicts = sizes.join(self.entries().hint("merge"), "digest")
@@ -72,6 +72,22 @@ class DigestIndex:
             "doc_id", "keep_id", "group_size", kept.alias("kept"), "digest"
         )
 
+    def compacted(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """Copy the index to `path` as one sorted file per bucket, and return the copy.
+
+        Every delivery adds a file to each bucket, so a long-lived index needs this now and then;
+        one that has grown can be given more `buckets`. This index stays as it is, and a copy that
+        was interrupted is completed by calling again.
+        """
+        require_apart(self._spark, self._path, path)
+        copy = DigestIndex(self._spark, path, buckets or self.buckets)
+        copy._append(self.entries())
+        return copy
+
+    def _append(self, entries: DataFrame) -> None:
+        """Store those of `entries`, which are distinct by digest, that the index lacks."""
+        self.unseen(entries).select("digest", "keep_id").write.insertInto(self._table)
+
     def _settled_buckets(self, wanted: int) -> int:
         """The bucket count is stored with the index: read with another, it would miss digests."""
         layout = f"{self._path}/layout"

@@ -4,6 +4,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from raisebook.errors import RaisebookError
 from raisebook.llm.digest_index import DigestIndex
 from tests.llm.support import corpus, plan_of
 from tests.support import by_key
@@ -42,6 +43,21 @@ def test_a_reopened_index_knows_earlier_deliveries_and_ignores_replays(spark, tm
         assert sorted(row.keep_id for row in index.entries().collect()) == [1, 2, 10]
 
 
+@pytest.mark.parametrize(("buckets", "files"), [(None, 2), (3, 3)])
+def test_compaction_leaves_one_file_per_bucket(spark, tmp_path, buckets, files):
+    index = DigestIndex(spark, str(tmp_path / "grown"), buckets=2)
+    for first in (0, 40):
+        index.admit(corpus(spark, {n: f"text {n}" for n in range(first, first + 40)}))
+    for _ in range(2):
+        compact = index.compacted(str(tmp_path / "compact"), buckets)
+    assert len(list(tmp_path.glob("grown/entries/*.parquet"))) == 4
+    assert len(list(tmp_path.glob("compact/entries/*.parquet"))) == files
+    assert sorted(compact.entries().collect()) == sorted(index.entries().collect())
+    assert admitted(compact, spark, {99: "text 7"}) == {99: (7, 1, False)}
+    with pytest.raises(RaisebookError, match="overlaps"):
+        index.compacted(str(tmp_path / "grown"))
+
+
 def test_the_index_is_merged_without_a_shuffle(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path), buckets=4)
     assert not re.search("Python|Arrow|RDD", plan_of(index.admit(corpus(spark, {1: "a"}))))
