@@ -7,6 +7,8 @@ table stays empty. The three filters leave out rows without a `doc_id` and keep
 share one; from the mix on, a document's copies are rows with the same id.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from raisebook.llm.corpus import identified, read_table, without_ids
 from raisebook.llm.decontamination import find_contamination
 from raisebook.llm.near_duplicates import near_duplicates
 from raisebook.llm.queries import SOURCE_WEIGHTS, pack_and_verify, score_with_holdout
+from raisebook.sources.folders import completed_children, require_apart
 from raisebook.workspace import new_output_folder, staged
 
 
@@ -64,3 +67,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like `run`, but each stage's result stays below `work_dir` when the application ends.
+
+    Called again, it goes on after the last stage that finished, so a `work_dir` belongs to one
+    version of one corpus. Every attempt writes a new folder, and unfinished ones are ignored.
+    """
+    require_apart(spark, sf_dir, work_dir)
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        attempts = f"{work_dir}/{name}"
+        if not completed_children(spark, attempts):
+            stage(spark, docs, sf_dir).write.parquet(f"{attempts}/attempt-{uuid.uuid4().hex}")
+        docs = spark.read.parquet(f"{attempts}/{completed_children(spark, attempts)[0]}")
+    return docs
