@@ -57,6 +57,21 @@ def test_each_stage_takes_effect(spark, folder, monkeypatch):
     assert results["mixing"].first().copies == 7
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    def keeping(condition):
+        return lambda spark, docs, folder: docs.where(condition)
+
+    def run_with(**stages):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(stages.items()))
+        return corpus_pipeline.run_resumably(spark, folder, str(tmp_path))
+
+    failing = keeping("assert_true(doc_id < 0, 'stopped here') IS NULL")
+    with pytest.raises(Exception, match="stopped here"):
+        run_with(first=keeping("doc_id < 3"), second=failing)
+    resumed = run_with(first=failing, second=keeping("doc_id > 0"))
+    assert sorted(row.doc_id for row in resumed.collect()) == [1, 2]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_an_empty_table_stays_empty(spark, folder, name, stage):
     assert staged(stage(spark, frame(spark, [], SCHEMA), folder), name).collect() == []
