@@ -35,7 +35,7 @@ def rows_fit_broadcast(row_count: int, columns: int, text_bytes: int = 0) -> boo
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a flat table, in one pass, to tell whether it may be sent to every executor."""
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
     count, *sizes = rows.agg(F.count("*"), *[F.sum(F.octet_length(t)) for t in texts]).first()
     return rows_fit_broadcast(count, len(rows.columns), sum(size or 0 for size in sizes))
 

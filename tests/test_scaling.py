@@ -136,3 +136,11 @@ def test_components_of_a_long_chain_a_star_and_many_pairs(spark):
     found = connected_components(frame(spark, links, "node long, neighbour long"))
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(nodes for _, nodes in members) == sorted(map(list, groups))
+
+
+@pytest.mark.parametrize("kind", ["string", "binary"])
+def test_long_values_count_against_a_broadcast(spark, monkeypatch, kind):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 100)
+    for size, fits in ((10, True), (200, False)):
+        rows = spark.range(1).select(F.lit("x" * size).cast(kind).alias("value"))
+        assert joins.fits_broadcast(rows) == fits
