@@ -30,13 +30,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies."""
-    return without_ids(identified(docs), near_duplicates(docs).where("NOT kept"))
+    docs = identified(docs)
+    return without_ids(docs, near_duplicates(docs).where("NOT kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote the folder's benchmark."""
+    docs = identified(docs)
     found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return without_ids(identified(docs), found.where("contaminated"))
+    return without_ids(docs, found.where("contaminated"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
