@@ -57,6 +57,16 @@ def test_each_stage_takes_effect(spark, folder, monkeypatch):
     assert results["mixing"].first().copies == 7
 
 
+@pytest.mark.parametrize(
+    "stage", [corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_contaminated]
+)
+def test_of_rows_that_share_an_id_the_one_that_would_stay_is_judged(spark, folder, stage):
+    # The two texts of id 2 sort one way as strings, and the other way as encoded bytes.
+    texts = [(1, f"я {ITEM}"), (2, f"я {ITEM}"), (2, "clean"), (3, "other")]
+    kept = stage(spark, frame(spark, texts, "doc_id long, text string"), folder).collect()
+    assert [row.text for row in kept if row.doc_id > 1] == ["other"]
+
+
 def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
     def keeping(condition):
         return lambda spark, docs, folder: docs.where(condition)
