@@ -12,11 +12,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raisebook.llm.batches import Batches, bounds_of, by_text_size, map_batches, piece_sums
 from raisebook.llm.corpus import whole_text
+from raisebook.llm.stored_arrays import load_arrays, save_arrays
 from raisebook.llm.words import SPACE, alphabet
 
 UNDETERMINED = "und"
@@ -62,6 +63,16 @@ class LanguageModel:
         counts[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True, dtype=np.float64))
         return cls(languages, np.log([priors[name] for name in languages]), counts)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in the new folder `path`, for deliveries that come without `lang`."""
+        arrays = {"log_priors": self.log_priors, "log_likelihoods": self.log_likelihoods}
+        save_arrays(spark, path, languages=np.array(self.languages, str), **arrays)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        languages, *arrays = load_arrays(spark, path, "languages", "log_priors", "log_likelihoods")
+        return cls(languages.tolist(), *arrays)
+
     def predict(self, documents: DataFrame) -> DataFrame:
         """For every row: `doc_id`, the likeliest language `lang_pred` and its posterior `score`.
 

@@ -6,17 +6,18 @@ broadcast model. Its pairwise factors can learn that two terms, such as a taunt
 group, are harmless apart and abusive together.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raisebook.llm.batches import Batches, as_lists, by_text_size, map_batches, owners
 from raisebook.llm.corpus import id_and_text, identified, scratch_space
 from raisebook.llm.factorization import FactorizationMachine, SparseRows, Training
+from raisebook.llm.stored_arrays import load_arrays, save_arrays
 from raisebook.llm.words import ALPHANUMERIC_LOWER, Words
 
 THRESHOLD = 0.7
@@ -75,6 +76,15 @@ class ToxicityModel:
         buckets = vocabulary.buckets
         return cls(buckets, FactorizationMachine.fit(rows, toxic, len(buckets), training))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in the new folder `path`, so that later deliveries are judged alike."""
+        save_arrays(spark, path, buckets=self.buckets, **asdict(self.machine))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        buckets, *parameters = load_arrays(spark, path, "buckets", "bias", "weights", "factors")
+        return cls(buckets, FactorizationMachine(*parameters))
+
     def score(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """For every row: `doc_id`, a `score` from 0 to 1, and `predicted`, 1 from `threshold` on.
 
