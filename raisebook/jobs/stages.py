@@ -63,11 +63,14 @@ def clean(
     raw = read_raw(side_session(spark), raw_path, input_format)
     if date_format:
         raw = cleaning.with_iso_dates(raw, date_format)
-    arrivals, outcomes = Observation(), Observation()
-    raw = raw.observe(arrivals, *cleaning.arrival_counts(as_of))
-    cleaned = cleaning.clean(raw, as_of, null_tokens).observe(outcomes, *cleaning.outcome_counts())
-    write_stage(cleaned, clean_path, file_format)
-    log.info("cleaned: %s", arrivals.get | outcomes.get)
+    threshold = cleaning.outlier_threshold(raw, as_of, null_tokens)
+    arrivals, outcomes, counts = Observation(), Observation(), cleaning.arrival_counts(as_of)
+    observed = raw.observe(arrivals, *counts)
+    cleaned = cleaning.clean_by_threshold(observed, threshold, as_of, null_tokens)
+    write_stage(cleaned.observe(outcomes, *cleaning.outcome_counts()), clean_path, file_format)
+    # Spark forgets what it observed in a stage that passed no row on.
+    arrived = arrivals.get if outcomes.get["rows_out"] else raw.agg(*counts).first().asDict()
+    log.info("cleaned: %s", arrived | outcomes.get)
     return read_cleaned(spark, clean_path, file_format)
 
 

@@ -86,8 +86,7 @@ def standardise(
     raw: DataFrame, as_of: dates.AsOf, null_tokens: Sequence[str] = text.NULL_TOKENS
 ) -> DataFrame:
     """Every cleaning step that looks at one row only. It shuffles nothing and works on streams."""
-    if unusual := [token for token in null_tokens if token not in text.NULL_TOKENS]:
-        raw = without_null_tokens(raw, _PARSED_FIELDS, unusual)
+    raw = _without_unusual_tokens(raw, null_tokens)
     dated = split_generated_code(keep_usable_dates(raw, as_of))
     unparsed = [name for name in TEXT_FIELDS if name not in _PARSED_FIELDS]
     named = standardise_names(without_null_tokens(dated, unparsed, null_tokens))
@@ -95,30 +94,38 @@ def standardise(
     return classify(standardise_amounts(split_generated_code(labelled)))
 
 
-def outlier_threshold(raw: DataFrame, as_of: dates.AsOf) -> float | None:
+def outlier_threshold(
+    raw: DataFrame, as_of: dates.AsOf, null_tokens: Sequence[str] = text.NULL_TOKENS
+) -> float | None:
     """The exact threshold among the rows that cleaning keeps, computed now from two columns."""
     offering = numbers.parse_amount(_as_text("total_offering_amount"))
-    kept = keep_usable_dates(raw, as_of)
+    kept = keep_usable_dates(_without_unusual_tokens(raw, null_tokens), as_of)
     return exact_threshold(kept.select(offering.alias("total_offering_amount")))
 
 
 def clean(
     raw: DataFrame, as_of: dates.AsOf, null_tokens: Sequence[str] = text.NULL_TOKENS
 ) -> DataFrame:
-    """Standardise, then flag duplicates and outliers among the rows that were kept.
+    """Standardise, then flag duplicates and outliers among the rows that were kept."""
+    return clean_by_threshold(raw, outlier_threshold(raw, as_of, null_tokens), as_of, null_tokens)
+
+
+def clean_by_threshold(
+    raw: DataFrame, threshold: float | None, as_of: dates.AsOf, null_tokens: Sequence[str]
+) -> DataFrame:
+    """Like `clean`, but with the outlier threshold given, and so without computing anything yet.
 
     The duplicate keys are shuffled once, and both the search for first arrivals and the result read
     that shuffle, so the costly name key is derived a single time and nothing is stored. Columns
     that cleaning does not know follow the clean ones.
     """
-    standardised = standardise(raw, as_of, null_tokens)
+    keys = standardise(raw, as_of, null_tokens).select("ingest_seq", *DUPLICATE_KEY)
     # The join would add this filter for one reader only, and unequal shuffles are not shared.
-    keys = standardised.select("ingest_seq", *DUPLICATE_KEY).where("ingest_seq IS NOT NULL")
-    verdicts = flag_duplicates(keys.repartition("ingest_seq"))
+    verdicts = flag_duplicates(keys.where("ingest_seq IS NOT NULL").repartition("ingest_seq"))
     # The join needs the rows partitioned like this, and they are narrowest while raw.
     values = standardise(raw.repartition("ingest_seq"), as_of, null_tokens)
     filings = values.drop(*DUPLICATE_KEY, "is_duplicate").join(verdicts, "ingest_seq")
-    filings = flag_outliers(filings, exact_threshold(standardised))
+    filings = flag_outliers(filings, threshold)
     known = [name for name in CLEAN_COLUMNS if name in filings.columns]
     return filings.select(*known, *[name for name in filings.columns if name not in known])
 
@@ -157,6 +164,12 @@ def cleaning_summary(raw: DataFrame, cleaned: DataFrame, as_of: dates.AsOf) -> D
     return halves.agg(*[F.max(name).alias(name) for name in halves.columns])
 
 
+def _without_unusual_tokens(raw: DataFrame, null_tokens: Sequence[str]) -> DataFrame:
+    """A job's own null tokens, such as `0`, could pass for values in the fields that are parsed."""
+    unusual = [token for token in null_tokens if token not in text.NULL_TOKENS]
+    return without_null_tokens(raw, _PARSED_FIELDS, unusual) if unusual else raw
+
+
 def _as_text(name: str) -> Column:
     """Raw tables written by our own jobs are typed; they are read like any other delivery."""
     return F.col(name).cast("string")

@@ -217,6 +217,14 @@ def test_cleaning_logs_its_counts(spark, tmp_path, caplog, rows):
     assert str(dict(zip(names, (4, 1, 1, 2, 1, 0) if rows else [0] * 6))) in caplog.text
 
 
+@pytest.mark.parametrize(("field", "lost"), [("filing_date", 1), ("total_offering_amount", 0)])
+def test_cleaning_counts_a_delivery_with_a_blank_field(spark, tmp_path, caplog, field, lost):
+    raw = f"{land(tmp_path / 'in', raw_filings=[filing(1, **{field: None})])}/raw_filings.parquet"
+    assert main(["clean", raw, f"{tmp_path}/clean", *AS_OF_OPTION]) == 0
+    counts = {"rows_in": 1, "invalid_dates": lost, "future_dates": 0, "rows_out": 1 - lost}
+    assert str(counts | {"duplicates": 0, "outliers": 0}) in caplog.text
+
+
 def test_cleaning_leaves_the_session_fit_for_mllib(spark, published):
     rows = VectorAssembler(inputCols=["id"], outputCol="features").transform(spark.range(2))
     model = LogisticRegression(labelCol="id", maxIter=1).fit(rows)
