@@ -18,12 +18,16 @@ from raisebook.workspace import checkpointed
 ALL = "All"
 CUBE_DIMENSIONS = ("filing_quarter", "asset_class_group", "federal_exemption", "fund_size_bucket")
 
+# About how many pairs of an issuer and a cube row one task has to tell apart in memory.
+CUBE_PAIRS_PER_TASK = 1_000_000
+
 
 def dashboard_cube(serving: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> DataFrame:
     """Totals and exact issuer counts for every subset of `dimensions`; null stands for all.
 
     `cube` with a distinct count would shuffle each issuer once per subset. Here an issuer's
     pre-aggregated cells are brought together first, and fan out into subsets within that task.
+    Spark would size those tasks by their bytes before the fan-out, so their number is set here.
     """
     cells = checkpointed(
         clean_tier(serving)
@@ -34,19 +38,21 @@ def dashboard_cube(serving: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIO
             F.sum("amount_sold").alias("closed"),
         )
     )
+    subset_count = 2 ** len(dimensions)
+    tasks = cells.count() * subset_count // CUBE_PAIRS_PER_TASK + 1
     masked = {
         name: F.when(F.bit_get("subset", F.lit(place)) == 1, F.col(name))
         for place, name in enumerate(dimensions)
     }
 
     def in_every_subset(rows: DataFrame) -> DataFrame:
-        subsets = F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1))
+        subsets = F.sequence(F.lit(0), F.lit(subset_count - 1))
         return rows.withColumn("subset", F.explode(subsets)).withColumns(masked)
 
     sums = [F.sum(name).alias(name) for name in ("filings", "sought", "closed")]
     amounts = in_every_subset(cells.groupBy(*dimensions).agg(*sums))
     issuers = (
-        in_every_subset(cells.select(*dimensions, "issuer").repartition("issuer"))
+        in_every_subset(cells.select(*dimensions, "issuer").repartition(tasks, "issuer"))
         .groupBy("subset", *dimensions)
         .agg(F.count_distinct("issuer").alias("issuers"))
     )

@@ -7,6 +7,7 @@ import pytest
 
 from raisebook import workspace
 from raisebook.errors import RaisebookError
+from raisebook.operators import market
 from raisebook.operators.reports import CapitalReports
 from raisebook.operators.synthesis import generate_filings
 from raisebook.plans import cleaning, inputs, issuers, quality, reporting
@@ -108,6 +109,23 @@ def test_rank_limits_apply_before_the_shuffle(spark, awkward_dir, explained, pla
     assert re.search(r"row_number\(\), \d+, Partial", explained(plan(spark, awkward_dir)))
 
 
+@pytest.mark.parametrize(("issuer_count", "tasks"), [(50, 2), (500, 17)])
+def test_the_cube_takes_more_tasks_for_more_issuers(
+    spark, explained, monkeypatch, issuer_count, tasks
+):
+    monkeypatch.setattr(market, "CUBE_PAIRS_PER_TASK", 1000, raising=False)
+    serving = spark.range(2 * issuer_count).selectExpr(
+        "CAST(id DIV 2 AS STRING) AS cik",
+        *[f"CAST(id % 2 AS STRING) AS {name}" for name in market.CUBE_DIMENSIONS],
+        "3 AS total_offering_amount",
+        "1 AS amount_sold",
+        "'Clean' AS quality_tier",
+    )
+    cube = market.dashboard_cube(serving)
+    assert re.search(rf"\(issuer#\w+, {tasks}\), REPARTITION_BY_NUM", explained(cube))
+    assert [row.issuer_count for row in cube.collect()] == [issuer_count] * 31
+
+
 def test_documents_are_parsed_once(spark, awkward_dir, explained):
     plan = explained(issuers.classify_industry(spark, awkward_dir))
     assert sum("from_json" in step for step in plan.split("\n\n")) == 1
