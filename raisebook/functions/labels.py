@@ -5,6 +5,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from raisebook.functions.dates import calendar_columns
+
 ORIGINAL, AMENDMENT = "D", "D/A"
 NOTICE_FORMS = (ORIGINAL, AMENDMENT)
 
@@ -110,6 +112,15 @@ def asset_class(fund_type: Column) -> Column:
     return first_match(cases).otherwise(OTHER)
 
 
+def filing_labels() -> dict[str, Column]:
+    """The labels that follow from a filing's parsed date, offering, investors and fund type."""
+    return calendar_columns(F.col("filing_date")) | {
+        "fund_size_bucket": fund_size_bucket(F.col("total_offering_amount")),
+        "investor_bucket": investor_bucket(F.col("num_investors")),
+        "asset_class_group": asset_class(F.col("fund_type")),
+    }
+
+
 def exemption_label(codes: Column) -> Column:
     """The label of the first known code in an array; without one, the first code as it is."""
     labels = F.map_from_arrays(

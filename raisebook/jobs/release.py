@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raisebook.jobs.stages import write_audit_outputs, write_reports
-from raisebook.operators.audit import QualityAudit
+from raisebook.operators.audit import OPTIONAL_FIELDS, REQUIRED_FIELDS, QualityAudit
 from raisebook.operators.cleaning import clean
-from raisebook.operators.quality import flag_filings
-from raisebook.operators.reports import COMPARED_YEARS
+from raisebook.operators.quality import RULE_NAMES, flag_filings
+from raisebook.operators.reports import COMPARED_YEARS, EXTRACT_COLUMNS
 from raisebook.operators.restatements import changed_figures
 from raisebook.operators.serving import conform
 from raisebook.sources import folders
@@ -33,6 +33,9 @@ REPORT_KEYS = {
     "yoy_by_asset_class": ["filing_year", "asset_class_group"],
 }
 
+# What the audit, the reports and the extract read. Other columns are not worth storing.
+_READ_COLUMNS = {"ingest_seq", *EXTRACT_COLUMNS, *REQUIRED_FIELDS, *OPTIONAL_FIELDS, *RULE_NAMES}
+
 
 def release(
     spark: SparkSession,
@@ -49,7 +52,9 @@ def release(
     finished = folders.completed_children(spark, f"{folder}/changes")
     last = max((int(name.removeprefix("release=")) for name in finished), default=0)
 
-    flagged = staged(flag_filings(clean(read_raw(spark, raw_path), as_of)), "release")
+    flagged = flag_filings(clean(read_raw(spark, raw_path), as_of, keep_name_key=False))
+    needed = [name for name in flagged.columns if name in _READ_COLUMNS]
+    flagged = staged(flagged.select(*needed), "release", compression="zstd")
     write_audit_outputs(QualityAudit.of(flagged), folder)
     written = write_reports(conform(flagged), folder, years)
 

@@ -104,14 +104,27 @@ def outlier_threshold(
 
 
 def clean(
-    raw: DataFrame, as_of: dates.AsOf, null_tokens: Sequence[str] = text.NULL_TOKENS
+    raw: DataFrame,
+    as_of: dates.AsOf,
+    null_tokens: Sequence[str] = text.NULL_TOKENS,
+    *,
+    keep_name_key: bool = True,
 ) -> DataFrame:
-    """Standardise, then flag duplicates and outliers among the rows that were kept."""
-    return clean_by_threshold(raw, outlier_threshold(raw, as_of, null_tokens), as_of, null_tokens)
+    """Standardise, then flag duplicates and outliers among the rows that were kept.
+
+    Duplicates are always found by the name key. Leaving it out of the result saves a shuffle.
+    """
+    threshold = outlier_threshold(raw, as_of, null_tokens)
+    return clean_by_threshold(raw, threshold, as_of, null_tokens, keep_name_key=keep_name_key)
 
 
 def clean_by_threshold(
-    raw: DataFrame, threshold: float | None, as_of: dates.AsOf, null_tokens: Sequence[str]
+    raw: DataFrame,
+    threshold: float | None,
+    as_of: dates.AsOf,
+    null_tokens: Sequence[str],
+    *,
+    keep_name_key: bool = True,
 ) -> DataFrame:
     """Like `clean`, but with the outlier threshold given, and so without computing anything yet.
 
@@ -119,12 +132,19 @@ def clean_by_threshold(
     that shuffle, so the costly name key is derived a single time and nothing is stored. Columns
     that cleaning does not know follow the clean ones.
     """
-    keys = standardise(raw, as_of, null_tokens).select("ingest_seq", *DUPLICATE_KEY)
     # The join would add this filter for one reader only, and unequal shuffles are not shared.
-    verdicts = flag_duplicates(keys.where("ingest_seq IS NOT NULL").repartition("ingest_seq"))
-    # The join needs the rows partitioned like this, and they are narrowest while raw.
-    values = standardise(raw.repartition("ingest_seq"), as_of, null_tokens)
-    filings = values.drop(*DUPLICATE_KEY, "is_duplicate").join(verdicts, "ingest_seq")
+    rows = standardise(raw, as_of, null_tokens).where("ingest_seq IS NOT NULL")
+    raised = numbers.fraction_raised(F.col("amount_sold"), F.col("total_offering_amount"))
+    # The join needs the rows partitioned like this, and they are narrowest parsed but unlabelled.
+    values = rows.repartition("ingest_seq").withColumns(
+        labels.filing_labels() | {"pct_capital_raised": raised}
+    )
+    if keep_name_key:
+        keys = rows.select("ingest_seq", *DUPLICATE_KEY)
+        verdicts = flag_duplicates(keys.repartition("ingest_seq"))
+        filings = values.drop(*DUPLICATE_KEY, "is_duplicate").join(verdicts, "ingest_seq")
+    else:
+        filings = flag_duplicates(values.drop("issuer_name_clean"), among=rows)
     filings = flag_outliers(filings, threshold)
     known = [name for name in CLEAN_COLUMNS if name in filings.columns]
     return filings.select(*known, *[name for name in filings.columns if name not in known])

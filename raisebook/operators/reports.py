@@ -6,12 +6,15 @@ sold is called closed. Figures are computed on decimals and rounded half up at t
 
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from raisebook.functions.labels import filing_labels
 from raisebook.functions.numbers import billions, millions, percent
 from raisebook.operators.quality import clean_tier
+from raisebook.scaling.rows import split_generated_code
 from raisebook.workspace import checkpointed
 
 # The first and last year of the year-on-year report, unless others are asked for.
@@ -49,6 +52,9 @@ _DIMENSIONS = (
 )
 _MEASURES = ("filings", "priced", "sought", "closed")
 
+# The widest money type that takes eight bytes in a shuffled row; wider ones take twenty-four.
+_SHORT_MONEY = "decimal(18,2)"
+
 
 @dataclass(frozen=True)
 class CapitalReports:
@@ -269,5 +275,20 @@ def bi_master_extract(serving: DataFrame) -> DataFrame:
     """The row-level dashboard feed, newest first.
 
     Arrival breaks ties, which lets the sort spread a very busy day over many tasks.
+
+    Rows are sorted with short amounts and without their labels, which are derived again afterwards.
+    A row that would not come back exactly as published takes its own values along.
     """
-    return serving.orderBy(F.desc("filing_date"), "ingest_seq").select(*EXTRACT_COLUMNS)
+    types = dict(serving.dtypes)
+    short = {n: F.col(n).try_cast(_SHORT_MONEY) for n in ("total_offering_amount", "amount_sold")}
+    derived = {name: value.cast(types[name]) for name, value in (filing_labels() | short).items()}
+    agree = reduce(and_, (value.eqNullSafe(F.col(name)) for name, value in derived.items()))
+    own = F.col("_own")
+    restored = {n: F.when(own.isNull(), value).otherwise(own[n]) for n, value in derived.items()}
+    return (
+        split_generated_code(serving)
+        .withColumns(short | {"_own": F.when(~agree, F.struct(*derived))})
+        .orderBy(F.desc("filing_date"), "ingest_seq")
+        .withColumns(restored)
+        .select(*EXTRACT_COLUMNS)
+    )

@@ -41,11 +41,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, purpose: str) -> DataFrame:
+def staged(rows: DataFrame, purpose: str, *, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into Parquet, so that later reads prune columns and know their size."""
     spark = rows.sparkSession
     path = f"{make_scratch(spark, shared_folder(spark), purpose)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

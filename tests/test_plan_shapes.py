@@ -7,12 +7,13 @@ import pytest
 
 from raisebook import workspace
 from raisebook.errors import RaisebookError
+from raisebook.jobs import release
 from raisebook.operators import market
 from raisebook.operators.reports import CapitalReports
 from raisebook.operators.synthesis import generate_filings
 from raisebook.plans import cleaning, inputs, issuers, quality, reporting
 from raisebook.sources.serving_table import write_serving
-from tests.support import AS_OF, session_settings
+from tests.support import AS_OF, filing, land, session_settings
 
 
 @pytest.fixture
@@ -96,6 +97,28 @@ def test_cleaning_derives_the_name_key_once(spark, awkward_dir, explained, table
     assert executed.count("upper(") == 1
 
 
+def test_the_extract_is_sorted_without_its_labels(spark, awkward_dir, explained):
+    plan = explained(reporting.bi_master_extract(spark, awkward_dir))
+    (shuffled,) = re.findall(r"Exchange\nInput (.*)\nArguments: rangepartitioning", plan)
+    assert not re.search("_year|_quarter|_month|_bucket|asset_class", shuffled)
+
+
+def test_a_release_moves_only_the_columns_that_it_reads(spark, explained, monkeypatch, tmp_path):
+    plans = []
+
+    def recording(rows, *args, **options):
+        plans.append(explained(rows))
+        return workspace.staged(rows, *args, **options)
+
+    monkeypatch.setattr(release, "staged", recording)
+    raw = f"{land(tmp_path / 'in', raw_filings=[filing(1), filing(2)])}/raw_filings.parquet"
+    release.release(spark, raw, str(tmp_path / "out"), AS_OF)
+    (plan,) = plans
+    assert not re.search("accession_number|biz_location|landed_at|is_pooled", plan)
+    assert len(re.findall(r"Exchange\nInput .*issuer_name_clean", plan)) == 1
+    assert "FIELD MISSING" not in (tmp_path / "out/quality_completeness.csv").read_text()
+
+
 def test_reports_prune_the_stored_serving_table(spark, awkward_dir, explained, tmp_path):
     stored = write_serving(inputs.serving_values(spark, awkward_dir, AS_OF), str(tmp_path))
     plan = explained(CapitalReports.of(stored).yoy_by_asset_class())

@@ -3,9 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from raisebook.operators import market, reports, timelines
-from raisebook.operators.cleaning import standardise
+from raisebook.operators.cleaning import clean, standardise
 from raisebook.operators.quality import flag_filings
 from raisebook.operators.serving import conform, field_completeness_check
 from raisebook.plans import acquisition, cleaning, issuers, quality
@@ -129,6 +130,36 @@ def test_reports_on_all_tiers(serving):
     assert names == ["Ash III", "CEDAR", "Cedar", "Cedar", "Birch", "Ash II", "Ash I"]
 
 
+@pytest.mark.parametrize(
+    ("column", "value"),
+    [
+        ("fund_size_bucket", "By hand"),
+        ("filing_quarter", None),
+        ("filing_date", None),
+        ("amount_sold", "123456789012345678.91"),
+    ],
+)
+def test_the_extract_keeps_unusual_values_as_published(serving, column, value):
+    unusual = F.lit(value).cast(dict(serving.dtypes)[column])
+    published = serving.withColumn(
+        column, F.when(F.col("issuer_name") == "Birch", unusual).otherwise(F.col(column))
+    )
+    expected = published.select(*reports.EXTRACT_COLUMNS)
+    extract = reports.bi_master_extract(published)
+    assert extract.dtypes == expected.dtypes
+    assert rows_of(extract) == rows_of(expected)
+
+
+def test_cleaning_gives_the_same_rows_without_the_name_key(spark):
+    names = ["Ash LP", "ASH, Inc.", "Birch", None, "N/A", " ", "Fund LLC"]
+    rows = [filing(seq, issuer_name=name) for seq, name in enumerate(names)]
+    raw = table(spark, "raw_filings", [*rows, filing(9, ingest_seq=None)])
+    expected = clean(raw, AS_OF).drop("issuer_name_clean")
+    found = clean(raw, AS_OF, keep_name_key=False)
+    assert found.dtypes == expected.dtypes
+    assert rows_of(found) == rows_of(expected)
+
+
 def test_the_cube_counts_an_issuer_once(serving):
     cells = {row[:4]: row[4:] for row in listed(market.dashboard_cube(serving))}
     assert cells[None, None, None, None] == (5, 3, 2005 * MN, 623.5 * MN)
